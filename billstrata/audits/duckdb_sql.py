@@ -7,6 +7,7 @@ from billstrata.rules.duckdb_sql import (
     GOLD_COLUMNS,
     HAS_ACCESS_KEY,
     HAS_FULL_CHASSIS,
+    HAS_REAL_ACCESS_KEY,
     IS_INTERNAL,
     LATEST_DELIVERY_FIRST,
     LOOKUP_ROWS,
@@ -226,3 +227,23 @@ FROM {_layer("bronze_billing", "dt_carga DESC NULLS LAST, id DESC")} b
 FULL JOIN {_layer("silver_billing", "id DESC")} s USING (invoice)
 FULL JOIN {_layer("gold_billing", "id DESC")} g USING (invoice)
 GROUP BY 1, 2, 3, 4"""
+
+ACCESS_KEY_CHECKS_SQL = f"""
+WITH keyed AS (
+    SELECT *, {ACCESS_KEY} AS k,
+        list_sum([try_cast(k[44 - place] AS INT) * (2 + (place - 1) % 8) FOR place IN range(1, 44)]) % 11 AS remainder
+    FROM silver_billing WHERE {HAS_REAL_ACCESS_KEY})
+SELECT id, k AS chave_de_acesso, k[44]::INT <> IF(remainder < 2, 0, 11 - remainder) AS bad_check_digit,
+    k[3:6] <> strftime(issuance_date, '%y%m') AS other_month,
+    coalesce(k[7:20] <> {cleaned("issuer_cnpj_number")}, false) AS other_issuer,
+    coalesce(ltrim(k[23:25], '0') <> ltrim({cleaned("invoice_series")}, '0'), false) AS other_series,
+    coalesce(ltrim(k[26:34], '0') <> ltrim({cleaned("invoice_number")}, '0'), false) AS other_number
+FROM keyed WHERE bad_check_digit OR other_month OR other_issuer OR other_series OR other_number"""
+
+GOLD_SHARED_INVOICES_SQL = f"""
+SELECT {ACCESS_KEY} AS chave_de_acesso, count(*) AS vehicles,
+    last(chassis_serial_number ORDER BY dt_carga_silver NULLS FIRST, id) AS latest_chassis,
+    {money()} AS reported_amount,
+    (reported_amount - coalesce(last(total_amount ORDER BY dt_carga_silver NULLS FIRST, id), 0))::DECIMAL(25, 2)
+        AS overstated_amount
+FROM gold_billing WHERE {HAS_REAL_ACCESS_KEY} GROUP BY 1 HAVING vehicles > 1"""

@@ -1,13 +1,11 @@
 """What enrichment changes, and where the hand-kept lookup tables need attention."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billstrata.functions.text import code_key
 from billstrata.operators.joins import lookup_join
-from billstrata.rules.labels import LOOKUPS, PROPOSED, propose_labels, read_lookups
+from billstrata.rules.labels import LOOKUPS, PROPOSED, LabelBook, lookup_entries
 from billstrata.sources.schemas import GOLD, LABEL_COLUMNS
 from billstrata.sources.warehouse import Warehouse
 
@@ -33,22 +31,11 @@ def _codes_in_gold(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _lookup_entries(warehouse: Warehouse) -> DataFrame:
-    """The rows of all four lookup tables in one shape."""
-    entries = (
-        lookup.entries(table).select(
-            F.lit(lookup.name).alias("lookup"), "code", "usable", F.expr("array(label.*)").alias("label")
-        )
-        for lookup, table in read_lookups(warehouse).items()
-    )
-    return reduce(DataFrame.union, entries)
-
-
 def lookup_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The lookup codes with several different usable labels, and the number of Gold vehicles that carry them."""
     warehouse = Warehouse(spark, folder)
     conflicts = (
-        _lookup_entries(warehouse)
+        lookup_entries(warehouse)
         .where("usable")
         .groupBy(*_CODE)
         .agg(F.count("*").alias("lookup_rows"), F.count_distinct("label").alias("label_count"))
@@ -61,7 +48,7 @@ def lookup_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_lookup_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The codes in Gold that enrichment cannot label, why, and how many of their vehicles keep an old label."""
     warehouse = Warehouse(spark, folder)
-    listed = _lookup_entries(warehouse).groupBy(*_CODE).agg(F.max("usable").alias("usable"))
+    listed = lookup_entries(warehouse).groupBy(*_CODE).agg(F.max("usable").alias("usable"))
     reason = F.when(~F.col("is_code"), "no_code").when(F.isnull("usable"), "unknown").otherwise("unusable")
     return (
         lookup_join(_codes_in_gold(warehouse), listed, _CODE, "code")
@@ -77,7 +64,8 @@ def enrich_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     pairs = ", ".join(f"CAST(('{name}', {name}, {PROPOSED}{name}) AS {shape})" for name in LABEL_COLUMNS)
     change_type = F.when(F.isnull("old_value"), "set").when(F.isnull("new_value"), "cleared").otherwise("replaced")
     return (
-        propose_labels(warehouse.read(GOLD), read_lookups(warehouse))
+        LabelBook.read(warehouse)
+        .propose(warehouse.read(GOLD))
         .selectExpr("id", "chassis_serial_number", f"inline(array({pairs}))")
         .where("old_value IS DISTINCT FROM new_value")
         .select("id", "column_name", "chassis_serial_number", "old_value", "new_value", change_type.alias("change_type"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billstrata.operators.checkpoints import checkpoint
+from billstrata.operators.joins import fits_broadcast
 
 # monotonically_increasing_id holds the partition in its upper bits and counts rows in these lower ones.
 _ROW_BITS = 33
@@ -28,8 +29,16 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpoint(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows consecutively from `first` in the given order, which must have no ties."""
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1, size: int | None = None
+) -> DataFrame:
+    """Number all rows consecutively from `first` in the given order, which must have no ties.
+
+    Each slice is numbered on from the total size of the slices before it. Rows whose known `size` is within the
+    broadcast limit make a single slice, which needs no sample, checkpoint or count.
+    """
+    if size is not None and fits_broadcast(rows, size):
+        return rows.repartition(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + first)
     sliced = _sliced(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from billstrata.operators.checkpoints import counted_checkpoint
 from billstrata.operators.constraints import conform
 from billstrata.operators.joins import sized_hint
-from billstrata.sources.files import Files, read_files
+from billstrata.sources.files import read_files
 from billstrata.sources.table import Snapshot, Table, file_tag
 
 
@@ -47,12 +47,3 @@ def differing_rows(before: Snapshot, after: Snapshot, columns: Sequence[Column |
     both = side(before, after, -1).union(side(after, before, 1))
     names = both.columns[:-1]
     return both.groupBy(*names).agg(F.sum("_sign").alias("_sign")).where("_sign != 0").select(*names)
-
-
-def compact(table: Table, small_bytes: int = 32 * 1024 * 1024) -> Snapshot:
-    """Merge the table's files of less than `small_bytes`, which frequent small loads leave behind."""
-    base, files = table.snapshot(), Files(table.spark)
-    small = [uri for uri in base.files if files.size(uri) < small_bytes]
-    if len(small) < 2:
-        return base
-    return table.commit(base, add=table.stage(base.read(small).hint("rebalance")), drop=small)

@@ -10,7 +10,7 @@ An upsert is decided on a few narrow columns and carried out on whole rows:
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,9 @@ from billstrata.sources.table import Snapshot, Table, file_tag
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
+# Up to this many files in a table, every planning task can report the files it found changes in.
+_OBSERVED_FILES = 1000
+
 
 def always(offered: Column, stored: Column) -> Column:
     """Replace the stored row even with an equal or older one."""
@@ -97,6 +100,8 @@ class UpsertPlan:
     changes: DataFrame
     counters: Counters
     withdrawn_rows: int
+    touched_files: list[str]
+    last_id: int
 
 
 def offer(
@@ -173,6 +178,7 @@ def plan_upsert(base: Snapshot, offers: DataFrame, rule: UpsertRule, scope: Scop
 
     action = F.col("action")
     withdrawn = F.expr("offer IS NULL AND stored IS NOT NULL") if scope and scope.withdraws else F.lit(False)
+    is_change, few_files = action.isin(INSERTED, UPDATED) | withdrawn, len(base.files) <= _OBSERVED_FILES
     compared, observation = observed(
         compare(offers, stored, rule, stored_columns=["_file", *retained]),
         source_rows=F.sum("offered_rows"),
@@ -182,17 +188,19 @@ def plan_upsert(base: Snapshot, offers: DataFrame, rule: UpsertRule, scope: Scop
         rejected_rows=F.sum("rejected_rows"),
         withdrawn_rows=F.count_if(withdrawn),
         repeated_key=F.min(F.when(F.col("stored_rows") > 1, F.col("key"))),
+        highest_id=F.max("stored.id"),
+        files=F.collect_set(F.when(is_change & F.lit(few_files), F.col("stored._file"))),
     )
-    changing = compared.where(action.isin(INSERTED, UPDATED) | withdrawn)
     from_stored = (f"stored.`{name}`" for name in ("id", "_file", *retained))
-    changes = checkpoint(changing.selectExpr("offer.version.*", *from_stored))
+    changes = checkpoint(compared.where(is_change).selectExpr("offer.version.*", *from_stored))
 
-    measures = dict(observation.get)
-    if (repeated := measures.pop("repeated_key")) is not None:
-        raise LoadAborted("duplicate", f"{rule.key} {repeated!r} is stored more than once")
-    withdrawn_rows = measures.pop("withdrawn_rows")
-    counters = Counters(**{name: count or 0 for name, count in measures.items()})
-    return UpsertPlan(base, offers, rule, changes, counters, withdrawn_rows)
+    found = observation.get
+    if found["repeated_key"] is not None:
+        raise LoadAborted("duplicate", f"{rule.key} {found['repeated_key']!r} is stored more than once")
+    counters = Counters(*(found[counter.name] or 0 for counter in fields(Counters)))
+    tags = found["files"] if few_files else [tag for (tag,) in changes.select("_file").dropna().distinct().collect()]
+    last_id = base.last_id() if scope else base.properties.get("last_id", found["highest_id"] or 0)
+    return UpsertPlan(base, offers, rule, changes, counters, found["withdrawn_rows"], base.tagged(tags), last_id)
 
 
 def apply_upsert(
@@ -206,39 +214,41 @@ def apply_upsert(
     if not counters.written_rows and not plan.withdrawn_rows:
         return base if base.exists and not properties else table.commit(base, properties=properties)
 
-    last_id = base.last_id()
+    rows = _written_rows(plan)
+    if plan.touched_files:
+        leaving = plan.changes.select("id").where("id IS NOT NULL")
+        leaving = sized_hint(leaving, counters.updated_rows + plan.withdrawn_rows)
+        rows = rows.unionByName(base.read(plan.touched_files).join(leaving, "id", "anti"), allowMissingColumns=True)
+
     violation = first_violation(field for field in table.spec.fields if check and field.name in base.schema.names)
-    rows = _written_rows(plan, last_id).withColumns({"_written": F.lit(True), "_violation": violation})
-    touched = []
-    if leaving_rows := counters.updated_rows + plan.withdrawn_rows:
-        leaving = plan.changes.where("id IS NOT NULL")
-        touched = base.tagged(tag for (tag,) in leaving.select("_file").distinct().collect())
-        bystanders = base.read(touched).join(sized_hint(leaving.select("id"), leaving_rows), "id", "anti")
-        rows = rows.unionByName(bystanders, allowMissingColumns=True)
-
-    rows, observation = observed(rows, written=F.count("_written"), violation=F.min("_violation"))
-    files = table.stage(rows.drop("_written", "_violation"))
-    measures = observation.get
-    abort_on(measures["violation"], table.spec.name)
-    if measures["written"] != counters.written_rows:
+    rows, observation = observed(
+        rows.withColumn("_violation", F.when(F.col("_written"), violation)),
+        written=F.count("_written"),
+        violation=F.min("_violation"),
+    )
+    files = table.stage(conform(rows, base.schema))
+    found = observation.get
+    abort_on(found["violation"], table.spec.name)
+    if found["written"] != counters.written_rows:
         raise LoadAborted("duplicate", f"{table.spec.name}: several source rows share one {plan.rule.source_id}")
-    notes = {**(properties or {}), "last_id": last_id + counters.inserted_rows}
-    return table.commit(base, add=files, drop=touched, properties=notes)
+    notes = {**(properties or {}), "last_id": plan.last_id + counters.inserted_rows}
+    return table.commit(base, add=files, drop=plan.touched_files, properties=notes)
 
 
-def new_ids(plan: UpsertPlan, last_id: int) -> DataFrame:
-    """The planned inserts, numbered on from `last_id` in the order of their versions."""
-    return number_rows(plan.changes.where("id IS NULL"), plan.rule.version, "id", first=last_id + 1)
+def new_ids(plan: UpsertPlan) -> DataFrame:
+    """The planned inserts, numbered on from the table's last id in the order of their versions."""
+    inserts = plan.changes.where("id IS NULL")
+    return number_rows(inserts, plan.rule.version, "id", plan.last_id + 1, plan.counters.inserted_rows)
 
 
-def _written_rows(plan: UpsertPlan, last_id: int) -> DataFrame:
-    """The whole rows to insert or update, with their ids."""
-    rule, counters = plan.rule, plan.counters
+def _written_rows(plan: UpsertPlan) -> DataFrame:
+    """The whole rows to insert or update, with their ids, marked as `_written`."""
+    rule, size = plan.rule, plan.counters.written_rows
     changes = plan.changes.dropna(subset=["id", rule.source_id])
-    if counters.inserted_rows:
-        changes = changes.unionByName(new_ids(plan, last_id))
+    if plan.counters.inserted_rows:
+        changes = changes.unionByName(new_ids(plan))
     changes = changes.drop("_file", *(name for name in rule.version if name != rule.source_id))
 
-    rows = conform(plan.offers.join(sized_hint(changes, counters.written_rows), rule.source_id), plan.base.schema)
+    rows = plan.offers.join(sized_hint(changes.withColumn("_written", F.lit(True)), size), rule.source_id)
     # After a broadcast join the few rows lie scattered over all tasks of the scan, and would make as many files.
-    return rows.hint("rebalance", "id") if fits_broadcast(changes, counters.written_rows) else rows
+    return rows.hint("rebalance", "id") if fits_broadcast(changes, size) else rows

@@ -82,12 +82,11 @@ def _catch_up(table: Table, journal: Snapshot, follow: _Follower) -> None:
 
 def _append_to_bronze(table: Table, base: Snapshot, lines: DataFrame, notes: dict[str, int]) -> Snapshot:
     # Ids follow the order of arrival, since Silver settles ties within a file by the higher id.
-    last_id = base.last_id()
-    numbered = number_rows(lines.where(F.col("status") == LOADED), ["received_at", *_LINE_KEY], "id", last_id + 1)
+    loaded, last_id = lines.where(F.col("status") == LOADED), base.last_id()
+    size = loaded.count()
+    numbered = number_rows(loaded, ["received_at", *_LINE_KEY], "id", last_id + 1, size)
     rows = conform(parse_lines(numbered).withColumnRenamed("received_at", "dt_carga"), base.schema)
-    rows, observation = observed(rows, size=F.count("*"))
-    files = table.stage(rows)
-    return table.commit(base, add=files, properties={**notes, "last_id": last_id + observation.get["size"]})
+    return table.commit(base, add=table.stage(rows), properties={**notes, "last_id": last_id + size})
 
 
 def _append_to_quarantine(table: Table, base: Snapshot, lines: DataFrame, notes: dict[str, int]) -> Snapshot:

@@ -1,5 +1,6 @@
 """The daily work: Bronze to Silver, Silver to Gold, enrichment, and the three in a row."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from billstrata.operators.constraints import abort_on, conform, first_violation,
 from billstrata.operators.upsert import Counters, UpsertRule, apply_upsert, plan_upsert
 from billstrata.plans.run_log import ENRICHMENT, GOLD_LOAD, SILVER_LOAD, WHOLE_RUN, Run, RunLog
 from billstrata.rules.gold import REWRITE_CHANGED_VEHICLE, gold_offers
-from billstrata.rules.labels import PROPOSED, STEPS, label_vehicles, proposal_differs, propose_labels, read_lookups
+from billstrata.rules.labels import PROPOSED, STEPS, LabelBook, proposal_differs
 from billstrata.rules.silver import KEEP_NEWEST_INVOICE, OVERWRITE_INVOICE, FiscalCodes, silver_offers
 from billstrata.sources.schemas import BRONZE, GOLD, LABEL_COLUMNS, LABEL_FIELDS, SILVER
 from billstrata.sources.table import Snapshot, Table, file_tag
@@ -71,14 +72,16 @@ def enrich_gold(warehouse: Warehouse) -> Run:
     """
     with RunLog(warehouse).run(ENRICHMENT, GOLD, GOLD) as run:
         table = warehouse.table(GOLD)
-        base, lookups = table.snapshot(), read_lookups(warehouse)
+        base, book = table.snapshot(), LabelBook.read(warehouse)
         if not base.exists:
             raise MissingTable(f"{warehouse.folder} holds no table {GOLD.name}")
 
+        schema = with_declared_columns(base.schema, GOLD.schema)
+        widened = replace(base, schema=schema)
         violation = F.when(proposal_differs(LABEL_COLUMNS), first_violation(LABEL_FIELDS, PROPOSED))
         changes = (F.count_if(proposal_differs(labels)).alias(step) for step, labels in STEPS.items())
         per_file = (
-            propose_labels(base.read().withColumn("file", file_tag()), lookups)
+            book.propose(widened.read().withColumn("file", file_tag()))
             .groupBy("file")
             .agg(F.count("*").alias("vehicles"), F.collect_set(violation).alias("violations"), *changes)
             .collect()
@@ -87,9 +90,8 @@ def enrich_gold(warehouse: Warehouse) -> Run:
         run.counters, run.step_rows = Counters(vehicles, vehicles), dict.fromkeys(STEPS, 0)
         abort_on(min((found for file in per_file for found in file.violations), default=None), GOLD.name)
 
-        schema = with_declared_columns(base.schema, GOLD.schema)
         touched = base.tagged(file.file for file in per_file if any(file[step] for step in STEPS))
-        rewritten = table.stage(conform(label_vehicles(base.read(touched), lookups), schema)) if touched else ()
+        rewritten = table.stage(conform(book.apply(base.read(touched)), schema)) if touched else ()
         if touched or schema != base.schema:
             table.commit(base, add=rewritten, drop=touched, schema=schema)
 

@@ -13,7 +13,7 @@ from billstrata.operators.upsert import new_ids, plan_upsert
 from billstrata.plans.run_log import RunLog
 from billstrata.rules.gold import current_invoices, gold_columns, gold_year, is_well_formed, qualifies
 from billstrata.rules.identifiers import chassis_origin, has_access_key, has_full_chassis
-from billstrata.rules.labels import DEALER, DIVISION, PAYMENT, PLANT, PROPOSED, Lookup, proposal_differs
+from billstrata.rules.labels import DEALER, DIVISION, PAYMENT, PLANT, PROPOSED, LabelBook, Lookup, proposal_differs
 from billstrata.rules.silver import (
     OVERWRITE_INVOICE,
     RULE_FLAGS,
@@ -80,7 +80,7 @@ def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     base = warehouse.table(SILVER).snapshot()
     plan = plan_upsert(base, silver_offers(warehouse.read(BRONZE), FiscalCodes.read(warehouse)), OVERWRITE_INVOICE)
-    return new_ids(plan, base.last_id()).select("id", "id_bronze", "dt_carga")
+    return new_ids(plan).select("id", "id_bronze", "dt_carga")
 
 
 def gold_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +111,7 @@ def ensure_columns(spark: SparkSession, folder: str) -> DataFrame:
 def _one_lookup(spark: SparkSession, folder: str, lookup: Lookup) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     labels = (F.col(f"{PROPOSED}{name}").alias(name) for name in lookup.labels)
-    proposed = lookup.propose(warehouse.read(GOLD), warehouse.read(lookup.table))
+    proposed = LabelBook.read(warehouse, (lookup,)).propose(warehouse.read(GOLD))
     return proposed.select("id", lookup.gold_code, *labels, proposal_differs(lookup.labels).alias("changed"))
 
 

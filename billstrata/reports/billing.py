@@ -13,7 +13,7 @@ from billstrata.functions.text import code_key
 from billstrata.operators.joins import lookup_join, summary_join
 from billstrata.operators.median import exact_median
 from billstrata.rules.identifiers import chassis_origin
-from billstrata.rules.labels import DEALER, PAYMENT, PLANT, PROPOSED
+from billstrata.rules.labels import DEALER, PAYMENT, PLANT, PROPOSED, LabelBook, chosen_labels, lookup_entries
 from billstrata.sources.schemas import GOLD
 from billstrata.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def dealer_billing_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly billing per store, dealer group, month and overall, with the labels of today's dealer mapping."""
     warehouse = Warehouse(spark, folder)
     cells = _cells(
-        DEALER.propose(warehouse.read(GOLD), warehouse.read(DEALER.table)),
+        LabelBook.read(warehouse, (DEALER,)).propose(warehouse.read(GOLD)),
         issue_month=month_of("issuance_date"),
         dealer_group=F.col(f"{PROPOSED}dealer_group"),
         store_name_crm=F.col(f"{PROPOSED}store_name_crm"),
@@ -103,7 +103,7 @@ def payment_terms_mix(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sum("vehicles").alias("vehicles"))
         .select(channel, F.col("vehicles").alias("all_vehicles"), month_before("division").alias("all_before"))
     )
-    terms = PAYMENT.chosen(warehouse.read(PAYMENT.table)).select("code", "label.*").toDF("payment_condition", "terms")
+    terms = chosen_labels(lookup_entries(warehouse, [PAYMENT])).selectExpr("code AS payment_condition", "label[0] AS terms")
     mix = cells.select("*", channel, month_before("division", "payment_condition").alias("before")).join(sizes, "channel")
     return lookup_join(mix, terms, ["payment_condition"], "channel").selectExpr(
         "issue_month",

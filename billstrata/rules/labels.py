@@ -3,14 +3,16 @@
 Labels are sticky. A vehicle whose code has no usable lookup row keeps the label it has.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billstrata.functions.text import blank_to_null, unknown_to_null
-from billstrata.operators.joins import lookup_join
+from billstrata.operators.checkpoints import counted_checkpoint
+from billstrata.operators.joins import summary_join
 from billstrata.rules.identifiers import chassis_origin
 from billstrata.sources.schemas import DEALERS, DIVISIONS, LABEL_COLUMNS, PAYMENT_TERMS, PLANTS, TableSpec
 from billstrata.sources.warehouse import Warehouse
@@ -19,7 +21,7 @@ from billstrata.sources.warehouse import Warehouse
 OPEN_STORE = "Opened Store"
 PARTY_CODE_LENGTH = 10
 
-# `propose_labels` puts each label's value after enrichment in a column with this prefix.
+# `LabelBook.propose` puts each label's value after enrichment in a column with this prefix.
 PROPOSED = "new_"
 
 
@@ -43,27 +45,21 @@ class Lookup:
         return F.upper(self.known(self.gold_code))
 
     def listed_code(self) -> Column:
+        """A lookup row's code, in the form of `vehicle_code`."""
         return F.upper(self.known(self.code))
 
     def usable(self) -> Column:
+        """Whether a lookup row may give a label."""
         return self.known(self.texts[0]).isNotNull()
 
     def entries(self, table: DataFrame) -> DataFrame:
-        """The table's rows that have a code, as `code`, the struct `label`, and whether the row is `usable`."""
-        label = F.struct(*(self.known(text).alias(name) for name, text in zip(self.labels, self.texts)))
-        entries = table.select(self.listed_code().alias("code"), label.alias("label"), self.usable().alias("usable"))
-        return entries.where("code IS NOT NULL")
-
-    def chosen(self, table: DataFrame) -> DataFrame:
-        """One `label` per `code`. Among competing rows the smallest wins, so that reruns agree."""
-        return self.entries(table).where("usable").groupBy("code").agg(F.min("label").alias("label"))
-
-    def propose(self, gold: DataFrame, table: DataFrame, spread_by: str = "id_silver") -> DataFrame:
-        """Add the proposed value of each of this lookup's labels."""
-        chosen = self.chosen(table).toDF("_code", "_label")
-        matched = lookup_join(gold.withColumn("_code", self.vehicle_code()), chosen, ["_code"], spread_by)
-        proposed = (f"IF(_label IS NULL, {name}, _label.{name}) AS {PROPOSED}{name}" for name in self.labels)
-        return matched.selectExpr("* EXCEPT (_code, _label)", *proposed)
+        """The table in the shape common to all lookups: `lookup`, `code`, the texts as `label`, and `usable`."""
+        return table.select(
+            F.lit(self.name).alias("lookup"),
+            self.listed_code().alias("code"),
+            F.array(*map(self.known, self.texts)).alias("label"),
+            self.usable().alias("usable"),
+        )
 
 
 class _DealerLookup(Lookup):
@@ -121,21 +117,16 @@ STEPS = {
     "division": DIVISION.labels,
 }
 
-LookupTables = Mapping[Lookup, DataFrame]
 
+def lookup_entries(warehouse: Warehouse, lookups: Iterable[Lookup] = LOOKUPS) -> DataFrame:
+    """The `Lookup.entries` of several lookup tables, without those that lack a code."""
+    tables = (lookup.entries(warehouse.read(lookup.table)) for lookup in lookups)
+    return reduce(DataFrame.union, tables).where("code IS NOT NULL")
 
-def read_lookups(warehouse: Warehouse) -> LookupTables:
-    return {lookup: warehouse.read(lookup.table) for lookup in LOOKUPS}
 
-
-def propose_labels(gold: DataFrame, tables: LookupTables) -> DataFrame:
-    """Add each label's value after enrichment beside the stored one. A label column that is missing starts null."""
-    present = gold.columns
-    missing = {name: F.lit(None).cast("string") for name in LABEL_COLUMNS if name not in present}
-    gold = gold.withColumns({**missing, f"{PROPOSED}origem_chassi": chassis_origin()})
-    for lookup in LOOKUPS:
-        gold = lookup.propose(gold, tables[lookup])
-    return gold
+def chosen_labels(entries: DataFrame) -> DataFrame:
+    """One `label` per `lookup` and `code`. Among competing rows the smallest wins, so that reruns agree."""
+    return entries.where("usable").groupBy("lookup", "code").agg(F.min("label").alias("label"))
 
 
 def proposal_differs(labels: Iterable[str]) -> Column:
@@ -143,8 +134,40 @@ def proposal_differs(labels: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS DISTINCT FROM {PROPOSED}{name}" for name in labels))
 
 
-def label_vehicles(gold: DataFrame, tables: LookupTables) -> DataFrame:
-    """The rows with all six labels as enrichment leaves them."""
-    proposed = {name: f"{PROPOSED}{name}" for name in LABEL_COLUMNS}
-    accepted = propose_labels(gold, tables).withColumns({name: F.col(new) for name, new in proposed.items()})
-    return accepted.drop(*proposed.values())
+@dataclass(frozen=True)
+class LabelBook:
+    """The chosen labels of some lookups as one counted checkpoint.
+
+    All passes of a job see the same labels even if someone edits a lookup table meanwhile, and the joins for all
+    lookups share one broadcast.
+    """
+
+    lookups: tuple[Lookup, ...]
+    labels: DataFrame
+    size: int
+
+    @classmethod
+    def read(cls, warehouse: Warehouse, lookups: tuple[Lookup, ...] = LOOKUPS) -> "LabelBook":
+        chosen = chosen_labels(lookup_entries(warehouse, lookups))
+        return cls(lookups, *counted_checkpoint(chosen.selectExpr("concat(lookup, ':', code)", "label")))
+
+    def propose(self, gold: DataFrame) -> DataFrame:
+        """Add each label's value after enrichment beside the stored one."""
+        return self._labelled(gold, PROPOSED)
+
+    def apply(self, gold: DataFrame) -> DataFrame:
+        """Set the labels as enrichment does. A label column that is missing starts null."""
+        return self._labelled(gold, "")
+
+    def _labelled(self, gold: DataFrame, prefix: str) -> DataFrame:
+        present, values = gold.columns, {"origem_chassi": chassis_origin()}
+        keys = {f"_{lookup.name}_key": F.concat(F.lit(f"{lookup.name}:"), lookup.vehicle_code()) for lookup in self.lookups}
+        matched = gold.withColumns(keys)
+        for key, lookup in zip(keys, self.lookups):
+            found = f"_{lookup.name}_label"
+            matched = summary_join(matched, self.labels.toDF(key, found), [key], "id_silver", self.size)
+            for index, name in enumerate(lookup.labels):
+                values[name] = F.expr(f"IF({found} IS NULL, {name if name in present else 'NULL'}, {found}[{index}])")
+        labels = {f"{prefix}{name}": value for name, value in values.items()}
+        others = (name for name in present if name not in labels)
+        return matched.withColumns(labels).selectExpr(*(f"`{name}`" for name in (*others, *labels)))

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,20 +63,21 @@ class FiscalCodes:
 
 def flag_deliveries(rows: DataFrame, codes: FiscalCodes) -> DataFrame:
     """Add the `RULE_FLAGS`, each true where its rule fails, and `valid`. A null value fails its rule."""
-    rows = rows.withColumns({"_cfop": operation_code(), "_ncm": tariff_code()})
+    matched = rows.withColumns({"_cfop": operation_code(), "_ncm": tariff_code()})
     for key, listed in (("_cfop", codes.operations), ("_ncm", codes.tariffs)):
-        admitted = listed.where("admitted").selectExpr(f"code AS {key}", f"true AS {key}_admitted").distinct()
-        rows = lookup_join(rows, admitted, [key])
+        # Grouping tells Catalyst that the key is unique, so it drops the join wherever no flag is read.
+        admitted = listed.groupBy(F.col("code").alias(key)).agg(F.max("admitted").alias(f"{key}_admitted"))
+        matched = lookup_join(matched, admitted, [key])
     flags = {
-        "bad_cfop": F.isnull("_cfop_admitted"),
-        "bad_ncm": F.isnull("_ncm_admitted"),
+        "bad_cfop": F.expr("_cfop_admitted IS NOT TRUE"),
+        "bad_ncm": F.expr("_ncm_admitted IS NOT TRUE"),
         "no_chassis": is_blank("chassis_serial_number"),
         "no_invoice_number": is_blank("invoice_number"),
         "no_issuance_date": F.isnull("issuance_date"),
         "bad_access_key": ~has_access_key(),
     }
-    flagged = rows.withColumns(flags).drop("_cfop", "_ncm", "_cfop_admitted", "_ncm_admitted")
-    return flagged.withColumn("valid", F.expr(f"NOT ({' OR '.join(RULE_FLAGS)})"))
+    flagged = matched.withColumns({**flags, "valid": ~reduce(or_, flags.values())})
+    return flagged.drop("_cfop", "_ncm", "_cfop_admitted", "_ncm_admitted")
 
 
 def valid_deliveries(bronze: DataFrame, codes: FiscalCodes) -> DataFrame:

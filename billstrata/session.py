@@ -17,6 +17,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Let Spark clear a checkpoint once nothing refers to it, which matters for streams that run for months.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a method of over 8000 bytes, which cleaning 50 columns in one generated loop exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A whole run compiles more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every column expression makes 60-column projections slow to build.

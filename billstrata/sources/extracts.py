@@ -3,16 +3,44 @@
 from functools import cache, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billstrata.functions.parsing import parse_value
+from billstrata.operators.checkpoints import checkpoint
+from billstrata.operators.joins import summary_join
 from billstrata.sources.schemas import RAW_BUSINESS_FIELDS
 
 SEPARATOR = ";"
 LINE_STATUSES = LOADED, BAD_FIELD_COUNT, BAD_VALUE = "loaded", "bad_field_count", "bad_value"
 
 
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """The UTF-8 text files at or below a path, as numbered extract lines. `received_at` is a file's time in UTC.
+
+    Spark reads a large file in several blocks. A line's number is its place in its block plus the lines of the
+    blocks before, so no file has to pass through one task.
+    """
+    block = ["file_path", "file_block_start"]
+    lines = checkpoint(
+        spark.read.text(path, recursiveFileLookup=True).selectExpr(
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
+            "timestampadd(SECOND, unix_seconds(_metadata.file_modification_time), TIMESTAMP_NTZ '1970') AS received_at",
+            "value AS line_text",
+            "monotonically_increasing_id() AS place",
+            *(f"_metadata.{name}" for name in block),
+        )
+    )
+    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("lines")
+    shifts = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
+        .select(*block, (lines_before + 1 - F.col("first_place")).alias("shift"))
+    )
+    numbered = summary_join(lines, shifts, block, "place")
+    return numbered.selectExpr("source_file", "place + shift AS line_no", "received_at", "line_text")
+
+
 def _written(index: int) -> Column:
     return F.expr(f"get(_fields, {index})")
 

@@ -23,7 +23,7 @@ from billstrata.plans.quarantine import BRONZE_QUARANTINE
 from billstrata.plans.run_log import Run, RunLog
 from billstrata.rules.gold import gold_columns, gold_offers, invoice_text, is_well_formed, qualifies
 from billstrata.rules.identifiers import chassis_key
-from billstrata.rules.labels import label_vehicles, read_lookups
+from billstrata.rules.labels import LabelBook
 from billstrata.rules.silver import KEEP_NEWEST_INVOICE, FiscalCodes, flag_deliveries, silver_columns
 from billstrata.sources.schemas import BRONZE, BUSINESS_COLUMNS, GOLD, SILVER, Field, TableSpec
 from billstrata.sources.table import Snapshot, Table
@@ -99,7 +99,7 @@ def stream_invoices_to_gold(warehouse: Warehouse, silver: DataFrame, every: str
         with RunLog(warehouse).run(STREAM_GOLD, SILVER, GOLD) as run:
             columns = [*gold_columns(), *gold_stamp(run), invoice_text().alias("invoice_text")]
             offers = offer(batch.rows, columns, eligible=qualifies(), rejected=~is_well_formed())
-            labelled = label_vehicles(offers, read_lookups(warehouse))
+            labelled = LabelBook.read(warehouse).apply(offers)
             needed = GOLD.schema.add("invoice_text", StringType())
             _move_forward(run, warehouse.table(GOLD), labelled, _KEEP_LATEST_INVOICE, needed, check=False)
 
