@@ -22,7 +22,7 @@ def replace_keys(
     """
     rows, size = counted_checkpoint(conform(rows, base.schema))
     if not size:
-        return base if base.exists and not properties else table.commit(base, properties=properties)
+        return table.commit(base, properties=properties)
 
     touched = []
     if base.files:

@@ -212,7 +212,7 @@ def apply_upsert(
     """
     base, counters = plan.base, plan.counters
     if not counters.written_rows and not plan.withdrawn_rows:
-        return base if base.exists and not properties else table.commit(base, properties=properties)
+        return table.commit(base, properties=properties)
 
     rows = _written_rows(plan)
     if plan.touched_files:

@@ -9,6 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from billstrata.operators.constraints import conform
 from billstrata.plans.ingest import FILE_RECEIPTS
@@ -66,16 +67,19 @@ def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(spark, folder, BRONZE, stream_deliveries_to_silver).table(SILVER).read().drop(*STAMP_COLUMNS)
 
 
+def labelled_vehicles(warehouse: Warehouse) -> DataFrame:
+    """Gold without its ids and stamps, which depend on how the stream was cut into batches."""
+    return conform(warehouse.table(GOLD).read(), GOLD.schema).drop("id", *STAMP_COLUMNS)
+
+
 def stream_gold_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """A new, labelled Gold table after Silver was streamed into it. Its ids depend on batching and are left out."""
-    trial = _replay(spark, folder, SILVER, stream_invoices_to_gold, without=(GOLD, RUN_LOG))
-    return conform(trial.table(GOLD).read(), GOLD.schema).drop("id", *STAMP_COLUMNS)
+    """A new, labelled Gold table after Silver was streamed into it."""
+    return labelled_vehicles(_replay(spark, folder, SILVER, stream_invoices_to_gold, without=(GOLD, RUN_LOG)))
 
 
-def stream_bronze_to_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vehicle's current invoice after Bronze was streamed through new Silver and Gold tables."""
-    trial = _replay(spark, folder, BRONZE, stream_deliveries_to_gold, without=(SILVER, GOLD, RUN_LOG))
-    gold = conform(trial.table(GOLD).read(), GOLD.schema.add("id_bronze", "long"))
+def current_deliveries(warehouse: Warehouse) -> DataFrame:
+    """The Bronze delivery that is current for each vehicle of a Gold table kept by `stream_deliveries_to_gold`."""
+    gold = conform(warehouse.table(GOLD).read(), GOLD.schema.add("id_bronze", LongType()))
     return gold.withColumnRenamed("dt_carga_silver", "dt_carga").select(
         chassis_key().alias("chassis"),
         "id_bronze",
@@ -88,6 +92,11 @@ def stream_bronze_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_bronze_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle's current invoice after Bronze was streamed through new Silver and Gold tables."""
+    return current_deliveries(_replay(spark, folder, BRONZE, stream_deliveries_to_gold, (SILVER, GOLD, RUN_LOG)))
+
+
 def stream_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery counts per load day and plant after Bronze was streamed through their monitor."""
     return _replay(spark, folder, BRONZE, monitor_daily_quality, without=(DAILY_QUALITY,)).table(DAILY_QUALITY).read()

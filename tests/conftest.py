@@ -17,6 +17,7 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark() -> SparkSession:
     conf = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows any result that wrongly depends on the session's zone.
