@@ -21,7 +21,7 @@ from billstrata.rules.silver import (
     tariff_code,
     valid_deliveries,
 )
-from billstrata.sources.schemas import BRONZE, RAW_BUSINESS_FIELDS, SILVER
+from billstrata.sources.schemas import BRONZE, DELIVERED_FIELDS, RAW_BUSINESS_FIELDS, SILVER
 from billstrata.sources.warehouse import Warehouse
 
 
@@ -53,9 +53,7 @@ def bronze_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_superseded(spark: SparkSession, folder: str) -> DataFrame:
     """The valid deliveries that a later one replaced. `same_content` tells a plain repeat from a correction."""
     warehouse = Warehouse(spark, folder)
-    values = (
-        blank_to_null(field.name).alias(field.name) if field.is_text else field.name for field in RAW_BUSINESS_FIELDS
-    )
+    values = (blank_to_null(field.name) if field.is_text else field.name for field in RAW_BUSINESS_FIELDS)
     deliveries = valid_deliveries(warehouse.read(BRONZE), FiscalCodes.read(warehouse)).select(
         "id", F.trim("chave_de_acesso").alias("chave_de_acesso"), "dt_carga", fingerprint(*values).alias("content")
     )
@@ -75,9 +73,7 @@ def bronze_superseded(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_schema_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every Bronze value that, once cleaned, is missing or too long for Silver, and so could abort a load."""
     cleaned = Warehouse(spark, folder).read(BRONZE).select(*silver_columns())
-    delivered = set(cleaned.columns) - {"id_bronze"}
-    fields = [field for field in SILVER.fields if field.name in delivered]
-    return list_violations(cleaned.withColumnRenamed("id_bronze", "id"), fields, "id")
+    return list_violations(cleaned.withColumnRenamed("id_bronze", "id"), DELIVERED_FIELDS, "id")
 
 
 def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +108,9 @@ def fiscal_code_gaps(spark: SparkSession, folder: str) -> DataFrame:
     kinds = {"cfop": (operation_code(), codes.operations), "ncm": (tariff_code(), codes.tariffs)}
 
     used = (
-        F.struct(F.lit(kind).alias("code_kind"), F.nullif(code, F.lit("")).alias("code"), F.col(f"bad_{kind}").alias("bad"))
+        F.struct(
+            F.lit(kind).alias("code_kind"), F.nullif(code, F.lit("")).alias("code"), F.col(f"bad_{kind}").alias("bad")
+        )
         for kind, (code, _) in kinds.items()
     )
     broken_rules = F.expr(" + ".join(f"int({flag})" for flag in RULE_FLAGS))
@@ -167,7 +165,8 @@ def invoice_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
     numbers = (
         bronze.union(silver)
         .where(is_digits("invoice_number", 1, up_to=9))
-        .select(*(blank_to_null(name).alias(name) for name in series), F.trim("invoice_number").try_cast("long").alias("n"))
+        .withColumn("n", F.trim("invoice_number").try_cast("long"))
+        .select(*(blank_to_null(name).alias(name) for name in series), "n")
         .dropna()
     )
     return number_gaps(numbers, series, "n").withColumn("missing_count", F.expr("last_missing - first_missing + 1"))

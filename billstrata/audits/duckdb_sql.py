@@ -38,7 +38,9 @@ SELECT {cleaned("source_file")} AS source_file, min(dt_carga) AS first_loaded, c
 FROM (SELECT *, id IN (SELECT id_bronze FROM {latest_deliveries("bronze_billing")}) AS wins FROM {FLAGGED_BRONZE})
 GROUP BY 1"""
 
-_CONTENT = ", ".join(f"{field.name}: {cleaned(field.name) if field.is_text else field.name}" for field in RAW_BUSINESS_FIELDS)
+_CONTENT = ", ".join(
+    f"{field.name}: {cleaned(field.name) if field.is_text else field.name}" for field in RAW_BUSINESS_FIELDS
+)
 
 BRONZE_SUPERSEDED_SQL = f"""
 SELECT id, {ACCESS_KEY} AS chave_de_acesso, row_number() OVER by_key AS recency, first(id) OVER by_key AS winner_id,

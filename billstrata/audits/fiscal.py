@@ -18,11 +18,10 @@ _MONTH, _ISSUER, _SERIES, _NUMBER = (3, 4), (7, 14), (23, 3), (26, 9)
 
 def _check_digit(key: str) -> Column:
     """The modulo-11 digit of a key's other digits, which are weighted 2 to 9, over and over, from the right."""
-    weighted = (
-        f"(ascii(substr({key}, {ACCESS_KEY_DIGITS - 1 - index}, 1)) - 48) * {2 + index % 8}"
-        for index in range(ACCESS_KEY_DIGITS - 1)
-    )
-    return F.expr(f"({' + '.join(weighted)}) * 10 % 11 % 10")
+    padded = f"concat('00000', {key})"
+    groups = ", ".join(f"try_cast(substr({padded}, {start}, 8) AS INT)" for start in range(1, ACCESS_KEY_DIGITS, 8))
+    weighted = " + ".join(f"eight DIV {10**place} % 10 * {place + 2}" for place in range(8))
+    return F.expr(f"aggregate(array({groups}), 0L, (sum, eight) -> sum + {weighted}) * 10 % 11 % 10")
 
 
 def access_key_checks(spark: SparkSession, folder: str) -> DataFrame:

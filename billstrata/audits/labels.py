@@ -68,5 +68,6 @@ def enrich_change_feed(spark: SparkSession, folder: str) -> DataFrame:
         .propose(warehouse.read(GOLD))
         .selectExpr("id", "chassis_serial_number", f"inline(array({pairs}))")
         .where("old_value IS DISTINCT FROM new_value")
-        .select("id", "column_name", "chassis_serial_number", "old_value", "new_value", change_type.alias("change_type"))
+        .select("id", "column_name", "chassis_serial_number", "old_value", "new_value")
+        .withColumn("change_type", change_type)
     )

@@ -25,7 +25,8 @@ def lineage_trace(spark: SparkSession, folder: str) -> DataFrame:
             f"id AS id_{name}", f"trim(chave_de_acesso) AS {name}_key", f"id_execucao AS {name}_run", *columns
         )
         # One run may have written most of a table.
-        return summary_join(rows, starts.toDF(f"{name}_run", f"{name}_run_started"), [f"{name}_run"], f"id_{name}", runs)
+        started = starts.toDF(f"{name}_run", f"{name}_run_started")
+        return summary_join(rows, started, [f"{name}_run"], f"id_{name}", runs)
 
     gold = layer("gold", warehouse.read(GOLD), "chassis_serial_number", "id_silver", "dt_carga_silver")
     silver = layer("silver", warehouse.read(SILVER), "id_bronze", "dt_carga", "true AS in_silver")

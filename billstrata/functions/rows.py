@@ -16,6 +16,6 @@ def changed_columns(old: str, new: str, names: Iterable[str]) -> Column:
 
 
 def fingerprint(*values: Column | str) -> Column:
-    """The SHA-256 digest of the named values, so that 32 bytes cross a shuffle in place of a wide row."""
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), exact_times), 256))
+    """The SHA-256 digest of the values, so that 32 bytes cross a shuffle in place of a wide row."""
+    texts = ((F.col(value) if isinstance(value, str) else value).cast("string") for value in values)
+    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))

@@ -183,4 +183,5 @@ def run_log_reject_spikes(
         "rejected_before / read_before AS baseline_rate",
         "int(trailing_rows) AS baseline_runs",
     )
-    return rates.where((F.col("baseline_runs") >= least_runs) & (F.col("reject_rate") > factor * F.col("baseline_rate")))
+    is_spike = F.col("reject_rate") > factor * F.col("baseline_rate")
+    return rates.where(is_spike & (F.col("baseline_runs") >= least_runs))

@@ -1,6 +1,6 @@
 """Holding rows to a table's declared columns: types, required values, text widths and added columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +34,14 @@ def with_declared_columns(stored: StructType, declared: StructType) -> StructTyp
     return StructType(columns)
 
 
-def first_violation(fields: Iterable[Field], prefix: str = "") -> Column:
+def first_violation(fields: Iterable[Field], values: Mapping[str, str] | None = None) -> Column:
     """A row's first broken constraint, as 'missing:<column>' or 'too_long:<column>'; null if all hold.
 
-    The values are read from the columns `<prefix><name>`.
+    `values` gives a SQL expression for each field that is not simply the column of its name.
     """
     cases = []
     for field in fields:
-        value = f"`{prefix}{field.name}`"
+        value = (values or {}).get(field.name, f"`{field.name}`")
         if field.required:
             cases.append(f"WHEN {value} IS NULL THEN 'missing:{field.name}'")
         if field.width is not None:

@@ -16,6 +16,8 @@ from billstrata.sources.files import Files
 
 # A key gets one salt for this many of its rows in the sample that looks for hot keys.
 _SAMPLED_PER_SALT = 50
+# This many salts together hold as many rows as the broadcast limit.
+_SALTS_PER_LIMIT = 16
 
 
 def fits_broadcast(rows: DataFrame, size: int) -> bool:
@@ -82,7 +84,7 @@ def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of salts for each large key. No more keys than there are tasks can exceed a task's share."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = max(setting(rows.sparkSession, BROADCAST_ROWS), _SAMPLED_PER_SALT)
+    rows_per_salt = max(setting(rows.sparkSession, BROADCAST_ROWS) // _SALTS_PER_LIMIT, _SAMPLED_PER_SALT)
     sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(_SAMPLED_PER_SALT / rows_per_salt, seed=0)
     largest = sample.groupBy("_key_hash").count().where(F.col("count") > _SAMPLED_PER_SALT)
     salts = F.least(F.ceil(F.col("count") / _SAMPLED_PER_SALT), F.lit(4 * tasks)).cast("int")

@@ -34,11 +34,12 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows consecutively from `first` in the given order, which must have no ties.
 
-    Each slice is numbered on from the total size of the slices before it. Rows whose known `size` is within the
+    Each slice is numbered on from the total size of the slices before it. Rows whose known `size` is well within the
     broadcast limit make a single slice, which needs no sample, checkpoint or count.
     """
-    if size is not None and fits_broadcast(rows, size):
-        return rows.repartition(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + first)
+    if size is not None and fits_broadcast(rows, 5 * size):
+        only_slice = rows.repartitionByRange(1, *order).sortWithinPartitions(*order)
+        return only_slice.withColumn(name, F.monotonically_increasing_id() + first)
     sliced = _sliced(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)

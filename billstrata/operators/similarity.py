@@ -29,7 +29,8 @@ def words_of(text: Column | str) -> Column:
 
 def _variants(word: str) -> Column:
     shortened = f"transform(sequence(1, length({word})), at -> overlay({word} PLACING '' FROM at FOR 1))"
-    return F.expr(f"IF(length({word}) < {_SHORTEST_FUZZY_WORD}, array({word}), array_union(array({word}), {shortened}))")
+    is_fuzzy = F.length(word) >= _SHORTEST_FUZZY_WORD
+    return F.when(is_fuzzy, F.array_union(F.array(word), F.expr(shortened))).otherwise(F.array(word))
 
 
 def _weighted_words(entries: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def match_names(names: DataFrame, entries: DataFrame, threshold: float) -> DataF
     whole_entry = F.collect_list(F.struct("word", "share")).over(Window.partitionBy("entry"))
     index = catalogue.withColumn("parts", F.sort_array(whole_entry)).where(F.col("rest") >= threshold - 1e-9)
     credits = F.map_from_entries(F.collect_list(F.struct("word", "credit")).over(Window.partitionBy("name")))
-    score = F.expr("aggregate(parts, 0D, (sum, part) -> sum + part.share * zeroifnull(try_element_at(credits, part.word)))")
+    earned = "part.share * coalesce(try_element_at(credits, part.word), 0)"
+    score = F.expr(f"aggregate(parts, 0D, (sum, part) -> sum + {earned})")
     return (
         found.withColumn("credits", credits)
         .join(sized_hint(index, size), "word")

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billstrata.errors import LoadAborted
-from billstrata.operators.checkpoints import checkpoint, observed
+from billstrata.operators.checkpoints import checkpoint, counted_checkpoint, observed
 from billstrata.operators.constraints import abort_on, conform, first_violation
 from billstrata.operators.joins import fits_broadcast, sized_hint
+from billstrata.operators.latest import first_per_key
 from billstrata.operators.ordered import number_rows
 from billstrata.sources.table import Snapshot, Table, file_tag
 
@@ -77,19 +78,6 @@ class Counters:
         return self.inserted_rows + self.updated_rows
 
 
-@dataclass(frozen=True)
-class Scope:
-    """The `size` distinct keys that an upsert is about, in a frame with the key column.
-
-    If they are few, other stored rows are dropped as they are scanned and stay out of the shuffle. With
-    `withdraws`, a stored row of one of these keys is deleted if no eligible offer is left for it.
-    """
-
-    keys: DataFrame
-    size: int
-    withdraws: bool = False
-
-
 @dataclass(frozen=True)
 class UpsertPlan:
     """A decided upsert. `changes` is checkpointed and holds one narrow row per row to be written or deleted."""
@@ -97,6 +85,7 @@ class UpsertPlan:
     base: Snapshot
     offers: DataFrame
     rule: UpsertRule
+    micro_batch: bool
     changes: DataFrame
     counters: Counters
     withdrawn_rows: int
@@ -125,62 +114,79 @@ def offer(
     )
 
 
-def compare(
-    offers: DataFrame,
-    stored: DataFrame,
-    rule: UpsertRule,
-    offer_columns: Sequence[Column | str] = (),
-    stored_columns: Sequence[Column | str] = (),
-) -> DataFrame:
-    """One row per key that is offered or stored, with the upsert's `action`, which is null without an offer.
-
-    The structs `offer` (the best one) and `stored` hold each side's `version` and further columns. The rows that
-    are not eligible end up in one extra row with a null key, which only carries their counts.
-    """
-    version, eligible = F.struct(*rule.version).alias("version"), F.col("_eligible")
-    offered = offers.select(
+def _offered(offers: DataFrame, rule: UpsertRule, columns: Sequence[str] = ()) -> DataFrame:
+    eligible, version = F.col("_eligible"), F.struct(*rule.version).alias("version")
+    return offers.select(
         F.when(eligible, rule.match_key()).alias("key"),
-        F.when(eligible, F.struct("_rank", version, *offer_columns)).alias("offer"),
-        "_rejected",
+        F.when(eligible, F.struct("_rank", version, *columns)).alias("offer"),
+        F.lit(1).alias("offered_rows"),
+        F.col("_rejected").cast("int").alias("rejected_rows"),
     )
-    held = stored.select(rule.match_key().alias("key"), F.struct("id", version, *stored_columns).alias("stored"))
+
+
+def _best_offer() -> list[Column]:
+    return [F.max("offer").alias("offer"), *(F.sum(name).alias(name) for name in ("offered_rows", "rejected_rows"))]
+
+
+def _decide(offered: DataFrame, stored: DataFrame, rule: UpsertRule, columns: Sequence[str]) -> DataFrame:
+    version = F.struct(*rule.version).alias("version")
+    held = stored.select(rule.match_key().alias("key"), F.struct("id", version, *columns).alias("stored"))
     action = (
-        F.when(F.col("offer").isNull(), None)
-        .when(F.col("stored").isNull(), INSERTED)
+        F.when(F.isnull("offer"), None)
+        .when(F.isnull("stored"), INSERTED)
         .when(rule.replaces(F.col("offer.version"), F.col("stored.version")), UPDATED)
         .otherwise(KEPT)
     )
     return (
         offered.unionByName(held, allowMissingColumns=True)
         .groupBy("key")
-        .agg(
-            F.max("offer").alias("offer"),
-            F.any_value("stored", True).alias("stored"),
-            F.count("_rejected").alias("offered_rows"),
-            F.count_if("_rejected").alias("rejected_rows"),
-            F.count("stored").alias("stored_rows"),
-        )
+        .agg(*_best_offer(), F.any_value("stored", True).alias("stored"), F.count("stored").alias("stored_rows"))
         .withColumn("action", action)
     )
 
 
-def plan_upsert(base: Snapshot, offers: DataFrame, rule: UpsertRule, scope: Scope | None = None) -> UpsertPlan:
+def compare(offers: DataFrame, stored: DataFrame, rule: UpsertRule, columns: Sequence[str] = ()) -> DataFrame:
+    """One row per key that is offered or stored, with the upsert's `action`, which is null without an offer.
+
+    The structs `offer`, the best one, and `stored` hold each side's `version` and its `columns`.
+    """
+    return _decide(_offered(offers, rule, columns), stored, rule, columns).where("key IS NOT NULL")
+
+
+def _having_key(stored: DataFrame, rule: UpsertRule, keys: DataFrame, size: int) -> DataFrame:
+    return stored.join(sized_hint(keys.toDF("_wanted"), size), rule.match_key() == F.col("_wanted"), "left_semi")
+
+
+def plan_upsert(
+    base: Snapshot, offers: DataFrame, rule: UpsertRule, micro_batch: bool = False, withdraw: DataFrame | None = None
+) -> UpsertPlan:
     """Decide and count what the offers change in a table. Nothing is written to it.
 
     An updated row keeps its id and its values in the columns that the offers lack.
+
+    A `micro_batch` may hold a row twice, and tends to be far smaller than the table. Its offers are reduced and
+    counted first; if they are few, the stored rows of other keys stay out of the shuffle.
+
+    `withdraw` is one column of distinct match keys that includes all offered ones. The stored row of such a key is
+    deleted if no eligible offer is left for it.
     """
-    stored = base.read().withColumn("_file", file_tag())
-    if scope and (scope.withdraws or fits_broadcast(scope.keys, scope.size)):
-        keys = sized_hint(scope.keys.select(rule.match_key().alias("_in_scope")), scope.size)
-        stored = stored.join(keys, rule.match_key() == F.col("_in_scope"), "left_semi")
+    # Rows that are not eligible end up in one extra row with a null key, which only carries their counts.
+    offered, stored = _offered(offers, rule), base.read().withColumn("_file", file_tag())
+    concerned, withdrawn = stored, F.lit(False)
+    if withdraw is not None:
+        concerned = _having_key(stored, rule, withdraw, withdraw.count())
+        withdrawn = F.isnull("offer") & F.isnotnull("stored")
+    elif micro_batch and base.files:
+        offered, size = counted_checkpoint(offered.groupBy("key").agg(*_best_offer()))
+        if fits_broadcast(offered, size):
+            concerned = _having_key(stored, rule, offered.select("key"), size)
+
     supplied = {"id", *offers.columns}
     retained = [name for name in base.schema.names if name not in supplied]
-
-    action = F.col("action")
-    withdrawn = F.expr("offer IS NULL AND stored IS NOT NULL") if scope and scope.withdraws else F.lit(False)
-    is_change, few_files = action.isin(INSERTED, UPDATED) | withdrawn, len(base.files) <= _OBSERVED_FILES
-    compared, observation = observed(
-        compare(offers, stored, rule, stored_columns=["_file", *retained]),
+    action, few_files = F.col("action"), len(base.files) <= _OBSERVED_FILES
+    is_change = action.isin(INSERTED, UPDATED) | withdrawn
+    decided, observation = observed(
+        _decide(offered, concerned, rule, ["_file", *retained]),
         source_rows=F.sum("offered_rows"),
         selected_rows=F.count(action),
         inserted_rows=F.count_if(action == INSERTED),
@@ -192,15 +198,16 @@ def plan_upsert(base: Snapshot, offers: DataFrame, rule: UpsertRule, scope: Scop
         files=F.collect_set(F.when(is_change & F.lit(few_files), F.col("stored._file"))),
     )
     from_stored = (f"stored.`{name}`" for name in ("id", "_file", *retained))
-    changes = checkpoint(compared.where(is_change).selectExpr("offer.version.*", *from_stored))
+    changes = checkpoint(decided.where(is_change).selectExpr("offer.version.*", *from_stored))
 
     found = observation.get
     if found["repeated_key"] is not None:
         raise LoadAborted("duplicate", f"{rule.key} {found['repeated_key']!r} is stored more than once")
     counters = Counters(*(found[counter.name] or 0 for counter in fields(Counters)))
     tags = found["files"] if few_files else [tag for (tag,) in changes.select("_file").dropna().distinct().collect()]
-    last_id = base.last_id() if scope else base.properties.get("last_id", found["highest_id"] or 0)
-    return UpsertPlan(base, offers, rule, changes, counters, found["withdrawn_rows"], base.tagged(tags), last_id)
+    last_id = base.properties.get("last_id", found["highest_id"] or 0) if concerned is stored else base.last_id()
+    touched = base.tagged(tags)
+    return UpsertPlan(base, offers, rule, micro_batch, changes, counters, found["withdrawn_rows"], touched, last_id)
 
 
 def apply_upsert(
@@ -250,5 +257,7 @@ def _written_rows(plan: UpsertPlan) -> DataFrame:
     changes = changes.drop("_file", *(name for name in rule.version if name != rule.source_id))
 
     rows = plan.offers.join(sized_hint(changes.withColumn("_written", F.lit(True)), size), rule.source_id)
+    if plan.micro_batch:
+        return first_per_key(rows, [rule.source_id], [rule.source_id])
     # After a broadcast join the few rows lie scattered over all tasks of the scan, and would make as many files.
     return rows.hint("rebalance", "id") if fits_broadcast(changes, size) else rows

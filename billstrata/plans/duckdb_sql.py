@@ -297,7 +297,8 @@ ENSURE_COLUMNS_SQL = f"SELECT {', '.join(GOLD.names)} FROM {_STORED_GOLD}"
 
 def _one_lookup(code_column: str, *labels: str) -> str:
     proposed = ", ".join(f"new_{label} AS {label}" for label in labels)
-    return f"SELECT id, {code_column}, {proposed}, changed FROM (FROM {PROPOSED_GOLD} SELECT *, {_changes(*labels)} AS changed)"
+    compared = f"(SELECT *, {_changes(*labels)} AS changed FROM {PROPOSED_GOLD})"
+    return f"SELECT id, {code_column}, {proposed}, changed FROM {compared}"
 
 
 ENRICH_DEALER_SQL = _one_lookup("ship_to_party_code", "store_name_crm", "dealer_group")

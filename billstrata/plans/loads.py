@@ -78,7 +78,8 @@ def enrich_gold(warehouse: Warehouse) -> Run:
 
         schema = with_declared_columns(base.schema, GOLD.schema)
         widened = replace(base, schema=schema)
-        violation = F.when(proposal_differs(LABEL_COLUMNS), first_violation(LABEL_FIELDS, PROPOSED))
+        proposed = {name: f"{PROPOSED}{name}" for name in LABEL_COLUMNS}
+        violation = F.when(proposal_differs(LABEL_COLUMNS), first_violation(LABEL_FIELDS, proposed))
         changes = (F.count_if(proposal_differs(labels)).alias(step) for step, labels in STEPS.items())
         per_file = (
             book.propose(widened.read().withColumn("file", file_tag()))

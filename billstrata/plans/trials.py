@@ -179,7 +179,8 @@ def _attempt(trial: Warehouse, number: int) -> DataFrame:
     silver, gold = (
         trial.table(spec)
         .read()
-        .agg(F.lit(spec.name).alias("target_table"), F.count("*").alias("target_rows"), money_sum().alias("target_amount"))
+        .agg(F.count("*").alias("target_rows"), money_sum().alias("target_amount"))
+        .withColumn("target_table", F.lit(spec.name))
         for spec in (SILVER, GOLD)
     )
     runs = RunLog(trial).read().where(F.col("id_execution") > last_run)

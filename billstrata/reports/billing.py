@@ -103,8 +103,10 @@ def payment_terms_mix(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sum("vehicles").alias("vehicles"))
         .select(channel, F.col("vehicles").alias("all_vehicles"), month_before("division").alias("all_before"))
     )
-    terms = chosen_labels(lookup_entries(warehouse, [PAYMENT])).selectExpr("code AS payment_condition", "label[0] AS terms")
-    mix = cells.select("*", channel, month_before("division", "payment_condition").alias("before")).join(sizes, "channel")
+    labels = chosen_labels(lookup_entries(warehouse, [PAYMENT]))
+    terms = labels.selectExpr("code AS payment_condition", "label[0] AS terms")
+    before = month_before("division", "payment_condition").alias("before")
+    mix = cells.select("*", channel, before).join(sizes, "channel")
     return lookup_join(mix, terms, ["payment_condition"], "channel").selectExpr(
         "issue_month",
         "division",

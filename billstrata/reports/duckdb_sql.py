@@ -108,7 +108,8 @@ FROM pairs WHERE from_party IS NOT NULL GROUP BY 1, 2"""
 def standing_vehicles(bronze: str) -> str:
     """Each vehicle's current invoice among the latest deliveries of the given Bronze rows."""
     return f"""(SELECT *, {CHASSIS} AS chassis FROM {latest_deliveries(bronze)} WHERE {QUALIFIES}
-        QUALIFY row_number() OVER (PARTITION BY chassis ORDER BY {LATEST_INVOICE}, dt_carga DESC, id_bronze DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY chassis ORDER BY {LATEST_INVOICE}, dt_carga DESC, id_bronze DESC) = 1)"""
 
 
 GOLD_AS_KNOWN_AT_SQL = " UNION ALL ".join(

@@ -81,7 +81,9 @@ def gold_as_known_at(spark: SparkSession, folder: str, closing_dates: Sequence[d
     reported = ["ship_to_party_code", "issuance_date", "total_amount"]
     delivery = F.struct(*DELIVERY_RECENCY, "chassis_serial_number", "invoice_number", *reported)
     per_date = (
-        F.struct(F.lit(day).alias("known_at"), F.max(F.when(loaded < timestamp_literal(day), delivery)).alias("standing"))
+        F.struct(
+            F.lit(day).alias("known_at"), F.max(F.when(loaded < timestamp_literal(day), delivery)).alias("standing")
+        )
         for day in sorted(set(closing_dates))
     )
     standing = (

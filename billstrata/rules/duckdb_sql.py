@@ -63,7 +63,8 @@ ORIGIN = f"""CASE WHEN regexp_matches({trimmed("chassis_serial_number")}, '^[A-Z
 def flagged(rows: str) -> str:
     """The rows with one flag per rule of Silver, and `valid`."""
     return f"""(
-    SELECT *, NOT (bad_cfop OR bad_ncm OR no_chassis OR no_invoice_number OR no_issuance_date OR bad_access_key) AS valid
+    SELECT *,
+        NOT (bad_cfop OR bad_ncm OR no_chassis OR no_invoice_number OR no_issuance_date OR bad_access_key) AS valid
     FROM (
         SELECT *,
             (upper({trimmed("cfop")}) IN (

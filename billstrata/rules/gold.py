@@ -76,4 +76,4 @@ def current_invoices(silver: DataFrame, tie_break: Iterable[str] = ("id",)) -> D
 
 def pending_changes(silver: DataFrame, gold: DataFrame, *columns: str) -> DataFrame:
     """What the next Gold load would do to each vehicle, with `columns` of both its `offer` and its `stored` row."""
-    return compare(gold_offers(silver), gold, REWRITE_CHANGED_VEHICLE, columns, columns).where("key IS NOT NULL")
+    return compare(gold_offers(silver), gold, REWRITE_CHANGED_VEHICLE, columns)

@@ -14,7 +14,7 @@ from billstrata.functions.text import blank_to_null, unknown_to_null
 from billstrata.operators.checkpoints import counted_checkpoint
 from billstrata.operators.joins import summary_join
 from billstrata.rules.identifiers import chassis_origin
-from billstrata.sources.schemas import DEALERS, DIVISIONS, LABEL_COLUMNS, PAYMENT_TERMS, PLANTS, TableSpec
+from billstrata.sources.schemas import DEALERS, DIVISIONS, PAYMENT_TERMS, PLANTS, TableSpec
 from billstrata.sources.warehouse import Warehouse
 
 # The status of a store that trades, and the length to which the ERP pads its party codes.
@@ -161,7 +161,9 @@ class LabelBook:
 
     def _labelled(self, gold: DataFrame, prefix: str) -> DataFrame:
         present, values = gold.columns, {"origem_chassi": chassis_origin()}
-        keys = {f"_{lookup.name}_key": F.concat(F.lit(f"{lookup.name}:"), lookup.vehicle_code()) for lookup in self.lookups}
+        keys = {
+            f"_{lookup.name}_key": F.concat(F.lit(f"{lookup.name}:"), lookup.vehicle_code()) for lookup in self.lookups
+        }
         matched = gold.withColumns(keys)
         for key, lookup in zip(keys, self.lookups):
             found = f"_{lookup.name}_label"

@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 
 from billstrata.functions.parsing import parse_year
 from billstrata.functions.text import blank_to_null, is_blank, match_key, undotted
+from billstrata.operators.constraints import first_violation
 from billstrata.operators.joins import lookup_join
 from billstrata.operators.latest import latest_per_key
 from billstrata.operators.upsert import UpsertRule, always, if_newer, offer
 from billstrata.rules.identifiers import has_access_key
-from billstrata.sources.schemas import BUSINESS_FIELDS, OPERATION_CODES, TARIFF_CODES, YEAR_COLUMNS, Field, bronze_name
+from billstrata.sources.schemas import (
+    BUSINESS_FIELDS,
+    DELIVERED_FIELDS,
+    OPERATION_CODES,
+    TARIFF_CODES,
+    YEAR_COLUMNS,
+    Field,
+    bronze_name,
+)
 from billstrata.sources.warehouse import Warehouse
 
 RULE_FLAGS = ("bad_cfop", "bad_ncm", "no_chassis", "no_invoice_number", "no_issuance_date", "bad_access_key")
@@ -107,6 +116,12 @@ def silver_columns() -> tuple[Column, ...]:
     )
 
 
+def delivery_violation() -> Column:
+    """The `first_violation` of Silver's constraints by a valid Bronze row, found without cleaning all of it."""
+    texts = {field.name: f"trim({bronze_name(field.name)})" for field in DELIVERED_FIELDS if field.is_text}
+    return first_violation(DELIVERED_FIELDS, {**texts, "ncm": "replace(trim(ncm), '.')"})
+
+
 def silver_offers(bronze: DataFrame, codes: FiscalCodes, stamp: Iterable[Column] = ()) -> DataFrame:
     """All deliveries, cleaned, as offers to Silver. The invalid ones are only counted."""
     valid = F.col("valid")

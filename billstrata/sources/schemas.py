@@ -158,6 +158,10 @@ SILVER = TableSpec(
         *_AUDIT_FIELDS,
     ),
 )
+# The columns of Silver whose values come from a delivery.
+DELIVERED_FIELDS = tuple(
+    field for field in SILVER.fields if field.name in (*BUSINESS_COLUMNS, "dt_carga", "source_file")
+)
 GOLD = TableSpec(
     "gold_billing",
     (

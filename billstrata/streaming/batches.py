@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from billstrata.operators.constraints import conform
 from billstrata.sources.files import Files
 from billstrata.sources.schemas import TableSpec
 from billstrata.sources.table import Snapshot, Table
@@ -32,7 +33,7 @@ class Batch:
         base, note = table.snapshot(), f"last_batch_of_{self.stream_id}"
         if base.properties.get(note, -1) >= self.number:
             return base
-        return table.commit(base, add=table.stage(rows), properties={note: self.number})
+        return table.commit(base, add=table.stage(conform(rows, base.schema)), properties={note: self.number})
 
 
 def progress_folder(warehouse: Warehouse, name: str) -> str:

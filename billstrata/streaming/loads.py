@@ -12,11 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType
 
 from billstrata.operators.checkpoints import counted_checkpoint
-from billstrata.operators.constraints import first_violation, with_declared_columns
+from billstrata.operators.constraints import with_declared_columns
 from billstrata.operators.joins import summary_join
-from billstrata.operators.latest import latest_per_key
 from billstrata.operators.replace import differing_rows
-from billstrata.operators.upsert import Scope, UpsertRule, apply_upsert, if_changed, if_newer, offer, plan_upsert
+from billstrata.operators.upsert import UpsertRule, apply_upsert, if_changed, if_newer, offer, plan_upsert
 from billstrata.plans.ingest import files_in_bronze, ingest_lines
 from billstrata.plans.loads import gold_stamp
 from billstrata.plans.quarantine import BRONZE_QUARANTINE
@@ -24,8 +23,14 @@ from billstrata.plans.run_log import Run, RunLog
 from billstrata.rules.gold import gold_columns, gold_offers, invoice_text, is_well_formed, qualifies
 from billstrata.rules.identifiers import chassis_key
 from billstrata.rules.labels import LabelBook
-from billstrata.rules.silver import KEEP_NEWEST_INVOICE, FiscalCodes, flag_deliveries, silver_columns
-from billstrata.sources.schemas import BRONZE, BUSINESS_COLUMNS, GOLD, SILVER, Field, TableSpec
+from billstrata.rules.silver import (
+    KEEP_NEWEST_INVOICE,
+    FiscalCodes,
+    delivery_violation,
+    flag_deliveries,
+    silver_columns,
+)
+from billstrata.sources.schemas import BRONZE, GOLD, SILVER, Field, TableSpec
 from billstrata.sources.table import Snapshot, Table
 from billstrata.sources.warehouse import Warehouse
 from billstrata.streaming.batches import Batch, progress_folder, start_stream
@@ -70,20 +75,15 @@ def stream_deliveries_to_silver(warehouse: Warehouse, bronze: DataFrame, every:
 
     Rows that are invalid, or that would abort a batch load, go to a quarantine and never stop the stream.
     """
-    delivered = {*BUSINESS_COLUMNS, "dt_carga", "source_file"}
-    violation = first_violation(field for field in SILVER.fields if field.name in delivered)
     accepted = F.col("valid") & F.isnull("violation")
 
     def load(batch: Batch) -> None:
         with RunLog(warehouse).run(STREAM_SILVER, BRONZE, SILVER) as run:
-            judged = (
-                flag_deliveries(batch.rows, FiscalCodes.read(warehouse))
-                .select(*silver_columns(), "valid", F.struct(*BRONZE_QUARANTINE.names).alias("raw"))
-                .withColumn("violation", violation)
-            )
-            batch.append_once(warehouse.table(STREAM_QUARANTINE), judged.where(~accepted).select("raw.*", "violation"))
-            offers = offer(judged, ["*", *run.stamp()], eligible=accepted, rejected=~accepted)
-            _move_forward(run, warehouse.table(SILVER), offers.drop("raw", "valid", "violation"), KEEP_NEWEST_INVOICE)
+            flagged = flag_deliveries(batch.rows, FiscalCodes.read(warehouse))
+            judged = flagged.withColumn("violation", F.when(F.col("valid"), delivery_violation()))
+            batch.append_once(warehouse.table(STREAM_QUARANTINE), judged.where(~accepted))
+            offers = offer(judged, [*silver_columns(), *run.stamp()], eligible=accepted, rejected=~accepted)
+            _move_forward(run, warehouse.table(SILVER), offers, KEEP_NEWEST_INVOICE)
 
     return start_stream(warehouse, STREAM_SILVER, bronze, load, every)
 
@@ -133,17 +133,9 @@ def _with_columns(table: Table, needed: StructType | None) -> Snapshot:
 def _move_forward(
     run: Run, table: Table, offers: DataFrame, rule: UpsertRule, needed: StructType | None = None, check: bool = True
 ) -> None:
-    """Upsert a batch's highest version of each key into a table that has, or gains, the `needed` columns.
-
-    The batch is reduced to one row per key first, because a feed may repeat a row with its id.
-    """
-    read, rejected = offers.agg(F.count("*"), F.count_if("_rejected")).collect()[0]
-    # Ineligible rows collapse under a null key. A filter on all the cleaned columns would instead make Catalyst
-    # derive a constraint for every combination of their aliases.
-    key = F.when(F.col("_eligible"), rule.match_key())
-    latest, size = counted_checkpoint(latest_per_key(offers, [key], rule.version))
-    plan = plan_upsert(_with_columns(table, needed), latest, rule, Scope(latest, size))
-    run.counters = replace(plan.counters, source_rows=read, rejected_rows=rejected)
+    """Upsert a batch into a table that has, or gains, the `needed` columns."""
+    plan = plan_upsert(_with_columns(table, needed), offers, rule, micro_batch=True)
+    run.counters = plan.counters
     apply_upsert(table, plan, check)
 
 
@@ -162,7 +154,6 @@ def _follow_silver(run: Run, silver_table: Table, gold_table: Table) -> None:
     invoices = summary_join(silver.read().withColumn("_vehicle", chassis_key()), vehicles, ["_vehicle"], size=size)
     offers = gold_offers(invoices.where("_changed"), [*gold_stamp(run), F.col("id_bronze")])
 
-    scope = Scope(vehicles.withColumnRenamed("_vehicle", _FOLLOW_SILVER.key), size, withdraws=True)
-    plan = plan_upsert(gold, offers, _FOLLOW_SILVER, scope)
+    plan = plan_upsert(gold, offers, _FOLLOW_SILVER, withdraw=vehicles.select("_vehicle"))
     run.counters = plan.counters
     apply_upsert(gold_table, plan, check=False, properties={"silver_version": silver.version})

@@ -56,7 +56,14 @@ LOOKUP_ROWS = {
         (12345678901, "Opened Store", "Long Code", "Group L"),
         (None, "Opened Store", "No Code", "Group N"),
     ],
-    PAYMENT_TERMS: [("-", "x"), ("Z001", "-"), (" z002 ", " 30 days "), ("Z002", "60 days"), ("Z003", None), (" ", "y")],
+    PAYMENT_TERMS: [
+        ("-", "x"),
+        ("Z001", "-"),
+        (" z002 ", " 30 days "),
+        ("Z002", "60 days"),
+        ("Z003", None),
+        (" ", "y"),
+    ],
     PLANTS: [("P1", "y"), ("P1", "x"), ("P1", "x"), ("P2", " "), ("-", "unknown"), (None, "none")],
     DIVISIONS: [("AB", "-"), ("-", "Not given"), ("CD", ""), ("ef", "Fleet"), ("EF", "fleet")],
 }

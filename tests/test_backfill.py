@@ -26,12 +26,15 @@ def replayed_in_duckdb(folder):
         quarters = duck.sql(f"SELECT DISTINCT {quarter_of} FROM bronze_billing WHERE dt_carga IS NOT NULL ORDER BY 1")
         for (quarter,) in quarters.fetchall():
             stages = whole_run("run", f"(FROM bronze_billing WHERE {quarter_of} <= DATE '{quarter}')", "silver", "gold")
-            duck.execute(f"CREATE OR REPLACE TABLE gold AS WITH {stages} FROM run_enriched SELECT {UNSTAMPED_GOLD}, action")
+            new_gold = f"WITH {stages} SELECT {UNSTAMPED_GOLD}, action FROM run_enriched"
+            duck.execute(f"CREATE OR REPLACE TABLE gold AS {new_gold}")
             duck.execute(f"CREATE OR REPLACE TABLE silver AS WITH {stages} FROM run_silver")
             duck.execute(f"INSERT INTO writes SELECT id, DATE '{quarter}' FROM gold WHERE action <> 'kept'")
-        history = """SELECT id, min(quarter) AS first_quarter, max(quarter) AS last_quarter, count(*)::INT AS times_written
+        history = """
+            SELECT id, min(quarter) AS first_quarter, max(quarter) AS last_quarter, count(*)::INT AS times_written
             FROM writes GROUP BY id"""
-        return duck.sql(f"SELECT * EXCLUDE (id, id_silver, action) FROM gold JOIN ({history}) USING (id)").to_arrow_table()
+        final = duck.sql(f"SELECT * EXCLUDE (id, id_silver, action) FROM gold JOIN ({history}) USING (id)")
+        return final.to_arrow_table()
 
 
 def test_reading_each_quarter_once_equals_rereading_all_history(spark, awkward):

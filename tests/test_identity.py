@@ -53,5 +53,6 @@ def test_customer_clusters(spark, folder):
         if party and party not in INTERNAL_DESTINATIONS
     )
     invoices = Counter(customers[party][0] for party, _ in buyers if party in customers)
-    found = by(customer_identity_clusters(spark, folder), "party_code", "customer_code", "code_count", "customer_invoices")
+    columns = ("party_code", "customer_code", "code_count", "customer_invoices")
+    found = by(customer_identity_clusters(spark, folder), *columns)
     assert found == {party: (customer, size, invoices[customer]) for party, (customer, size) in customers.items()}

@@ -84,7 +84,8 @@ def test_a_rerun_restamps_silver_and_leaves_gold_alone(loaded):
     second = first.branch()
     stages = process_all(second).stages
 
-    assert [stage.counters for stage in stages.values()] == [Counters(17, 8, 0, 8, 7), Counters(8, 3, 0, 0, 1), Counters(3, 3)]
+    counters = [stage.counters for stage in stages.values()]
+    assert counters == [Counters(17, 8, 0, 8, 7), Counters(8, 3, 0, 0, 1), Counters(3, 3)]
     assert second.table(GOLD).snapshot().files == first.table(GOLD).snapshot().files
     before, after = (set(warehouse.read(SILVER).drop("id_execucao").collect()) for warehouse in (first, second))
     assert before == after
@@ -157,7 +158,9 @@ def test_enrichment_sets_keeps_and_clears_labels(spark, tmp_path):
         vehicle(1, payment_condition="-", plant_code=" p1", division="AB"),
         vehicle(2, ship_to_party_code="0000000088", store_name_crm="Old", payment_condition="Z001", division="-"),
         vehicle(3, ship_to_party_code="0000000099", store_name_crm="Old", plant_code="P2", plant_description="Old"),
-        vehicle(4, ship_to_party_code="1234567890", payment_condition="Z002", payment_condition_description_dim="30 days"),
+        vehicle(
+            4, ship_to_party_code="1234567890", payment_condition="Z002", payment_condition_description_dim="30 days"
+        ),
         vehicle(5, ship_to_party_code="0000000066", chassis_serial_number=chassis(5, "-"), division="CD"),
     ]
     warehouse = Warehouse(spark, write_tables(tmp_path, {GOLD: gold}))

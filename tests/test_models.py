@@ -39,7 +39,8 @@ def test_the_score_expression_is_the_dot_product_with_the_features(spark):
 
 def test_amounts_beat_the_median_of_their_material(spark, sample):
     training, held_out = defaultdict(list), {}
-    for number, material, issued, amount in stored_rows(sample, SILVER, "id", "material", "issuance_date", "total_amount"):
+    invoices = stored_rows(sample, SILVER, "id", "material", "issuance_date", "total_amount")
+    for number, material, issued, amount in invoices:
         if issued < date(2025, 1, 1) and amount and amount > 0:
             training[material].append(float(amount))
         else:
@@ -76,7 +77,9 @@ def test_without_history_amounts_are_null_and_risks_even(spark, tmp_path):
     gaps = {1: 0, 2: 1, 3: 90, 4: 91}
     silver = [invoice(number, issuance_date=first, total_amount=None) for number in gaps]
     silver += [
-        {**row, "id": row["id"] + 10, "chassis_serial_number": chassis(row["id"], "l"), "issuance_date": first + timedelta(gap)}
+        row
+        | {"id": row["id"] + 10, "chassis_serial_number": chassis(row["id"], "l")}
+        | {"issuance_date": first + timedelta(gap)}
         for row, gap in zip(silver, gaps.values())
     ]
     silver += [invoice(20, issuance_date=date(2025, 1, 1)), {**silver[0], "id": 21, "chassis_serial_number": "0" * 17}]
@@ -84,7 +87,8 @@ def test_without_history_amounts_are_null_and_risks_even(spark, tmp_path):
 
     assert set(by(invoice_amount_model(spark, folder), "id", "predicted_amount").values()) == {None}
     outcomes = dict.fromkeys([1, 4, 11, 12, 13, 14], False) | {2: True, 3: True, 20: None}
-    assert by(rebilling_risk_model(spark, folder), "id", "rebilled", "risk") == {n: (o, 0.5) for n, o in outcomes.items()}
+    scored = by(rebilling_risk_model(spark, folder), "id", "rebilled", "risk")
+    assert scored == {number: (outcome, 0.5) for number, outcome in outcomes.items()}
 
 
 def test_risks_stay_probabilities_when_history_has_one_outcome(spark, tmp_path):
@@ -106,7 +110,8 @@ def test_rebilled_invoices_score_higher(spark, sample):
     scored = by(rebilling_risk_model(spark, sample), "id", "rebilled", "risk")
     assert {number: outcome for number, (outcome, _) in scored.items()} == expected
 
-    firm, rebilled = (sorted(risk for outcome, risk in scored.values() if outcome is wanted) for wanted in (False, True))
+    firm = sorted(risk for outcome, risk in scored.values() if outcome is False)
+    rebilled = [risk for outcome, risk in scored.values() if outcome]
     wins = statistics.mean((bisect_left(firm, risk) + bisect_right(firm, risk)) / 2 / len(firm) for risk in rebilled)
     assert wins > 0.75
 
@@ -164,7 +169,8 @@ def test_names_lead_back_to_the_stores_that_codes_identify(spark, sample):
     mapped = {code(party) for (party,) in stored_rows(sample, GOLD, "ship_to_party_code")} & stores.keys()
 
     warehouse = Warehouse(spark, sample)
-    suggested = by(suggest_stores(warehouse.read(GOLD), warehouse.read(DEALERS)), "ship_to_party_code", "store_name_crm")
+    suggestions = suggest_stores(warehouse.read(GOLD), warehouse.read(DEALERS))
+    suggested = by(suggestions, "ship_to_party_code", "store_name_crm")
     right = sum(code(suggested.get(party)) in stores[party] for party in mapped)
     assert right > 0.95 * len(mapped)
     assert right > 0.99 * len(mapped & suggested.keys())
@@ -185,6 +191,9 @@ def test_only_unmapped_destinations_with_a_similar_name_get_a_suggestion(spark,
         ("0000000001", "AURORA CAMPINAS"),
         ("CBYDBR08", "AURORA CAMPINAS"),
     ]
-    gold = [vehicle(n, ship_to_party_code=party, ship_to_party_name=name) for n, (party, name) in enumerate(destinations)]
+    gold = [
+        vehicle(number, ship_to_party_code=party, ship_to_party_name=name)
+        for number, (party, name) in enumerate(destinations)
+    ]
     suggestions = dealer_match_suggestions(spark, write_tables(tmp_path, {GOLD: gold, DEALERS: stores}))
     assert by(suggestions, "ship_to_party_code", "sap_code", "vehicles") == {"A": (2, 2), "B": (3, 1)}

@@ -82,7 +82,8 @@ def test_rows_that_would_abort_a_load_are_set_aside_and_repeats_do_no_harm(spark
     drain(loads.stream_deliveries_to_silver, warehouse, feed, BRONZE)
 
     assert by(warehouse.read(SILVER), "id", "id_bronze", "material") == {1: (1, None), 2: (2, None)}
-    assert by(warehouse.read(loads.STREAM_QUARANTINE), "id", "violation") == {3: "too_long:material", 4: "missing:dt_carga"}
+    set_aside = by(warehouse.read(loads.STREAM_QUARANTINE), "id", "violation")
+    assert set_aside == {3: "too_long:material", 4: "missing:dt_carga"}
 
 
 def test_gold_ends_with_the_latest_invoice_and_its_own_labels(spark, awkward, tmp_path):

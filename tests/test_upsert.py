@@ -11,7 +11,6 @@ from billstrata import ConcurrentCommit, LoadAborted, Warehouse
 from billstrata.operators import upsert
 from billstrata.operators.upsert import (
     Counters,
-    Scope,
     UpsertRule,
     always,
     apply_upsert,
@@ -42,7 +41,7 @@ def rule_with(replaces):
 
 def offers(spark, rows, **conditions):
     columns = [list(column) for column in zip(*rows)]
-    frame = spark.createDataFrame(pa.table(columns, PARTS.names[1:5]), "code string, day long, source long, name string")
+    frame = spark.createDataFrame(pa.table(columns, PARTS.names[1:5]), PARTS.schema[1:5])
     return offer(frame, **conditions)
 
 
@@ -70,7 +69,8 @@ def test_upserts_follow_the_model(spark, tmp_path, as_if_large, replaces, model)
         stored |= {code: (number, best[code]) for number, code in enumerate(inserted, start=len(stored) + 1)}
 
         refused = F.col("source") % 7 == 0
-        plan = plan_upsert(table.snapshot(), offers(spark, batch, eligible=~refused, rejected=refused), rule_with(replaces))
+        offered = offers(spark, batch, eligible=~refused, rejected=refused)
+        plan = plan_upsert(table.snapshot(), offered, rule_with(replaces))
         assert plan.counters == Counters(len(batch), len(best), len(inserted), len(updated), len(batch) - len(eligible))
         assert by(apply_upsert(table, plan).read(), *PARTS.names[:5]) == dict(stored.values())
 
@@ -78,9 +78,11 @@ def test_upserts_follow_the_model(spark, tmp_path, as_if_large, replaces, model)
 @pytest.mark.parametrize("observed_files", [0, 1000])
 def test_an_update_keeps_other_columns_and_other_files(spark, tmp_path, monkeypatch, observed_files):
     monkeypatch.setattr(upsert, "_OBSERVED_FILES", observed_files)
-    table = seeded(spark, tmp_path, [(4, "a", None, 1, "old", "mine"), (5, "b", 1, 2, "b", None)], [(9, "c", 1, 3, "c")])
+    first_file = [(4, "a", None, 1, "old", "mine"), (5, "b", 1, 2, "b", None)]
+    table = seeded(spark, tmp_path, first_file, [(9, "c", 1, 3, "c")])
     base = table.snapshot()
-    plan = plan_upsert(base, offers(spark, [("A", 1, 1, "new"), ("c", 1, 3, "x"), ("d", 1, 4, "d")]), rule_with(if_changed))
+    offered = offers(spark, [("A", 1, 1, "new"), ("c", 1, 3, "x"), ("d", 1, 4, "d")])
+    plan = plan_upsert(base, offered, rule_with(if_changed))
     after = apply_upsert(table, plan)
 
     expected = {4: ("new", "mine"), 5: ("b", None), 9: ("c", None), 10: ("d", None)}
@@ -91,7 +93,7 @@ def test_an_update_keeps_other_columns_and_other_files(spark, tmp_path, monkeypa
 def test_a_withdrawn_id_is_never_handed_out_again(spark, tmp_path):
     table, rule = seeded(spark, tmp_path, [(1, "a", 1, 1, "a"), (2, "b", 1, 2, "b")]), rule_with(if_newer)
     nothing = offers(spark, [("b", 2, 3, "b")], eligible=F.lit(False))
-    apply_upsert(table, plan_upsert(table.snapshot(), nothing, rule, Scope(nothing, 1, withdraws=True)))
+    apply_upsert(table, plan_upsert(table.snapshot(), nothing, rule, withdraw=nothing.select(rule.match_key())))
     apply_upsert(table, plan_upsert(table.snapshot(), offers(spark, [("c", 1, 4, "c")]), rule))
     assert by(table.read(), "code", "id") == {"a": 1, "c": 3}
 
