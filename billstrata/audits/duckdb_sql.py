@@ -1,5 +1,6 @@
 """The audits in DuckDB SQL. Those built on sketches or on graph search are tested against brute force instead."""
 
+from billstrata.plans.duckdb_sql import GOLD_LOAD
 from billstrata.rules.duckdb_sql import (
     ACCESS_KEY,
     CHASSIS,
@@ -243,9 +244,11 @@ SELECT id, k AS chave_de_acesso, k[44]::INT <> IF(remainder < 2, 0, 11 - remaind
 FROM keyed WHERE bad_check_digit OR other_month OR other_issuer OR other_series OR other_number"""
 
 GOLD_SHARED_INVOICES_SQL = f"""
-SELECT {ACCESS_KEY} AS chave_de_acesso, count(*) AS vehicles,
-    last(chassis_serial_number ORDER BY dt_carga_silver NULLS FIRST, id) AS latest_chassis,
-    {money()} AS reported_amount,
-    (reported_amount - coalesce(last(total_amount ORDER BY dt_carga_silver NULLS FIRST, id), 0))::DECIMAL(25, 2)
-        AS overstated_amount
-FROM gold_billing WHERE {HAS_REAL_ACCESS_KEY} GROUP BY 1 HAVING vehicles > 1"""
+WITH {GOLD_LOAD},
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY {ACCESS_KEY} ORDER BY dt_carga_silver DESC NULLS LAST, chassis_serial_number DESC) AS place
+    FROM gold WHERE {HAS_REAL_ACCESS_KEY})
+SELECT {ACCESS_KEY} AS chave_de_acesso, count(*) AS vehicles, min_by(chassis_serial_number, place) AS latest_chassis,
+    {money()} AS reported_amount, {money("IF(place > 1, total_amount, 0)")} AS overstated_amount
+FROM ranked GROUP BY 1 HAVING vehicles > 1"""

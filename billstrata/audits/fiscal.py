@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from billstrata.functions.money import as_total, money_sum
 from billstrata.functions.text import blank_to_null
+from billstrata.operators.upsert import INSERTED, UPDATED
+from billstrata.rules.gold import pending_changes
 from billstrata.rules.identifiers import ACCESS_KEY_DIGITS, has_real_access_key
 from billstrata.sources.schemas import GOLD, SILVER
 from billstrata.sources.warehouse import Warehouse
@@ -53,15 +55,20 @@ def access_key_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_shared_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """The invoices that Gold counts under several vehicles, and by how much that overstates billing.
+    """The invoices that Gold counts under several vehicles once its next load has run, and the billing overstated.
 
     It happens when a correction moves an invoice to another chassis, as the load never removes the old vehicle.
-    The row that was loaded last is taken as the right one.
+    The row with the latest Silver load time is taken as the right one.
     """
-    latest = F.max(F.struct("dt_carga_silver", "id", "chassis_serial_number", "total_amount"))
+    warehouse = Warehouse(spark, folder)
+    columns = ("dt_carga_silver", "chassis_serial_number", "total_amount", "chave_de_acesso")
+    offered, stored = (F.struct(*(f"{side}.{name}" for name in columns)) for side in ("offer", "stored"))
+    after_load = F.when(F.col("action").isin(INSERTED, UPDATED), offered).otherwise(stored)
+    latest = F.max(F.struct(*columns))
     return (
-        Warehouse(spark, folder)
-        .read(GOLD)
+        pending_changes(warehouse.read(SILVER), warehouse.read(GOLD), *columns)
+        .select(after_load.alias("vehicle"))
+        .select("vehicle.*")
         .where(has_real_access_key())
         .groupBy(F.trim("chave_de_acesso").alias("chave_de_acesso"))
         .agg(

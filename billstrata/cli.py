@@ -18,7 +18,7 @@ from billstrata.plans.backfill import backfill
 from billstrata.plans.export import GOLD_EXPORT, export_gold, month_folders
 from billstrata.plans.ingest import LINE_JOURNAL, ingest_lines
 from billstrata.plans.loads import enrich_gold, load_gold, load_recent_silver, load_silver, process_all
-from billstrata.plans.maintenance import compact, retired_files
+from billstrata.plans.maintenance import cluster, compact, retired_files
 from billstrata.plans.quarantine import quarantine_rejects
 from billstrata.plans.run_log import Run, RunLog
 from billstrata.reports import billing, history
@@ -82,6 +82,10 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, int
     return {"files": len(compact(warehouse.table(GROWING_TABLES[options.table])).files)}
 
 
+def _cluster(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, int]:
+    return {"files": len(cluster(warehouse.table(GROWING_TABLES[options.table]), options.column).files)}
+
+
 def _retired_files(warehouse: Warehouse, options: argparse.Namespace) -> list[str]:
     return retired_files(warehouse.table(GROWING_TABLES[options.table]), options.kept_versions)
 
@@ -127,6 +131,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("compact", _compact, "merge a table's small files").add_argument("table", choices=GROWING_TABLES)
 
+    clustered = add("cluster", _cluster, "rewrite a table in the order of a column")
+    clustered.add_argument("table", choices=GROWING_TABLES)
+    clustered.add_argument("column")
+
     retired = add("retired-files", _retired_files, "list the files that only old versions of a table use")
     retired.add_argument("table", choices=GROWING_TABLES)
     retired.add_argument("--kept-versions", type=int, required=True)

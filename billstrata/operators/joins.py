@@ -64,6 +64,14 @@ def summary_join(
     return salted_join(rows, summary, keys, spread_by)
 
 
+def filter_by_keys(
+    rows: DataFrame, listed: DataFrame, spread_by: str = "id", size: int | None = None, keep: bool = True
+) -> DataFrame:
+    """The rows whose key is among the distinct keys in `listed`, or with `keep` false, is not."""
+    marked = summary_join(rows, listed.withColumn("_listed", F.lit(True)), listed.columns, spread_by, size)
+    return marked.where(F.isnotnull("_listed") if keep else F.isnull("_listed")).drop("_listed")
+
+
 def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str = "id") -> DataFrame:
     """A shuffle join in which each hot key is split over as many salts as its size calls for.
 

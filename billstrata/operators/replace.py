@@ -10,7 +10,7 @@ from billstrata.operators.checkpoints import counted_checkpoint
 from billstrata.operators.constraints import conform
 from billstrata.operators.joins import sized_hint
 from billstrata.sources.files import read_files
-from billstrata.sources.table import Snapshot, Table, file_tag
+from billstrata.sources.table import FILE_TAG, Snapshot, Table
 
 
 def replace_keys(
@@ -28,8 +28,8 @@ def replace_keys(
     if base.files:
         key = F.struct(*keys)
         replaced, is_replaced = sized_hint(rows.select(key.alias("_replaced")), size), key == F.col("_replaced")
-        hit = base.read().withColumn("_file", file_tag()).join(replaced, is_replaced, "left_semi")
-        touched = base.tagged(tag for (tag,) in hit.select("_file").distinct().collect())
+        hit = base.read_tagged().join(replaced, is_replaced, "left_semi")
+        touched = base.tagged(tag for (tag,) in hit.select(FILE_TAG).distinct().collect())
         rows = rows.unionByName(base.read(touched).join(replaced, is_replaced, "anti"))
     return table.commit(base, add=table.stage(rows.hint("rebalance", *keys)), drop=touched, properties=properties)
 

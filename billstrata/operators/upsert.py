@@ -22,13 +22,10 @@ from billstrata.operators.constraints import abort_on, conform, first_violation
 from billstrata.operators.joins import fits_broadcast, sized_hint
 from billstrata.operators.latest import first_per_key
 from billstrata.operators.ordered import number_rows
-from billstrata.sources.table import Snapshot, Table, file_tag
+from billstrata.sources.table import FILE_TAG, Snapshot, Table
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
-# Up to this many files in a table, every planning task can report the files it found changes in.
-_OBSERVED_FILES = 1000
-
 
 def always(offered: Column, stored: Column) -> Column:
     """Replace the stored row even with an equal or older one."""
@@ -89,7 +86,6 @@ class UpsertPlan:
     changes: DataFrame
     counters: Counters
     withdrawn_rows: int
-    touched_files: list[str]
     last_id: int
 
 
@@ -105,12 +101,15 @@ def offer(
 
     Among the `eligible` rows of a key the highest `rank` wins, then the highest version. `rejected` only says
     which rows are counted as such. By default every row is eligible and of equal rank.
+
+    If the source has a `FILE_TAG`, whole rows are later fetched only from the files that hold one to be written.
     """
     return source.select(
         *columns,
         (F.lit(0) if rank is None else rank).alias("_rank"),
         (F.lit(True) if eligible is None else eligible).alias("_eligible"),
         (F.lit(False) if rejected is None else rejected).alias("_rejected"),
+        (F.col(FILE_TAG) if FILE_TAG in source.columns else F.lit(0)).alias("_source"),
     )
 
 
@@ -118,7 +117,7 @@ def _offered(offers: DataFrame, rule: UpsertRule, columns: Sequence[str] = ()) -
     eligible, version = F.col("_eligible"), F.struct(*rule.version).alias("version")
     return offers.select(
         F.when(eligible, rule.match_key()).alias("key"),
-        F.when(eligible, F.struct("_rank", version, *columns)).alias("offer"),
+        F.when(eligible, F.struct("_rank", version, "_source", *columns)).alias("offer"),
         F.lit(1).alias("offered_rows"),
         F.col("_rejected").cast("int").alias("rejected_rows"),
     )
@@ -171,7 +170,7 @@ def plan_upsert(
     deleted if no eligible offer is left for it.
     """
     # Rows that are not eligible end up in one extra row with a null key, which only carries their counts.
-    offered, stored = _offered(offers, rule), base.read().withColumn("_file", file_tag())
+    offered, stored = _offered(offers, rule), base.read_tagged()
     concerned, withdrawn = stored, F.lit(False)
     if withdraw is not None:
         concerned = _having_key(stored, rule, withdraw, withdraw.count())
@@ -183,10 +182,10 @@ def plan_upsert(
 
     supplied = {"id", *offers.columns}
     retained = [name for name in base.schema.names if name not in supplied]
-    action, few_files = F.col("action"), len(base.files) <= _OBSERVED_FILES
+    action = F.col("action")
     is_change = action.isin(INSERTED, UPDATED) | withdrawn
     decided, observation = observed(
-        _decide(offered, concerned, rule, ["_file", *retained]),
+        _decide(offered, concerned, rule, [FILE_TAG, *retained]),
         source_rows=F.sum("offered_rows"),
         selected_rows=F.count(action),
         inserted_rows=F.count_if(action == INSERTED),
@@ -195,19 +194,16 @@ def plan_upsert(
         withdrawn_rows=F.count_if(withdrawn),
         repeated_key=F.min(F.when(F.col("stored_rows") > 1, F.col("key"))),
         highest_id=F.max("stored.id"),
-        files=F.collect_set(F.when(is_change & F.lit(few_files), F.col("stored._file"))),
     )
-    from_stored = (f"stored.`{name}`" for name in ("id", "_file", *retained))
-    changes = checkpoint(decided.where(is_change).selectExpr("offer.version.*", *from_stored))
+    from_stored = (f"stored.`{name}`" for name in ("id", FILE_TAG, *retained))
+    changes = checkpoint(decided.where(is_change).selectExpr("offer.version.*", "offer._source", *from_stored))
 
     found = observation.get
     if found["repeated_key"] is not None:
         raise LoadAborted("duplicate", f"{rule.key} {found['repeated_key']!r} is stored more than once")
     counters = Counters(*(found[counter.name] or 0 for counter in fields(Counters)))
-    tags = found["files"] if few_files else [tag for (tag,) in changes.select("_file").dropna().distinct().collect()]
     last_id = base.properties.get("last_id", found["highest_id"] or 0) if concerned is stored else base.last_id()
-    touched = base.tagged(tags)
-    return UpsertPlan(base, offers, rule, micro_batch, changes, counters, found["withdrawn_rows"], touched, last_id)
+    return UpsertPlan(base, offers, rule, micro_batch, changes, counters, found["withdrawn_rows"], last_id)
 
 
 def apply_upsert(
@@ -221,11 +217,12 @@ def apply_upsert(
     if not counters.written_rows and not plan.withdrawn_rows:
         return table.commit(base, properties=properties)
 
-    rows = _written_rows(plan)
-    if plan.touched_files:
+    stored_tags, source_tags = _files_with_changes(plan.changes)
+    rows, touched = _written_rows(plan, source_tags), base.tagged(stored_tags)
+    if touched:
         leaving = plan.changes.select("id").where("id IS NOT NULL")
         leaving = sized_hint(leaving, counters.updated_rows + plan.withdrawn_rows)
-        rows = rows.unionByName(base.read(plan.touched_files).join(leaving, "id", "anti"), allowMissingColumns=True)
+        rows = rows.unionByName(base.read(touched).join(leaving, "id", "anti"), allowMissingColumns=True)
 
     violation = first_violation(field for field in table.spec.fields if check and field.name in base.schema.names)
     rows, observation = observed(
@@ -239,7 +236,7 @@ def apply_upsert(
     if found["written"] != counters.written_rows:
         raise LoadAborted("duplicate", f"{table.spec.name}: several source rows share one {plan.rule.source_id}")
     notes = {**(properties or {}), "last_id": plan.last_id + counters.inserted_rows}
-    return table.commit(base, add=files, drop=plan.touched_files, properties=notes)
+    return table.commit(base, add=files, drop=touched, properties=notes)
 
 
 def new_ids(plan: UpsertPlan) -> DataFrame:
@@ -248,15 +245,22 @@ def new_ids(plan: UpsertPlan) -> DataFrame:
     return number_rows(inserts, plan.rule.version, "id", plan.last_id + 1, plan.counters.inserted_rows)
 
 
-def _written_rows(plan: UpsertPlan) -> DataFrame:
+def _files_with_changes(changes: DataFrame) -> tuple[list[int], list[int]]:
+    """The tags of the table's files that lose a row, and of the source's files that supply one."""
+    tags = changes.selectExpr(f"stack(2, true, {FILE_TAG}, false, bigint(_source))").dropna().distinct().collect()
+    return [tag for is_stored, tag in tags if is_stored], [tag for is_stored, tag in tags if not is_stored]
+
+
+def _written_rows(plan: UpsertPlan, source_tags: list[int]) -> DataFrame:
     """The whole rows to insert or update, with their ids, marked as `_written`."""
     rule, size = plan.rule, plan.counters.written_rows
     changes = plan.changes.dropna(subset=["id", rule.source_id])
     if plan.counters.inserted_rows:
         changes = changes.unionByName(new_ids(plan))
-    changes = changes.drop("_file", *(name for name in rule.version if name != rule.source_id))
+    changes = changes.drop(FILE_TAG, "_source", *(name for name in rule.version if name != rule.source_id))
 
-    rows = plan.offers.join(sized_hint(changes.withColumn("_written", F.lit(True)), size), rule.source_id)
+    offers = plan.offers.where(F.col("_source").isin(source_tags))
+    rows = offers.join(sized_hint(changes.withColumn("_written", F.lit(True)), size), rule.source_id)
     if plan.micro_batch:
         return first_per_key(rows, [rule.source_id], [rule.source_id])
     # After a broadcast join the few rows lie scattered over all tasks of the scan, and would make as many files.

@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType, LongType, TimestampNTZType
 from billstrata.functions.money import money_sum
 from billstrata.operators.checkpoints import observed
 from billstrata.operators.constraints import conform
-from billstrata.operators.joins import summary_join
+from billstrata.operators.joins import filter_by_keys
 from billstrata.operators.latest import first_per_key
 from billstrata.operators.ordered import number_rows
 from billstrata.operators.replace import replace_keys
@@ -56,10 +56,11 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, skipped_files: DataFram
     base = journal.snapshot()
     skipped = files_in_bronze(warehouse) if skipped_files is None else skipped_files
 
-    wanted = summary_join(lines, skipped.withColumn("_skip", F.lit(True)), ["source_file"], "line_no")
-    new = first_per_key(wanted.where("_skip IS NULL"), _LINE_KEY, ["received_at"])
+    new = first_per_key(filter_by_keys(lines, skipped, "line_no", keep=False), _LINE_KEY, ["received_at"])
     if base.files:
-        new = new.join(base.read(), _LINE_KEY, "anti")
+        # Only the journal's lines of the files at hand go into the shuffle.
+        known = filter_by_keys(base.read(), lines.select("source_file").distinct(), "line_no")
+        new = new.join(known, _LINE_KEY, "anti")
     intake = base.properties.get("intake", 0) + 1
     entries = conform(judge_lines(new).withColumn("intake", F.lit(intake)), base.schema)
     entries, observation = observed(entries, size=F.count("*"))

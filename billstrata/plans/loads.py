@@ -3,10 +3,10 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from billstrata.errors import LoadAborted, MissingTable
+from billstrata.errors import LoadAborted
 from billstrata.functions.dates import timestamp_literal
 from billstrata.operators.constraints import abort_on, conform, first_violation, with_declared_columns
 from billstrata.operators.upsert import Counters, UpsertRule, apply_upsert, plan_upsert
@@ -15,7 +15,7 @@ from billstrata.rules.gold import REWRITE_CHANGED_VEHICLE, gold_offers
 from billstrata.rules.labels import PROPOSED, STEPS, LabelBook, proposal_differs
 from billstrata.rules.silver import KEEP_NEWEST_INVOICE, OVERWRITE_INVOICE, FiscalCodes, silver_offers
 from billstrata.sources.schemas import BRONZE, GOLD, LABEL_COLUMNS, LABEL_FIELDS, SILVER
-from billstrata.sources.table import Snapshot, Table, file_tag
+from billstrata.sources.table import FILE_TAG, Snapshot, Table
 from billstrata.sources.warehouse import Warehouse
 
 
@@ -59,7 +59,7 @@ def load_gold(warehouse: Warehouse) -> Run:
     """
     with RunLog(warehouse).run(GOLD_LOAD, SILVER, GOLD) as run:
         table = warehouse.table(GOLD)
-        offers = gold_offers(warehouse.read(SILVER), gold_stamp(run))
+        offers = gold_offers(warehouse.snapshot(SILVER).read_tagged(), gold_stamp(run))
         _upsert(run, table, table.snapshot(), offers, REWRITE_CHANGED_VEHICLE)
     return run
 
@@ -71,30 +71,17 @@ def enrich_gold(warehouse: Warehouse) -> Run:
     that is too wide for its column raises `LoadAborted` before anything is written.
     """
     with RunLog(warehouse).run(ENRICHMENT, GOLD, GOLD) as run:
-        table = warehouse.table(GOLD)
-        base, book = table.snapshot(), LabelBook.read(warehouse)
-        if not base.exists:
-            raise MissingTable(f"{warehouse.folder} holds no table {GOLD.name}")
-
+        table, base, book = warehouse.table(GOLD), warehouse.snapshot(GOLD), LabelBook.read(warehouse)
         schema = with_declared_columns(base.schema, GOLD.schema)
-        widened = replace(base, schema=schema)
-        proposed = {name: f"{PROPOSED}{name}" for name in LABEL_COLUMNS}
-        violation = F.when(proposal_differs(LABEL_COLUMNS), first_violation(LABEL_FIELDS, proposed))
-        changes = (F.count_if(proposal_differs(labels)).alias(step) for step, labels in STEPS.items())
-        per_file = (
-            book.propose(widened.read().withColumn("file", file_tag()))
-            .groupBy("file")
-            .agg(F.count("*").alias("vehicles"), F.collect_set(violation).alias("violations"), *changes)
-            .collect()
-        )
+        per_file = _label_changes_per_file(replace(base, schema=schema), book)
+
         vehicles = sum(file.vehicles for file in per_file)
         run.counters, run.step_rows = Counters(vehicles, vehicles), dict.fromkeys(STEPS, 0)
         abort_on(min((found for file in per_file for found in file.violations), default=None), GOLD.name)
 
-        touched = base.tagged(file.file for file in per_file if any(file[step] for step in STEPS))
+        touched = base.tagged(file[FILE_TAG] for file in per_file if any(file[step] for step in STEPS))
         rewritten = table.stage(conform(book.apply(base.read(touched)), schema)) if touched else ()
-        if touched or schema != base.schema:
-            table.commit(base, add=rewritten, drop=touched, schema=schema)
+        table.commit(base, add=rewritten, drop=touched, schema=schema)
 
         run.step_rows = {step: sum(file[step] for file in per_file) for step in STEPS}
         run.counters = Counters(vehicles, vehicles, updated_rows=sum(run.step_rows.values()))
@@ -127,3 +114,16 @@ def _upsert(run: Run, table: Table, base: Snapshot, offers: DataFrame, rule: Ups
     plan = plan_upsert(base, offers, rule)
     run.counters = plan.counters
     apply_upsert(table, plan)
+
+
+def _label_changes_per_file(gold: Snapshot, book: LabelBook) -> list[Row]:
+    """One row per file of Gold: its `vehicles`, the `violations` of new labels, and each step's changed rows."""
+    proposed = {name: f"{PROPOSED}{name}" for name in LABEL_COLUMNS}
+    violation = F.when(proposal_differs(LABEL_COLUMNS), first_violation(LABEL_FIELDS, proposed))
+    changes = (F.count_if(proposal_differs(labels)).alias(step) for step, labels in STEPS.items())
+    return (
+        book.propose(gold.read_tagged())
+        .groupBy(FILE_TAG)
+        .agg(F.count("*").alias("vehicles"), F.collect_set(violation).alias("violations"), *changes)
+        .collect()
+    )

@@ -2,6 +2,8 @@
 
 from urllib.parse import urlsplit
 
+from pyspark.sql import functions as F
+
 from billstrata.sources.files import Files
 from billstrata.sources.table import Snapshot, Table
 
@@ -15,6 +17,19 @@ def compact(table: Table, small_bytes: int = 32 * 1024 * 1024) -> Snapshot:
     return table.commit(base, add=table.stage(base.read(small).hint("rebalance")), drop=small)
 
 
+def cluster(table: Table, column: str) -> Snapshot:
+    """Rewrite the table so that each file holds a narrow range of the column. No row changes.
+
+    A bulk load scatters rows over files by hash, so the next few corrections would touch them all. Corrections
+    concern recent invoices: once Silver and Gold are clustered by `issuance_date`, daily loads leave old files alone.
+    """
+    base = table.snapshot()
+    rows = base.read()
+    # The hash lets the rows of one very common value spread over several files.
+    ranged = rows.repartitionByRange(column, F.hash(*base.schema.names[:2])).sortWithinPartitions(column)
+    return table.commit(base, add=table.stage(ranged), drop=base.files)
+
+
 def retired_files(table: Table, kept_versions: int) -> list[str]:
     """The files that the table wrote and that none of its last `kept_versions` versions uses.
 

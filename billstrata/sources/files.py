@@ -70,8 +70,13 @@ def literal_path(path: str) -> str:
 
 def read_files(spark: SparkSession, uris: Iterable[str], schema: StructType | None = None) -> DataFrame:
     """The rows of the Parquet files at the given addresses. Without a schema, that of the files is used."""
-    reader = spark.read.option("mergeSchema", True) if schema is None else spark.read.schema(schema)
-    return reader.parquet(*(literal_path(unquote(uri)) for uri in uris))
+    paths = [literal_path(unquote(uri)) for uri in uris]
+    if schema is None:
+        return spark.read.parquet(*paths, mergeSchema=True)
+    if not paths:
+        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def list_files(spark: SparkSession, path: str, schema: StructType) -> tuple[str, ...]:

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,10 +24,8 @@ from billstrata.errors import ConcurrentCommit
 from billstrata.sources.files import Files, list_files, read_files
 from billstrata.sources.schemas import TableSpec
 
-
-def file_tag() -> Column:
-    """A short stand-in for the file that a row was read from; `Snapshot.tagged` turns it back."""
-    return F.crc32(F.col("_metadata.file_name"))
+# The column in which `Snapshot.read_tagged` gives a short stand-in for each row's file.
+FILE_TAG = "_file"
 
 
 @dataclass(frozen=True)
@@ -48,8 +46,13 @@ class Snapshot:
         """The rows of this version, or of some of its files."""
         return read_files(self.spark, self.files if files is None else files, self.schema)
 
+    def read_tagged(self) -> DataFrame:
+        """The rows with their `FILE_TAG`. A filter on it skips whole files without opening them."""
+        tag = F.crc32(F.col("_metadata.file_name")) if self.files else F.lit(None).cast("long")
+        return self.read().withColumn(FILE_TAG, tag)
+
     def tagged(self, tags: Iterable[int]) -> list[str]:
-        """The files behind the given values of `file_tag`. Two files may share a tag; both are returned."""
+        """The files behind the given values of `FILE_TAG`. Two files may share a tag; both are returned."""
         wanted = set(tags)
         known = {uri: zlib.crc32(uri.rsplit("/", 1)[1].encode()) for uri in self.files}
         if not wanted <= set(known.values()):

@@ -53,6 +53,13 @@ class Warehouse:
             return self._read_origin(spec)
         return read_files(self.spark, table.snapshot(version).files, spec.schema)
 
+    def snapshot(self, spec: TableSpec) -> Snapshot:
+        """The current version of a table that has to exist."""
+        snapshot = self.table(spec).snapshot()
+        if not snapshot.exists:
+            raise MissingTable(f"{self.folder} holds no table {spec.name}")
+        return snapshot
+
     def branch(
         self, folder: str | None = None, without: Iterable[TableSpec] = (), gate: CommitGate | None = None
     ) -> "Warehouse":

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from billstrata.operators.checkpoints import counted_checkpoint
 from billstrata.operators.constraints import with_declared_columns
-from billstrata.operators.joins import summary_join
+from billstrata.operators.joins import filter_by_keys
 from billstrata.operators.replace import differing_rows
 from billstrata.operators.upsert import UpsertRule, apply_upsert, if_changed, if_newer, offer, plan_upsert
 from billstrata.plans.ingest import files_in_bronze, ingest_lines
@@ -146,14 +146,15 @@ def _follow_silver(run: Run, silver_table: Table, gold_table: Table) -> None:
     """
     silver = silver_table.snapshot()
     gold = _with_columns(gold_table, GOLD.initial_schema.add("id_bronze", LongType()))
-    reflected = gold.properties.get("silver_version")
+    # A branch inherits the note but not the versions that it refers to.
+    reflected = gold.properties.get("silver_version") if gold.version else None
     before = replace(silver, files=()) if reflected is None else silver_table.snapshot(reflected)
 
     changed = differing_rows(before, silver, [chassis_key().alias("_vehicle"), "id_bronze", "dt_carga"])
-    vehicles, size = counted_checkpoint(changed.selectExpr("_vehicle", "true AS _changed").distinct())
-    invoices = summary_join(silver.read().withColumn("_vehicle", chassis_key()), vehicles, ["_vehicle"], size=size)
-    offers = gold_offers(invoices.where("_changed"), [*gold_stamp(run), F.col("id_bronze")])
+    vehicles, size = counted_checkpoint(changed.select("_vehicle").distinct())
+    invoices = filter_by_keys(silver.read_tagged().withColumn("_vehicle", chassis_key()), vehicles, size=size)
+    offers = gold_offers(invoices, [*gold_stamp(run), F.col("id_bronze")])
 
-    plan = plan_upsert(gold, offers, _FOLLOW_SILVER, withdraw=vehicles.select("_vehicle"))
+    plan = plan_upsert(gold, offers, _FOLLOW_SILVER, withdraw=vehicles)
     run.counters = plan.counters
     apply_upsert(gold_table, plan, check=False, properties={"silver_version": silver.version})

@@ -1,6 +1,9 @@
 """Live checks on the stream of Bronze deliveries, each kept as a table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DecimalType, LongType, TimestampNTZType
@@ -9,7 +12,7 @@ from billstrata.functions.dates import day_of
 from billstrata.functions.money import money_sum
 from billstrata.functions.text import code_key
 from billstrata.operators.checkpoints import measured_checkpoint
-from billstrata.operators.joins import summary_join
+from billstrata.operators.joins import filter_by_keys
 from billstrata.operators.replace import replace_keys
 from billstrata.rules.identifiers import chassis_key, has_real_access_key, has_real_chassis
 from billstrata.rules.silver import FiscalCodes, flag_deliveries
@@ -29,6 +32,9 @@ DAILY_QUALITY = TableSpec(
     ),
 )
 
+# Every state partition writes a file per batch, and the daily totals are few however many rows they count.
+_DAILY_STATE_PARTITIONS = 8
+
 _VEHICLE_DAY = (Field("chassis"), Field("issuance_date", DateType()))
 _LAST_LOADED = Field("last_loaded", TimestampNTZType())
 SEEN_INVOICES = TableSpec("double_billing_seen", (*_VEHICLE_DAY, Field("access_key"), _LAST_LOADED))
@@ -38,6 +44,18 @@ DOUBLE_BILLING = TableSpec(
 )
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream takes its number of state partitions from the session's setting at the moment it first starts."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(count, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def monitor_daily_quality(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None, late_after_days: int = 7
 ) -> StreamingQuery:
@@ -62,7 +80,8 @@ def monitor_daily_quality(
     def store(batch: Batch) -> None:
         replace_keys(table, table.snapshot(), batch.rows, ["load_date", "plant_code"])
 
-    return start_stream(warehouse, DAILY_QUALITY.name, totals, store, every, output_mode="update")
+    with _state_partitions(bronze.sparkSession, _DAILY_STATE_PARTITIONS):
+        return start_stream(warehouse, DAILY_QUALITY.name, totals, store, every, output_mode="update")
 
 
 def monitor_double_billing(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -82,10 +101,8 @@ def monitor_double_billing(warehouse: Warehouse, bronze: DataFrame, every: str |
         arrived, days = measured_checkpoint(arrived, first=F.min("issuance_date"), last=F.max("issuance_date"))
         seen = batch.append_once(warehouse.table(SEEN_INVOICES), arrived).read()
         seen = seen.where(F.col("issuance_date").between(days["first"], days["last"]))
-        named = arrived.select(*vehicle_day, F.lit(True).alias("named")).distinct()
         counted = (
-            summary_join(seen, named, vehicle_day, "access_key")
-            .where("named")
+            filter_by_keys(seen, arrived.select(*vehicle_day).distinct(), "access_key")
             .groupBy(*vehicle_day)
             .agg(
                 F.count_distinct("access_key").alias("invoices"),

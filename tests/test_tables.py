@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructType
 from billstrata import ConcurrentCommit, MissingTable, Warehouse
 from billstrata.operators.constraints import with_declared_columns
 from billstrata.operators.replace import differing_rows, replace_keys
-from billstrata.plans.maintenance import compact, retired_files
+from billstrata.plans.maintenance import cluster, compact, retired_files
 from billstrata.sources.schemas import Field, TableSpec
 from tests.builders import by, write_file
 
@@ -97,6 +97,14 @@ def test_compaction_keeps_rows_and_retires_only_own_files(spark, tmp_path):
     assert Path(own_file.removeprefix("file://")).exists()
 
 
+def test_clustering_gives_each_file_its_own_range(spark, tmp_path, as_if_large):
+    rows = [(number, f"{number * 37 % 100:02d}") for number in range(100)]
+    write_file(tmp_path / "notes.parquet", NOTES, rows)
+    clustered = cluster(Warehouse(spark, tmp_path).table(NOTES), "text")
+    texts = [text for uri in clustered.files for text in pq.read_table(uri)["text"].to_pylist()]
+    assert (len(clustered.files), texts) == (4, sorted(text for _, text in rows))
+
+
 def test_a_stored_table_without_a_declared_column_is_refused(spark, tmp_path):
     pq.write_table(pa.table({"id": [1]}), tmp_path / "notes.parquet")
     with pytest.raises(ValueError, match="lack the columns text"):

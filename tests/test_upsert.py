@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from billstrata import ConcurrentCommit, LoadAborted, Warehouse
-from billstrata.operators import upsert
 from billstrata.operators.upsert import (
     Counters,
     UpsertRule,
@@ -75,9 +74,7 @@ def test_upserts_follow_the_model(spark, tmp_path, as_if_large, replaces, model)
         assert by(apply_upsert(table, plan).read(), *PARTS.names[:5]) == dict(stored.values())
 
 
-@pytest.mark.parametrize("observed_files", [0, 1000])
-def test_an_update_keeps_other_columns_and_other_files(spark, tmp_path, monkeypatch, observed_files):
-    monkeypatch.setattr(upsert, "_OBSERVED_FILES", observed_files)
+def test_an_update_keeps_other_columns_and_other_files(spark, tmp_path):
     first_file = [(4, "a", None, 1, "old", "mine"), (5, "b", 1, 2, "b", None)]
     table = seeded(spark, tmp_path, first_file, [(9, "c", 1, 3, "c")])
     base = table.snapshot()
@@ -90,6 +87,15 @@ def test_an_update_keeps_other_columns_and_other_files(spark, tmp_path, monkeypa
     assert set(after.files) & set(base.files) == {base.files[1]}
 
 
+def test_whole_rows_are_fetched_only_from_source_files_with_a_change(spark, tmp_path):
+    table = seeded(spark, tmp_path / "target", [(1, "a", 1, 1, "a")])
+    source = seeded(spark, tmp_path / "source", [(None, "a", 1, 1, "a")], [(None, "b", 1, 2, "b")]).snapshot()
+    plan = plan_upsert(table.snapshot(), offer(source.read_tagged(), PARTS.names[1:5]), rule_with(if_changed))
+    # Spoiled on purpose: opening the file whose row is unchanged would now fail.
+    (tmp_path / "source" / "parts.parquet" / "0.parquet").write_bytes(b"spoiled")
+    assert by(apply_upsert(table, plan).read(), "code", "id") == {"a": 1, "b": 2}
+
+
 def test_a_withdrawn_id_is_never_handed_out_again(spark, tmp_path):
     table, rule = seeded(spark, tmp_path, [(1, "a", 1, 1, "a"), (2, "b", 1, 2, "b")]), rule_with(if_newer)
     nothing = offers(spark, [("b", 2, 3, "b")], eligible=F.lit(False))
