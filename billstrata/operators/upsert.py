@@ -9,8 +9,8 @@ An upsert is decided on a few narrow columns and carried out on whole rows:
    rewrites only the files that hold a replaced row.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, fields
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -46,8 +46,8 @@ def if_newer(offered: Column, stored: Column) -> Column:
 class UpsertRule:
     """How offers meet stored rows. All names are columns of the target table.
 
-    `source_id` tells the offers apart. `version` includes it; it is what `replaces` compares, it breaks ties
-    between offers of equal rank, and new ids rise with it.
+    `source_id` holds the source's own unique `id`. `version` includes it; it is what `replaces` compares, it
+    breaks ties between offers of equal rank, and new ids rise with it.
     """
 
     key: str
@@ -75,12 +75,35 @@ class Counters:
         return self.inserted_rows + self.updated_rows
 
 
+@dataclass(frozen=True)
+class Offers:
+    """The rows of a `source`, with the `columns` and the constant `stamp` that each would have in the target.
+
+    Among the `eligible` rows of a key the highest `rank` wins, then the highest version. `rejected` only says
+    which rows are counted as such. By default every row is eligible and of equal rank.
+
+    The source is read twice and has to give the same rows both times, as files do. If it has a `FILE_TAG`, the
+    second read opens only the files that hold a row to be written.
+    """
+
+    source: DataFrame
+    columns: Sequence[Column | str]
+    stamp: Sequence[Column] = ()
+    rank: Column = field(default_factory=lambda: F.lit(0))
+    eligible: Column = field(default_factory=lambda: F.lit(True))
+    rejected: Column = field(default_factory=lambda: F.lit(False))
+
+
 @dataclass(frozen=True)
 class UpsertPlan:
-    """A decided upsert. `changes` is checkpointed and holds one narrow row per row to be written or deleted."""
+    """A decided upsert. `changes` is checkpointed and holds one narrow row per row to be written or deleted.
+
+    That row has the winning offer's `version` and `source_tag`, and the `id`, the `stored_tag` and the `retained`
+    columns of the stored row. The tags name the files that the two lie in.
+    """
 
     base: Snapshot
-    offers: DataFrame
+    offers: Offers
     rule: UpsertRule
     micro_batch: bool
     changes: DataFrame
@@ -89,35 +112,14 @@ class UpsertPlan:
     last_id: int
 
 
-def offer(
-    source: DataFrame,
-    columns: Iterable[Column | str] = ("*",),
-    *,
-    rank: Column | None = None,
-    eligible: Column | None = None,
-    rejected: Column | None = None,
-) -> DataFrame:
-    """Turn source rows into offers with the target's `columns`.
-
-    Among the `eligible` rows of a key the highest `rank` wins, then the highest version. `rejected` only says
-    which rows are counted as such. By default every row is eligible and of equal rank.
-
-    If the source has a `FILE_TAG`, whole rows are later fetched only from the files that hold one to be written.
-    """
-    return source.select(
-        *columns,
-        (F.lit(0) if rank is None else rank).alias("_rank"),
-        (F.lit(True) if eligible is None else eligible).alias("_eligible"),
-        (F.lit(False) if rejected is None else rejected).alias("_rejected"),
-        (F.col(FILE_TAG) if FILE_TAG in source.columns else F.lit(0)).alias("_source"),
-    )
-
-
-def _offered(offers: DataFrame, rule: UpsertRule, columns: Sequence[str] = ()) -> DataFrame:
+def _offered(offers: Offers, rule: UpsertRule, columns: Sequence[str] = ()) -> DataFrame:
+    """The narrow form of the offers. Rows that are not eligible get a null key and only carry their counts."""
+    tag = F.col(FILE_TAG) if FILE_TAG in offers.source.columns else F.lit(None).cast("long")
+    verdicts = (offers.rank.alias("_rank"), offers.eligible.alias("_eligible"), offers.rejected.alias("_rejected"))
     eligible, version = F.col("_eligible"), F.struct(*rule.version).alias("version")
-    return offers.select(
+    return offers.source.select(*offers.columns, *verdicts, tag.alias(FILE_TAG)).select(
         F.when(eligible, rule.match_key()).alias("key"),
-        F.when(eligible, F.struct("_rank", version, "_source", *columns)).alias("offer"),
+        F.when(eligible, F.struct("_rank", version, FILE_TAG, *columns)).alias("offer"),
         F.lit(1).alias("offered_rows"),
         F.col("_rejected").cast("int").alias("rejected_rows"),
     )
@@ -127,7 +129,7 @@ def _best_offer() -> list[Column]:
     return [F.max("offer").alias("offer"), *(F.sum(name).alias(name) for name in ("offered_rows", "rejected_rows"))]
 
 
-def _decide(offered: DataFrame, stored: DataFrame, rule: UpsertRule, columns: Sequence[str]) -> DataFrame:
+def _decide(offered: DataFrame, stored: DataFrame, rule: UpsertRule, columns: Sequence[Column | str]) -> DataFrame:
     version = F.struct(*rule.version).alias("version")
     held = stored.select(rule.match_key().alias("key"), F.struct("id", version, *columns).alias("stored"))
     action = (
@@ -144,7 +146,7 @@ def _decide(offered: DataFrame, stored: DataFrame, rule: UpsertRule, columns: Se
     )
 
 
-def compare(offers: DataFrame, stored: DataFrame, rule: UpsertRule, columns: Sequence[str] = ()) -> DataFrame:
+def compare(offers: Offers, stored: DataFrame, rule: UpsertRule, columns: Sequence[str] = ()) -> DataFrame:
     """One row per key that is offered or stored, with the upsert's `action`, which is null without an offer.
 
     The structs `offer`, the best one, and `stored` hold each side's `version` and its `columns`.
@@ -157,7 +159,7 @@ def _having_key(stored: DataFrame, rule: UpsertRule, keys: DataFrame, size: int)
 
 
 def plan_upsert(
-    base: Snapshot, offers: DataFrame, rule: UpsertRule, micro_batch: bool = False, withdraw: DataFrame | None = None
+    base: Snapshot, offers: Offers, rule: UpsertRule, micro_batch: bool = False, withdraw: DataFrame | None = None
 ) -> UpsertPlan:
     """Decide and count what the offers change in a table. Nothing is written to it.
 
@@ -169,7 +171,6 @@ def plan_upsert(
     `withdraw` is one column of distinct match keys that includes all offered ones. The stored row of such a key is
     deleted if no eligible offer is left for it.
     """
-    # Rows that are not eligible end up in one extra row with a null key, which only carries their counts.
     offered, stored = _offered(offers, rule), base.read_tagged()
     concerned, withdrawn = stored, F.lit(False)
     if withdraw is not None:
@@ -180,12 +181,12 @@ def plan_upsert(
         if fits_broadcast(offered, size):
             concerned = _having_key(stored, rule, offered.select("key"), size)
 
-    supplied = {"id", *offers.columns}
+    supplied = {"id", *offers.source.select(*offers.columns, *offers.stamp).columns}
     retained = [name for name in base.schema.names if name not in supplied]
     action = F.col("action")
     is_change = action.isin(INSERTED, UPDATED) | withdrawn
     decided, observation = observed(
-        _decide(offered, concerned, rule, [FILE_TAG, *retained]),
+        _decide(offered, concerned, rule, [FILE_TAG, F.struct(*retained).alias("retained")]),
         source_rows=F.sum("offered_rows"),
         selected_rows=F.count(action),
         inserted_rows=F.count_if(action == INSERTED),
@@ -195,8 +196,8 @@ def plan_upsert(
         repeated_key=F.min(F.when(F.col("stored_rows") > 1, F.col("key"))),
         highest_id=F.max("stored.id"),
     )
-    from_stored = (f"stored.`{name}`" for name in ("id", FILE_TAG, *retained))
-    changes = checkpoint(decided.where(is_change).selectExpr("offer.version.*", "offer._source", *from_stored))
+    tags = (f"offer.{FILE_TAG} AS source_tag", f"stored.{FILE_TAG} AS stored_tag")
+    changes = checkpoint(decided.where(is_change).selectExpr("offer.version", "stored.id", "stored.retained", *tags))
 
     found = observation.get
     if found["repeated_key"] is not None:
@@ -241,27 +242,32 @@ def apply_upsert(
 
 def new_ids(plan: UpsertPlan) -> DataFrame:
     """The planned inserts, numbered on from the table's last id in the order of their versions."""
-    inserts = plan.changes.where("id IS NULL")
-    return number_rows(inserts, plan.rule.version, "id", plan.last_id + 1, plan.counters.inserted_rows)
+    inserts, order = plan.changes.where("id IS NULL"), [f"version.{name}" for name in plan.rule.version]
+    return number_rows(inserts, order, "id", plan.last_id + 1, plan.counters.inserted_rows)
 
 
 def _files_with_changes(changes: DataFrame) -> tuple[list[int], list[int]]:
     """The tags of the table's files that lose a row, and of the source's files that supply one."""
-    tags = changes.selectExpr(f"stack(2, true, {FILE_TAG}, false, bigint(_source))").dropna().distinct().collect()
+    tags = changes.selectExpr("stack(2, true, stored_tag, false, source_tag)").dropna().distinct().collect()
     return [tag for is_stored, tag in tags if is_stored], [tag for is_stored, tag in tags if not is_stored]
 
 
 def _written_rows(plan: UpsertPlan, source_tags: list[int]) -> DataFrame:
-    """The whole rows to insert or update, with their ids, marked as `_written`."""
-    rule, size = plan.rule, plan.counters.written_rows
-    changes = plan.changes.dropna(subset=["id", rule.source_id])
+    """The whole rows to insert or update, with their ids, marked as `_written`. Only they get all their columns."""
+    source, size = plan.offers.source, plan.counters.written_rows
+    changes = plan.changes.where("id IS NOT NULL AND version IS NOT NULL")
     if plan.counters.inserted_rows:
         changes = changes.unionByName(new_ids(plan))
-    changes = changes.drop(FILE_TAG, "_source", *(name for name in rule.version if name != rule.source_id))
+    # The stamp comes from the narrow side, so that the code generated for the wide rows is the same in every run.
+    target = F.struct("id", "retained.*", *plan.offers.stamp, F.lit(True).alias("_written"))
+    wanted = changes.select(F.col(f"version.{plan.rule.source_id}").alias("id"), target.alias("_target"))
 
-    offers = plan.offers.where(F.col("_source").isin(source_tags))
-    rows = offers.join(sized_hint(changes.withColumn("_written", F.lit(True)), size), rule.source_id)
+    if source_tags:
+        source = source.where(f"{FILE_TAG} IN ({', '.join(map(str, source_tags))})")
+    fetched = source.join(sized_hint(wanted, size), "id")
     if plan.micro_batch:
-        return first_per_key(rows, [rule.source_id], [rule.source_id])
-    # After a broadcast join the few rows lie scattered over all tasks of the scan, and would make as many files.
-    return rows.hint("rebalance", "id") if fits_broadcast(changes, size) else rows
+        fetched = first_per_key(fetched, ["id"], ["id"])
+    elif fits_broadcast(wanted, size):
+        # After a broadcast join the few rows lie scattered over all tasks of the scan, and would make as many files.
+        fetched = fetched.hint("rebalance", "id")
+    return fetched.select(*plan.offers.columns, "_target.*")

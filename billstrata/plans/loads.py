@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from billstrata.errors import LoadAborted
 from billstrata.functions.dates import timestamp_literal
 from billstrata.operators.constraints import abort_on, conform, first_violation, with_declared_columns
-from billstrata.operators.upsert import Counters, UpsertRule, apply_upsert, plan_upsert
+from billstrata.operators.upsert import Counters, Offers, UpsertRule, apply_upsert, plan_upsert
 from billstrata.plans.run_log import ENRICHMENT, GOLD_LOAD, SILVER_LOAD, WHOLE_RUN, Run, RunLog
 from billstrata.rules.gold import REWRITE_CHANGED_VEHICLE, gold_offers
 from billstrata.rules.labels import PROPOSED, STEPS, LabelBook, proposal_differs
@@ -110,7 +110,7 @@ def gold_stamp(run: Run) -> list[Column]:
     return [*run.stamp(), timestamp_literal(run.started_at).alias("dt_carga_gold")]
 
 
-def _upsert(run: Run, table: Table, base: Snapshot, offers: DataFrame, rule: UpsertRule) -> None:
+def _upsert(run: Run, table: Table, base: Snapshot, offers: Offers, rule: UpsertRule) -> None:
     plan = plan_upsert(base, offers, rule)
     run.counters = plan.counters
     apply_upsert(table, plan)

@@ -80,7 +80,7 @@ def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     base = warehouse.table(SILVER).snapshot()
     plan = plan_upsert(base, silver_offers(warehouse.read(BRONZE), FiscalCodes.read(warehouse)), OVERWRITE_INVOICE)
-    return new_ids(plan).select("id", "id_bronze", "dt_carga")
+    return new_ids(plan).select("id", "version.id_bronze", "version.dt_carga")
 
 
 def gold_rejects(spark: SparkSession, folder: str) -> DataFrame:

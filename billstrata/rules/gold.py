@@ -1,13 +1,13 @@
 """Which Silver invoices count as the billing of a vehicle, which one is current, and how Gold stores it."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billstrata.operators.latest import latest_per_key
-from billstrata.operators.upsert import UpsertRule, compare, if_changed, offer
+from billstrata.operators.upsert import Offers, UpsertRule, compare, if_changed
 from billstrata.rules.identifiers import chassis_key, has_access_key, has_full_chassis, is_internal
 from billstrata.rules.silver import clean_text
 from billstrata.sources.schemas import BUSINESS_FIELDS, YEAR_COLUMNS, Field
@@ -63,15 +63,14 @@ def gold_columns() -> tuple[Column, ...]:
     )
 
 
-def gold_offers(silver: DataFrame, stamp: Iterable[Column] = ()) -> DataFrame:
+def gold_offers(silver: DataFrame, stamp: Sequence[Column] = ()) -> Offers:
     """All Silver rows, cleaned, as offers to Gold. One left out only for its destination is not rejected."""
-    columns = [*gold_columns(), *stamp]
-    return offer(silver, columns, rank=invoice_rank(), eligible=qualifies(), rejected=~is_well_formed())
+    return Offers(silver, gold_columns(), stamp, rank=invoice_rank(), eligible=qualifies(), rejected=~is_well_formed())
 
 
-def current_invoices(silver: DataFrame, tie_break: Iterable[str] = ("id",)) -> DataFrame:
+def current_invoices(silver: DataFrame) -> DataFrame:
     """Each vehicle's latest qualifying Silver row, unchanged."""
-    return latest_per_key(silver.where(qualifies()), [chassis_key()], [invoice_rank(), *tie_break])
+    return latest_per_key(silver.where(qualifies()), [chassis_key()], [invoice_rank(), "id"])
 
 
 def pending_changes(silver: DataFrame, gold: DataFrame, *columns: str) -> DataFrame:

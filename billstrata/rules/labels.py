@@ -167,7 +167,7 @@ class LabelBook:
         matched = gold.withColumns(keys)
         for key, lookup in zip(keys, self.lookups):
             found = f"_{lookup.name}_label"
-            matched = summary_join(matched, self.labels.toDF(key, found), [key], "id_silver", self.size)
+            matched = summary_join(matched, self.labels.toDF(key, found), [key], size=self.size)
             for index, name in enumerate(lookup.labels):
                 values[name] = F.expr(f"IF({found} IS NULL, {name if name in present else 'NULL'}, {found}[{index}])")
         labels = {f"{prefix}{name}": value for name, value in values.items()}

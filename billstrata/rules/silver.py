@@ -1,6 +1,6 @@
 """Which Bronze deliveries Silver admits, which one of an invoice counts, and how it is cleaned."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 from operator import or_
@@ -13,7 +13,7 @@ from billstrata.functions.text import blank_to_null, is_blank, match_key, undott
 from billstrata.operators.constraints import first_violation
 from billstrata.operators.joins import lookup_join
 from billstrata.operators.latest import latest_per_key
-from billstrata.operators.upsert import UpsertRule, always, if_newer, offer
+from billstrata.operators.upsert import Offers, UpsertRule, always, if_newer
 from billstrata.rules.identifiers import has_access_key
 from billstrata.sources.schemas import (
     BUSINESS_FIELDS,
@@ -122,10 +122,10 @@ def delivery_violation() -> Column:
     return first_violation(DELIVERED_FIELDS, {**texts, "ncm": "replace(trim(ncm), '.')"})
 
 
-def silver_offers(bronze: DataFrame, codes: FiscalCodes, stamp: Iterable[Column] = ()) -> DataFrame:
+def silver_offers(bronze: DataFrame, codes: FiscalCodes, stamp: Sequence[Column] = ()) -> Offers:
     """All deliveries, cleaned, as offers to Silver. The invalid ones are only counted."""
     valid = F.col("valid")
-    return offer(flag_deliveries(bronze, codes), [*silver_columns(), *stamp], eligible=valid, rejected=~valid)
+    return Offers(flag_deliveries(bronze, codes), silver_columns(), stamp, eligible=valid, rejected=~valid)
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:

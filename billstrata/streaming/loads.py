@@ -15,7 +15,7 @@ from billstrata.operators.checkpoints import counted_checkpoint
 from billstrata.operators.constraints import with_declared_columns
 from billstrata.operators.joins import filter_by_keys
 from billstrata.operators.replace import differing_rows
-from billstrata.operators.upsert import UpsertRule, apply_upsert, if_changed, if_newer, offer, plan_upsert
+from billstrata.operators.upsert import Offers, UpsertRule, apply_upsert, if_changed, if_newer, plan_upsert
 from billstrata.plans.ingest import files_in_bronze, ingest_lines
 from billstrata.plans.loads import gold_stamp
 from billstrata.plans.quarantine import BRONZE_QUARANTINE
@@ -30,7 +30,7 @@ from billstrata.rules.silver import (
     flag_deliveries,
     silver_columns,
 )
-from billstrata.sources.schemas import BRONZE, GOLD, SILVER, Field, TableSpec
+from billstrata.sources.schemas import BRONZE, GOLD, LABEL_COLUMNS, SILVER, Field, TableSpec
 from billstrata.sources.table import Snapshot, Table
 from billstrata.sources.warehouse import Warehouse
 from billstrata.streaming.batches import Batch, progress_folder, start_stream
@@ -82,7 +82,7 @@ def stream_deliveries_to_silver(warehouse: Warehouse, bronze: DataFrame, every:
             flagged = flag_deliveries(batch.rows, FiscalCodes.read(warehouse))
             judged = flagged.withColumn("violation", F.when(F.col("valid"), delivery_violation()))
             batch.append_once(warehouse.table(STREAM_QUARANTINE), judged.where(~accepted))
-            offers = offer(judged, [*silver_columns(), *run.stamp()], eligible=accepted, rejected=~accepted)
+            offers = Offers(judged, silver_columns(), run.stamp(), eligible=accepted, rejected=~accepted)
             _move_forward(run, warehouse.table(SILVER), offers, KEEP_NEWEST_INVOICE)
 
     return start_stream(warehouse, STREAM_SILVER, bronze, load, every)
@@ -97,11 +97,11 @@ def stream_invoices_to_gold(warehouse: Warehouse, silver: DataFrame, every: str
 
     def load(batch: Batch) -> None:
         with RunLog(warehouse).run(STREAM_GOLD, SILVER, GOLD) as run:
-            columns = [*gold_columns(), *gold_stamp(run), invoice_text().alias("invoice_text")]
-            offers = offer(batch.rows, columns, eligible=qualifies(), rejected=~is_well_formed())
-            labelled = LabelBook.read(warehouse).apply(offers)
+            columns = [*gold_columns(), invoice_text().alias("invoice_text"), *LABEL_COLUMNS]
+            labelled = LabelBook.read(warehouse).apply(batch.rows)
+            offers = Offers(labelled, columns, gold_stamp(run), eligible=qualifies(), rejected=~is_well_formed())
             needed = GOLD.schema.add("invoice_text", StringType())
-            _move_forward(run, warehouse.table(GOLD), labelled, _KEEP_LATEST_INVOICE, needed, check=False)
+            _move_forward(run, warehouse.table(GOLD), offers, _KEEP_LATEST_INVOICE, needed, check=False)
 
     return start_stream(warehouse, STREAM_GOLD, silver, load, every)
 
@@ -117,7 +117,7 @@ def stream_deliveries_to_gold(warehouse: Warehouse, bronze: DataFrame, every: st
         with RunLog(warehouse).run(STREAM_SILVER, BRONZE, SILVER) as run:
             usable = F.col("valid") & F.isnotnull("dt_carga")
             flagged = flag_deliveries(batch.rows, FiscalCodes.read(warehouse))
-            offers = offer(flagged, [*silver_columns(), *run.stamp()], eligible=usable, rejected=~usable)
+            offers = Offers(flagged, silver_columns(), run.stamp(), eligible=usable, rejected=~usable)
             _move_forward(run, warehouse.table(SILVER), offers, KEEP_NEWEST_INVOICE, check=False)
         with RunLog(warehouse).run(STREAM_GOLD, SILVER, GOLD) as run:
             _follow_silver(run, warehouse.table(SILVER), warehouse.table(GOLD))
@@ -131,7 +131,7 @@ def _with_columns(table: Table, needed: StructType | None) -> Snapshot:
 
 
 def _move_forward(
-    run: Run, table: Table, offers: DataFrame, rule: UpsertRule, needed: StructType | None = None, check: bool = True
+    run: Run, table: Table, offers: Offers, rule: UpsertRule, needed: StructType | None = None, check: bool = True
 ) -> None:
     """Upsert a batch into a table that has, or gains, the `needed` columns."""
     plan = plan_upsert(_with_columns(table, needed), offers, rule, micro_batch=True)
@@ -153,7 +153,7 @@ def _follow_silver(run: Run, silver_table: Table, gold_table: Table) -> None:
     changed = differing_rows(before, silver, [chassis_key().alias("_vehicle"), "id_bronze", "dt_carga"])
     vehicles, size = counted_checkpoint(changed.select("_vehicle").distinct())
     invoices = filter_by_keys(silver.read_tagged().withColumn("_vehicle", chassis_key()), vehicles, size=size)
-    offers = gold_offers(invoices, [*gold_stamp(run), F.col("id_bronze")])
+    offers = replace(gold_offers(invoices, gold_stamp(run)), columns=[*gold_columns(), "id_bronze"])
 
     plan = plan_upsert(gold, offers, _FOLLOW_SILVER, withdraw=vehicles)
     run.counters = plan.counters

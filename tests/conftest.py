@@ -23,7 +23,8 @@ def spark() -> SparkSession:
         # A zone with daylight saving shows any result that wrongly depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", conf)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*, 2]", conf)
     session.sparkContext.setLogLevel("FATAL")
     return session
 

@@ -14,7 +14,7 @@ from billstrata.functions.dates import timestamp_literal
 from billstrata.operators.upsert import compare
 from billstrata.plans.steps import silver_build
 from billstrata.rules.silver import OVERWRITE_INVOICE, FiscalCodes, silver_offers
-from billstrata.sources.schemas import BRONZE, BUSINESS_COLUMNS, SILVER
+from billstrata.sources.schemas import BRONZE, SILVER
 
 
 @pytest.fixture
@@ -46,7 +46,7 @@ def test_the_silver_load_is_decided_on_few_columns_of_recent_row_groups(spark, a
 def test_fetching_whole_rows_does_not_validate_them_again(spark, awkward, plan_of):
     warehouse = Warehouse(spark, awkward)
     offers = silver_offers(warehouse.read(BRONZE), FiscalCodes.read(warehouse))
-    assert "Join" not in plan_of(offers.select(*BUSINESS_COLUMNS))
+    assert "Join" not in plan_of(offers.source.select(*offers.columns))
 
 
 def test_the_gold_load_is_decided_in_one_narrow_shuffle(spark, awkward, plan_of):

@@ -4,18 +4,19 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from billstrata import ConcurrentCommit, LoadAborted, Warehouse
 from billstrata.operators.upsert import (
     Counters,
+    Offers,
     UpsertRule,
     always,
     apply_upsert,
     if_changed,
     if_newer,
-    offer,
     plan_upsert,
 )
 from billstrata.sources.schemas import Field, TableSpec
@@ -41,7 +42,11 @@ def rule_with(replaces):
 def offers(spark, rows, **conditions):
     columns = [list(column) for column in zip(*rows)]
     frame = spark.createDataFrame(pa.table(columns, PARTS.names[1:5]), PARTS.schema[1:5])
-    return offer(frame, **conditions)
+    return offered_parts(frame.withColumnRenamed("source", "id"), **conditions)
+
+
+def offered_parts(source, **conditions):
+    return Offers(source, ["code", "day", F.col("id").alias("source"), "name"], **conditions)
 
 
 def seeded(spark, folder, *files):
@@ -89,17 +94,30 @@ def test_an_update_keeps_other_columns_and_other_files(spark, tmp_path):
 
 def test_whole_rows_are_fetched_only_from_source_files_with_a_change(spark, tmp_path):
     table = seeded(spark, tmp_path / "target", [(1, "a", 1, 1, "a")])
-    source = seeded(spark, tmp_path / "source", [(None, "a", 1, 1, "a")], [(None, "b", 1, 2, "b")]).snapshot()
-    plan = plan_upsert(table.snapshot(), offer(source.read_tagged(), PARTS.names[1:5]), rule_with(if_changed))
+    source = seeded(spark, tmp_path / "source", [(1, "a", 1, None, "a")], [(2, "b", 1, None, "b")]).snapshot()
+    plan = plan_upsert(table.snapshot(), offered_parts(source.read_tagged()), rule_with(if_changed))
     # Spoiled on purpose: opening the file whose row is unchanged would now fail.
     (tmp_path / "source" / "parts.parquet" / "0.parquet").write_bytes(b"spoiled")
     assert by(apply_upsert(table, plan).read(), "code", "id") == {"a": 1, "b": 2}
 
 
+def test_tasks_that_fail_and_run_again_change_no_counter_or_id(spark, tmp_path, as_if_large):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a worker")
+
+    parts = spark.range(40, numPartitions=2).selectExpr("id", "string(id % 10) AS code", "1L AS day", "'x' AS name")
+    table, shaky = Warehouse(spark, tmp_path).table(PARTS), parts.mapInArrow(fail_once, parts.schema)
+    plan = plan_upsert(table.snapshot(), offered_parts(shaky), rule_with(always))
+    assert plan.counters == Counters(40, 10, 10, 0, 0)
+    assert by(apply_upsert(table, plan).read(), "source", "id") == {30 + index: 1 + index for index in range(10)}
+
+
 def test_a_withdrawn_id_is_never_handed_out_again(spark, tmp_path):
     table, rule = seeded(spark, tmp_path, [(1, "a", 1, 1, "a"), (2, "b", 1, 2, "b")]), rule_with(if_newer)
     nothing = offers(spark, [("b", 2, 3, "b")], eligible=F.lit(False))
-    apply_upsert(table, plan_upsert(table.snapshot(), nothing, rule, withdraw=nothing.select(rule.match_key())))
+    apply_upsert(table, plan_upsert(table.snapshot(), nothing, rule, withdraw=nothing.source.select(rule.match_key())))
     apply_upsert(table, plan_upsert(table.snapshot(), offers(spark, [("c", 1, 4, "c")]), rule))
     assert by(table.read(), "code", "id") == {"a": 1, "c": 3}
 
