@@ -5,13 +5,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from billstrata.session import shared_folder
+from billstrata.session import shared_folder, tuned_for_wide_rows
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now, store them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with tuned_for_wide_rows(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:

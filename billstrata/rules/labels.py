@@ -160,16 +160,15 @@ class LabelBook:
         return self._labelled(gold, "")
 
     def _labelled(self, gold: DataFrame, prefix: str) -> DataFrame:
-        present, values = gold.columns, {"origem_chassi": chassis_origin()}
-        keys = {
-            f"_{lookup.name}_key": F.concat(F.lit(f"{lookup.name}:"), lookup.vehicle_code()) for lookup in self.lookups
-        }
-        matched = gold.withColumns(keys)
-        for key, lookup in zip(keys, self.lookups):
-            found = f"_{lookup.name}_label"
-            matched = summary_join(matched, self.labels.toDF(key, found), [key], size=self.size)
+        # As one struct, the row is copied in one piece by each join and not column by column.
+        keys = (F.concat(F.lit(f"{lookup.name}:"), lookup.vehicle_code()).alias(lookup.name) for lookup in self.lookups)
+        matched = gold.select("id", F.struct("*").alias("vehicle"), chassis_origin().alias("origin"), *keys)
+        present, labels = gold.columns, {f"{prefix}origem_chassi": "origin"}
+        for lookup in self.lookups:
+            found = f"{lookup.name}_label"
+            matched = summary_join(matched, self.labels.toDF(lookup.name, found), [lookup.name], size=self.size)
             for index, name in enumerate(lookup.labels):
-                values[name] = F.expr(f"IF({found} IS NULL, {name if name in present else 'NULL'}, {found}[{index}])")
-        labels = {f"{prefix}{name}": value for name, value in values.items()}
-        others = (name for name in present if name not in labels)
-        return matched.withColumns(labels).selectExpr(*(f"`{name}`" for name in (*others, *labels)))
+                stored = f"vehicle.{name}" if name in present else "NULL"
+                labels[f"{prefix}{name}"] = f"IF({found} IS NULL, {stored}, {found}[{index}])"
+        values = {name: f"vehicle.`{name}`" for name in present} | labels
+        return matched.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))

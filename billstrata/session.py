@@ -1,7 +1,8 @@
 """Spark session defaults and the library's own settings."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,13 +13,16 @@ BROADCAST_BYTES = "spark.billstrata.broadcastBytes"
 
 _SETTING_DEFAULTS = {BROADCAST_ROWS: 250_000, BROADCAST_BYTES: 4 * 1024 * 1024}
 
+# One generated loop over all of an invoice's columns is a method so large that the JVM compiles it late or, beyond
+# 8000 bytes, never. These settings give whole rows Spark's per-operator code, and leave narrow passes fused.
+_WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "40", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _SESSION_DEFAULTS = {
+    **_WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Let Spark clear a checkpoint once nothing refers to it, which matters for streams that run for months.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM never compiles a method of over 8000 bytes, which cleaning 50 columns in one generated loop exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A whole run compiles more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every column expression makes 60-column projections slow to build.
@@ -37,6 +41,27 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, None) or _SETTING_DEFAULTS[name])
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def tuned_for_wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply, for the length of a block, those of the settings for wide rows that the session leaves open."""
+    return overridden(spark, {name: spark.conf.get(name, value) for name, value in _WIDE_ROW_SETTINGS.items()})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach: `spark.checkpoint.dir`.
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billstrata.errors import ConcurrentCommit
+from billstrata.session import tuned_for_wide_rows
 from billstrata.sources.files import Files, list_files, read_files
 from billstrata.sources.schemas import TableSpec
 
@@ -122,7 +123,8 @@ class Table:
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> tuple[str, ...]:
         """Write rows to new files, which no reader sees until a commit adds them."""
         folder = f"{self.folder}/data/{uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=partition_by)
+        with tuned_for_wide_rows(rows.sparkSession):
+            rows.write.parquet(folder, partitionBy=partition_by)
         return list_files(self.spark, folder, rows.schema)
 
     def stage_file(self, content: bytes) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billstrata.operators.constraints import conform
+from billstrata.session import tuned_for_wide_rows
 from billstrata.sources.files import Files
 from billstrata.sources.schemas import TableSpec
 from billstrata.sources.table import Snapshot, Table
@@ -58,4 +59,5 @@ def start_stream(
         job(Batch(batch_rows, stream_id, number))
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", folder).foreachBatch(on_batch)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    with tuned_for_wide_rows(rows.sparkSession):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -1,9 +1,6 @@
 """Live checks on the stream of Bronze deliveries, each kept as a table."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DecimalType, LongType, TimestampNTZType
@@ -16,6 +13,7 @@ from billstrata.operators.joins import filter_by_keys
 from billstrata.operators.replace import replace_keys
 from billstrata.rules.identifiers import chassis_key, has_real_access_key, has_real_chassis
 from billstrata.rules.silver import FiscalCodes, flag_deliveries
+from billstrata.session import overridden
 from billstrata.sources.schemas import Field, TableSpec
 from billstrata.sources.warehouse import Warehouse
 from billstrata.streaming.batches import Batch, start_stream
@@ -32,8 +30,9 @@ DAILY_QUALITY = TableSpec(
     ),
 )
 
-# Every state partition writes a file per batch, and the daily totals are few however many rows they count.
-_DAILY_STATE_PARTITIONS = 8
+# A stream keeps the number of partitions that it first started with. Each writes a file per batch, and the daily
+# totals are few however many rows they count.
+_FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
 
 _VEHICLE_DAY = (Field("chassis"), Field("issuance_date", DateType()))
 _LAST_LOADED = Field("last_loaded", TimestampNTZType())
@@ -44,18 +43,6 @@ DOUBLE_BILLING = TableSpec(
 )
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream takes its number of state partitions from the session's setting at the moment it first starts."""
-    name = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(name)
-    spark.conf.set(name, min(count, int(before)))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def monitor_daily_quality(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None, late_after_days: int = 7
 ) -> StreamingQuery:
@@ -80,7 +67,7 @@ def monitor_daily_quality(
     def store(batch: Batch) -> None:
         replace_keys(table, table.snapshot(), batch.rows, ["load_date", "plant_code"])
 
-    with _state_partitions(bronze.sparkSession, _DAILY_STATE_PARTITIONS):
+    with overridden(bronze.sparkSession, _FEW_STATE_PARTITIONS):
         return start_stream(warehouse, DAILY_QUALITY.name, totals, store, every, output_mode="update")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from billstrata import Warehouse
 from billstrata.audits.gold import gold_change_plan
+from billstrata.audits.labels import enrich_change_feed
 from billstrata.audits.lineage import layer_reconciliation
 from billstrata.audits.sketches import approx_arrival_lag, approx_distinct_by_load_month, approx_frequent_keys
 from billstrata.functions.dates import timestamp_literal
@@ -55,6 +56,10 @@ def test_the_gold_load_is_decided_in_one_narrow_shuffle(spark, awkward, plan_of)
     assert "partial_max" in plan
 
 
+def test_label_changes_are_found_from_codes_and_labels_alone(spark, awkward, plan_of):
+    assert list(map(len, columns_read(plan_of(enrich_change_feed(spark, awkward))))) == [12]
+
+
 def test_latest_rows_are_thinned_out_before_the_shuffle(spark, awkward, plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(silver_build(spark, awkward)))
 
