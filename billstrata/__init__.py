@@ -5,6 +5,7 @@ from billstrata.plans.loads import enrich_gold, load_gold, load_recent_silver, l
 from billstrata.plans.run_log import Run, RunLog
 from billstrata.session import build_session
 from billstrata.sources.warehouse import Warehouse
+from billstrata.views import create_views
 
 __all__ = [
     "ConcurrentCommit",
@@ -14,6 +15,7 @@ __all__ = [
     "RunLog",
     "Warehouse",
     "build_session",
+    "create_views",
     "enrich_gold",
     "load_gold",
     "load_recent_silver",

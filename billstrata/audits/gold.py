@@ -1,4 +1,7 @@
-"""Where Gold and Silver disagree, whether or not the next Gold load will notice."""
+"""Where Gold and Silver disagree, whether or not the next Gold load will notice.
+
+Joins on `id_silver` are plain: the loads keep it all but unique, and adaptive execution splits the join if not.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -5,6 +5,7 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ from billstrata.sources.schemas import BRONZE, EXTRACT_LINES, GOLD, RUN_LOG, SIL
 from billstrata.sources.warehouse import Warehouse
 from billstrata.streaming import loads, monitors
 from billstrata.streaming.batches import read_feed
+from billstrata.views import create_views
 
 _REPORT_MODULES = (
     *(trials, steps, runs, billing, history),
@@ -59,9 +61,17 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, int]
     return dict(ingest_lines(warehouse, lines).groupBy("status").count().collect())
 
 
-def _load_silver(warehouse: Warehouse, options: argparse.Namespace) -> Run:
+def _silver_load(options: argparse.Namespace) -> Callable[[Warehouse], Run]:
     days = options.look_back_days
-    return load_silver(warehouse) if days is None else load_recent_silver(warehouse, days)
+    return load_silver if days is None else partial(load_recent_silver, look_back_days=days)
+
+
+def _run(warehouse: Warehouse, options: argparse.Namespace) -> Run:
+    return process_all(warehouse, _silver_load(options))
+
+
+def _load_silver(warehouse: Warehouse, options: argparse.Namespace) -> Run:
+    return _silver_load(options)(warehouse)
 
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> list[dict[str, Any]]:
@@ -96,14 +106,22 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     start(warehouse, feed, options.every).awaitTermination()
 
 
-def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    result = REPORTS[options.name](warehouse.spark, warehouse.folder)
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    _deliver(REPORTS[options.name](warehouse.spark, warehouse.folder), options)
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    create_views(warehouse)
+    _deliver(warehouse.spark.sql(options.query), options)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="billstrata", description="Load, check and report on vehicle billing.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -114,10 +132,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("run", lambda warehouse, _: process_all(warehouse), "load Silver, load Gold and enrich Gold")
-    add("load-silver", _load_silver, "load Bronze into Silver").add_argument(
-        "--look-back-days", type=int, help="take only deliveries from this long before Silver's latest on"
-    )
+    whole = add("run", _run, "load Silver, load Gold and enrich Gold")
+    for subparser in (whole, add("load-silver", _load_silver, "load Bronze into Silver")):
+        subparser.add_argument(
+            "--look-back-days", type=int, help="skip deliveries loaded more than this long before Silver's latest"
+        )
     add("load-gold", lambda warehouse, _: load_gold(warehouse), "load Silver into Gold")
     add("enrich-gold", lambda warehouse, _: enrich_gold(warehouse), "bring Gold's labels up to date")
     add("ingest", _ingest, "take extract lines into Bronze").add_argument(
@@ -147,7 +166,10 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add("report", _report, "run a report, audit, model or trial, changing no table")
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of %(choices)s")
-    report.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
+    sql = add("sql", _sql, "run a Spark SQL query on the current tables")
+    sql.add_argument("query")
+    for subparser in (report, sql):
+        subparser.add_argument("--output", help="a new folder for the whole result; else the first rows are shown")
     return parser
 
 

@@ -31,6 +31,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("long")
 
 
+def date_literal(day: date) -> Column:
+    """A date constant. Unlike `lit`, it also takes the years before 1000 that a typing error can produce."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def timestamp_literal(moment: date) -> Column:
     """A zoneless timestamp constant. A plain date stands for the start of that day."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -6,7 +6,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
-from billstrata.functions.dates import month_of
+from billstrata.functions.dates import date_literal, month_of
 from billstrata.functions.rows import fingerprint
 from billstrata.operators.replace import differing_rows
 from billstrata.sources.schemas import GOLD, TableSpec
@@ -36,7 +36,7 @@ def export_gold(warehouse: Warehouse) -> dict[date, str]:
         return dict.fromkeys(sorted(before), "kept")
     else:
         touched = _differing_months(gold_table.snapshot(base.properties["gold_version"]), gold)
-        rows = rows.where(F.col("issue_month").isin(*touched))
+        rows = rows.where(F.col("issue_month").isin(*map(date_literal, touched)))
 
     # Rebalancing gathers each month into few files and splits a large month over several tasks.
     written = table.stage(rows.hint("rebalance", "issue_month"), partition_by="issue_month")

@@ -1,5 +1,6 @@
 """The daily work: Bronze to Silver, Silver to Gold, enrichment, and the three in a row."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 
@@ -88,15 +89,16 @@ def enrich_gold(warehouse: Warehouse) -> Run:
     return run
 
 
-def process_all(warehouse: Warehouse, bronze: DataFrame | None = None) -> Run:
+def process_all(warehouse: Warehouse, silver_load: Callable[[Warehouse], Run] = load_silver) -> Run:
     """Load Silver, load Gold and enrich Gold under one parent run, whose `stages` are the three runs.
 
     Each stage commits before the next one reads. The first failure ends the run and leaves the earlier stages
-    committed; running again from the start then finishes the work.
+    committed; running again from the start then finishes the work. On a large Bronze table, pass
+    `load_recent_silver` as `silver_load` for the daily run.
     """
     with RunLog(warehouse).run(WHOLE_RUN, BRONZE, GOLD) as run:
         try:
-            run.stages[SILVER_LOAD] = load_silver(warehouse, bronze)
+            run.stages[SILVER_LOAD] = silver_load(warehouse)
             run.stages[GOLD_LOAD] = load_gold(warehouse)
             run.stages[ENRICHMENT] = enrich_gold(warehouse)
         except LoadAborted as abort:

@@ -42,6 +42,9 @@ def test_landed_files_end_up_in_reports(call, tmp_path):
     assert [(month["month"], month["action"]) for month in call("export", warehouse)[1]] == [("2026-01-01", "created")]
     assert call("compact", warehouse, "etl_execution_log") == (0, {"files": 1})
 
+    call("sql", warehouse, "SELECT count(*) AS runs FROM etl_execution_log", "--output", tmp_path / "runs")
+    assert pq.read_table(tmp_path / "runs").to_pylist() == [{"runs": 4}]
+
     call("report", warehouse, "lineage_trace", "--output", tmp_path / "trace")
     (trace,) = pq.read_table(tmp_path / "trace").to_pylist()
     assert (trace["lineage"], trace["bronze_file"]) == ("complete", "monday.txt")

@@ -11,7 +11,8 @@ from billstrata.sources.schemas import GOLD, SILVER
 from tests.builders import chassis, invoice, vehicle, write_tables
 from tests.failures import Stopped, stop_at
 
-JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in (1, 2, 3, 4))
+# February's year is mistyped on purpose.
+JANUARY, FEBRUARY, MARCH, APRIL = date(2024, 1, 1), date(24, 2, 1), date(2024, 3, 1), date(2024, 4, 1)
 
 
 def test_a_refresh_rewrites_only_touched_months_and_survives_a_stop(spark, tmp_path):
