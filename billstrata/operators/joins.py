@@ -7,13 +7,15 @@ shuffles, and the rows of each hot key are spread over several tasks.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billstrata.operators.checkpoints import checkpoint, counted_checkpoint
 from billstrata.session import BROADCAST_BYTES, BROADCAST_ROWS, setting
 from billstrata.sources.files import Files
 
+# A list of up to this many values is written into the query plan.
+_INLINE_VALUES = 1000
 # A key gets one salt for this many of its rows in the sample that looks for hot keys.
 _SAMPLED_PER_SALT = 50
 # This many salts together hold as many rows as the broadcast limit.
@@ -50,6 +52,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     return summary_join(rows, lookup, keys, spread_by)
 
 
+def flag_listed(rows: DataFrame, value: Column, listed: DataFrame, name: str, spread_by: str = "id") -> DataFrame:
+    """Add the flag `name`: whether the value is in the one-column frame `listed`. Null is never listed.
+
+    This is a semi join and an anti join in one. A short list becomes a set inside the expression, which costs
+    neither a broadcast nor a copy of each row. A longer one is joined.
+    """
+    most = min(_INLINE_VALUES, setting(rows.sparkSession, BROADCAST_ROWS))
+    values = listed.take(most + 1)
+    if len(values) <= most:
+        return rows.withColumn(name, value.isin(sorted({row[0] for row in values} - {None})).eqNullSafe(True))
+    # Grouping tells Catalyst that the key is unique, so it drops the join wherever the flag is not read.
+    flags = listed.toDF("_value").groupBy("_value").agg(F.lit(True).alias(name))
+    joined = lookup_join(rows.withColumn("_value", value), flags, ["_value"], spread_by)
+    return joined.drop("_value").fillna({name: False})
+
+
 def summary_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str = "id", size: int | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from billstrata.functions.parsing import parse_year
 from billstrata.functions.text import blank_to_null, is_blank, match_key, undotted
 from billstrata.operators.constraints import first_violation
-from billstrata.operators.joins import lookup_join
+from billstrata.operators.joins import flag_listed
 from billstrata.operators.latest import latest_per_key
 from billstrata.operators.upsert import Offers, UpsertRule, always, if_newer
 from billstrata.rules.identifiers import has_access_key
@@ -72,21 +72,17 @@ class FiscalCodes:
 
 def flag_deliveries(rows: DataFrame, codes: FiscalCodes) -> DataFrame:
     """Add the `RULE_FLAGS`, each true where its rule fails, and `valid`. A null value fails its rule."""
-    matched = rows.withColumns({"_cfop": operation_code(), "_ncm": tariff_code()})
-    for key, listed in (("_cfop", codes.operations), ("_ncm", codes.tariffs)):
-        # Grouping tells Catalyst that the key is unique, so it drops the join wherever no flag is read.
-        admitted = listed.groupBy(F.col("code").alias(key)).agg(F.max("admitted").alias(f"{key}_admitted"))
-        matched = lookup_join(matched, admitted, [key])
+    for name, code, table in (("_cfop", operation_code(), codes.operations), ("_ncm", tariff_code(), codes.tariffs)):
+        rows = flag_listed(rows, code, table.where("admitted").select("code"), name)
     flags = {
-        "bad_cfop": F.expr("_cfop_admitted IS NOT TRUE"),
-        "bad_ncm": F.expr("_ncm_admitted IS NOT TRUE"),
+        "bad_cfop": ~F.col("_cfop"),
+        "bad_ncm": ~F.col("_ncm"),
         "no_chassis": is_blank("chassis_serial_number"),
         "no_invoice_number": is_blank("invoice_number"),
         "no_issuance_date": F.isnull("issuance_date"),
         "bad_access_key": ~has_access_key(),
     }
-    flagged = matched.withColumns({**flags, "valid": ~reduce(or_, flags.values())})
-    return flagged.drop("_cfop", "_ncm", "_cfop_admitted", "_ncm_admitted")
+    return rows.withColumns({**flags, "valid": ~reduce(or_, flags.values())}).drop("_cfop", "_ncm")
 
 
 def valid_deliveries(bronze: DataFrame, codes: FiscalCodes) -> DataFrame:

@@ -49,7 +49,7 @@ def monitor_daily_quality(
     """Count received, rejected and late deliveries per load day and plant.
 
     The running totals live in Spark's state store, one entry per day and plant. Each batch writes the totals that
-    it changed, so writing them twice does no harm.
+    it changed, so writing them twice does no harm. The code tables are read when the stream starts.
     """
     valid, load_date = F.col("valid"), day_of("dt_carga")
     totals = (
