@@ -17,10 +17,10 @@ from billstrata.monitoring import runs
 from billstrata.plans import steps, trials
 from billstrata.plans.backfill import backfill
 from billstrata.plans.export import GOLD_EXPORT, export_gold, month_folders
-from billstrata.plans.ingest import LINE_JOURNAL, ingest_lines
+from billstrata.plans.ingest import LINE_JOURNAL, LINE_QUARANTINE, ingest_lines
 from billstrata.plans.loads import enrich_gold, load_gold, load_recent_silver, load_silver, process_all
 from billstrata.plans.maintenance import cluster, compact, retired_files
-from billstrata.plans.quarantine import quarantine_rejects
+from billstrata.plans.quarantine import BRONZE_QUARANTINE, quarantine_rejects
 from billstrata.plans.run_log import Run, RunLog
 from billstrata.reports import billing, history
 from billstrata.session import build_session
@@ -51,7 +51,8 @@ STREAMS = {
     "daily-quality": (monitors.monitor_daily_quality, BRONZE),
     "double-billing": (monitors.monitor_double_billing, BRONZE),
 }
-GROWING_TABLES = {spec.name: spec for spec in (BRONZE, SILVER, GOLD, RUN_LOG, LINE_JOURNAL, monitors.SEEN_INVOICES)}
+_SIDE_TABLES = (LINE_JOURNAL, LINE_QUARANTINE, BRONZE_QUARANTINE, loads.STREAM_QUARANTINE, monitors.SEEN_INVOICES)
+GROWING_TABLES = {spec.name: spec for spec in (BRONZE, SILVER, GOLD, RUN_LOG, *_SIDE_TABLES)}
 
 _Command = Callable[[Warehouse, argparse.Namespace], Any]
 

@@ -1,11 +1,13 @@
 """Intermediate results that are computed once and survive the loss of any executor."""
 
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from billstrata.session import shared_folder, tuned_for_wide_rows
+from billstrata.sources.files import literal_path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -15,6 +17,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet files, whose true size replaces the optimizer's estimate for the rows."""
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/rows-{uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the rows computes on the side.
 

@@ -1,11 +1,17 @@
 """Groups of things that are tied together, directly or through others, by shared values."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billstrata.operators.checkpoints import checkpoint, counted_checkpoint, measured_checkpoint
+from billstrata.operators.checkpoints import checkpoint, counted_checkpoint, measured_checkpoint, written_out
 from billstrata.operators.joins import summary_join
 
+# A checkpoint inherits the size estimate of its joins, which is the product of their sides. Its digits triple with
+# every pass, and after a dozen passes planning would stall on the arithmetic unless the links were written out.
+_PASSES_PER_WRITE = 6
+
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For every `node` in the links that is not the smallest of its component, that smallest node as `root`.
@@ -16,7 +22,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     links = checkpoint(links.distinct())
     node, neighbour, parent = F.col("node"), F.col("neighbour"), F.col("parent")
-    while True:
+    for passes in count(1):
         parents, size = counted_checkpoint(links.groupBy("node").agg(F.min("neighbour").alias("parent")))
         joined = summary_join(links, parents, ["node"], "neighbour", size)
         joined = summary_join(joined, parents.toDF("neighbour", "above"), ["neighbour"], "node", size)
@@ -32,6 +38,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         links = links.drop("moved")
         if not measures["moved"]:
             return links.toDF("node", "root")
+        if passes % _PASSES_PER_WRITE == 0:
+            links = written_out(links)
 
 
 def cluster_by_shared_values(holdings: DataFrame, member: str, value: str) -> DataFrame:

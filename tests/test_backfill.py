@@ -69,3 +69,8 @@ def test_an_abort_ends_the_replay_and_keeps_what_was_committed(spark, tmp_path):
     folder = write_tables(tmp_path, {BRONZE: bronze, PLANTS: [("P1", "x" * 101)]})
     gold = billing_backfill(spark, folder)
     assert by(gold, "chassis_serial_number", "store_name_crm", "times_written") == {chassis(1): (None, 1)}
+
+
+def test_a_backfill_does_not_start_on_filled_tables(spark, awkward):
+    with pytest.raises(ValueError, match="on a branch"):
+        backfill(Warehouse(spark, awkward).branch())

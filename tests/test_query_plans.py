@@ -15,6 +15,7 @@ from billstrata.functions.dates import timestamp_literal
 from billstrata.operators.upsert import compare
 from billstrata.plans.steps import silver_build
 from billstrata.rules.silver import OVERWRITE_INVOICE, FiscalCodes, silver_offers
+from billstrata.session import BROADCAST_ROWS, overridden
 from billstrata.sources.schemas import BRONZE, SILVER
 
 
@@ -46,7 +47,9 @@ def test_the_silver_load_is_decided_on_few_columns_of_recent_row_groups(spark, a
 
 def test_fetching_whole_rows_does_not_validate_them_again(spark, awkward, plan_of):
     warehouse = Warehouse(spark, awkward)
-    offers = silver_offers(warehouse.read(BRONZE), FiscalCodes.read(warehouse))
+    with overridden(spark, {BROADCAST_ROWS: "0"}):
+        offers = silver_offers(warehouse.read(BRONZE), FiscalCodes.read(warehouse))
+    assert nodes(plan_of(offers.source), "BroadcastHashJoin") == 2
     assert "Join" not in plan_of(offers.source.select(*offers.columns))
 
 
