@@ -1,6 +1,6 @@
 """Changes to tables whose rows need no surrogate ids, and the difference between two versions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from billstrata.operators.checkpoints import counted_checkpoint
 from billstrata.operators.constraints import conform
 from billstrata.operators.joins import sized_hint
-from billstrata.sources.files import read_files
 from billstrata.sources.table import FILE_TAG, Snapshot, Table
 
 
@@ -34,16 +33,13 @@ def replace_keys(
     return table.commit(base, add=table.stage(rows.hint("rebalance", *keys)), drop=touched, properties=properties)
 
 
-def differing_rows(before: Snapshot, after: Snapshot, columns: Sequence[Column | str]) -> DataFrame:
-    """The distinct values of `columns` that one version holds more often than the other.
+def differing_rows(earlier_files: Iterable[str], table: Snapshot, columns: Sequence[Column | str]) -> DataFrame:
+    """The distinct values of `columns` that a table holds more or less often than when it had the earlier files.
 
-    Files that the two versions share are not read.
+    Files never change, so those that it had then and has now are not read.
     """
-
-    def side(snapshot: Snapshot, other: Snapshot, sign: int) -> DataFrame:
-        own = read_files(snapshot.spark, snapshot.files_not_in(other), after.schema)
-        return own.select(*columns, F.lit(sign).alias("_sign"))
-
-    both = side(before, after, -1).union(side(after, before, 1))
-    names = both.columns[:-1]
-    return both.groupBy(*names).agg(F.sum("_sign").alias("_sign")).where("_sign != 0").select(*names)
+    then, now = set(earlier_files), set(table.files)
+    left = table.read(sorted(then - now)).select(*columns, F.lit(-1).alias("_sign"))
+    came = table.read(sorted(now - then)).select(*columns, F.lit(1).alias("_sign"))
+    names = came.columns[:-1]
+    return left.union(came).groupBy(*names).agg(F.sum("_sign").alias("_sign")).where("_sign != 0").select(*names)

@@ -21,27 +21,22 @@ _MONTH_FOLDER = re.compile(r"/issue_month=([^/]+)/[^/]+$")
 def export_gold(warehouse: Warehouse) -> dict[date, str]:
     """Bring the export up to date with Gold, and say for each month if it was created, replaced, removed or kept.
 
-    The export notes which version of Gold it shows. Only the months of rows that differ between that version and
-    the current one are written again; all of them take effect in one commit, so a stopped refresh shows nothing
-    and can be repeated. A month that became empty leaves the export in the same commit.
+    The export notes which files of Gold it shows. Only the months of rows that have changed since then are written
+    again. All of them take effect in one commit, so a stopped refresh shows nothing and can be repeated. A month
+    that became empty leaves the export in the same commit.
     """
-    gold_table, table = warehouse.table(GOLD), warehouse.table(GOLD_EXPORT)
-    gold, base = gold_table.snapshot(), table.snapshot()
-    before = set(month_folders(base))
+    table, gold = warehouse.table(GOLD_EXPORT), warehouse.snapshot(GOLD)
+    base = table.snapshot()
+    before, touched = set(month_folders(base)), set()
     rows = gold.read().withColumn("issue_month", month_of("issuance_date"))
-
-    if base.version == 0:
-        touched = before
-    elif base.properties["gold_version"] == gold.version:
-        return dict.fromkeys(sorted(before), "kept")
-    else:
-        touched = _differing_months(gold_table.snapshot(base.properties["gold_version"]), gold)
+    if base.exists:
+        touched = _changed_months(base.properties["gold_files"], gold)
         rows = rows.where(F.col("issue_month").isin(*map(date_literal, touched)))
 
     # Rebalancing gathers each month into few files and splits a large month over several tasks.
     written = table.stage(rows.hint("rebalance", "issue_month"), partition_by="issue_month")
     outdated = [uri for uri in base.files if _month(uri) in touched]
-    exported = table.commit(base, written, outdated, gold.schema, {"gold_version": gold.version})
+    exported = table.commit(base, written, outdated, gold.schema, {"gold_files": gold.files})
 
     after = set(month_folders(exported))
     actions = {month: "replaced" if month in touched else "kept" for month in before & after}
@@ -58,6 +53,7 @@ def _month(uri: str) -> date:
     return date.fromisoformat(_MONTH_FOLDER.search(uri).group(1))
 
 
-def _differing_months(before: Snapshot, after: Snapshot) -> set[date]:
-    columns = [month_of("issuance_date").alias("issue_month"), fingerprint(*after.schema.names).alias("content")]
-    return {month for (month,) in differing_rows(before, after, columns).select("issue_month").distinct().collect()}
+def _changed_months(shown_files: list[str], gold: Snapshot) -> set[date]:
+    columns = [month_of("issuance_date").alias("issue_month"), fingerprint(*gold.schema.names).alias("content")]
+    changed = differing_rows(shown_files, gold, columns)
+    return {month for (month,) in changed.select("issue_month").distinct().collect()}

@@ -60,9 +60,6 @@ class Snapshot:
             raise ValueError("a file tag does not belong to this version of the table")
         return [uri for uri, tag in known.items() if tag in wanted]
 
-    def files_not_in(self, other: "Snapshot") -> list[str]:
-        return sorted(set(self.files) - set(other.files))
-
     def last_id(self, column: str = "id") -> int:
         """The highest id handed out so far. It is noted with each commit, so only a first load scans for it."""
         if "last_id" in self.properties or not self.files:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import replace
-from functools import cache, partial
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,6 @@ class Warehouse:
         self.folder = str(folder).rstrip("/")
         self._gate = gate
         self._files = Files(spark)
-        self._tables: dict[TableSpec, Table] = {}
 
     def plain_path(self, spec: TableSpec) -> str:
         """Where the table lies as plain Parquet."""
@@ -40,10 +39,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table as a target for writing. It need not exist yet."""
-        if spec not in self._tables:
-            origin = cache(partial(self._origin, spec))
-            self._tables[spec] = Table(self.spark, f"{self.folder}/{spec.name}", spec, origin, self._gate)
-        return self._tables[spec]
+        return Table(self.spark, f"{self.folder}/{spec.name}", spec, partial(self._origin, spec), self._gate)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's current rows with its declared schema. Columns not yet added read as null."""

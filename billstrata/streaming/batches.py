@@ -17,7 +17,8 @@ from billstrata.sources.warehouse import Warehouse
 
 def read_feed(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in a folder, or match a glob, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(spec.schema)
+    # By default Spark passes over a new file whose modification time lies a week behind the newest it has seen.
+    reader = spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 

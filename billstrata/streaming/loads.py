@@ -120,7 +120,7 @@ def stream_deliveries_to_gold(warehouse: Warehouse, bronze: DataFrame, every: st
             offers = Offers(flagged, silver_columns(), run.stamp(), eligible=usable, rejected=~usable)
             _move_forward(run, warehouse.table(SILVER), offers, KEEP_NEWEST_INVOICE, check=False)
         with RunLog(warehouse).run(STREAM_GOLD, SILVER, GOLD) as run:
-            _follow_silver(run, warehouse.table(SILVER), warehouse.table(GOLD))
+            _follow_silver(run, warehouse.snapshot(SILVER), warehouse.table(GOLD))
 
     return start_stream(warehouse, STREAM_ALL, bronze, load, every)
 
@@ -139,22 +139,19 @@ def _move_forward(
     apply_upsert(table, plan, check)
 
 
-def _follow_silver(run: Run, silver_table: Table, gold_table: Table) -> None:
-    """Decide anew on the vehicles that Silver's changes name, before or after, since the version Gold reflects.
+def _follow_silver(run: Run, silver: Snapshot, gold_table: Table) -> None:
+    """Decide anew on the vehicles that an invoice has joined or left since Gold last followed Silver.
 
-    That version is committed with Gold's rows, so a stop between the two tables' commits loses nothing.
+    The Silver files that Gold reflects are committed with its rows, so a stop between the two tables' commits loses
+    nothing.
     """
-    silver = silver_table.snapshot()
     gold = _with_columns(gold_table, GOLD.initial_schema.add("id_bronze", LongType()))
-    # A branch inherits the note but not the versions that it refers to.
-    reflected = gold.properties.get("silver_version") if gold.version else None
-    before = replace(silver, files=()) if reflected is None else silver_table.snapshot(reflected)
-
-    changed = differing_rows(before, silver, [chassis_key().alias("_vehicle"), "id_bronze", "dt_carga"])
+    reflected = gold.properties.get("silver_files", ())
+    changed = differing_rows(reflected, silver, [chassis_key().alias("_vehicle"), "id_bronze", "dt_carga"])
     vehicles, size = counted_checkpoint(changed.select("_vehicle").distinct())
     invoices = filter_by_keys(silver.read_tagged().withColumn("_vehicle", chassis_key()), vehicles, size=size)
     offers = replace(gold_offers(invoices, gold_stamp(run)), columns=[*gold_columns(), "id_bronze"])
 
     plan = plan_upsert(gold, offers, _FOLLOW_SILVER, withdraw=vehicles)
     run.counters = plan.counters
-    apply_upsert(gold_table, plan, check=False, properties={"silver_version": silver.version})
+    apply_upsert(gold_table, plan, check=False, properties={"silver_files": silver.files})

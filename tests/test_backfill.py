@@ -51,8 +51,9 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_quarter(spark, tmp_path)
         delivery(5, dt_carga=None),
     ]
     folder = write_tables(tmp_path, {BRONZE: bronze})
+    # The first commit marks the start and the second the first quarter.
     with pytest.raises(Stopped):
-        backfill(Warehouse(spark, folder, gate=stop_at(BACKFILL_WRITES, commit=2)))
+        backfill(Warehouse(spark, folder, gate=stop_at(BACKFILL_WRITES, commit=3)))
 
     warehouse = Warehouse(spark, folder)
     assert (len(backfill(warehouse)), len(backfill(warehouse))) == (1, 0)

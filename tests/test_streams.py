@@ -122,6 +122,15 @@ def test_daily_counts_take_every_row_once(spark, awkward, tmp_path):
     assert_matches_sql(warehouse.read(table), sql.STREAM_DAILY_QUALITY_SQL, awkward)
 
 
+def test_a_file_that_lands_with_an_old_time_is_still_read(spark, tmp_path):
+    warehouse, feed = Warehouse(spark, write_tables(tmp_path, {})), tmp_path / "feed"
+    write_file(feed / "today.parquet", BRONZE, [delivery(1)])
+    drain(monitors.monitor_daily_quality, warehouse, feed, BRONZE)
+    land(feed, BRONZE, [[delivery(2)]])
+    drain(monitors.monitor_daily_quality, warehouse, feed, BRONZE)
+    assert by(warehouse.read(monitors.DAILY_QUALITY), "plant_code", "received_rows") == {None: 2}
+
+
 def test_double_billing_is_found_across_batches(spark, awkward, tmp_path):
     table = monitors.DOUBLE_BILLING
     batches = [*in_any_order(BRONZE), [delivery(5000, issuance_date=None)]]

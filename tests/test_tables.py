@@ -83,7 +83,7 @@ def test_replacing_keys_rewrites_only_their_files(spark, tmp_path):
 
     assert by(after.read(), "id", "text") == {1: "a", 2: "b", None: "C", 3: "d", 4: "e"}
     assert set(before.files) & set(after.files) == set(untouched)
-    assert set(differing_rows(before, after, ["text"]).toArrow()["text"].to_pylist()) == {"c", "C", "e"}
+    assert set(differing_rows(before.files, after, ["text"]).toArrow()["text"].to_pylist()) == {"c", "C", "e"}
 
 
 def test_compaction_keeps_rows_and_retires_only_own_files(spark, tmp_path):
