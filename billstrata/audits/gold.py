@@ -1,12 +1,14 @@
 """Where Gold and Silver disagree, whether or not the next Gold load will notice.
 
-Joins on `id_silver` are plain: the loads keep it all but unique, and adaptive execution splits the join if not.
+Nothing makes `id_silver` unique in Gold, so the joins on it are salted.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billstrata.functions.rows import changed_columns
+from billstrata.operators.checkpoints import checkpoint
+from billstrata.operators.joins import salted_join
 from billstrata.operators.upsert import INSERTED, KEPT
 from billstrata.rules.gold import gold_columns, is_well_formed, pending_changes, qualifies
 from billstrata.rules.identifiers import chassis_key
@@ -44,27 +46,25 @@ def gold_stale_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     sources = silver.select(
         F.col("id").alias("id_silver"), chassis_key().alias("source_chassis"), is_well_formed().alias("well_formed")
     )
-    stale = warehouse.read(GOLD).withColumn("chassis", F.upper("chassis_serial_number")).join(billed, "chassis", "anti")
+    reported = ["id", "chassis_serial_number", "id_silver", "total_amount"]
+    vehicles = warehouse.read(GOLD).select(*reported, F.upper("chassis_serial_number").alias("chassis"))
+    stale = checkpoint(vehicles.join(billed, "chassis", "anti"))
     reason = (
         F.when(F.isnull("well_formed"), "source_deleted")
         .when(F.col("source_chassis") != F.col("chassis"), "chassis_changed")
         .when(~F.col("well_formed"), "malformed")
         .otherwise("destination_excluded")
     )
-    return stale.join(sources, "id_silver", "left").select(
-        "id", "chassis_serial_number", "id_silver", "total_amount", reason.alias("reason")
-    )
+    return salted_join(stale, sources, ["id_silver"]).select(*reported, reason.alias("reason"))
 
 
 def gold_silent_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The Gold rows that differ from their Silver row although id and load time agree, so no load will fix them."""
     warehouse = Warehouse(spark, folder)
     expected = warehouse.read(SILVER).select(*gold_columns()).alias("silver")
-    unchanged = F.expr("gold.id_silver = silver.id_silver AND gold.dt_carga_silver = silver.dt_carga_silver")
     compared = (
-        warehouse.read(GOLD)
-        .alias("gold")
-        .join(expected, unchanged)
+        salted_join(warehouse.read(GOLD).alias("gold"), expected, ["id_silver"])
+        .where("gold.dt_carga_silver = silver.dt_carga_silver")
         .select(
             "gold.id",
             "gold.chassis_serial_number",

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from billstrata.functions.dates import month_of
 from billstrata.functions.money import money_sum
-from billstrata.operators.checkpoints import counted_checkpoint
-from billstrata.operators.joins import summary_join
+from billstrata.operators.checkpoints import checkpoint, counted_checkpoint
+from billstrata.operators.joins import salted_join, summary_join
 from billstrata.plans.run_log import RunLog
 from billstrata.rules.identifiers import has_access_key
 from billstrata.sources.schemas import BRONZE, GOLD, SILVER
@@ -18,18 +18,22 @@ from billstrata.sources.warehouse import Warehouse
 def lineage_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Each Gold vehicle's Silver row, Bronze delivery, file and writing runs, and where that trail breaks."""
     warehouse = Warehouse(spark, folder)
-    starts, runs = counted_checkpoint(RunLog(warehouse).read().select("id_execution", "started_at"))
-
-    def layer(name: str, rows: DataFrame, *columns: str) -> DataFrame:
-        rows = rows.selectExpr(
-            f"id AS id_{name}", f"trim(chave_de_acesso) AS {name}_key", f"id_execucao AS {name}_run", *columns
-        )
-        # One run may have written most of a table.
-        started = starts.toDF(f"{name}_run", f"{name}_run_started")
-        return summary_join(rows, started, [f"{name}_run"], f"id_{name}", runs)
-
-    gold = layer("gold", warehouse.read(GOLD), "chassis_serial_number", "id_silver", "dt_carga_silver")
-    silver = layer("silver", warehouse.read(SILVER), "id_bronze", "dt_carga", "true AS in_silver")
+    gold = warehouse.read(GOLD).selectExpr(
+        "id AS id_gold",
+        "trim(chave_de_acesso) AS gold_key",
+        "id_execucao AS gold_run",
+        "chassis_serial_number",
+        "id_silver",
+        "dt_carga_silver",
+    )
+    silver = warehouse.read(SILVER).selectExpr(
+        "id AS id_silver",
+        "trim(chave_de_acesso) AS silver_key",
+        "id_execucao AS silver_run",
+        "id_bronze",
+        "dt_carga",
+        "true AS in_silver",
+    )
     bronze = warehouse.read(BRONZE).selectExpr(
         "id AS id_bronze",
         "trim(chave_de_acesso) AS bronze_key",
@@ -44,8 +48,13 @@ def lineage_trace(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.expr("gold_key = silver_key AND silver_key = bronze_key"), "complete")
         .otherwise("key_mismatch")
     )
-    # Joining Bronze to Silver first keeps the vehicles without a Silver row from meeting on one null key.
-    return gold.join(silver.join(bronze, "id_bronze", "left"), "id_silver", "left").select(
+    # Many vehicles may point at one row or one run, or at none.
+    invoices = checkpoint(salted_join(gold, silver, ["id_silver"], "id_gold"))
+    trail = salted_join(invoices, bronze, ["id_bronze"], "id_gold")
+    starts, runs = counted_checkpoint(RunLog(warehouse).read().select("id_execution", "started_at"))
+    for run in ("gold_run", "silver_run"):
+        trail = summary_join(trail, starts.toDF(run, f"{run}_started"), [run], "id_gold", runs)
+    return trail.select(
         "id_gold",
         "chassis_serial_number",
         "id_silver",

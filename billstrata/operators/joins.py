@@ -94,7 +94,7 @@ def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread
     """A shuffle join in which each hot key is split over as many salts as its size calls for.
 
     Only the summary rows of hot keys are repeated. The sample that finds them steers the layout alone: every
-    row is joined, whatever the sample holds.
+    row is joined, whatever the sample holds. It reads `rows` once more, so checkpoint them first if they are costly.
     """
     hot = F.broadcast(_hot_keys(rows, keys))
 
