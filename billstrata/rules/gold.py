@@ -1,7 +1,6 @@
 """Which Silver invoices count as the billing of a vehicle, which one is current, and how Gold stores it."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from billstrata.operators.latest import latest_per_key
 from billstrata.operators.upsert import Offers, UpsertRule, compare, if_changed
 from billstrata.rules.identifiers import chassis_key, has_access_key, has_full_chassis, is_internal
 from billstrata.rules.silver import clean_text
+from billstrata.session import built_once
 from billstrata.sources.schemas import BUSINESS_FIELDS, YEAR_COLUMNS, Field
 
 # A vehicle is rewritten when another Silver row is current, or the same row was loaded again.
@@ -52,7 +52,7 @@ def _clean_value(field: Field) -> Column:
     return clean_text(field.name) if field.is_text else value
 
 
-@cache
+@built_once
 def gold_columns() -> tuple[Column, ...]:
     """A Silver row as Gold stores it, but for Gold's own id, the run's stamp and the labels."""
     return (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from billstrata.operators.joins import flag_listed
 from billstrata.operators.latest import latest_per_key
 from billstrata.operators.upsert import Offers, UpsertRule, always, if_newer
 from billstrata.rules.identifiers import has_access_key
+from billstrata.session import built_once
 from billstrata.sources.schemas import (
     BUSINESS_FIELDS,
     DELIVERED_FIELDS,
@@ -101,7 +102,7 @@ def _clean_value(field: Field) -> Column:
     return clean_text(bronze_name(field.name)) if field.is_text else F.col(field.name)
 
 
-@cache
+@built_once
 def silver_columns() -> tuple[Column, ...]:
     """A Bronze row as Silver stores it, but for Silver's own id and the run's stamp."""
     return (

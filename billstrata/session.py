@@ -1,10 +1,12 @@
 """Spark session defaults and the library's own settings."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from functools import lru_cache, wraps
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, SparkSession
 
 # Most rows that a computed frame may have to be broadcast. Beyond it, joins shuffle and split hot keys.
 BROADCAST_ROWS = "spark.billstrata.broadcastRows"
@@ -62,6 +64,12 @@ def tuned_for_wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {name: spark.conf.get(name, value) for name, value in _WIDE_ROW_SETTINGS.items()})
 
 
+def built_once(build: Callable[[], tuple[Column, ...]]) -> Callable[[], tuple[Column, ...]]:
+    """Keep a long projection, which takes hundreds of calls into the JVM to build, while its Spark context lives."""
+    for_context = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach: `spark.checkpoint.dir`.
 

@@ -1,6 +1,6 @@
 """The ERP's extract format: one invoice line per text line, 47 fields separated by ';', without quoting."""
 
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from billstrata.functions.parsing import parse_value
 from billstrata.operators.checkpoints import checkpoint
 from billstrata.operators.joins import summary_join
+from billstrata.session import built_once
 from billstrata.sources.schemas import RAW_BUSINESS_FIELDS
 
 SEPARATOR = ";"
@@ -45,7 +46,7 @@ def _written(index: int) -> Column:
     return F.expr(f"get(_fields, {index})")
 
 
-@cache
+@built_once
 def _values() -> tuple[Column, ...]:
     return tuple(
         _written(index) if field.is_text else parse_value(_written(index), field.type)

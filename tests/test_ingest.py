@@ -9,7 +9,8 @@ import pytest
 from billstrata import Warehouse
 from billstrata.plans.ingest import FILE_RECEIPTS, LINE_QUARANTINE, ingest_lines
 from billstrata.sources.extracts import read_landing
-from billstrata.sources.schemas import BRONZE, EXTRACT_LINES
+from billstrata.sources.schemas import BRONZE, EXTRACT_LINES, RAW_BUSINESS_FIELDS
+from tests.brute_force import stored_rows
 from tests.builders import by, delivery, extract_text, write_tables
 from tests.failures import Stopped, stop_at
 
@@ -69,6 +70,24 @@ def test_a_stopped_run_is_finished_by_the_next(spark, folder):
     assert_ingested_once(warehouse)
 
 
+def test_bronze_rows_survive_being_written_as_lines_and_read_again(spark, data_root, tmp_path, as_if_large):
+    def written(value):
+        if isinstance(value, date):
+            return value.strftime("%d.%m.%Y")
+        return value if isinstance(value, str) else "" if value is None else str(value).replace(".", ",")
+
+    names, is_text = zip(*((field.name, field.is_text) for field in RAW_BUSINESS_FIELDS))
+    # The format cannot tell a null text from an empty one, and has no way to write its separator.
+    rows = [
+        tuple((value or "").replace(";", ",") if text else value for text, value in zip(is_text, row))
+        for row in stored_rows(data_root / "sf0.001", BRONZE, *names)
+    ]
+    lines = [("all.txt", number, EARLY, ";".join(map(written, row))) for number, row in enumerate(rows, start=1)]
+    warehouse = Warehouse(spark, write_tables(tmp_path, {EXTRACT_LINES: lines}))
+    ingest(warehouse)
+    assert by(warehouse.read(BRONZE), "id", *names) == dict(enumerate(rows, start=1))
+
+
 def test_landed_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     files = {"a+b c.txt": [f"line {number} é" * (number % 4) for number in range(300)], "d.txt": ["x", "", "x"]}
     for name, lines in files.items():
