@@ -9,7 +9,7 @@ from billstrata.functions.text import UNKNOWN, blank_to_null, code_key, is_digit
 from billstrata.operators.checkpoints import checkpoint
 from billstrata.operators.constraints import list_violations
 from billstrata.operators.gaps import number_gaps
-from billstrata.operators.joins import lookup_join
+from billstrata.operators.joins import growing, lookup_join
 from billstrata.operators.ordered import leading_row, over_groups, position
 from billstrata.rules.identifiers import has_access_key
 from billstrata.rules.silver import (
@@ -42,7 +42,8 @@ def bronze_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(F.col("latest.source_file").alias("winning_file"))
         .count()
     )
-    return delivered.join(selected, F.col("source_file").eqNullSafe(F.col("winning_file")), "left").selectExpr(
+    same_file = F.col("source_file").eqNullSafe(F.col("winning_file"))
+    return delivered.join(growing(selected), same_file, "left").selectExpr(
         *delivered.columns,
         "source_rows - rejected_rows - coalesce(count, 0) AS superseded_rows",
         "coalesce(count, 0) AS selected_rows",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from billstrata.functions.rows import changed_columns
 from billstrata.operators.checkpoints import checkpoint
-from billstrata.operators.joins import salted_join
+from billstrata.operators.joins import growing, salted_join
 from billstrata.operators.upsert import INSERTED, KEPT
 from billstrata.rules.gold import gold_columns, is_well_formed, pending_changes, qualifies
 from billstrata.rules.identifiers import chassis_key
@@ -48,7 +48,7 @@ def gold_stale_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     )
     reported = ["id", "chassis_serial_number", "id_silver", "total_amount"]
     vehicles = warehouse.read(GOLD).select(*reported, F.upper("chassis_serial_number").alias("chassis"))
-    stale = checkpoint(vehicles.join(billed, "chassis", "anti"))
+    stale = checkpoint(vehicles.join(growing(billed), "chassis", "anti"))
     reason = (
         F.when(F.isnull("well_formed"), "source_deleted")
         .when(F.col("source_chassis") != F.col("chassis"), "chassis_changed")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billstrata.functions.text import code_key, is_all_zeros, is_digits, unknown_to_null
 from billstrata.operators.checkpoints import checkpoint
 from billstrata.operators.components import cluster_by_shared_values
-from billstrata.operators.joins import summary_join
+from billstrata.operators.joins import growing, summary_join
 from billstrata.rules.identifiers import (
     TAX_NUMBER_DIGITS,
     chassis_key,
@@ -47,7 +47,7 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     codes = cluster_by_shared_values(holdings, "party_code", "tax_number")
     codes = checkpoint(codes.toDF("party_code", "customer_code", "code_count"))
 
-    bought = silver.groupBy(code_key("sold_to_party_code").alias("party_code")).count()
+    bought = growing(silver.groupBy(code_key("sold_to_party_code").alias("party_code")).count())
     totals = codes.join(bought, "party_code").groupBy("customer_code").agg(F.sum("count").alias("customer_invoices"))
     with_totals = summary_join(codes, totals, ["customer_code"], "party_code").fillna({"customer_invoices": 0})
     return with_totals.select(*codes.columns, "customer_invoices")

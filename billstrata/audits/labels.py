@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billstrata.functions.text import code_key
-from billstrata.operators.joins import lookup_join
+from billstrata.operators.joins import growing, lookup_join
 from billstrata.rules.labels import LOOKUPS, PROPOSED, LabelBook, lookup_entries
 from billstrata.sources.schemas import GOLD, LABEL_COLUMNS
 from billstrata.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ def lookup_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         .where("label_count > 1")
     )
     vehicles = _codes_in_gold(warehouse).select(*_CODE, "vehicles")
-    return conflicts.join(vehicles, _CODE, "left").fillna({"vehicles": 0})
+    return conflicts.join(growing(vehicles), _CODE, "left").fillna({"vehicles": 0})
 
 
 def enrich_lookup_gaps(spark: SparkSession, folder: str) -> DataFrame:

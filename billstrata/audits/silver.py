@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billstrata.functions.rows import changed_columns
-from billstrata.operators.joins import summary_join
+from billstrata.operators.joins import growing, summary_join
 from billstrata.rules.gold import current_invoices
 from billstrata.rules.identifiers import chassis_key, has_access_key, has_full_chassis, is_internal
 from billstrata.rules.silver import RULE_FLAGS, FiscalCodes, flag_deliveries, latest_deliveries, valid_deliveries
@@ -16,7 +16,7 @@ def silver_revalidate(spark: SparkSession, folder: str) -> DataFrame:
     """The stored invoices that today's rules would refuse, since loads never delete, and whether Gold uses them."""
     warehouse = Warehouse(spark, folder)
     refused = flag_deliveries(warehouse.read(SILVER), FiscalCodes.read(warehouse)).where("NOT valid")
-    used = warehouse.read(GOLD).selectExpr("id_silver AS id", "true AS in_gold").distinct()
+    used = growing(warehouse.read(GOLD).selectExpr("id_silver AS id", "true AS in_gold").distinct())
     # Silver cannot hold a row without a day of issue.
     flags = (flag for flag in RULE_FLAGS if flag != "no_issuance_date")
     return refused.select("id", "chave_de_acesso", *flags).join(used, "id", "left").fillna({"in_gold": False})
@@ -27,7 +27,7 @@ def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     winners = latest_deliveries(valid_deliveries(warehouse.read(BRONZE), FiscalCodes.read(warehouse)))
     pairs = winners.alias("new").join(
-        warehouse.read(SILVER).alias("old"), F.expr("new.chave_de_acesso = old.chave_de_acesso"), "left"
+        growing(warehouse.read(SILVER)).alias("old"), F.expr("new.chave_de_acesso = old.chave_de_acesso"), "left"
     )
     is_stored = F.col("old.id").isNotNull()
     changes = pairs.select(

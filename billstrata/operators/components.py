@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billstrata.operators.checkpoints import checkpoint, counted_checkpoint, measured_checkpoint, written_out
-from billstrata.operators.joins import summary_join
+from billstrata.operators.joins import growing, summary_join
 
 # A checkpoint inherits the size estimate of its joins, which is the product of their sides. Its digits triple with
 # every pass, and after a dozen passes planning would stall on the arithmetic unless the links were written out.
@@ -64,7 +64,7 @@ def cluster_by_shared_values(holdings: DataFrame, member: str, value: str) -> Da
     return (
         held.select("node")
         .distinct()
-        .join(tied, "node", "left")
+        .join(growing(tied), "node", "left")
         .select(
             F.col("node").alias(member),
             F.coalesce("root", "node").alias("cluster"),

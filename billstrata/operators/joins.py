@@ -27,9 +27,17 @@ def fits_broadcast(rows: DataFrame, size: int) -> bool:
     return size <= setting(rows.sparkSession, BROADCAST_ROWS)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data and was not counted, so that it is never broadcast.
+
+    Spark's own estimate for a few columns of a wide, well-compressed table can be far too low.
+    """
+    return rows.hint("merge")
+
+
 def sized_hint(rows: DataFrame, size: int) -> DataFrame:
     """Mark a narrow frame of `size` rows for a broadcast if it fits, else for a sort-merge join."""
-    return rows.hint("broadcast" if fits_broadcast(rows, size) else "merge")
+    return F.broadcast(rows) if fits_broadcast(rows, size) else growing(rows)
 
 
 def has_small_files(table: DataFrame) -> bool:
@@ -104,7 +112,7 @@ def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread
 
     salted = with_salt_count(rows).withColumn("_salt", F.pmod(F.hash(spread_by), "_salts"))
     repeated = with_salt_count(summary).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    return salted.drop("_salts").join(growing(repeated.drop("_salts")), [*keys, "_salt"], "left").drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

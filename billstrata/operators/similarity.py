@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billstrata.operators.checkpoints import checkpoint, counted_checkpoint
-from billstrata.operators.joins import sized_hint, summary_join
+from billstrata.operators.joins import growing, sized_hint, summary_join
 
 # The accented capitals of Portuguese and their plain forms.
 _ACCENTED, _PLAIN = "ÁÀÂÃÇÉÊÍÓÔÕÚÜ", "AAAACEEIOOOUU"
@@ -52,7 +52,7 @@ def _recognised_words(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
         written.select("written")
         .distinct()
         .withColumn("variant", F.explode(_variants("written")))
-        .join(vocabulary.withColumn("variant", F.explode(_variants("word"))), "variant")
+        .join(growing(vocabulary.withColumn("variant", F.explode(_variants("word")))), "variant")
         .groupBy("written")
         .agg(F.collect_set("word").alias("words"))
     )

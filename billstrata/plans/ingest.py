@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType, LongType, TimestampNTZType
 from billstrata.functions.money import money_sum
 from billstrata.operators.checkpoints import observed
 from billstrata.operators.constraints import conform
-from billstrata.operators.joins import filter_by_keys
+from billstrata.operators.joins import filter_by_keys, growing
 from billstrata.operators.latest import first_per_key
 from billstrata.operators.ordered import number_rows
 from billstrata.operators.replace import replace_keys
@@ -60,7 +60,7 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, skipped_files: DataFram
     if base.files:
         # Only the journal's lines of the files at hand go into the shuffle.
         known = filter_by_keys(base.read(), lines.select("source_file").distinct(), "line_no")
-        new = new.join(known, _LINE_KEY, "anti")
+        new = new.join(growing(known), _LINE_KEY, "anti")
     intake = base.properties.get("intake", 0) + 1
     entries = conform(judge_lines(new).withColumn("intake", F.lit(intake)), base.schema)
     entries, observation = observed(entries, size=F.count("*"))
@@ -107,7 +107,7 @@ def _add_to_receipts(table: Table, base: Snapshot, lines: DataFrame, notes: dict
         )
     )
     if base.files:
-        earlier = base.read().join(receipts, "source_file", "left_semi")
+        earlier = base.read().join(growing(receipts), "source_file", "left_semi")
         receipts = (
             receipts.unionByName(earlier)
             .groupBy("source_file")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from billstrata.errors import ERROR_NUMBERS, ConcurrentCommit, LoadAborted
+from billstrata.operators.joins import growing
 from billstrata.operators.latest import latest_per_key
 from billstrata.operators.upsert import Counters
 from billstrata.sources.schemas import RUN_LOG, TableSpec
@@ -126,7 +127,7 @@ class RunLog:
         ).withColumns({name: F.when(closed, value).otherwise(F.col(name)) for name, value in verdict.items()})
         stored = self._rewrite(base, corrected.drop("closed")).read()
         changed = corrected.where(closed).select("id_execution", "closed")
-        return stored.join(changed, "id_execution", "left").fillna({"closed": False})
+        return stored.join(growing(changed), "id_execution", "left").fillna({"closed": False})
 
     def _start(self, procedure_name: str, source: str, target: str) -> Run:
         user = self._warehouse.spark.sparkContext.sparkUser()

@@ -14,6 +14,7 @@ from billstrata.errors import LoadAborted
 from billstrata.functions.dates import month_of
 from billstrata.functions.money import as_total, money_sum
 from billstrata.operators.constraints import conform
+from billstrata.operators.joins import growing
 from billstrata.operators.upsert import INSERTED, KEPT, UPDATED
 from billstrata.plans.backfill import BACKFILL_WRITES, backfill, write_history
 from billstrata.plans.export import GOLD_EXPORT, export_gold
@@ -112,7 +113,7 @@ def billing_first_run(spark: SparkSession, folder: str) -> DataFrame:
     outcome(process_all, trial)
     gold = _enriched_gold(trial).drop(*STAMP_COLUMNS)
     deliveries = trial.table(SILVER).read().selectExpr("id AS _invoice", "id_bronze")
-    return gold.join(deliveries, F.col("id_silver") == F.col("_invoice")).drop("_invoice")
+    return gold.join(growing(deliveries), F.col("id_silver") == F.col("_invoice")).drop("_invoice")
 
 
 def billing_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +121,7 @@ def billing_backfill(spark: SparkSession, folder: str) -> DataFrame:
     trial = _empty_branch(spark, folder)
     with suppress(LoadAborted):
         backfill(trial)
-    return _enriched_gold(trial).join(write_history(trial), "id").drop("id", "id_silver", *STAMP_COLUMNS)
+    return _enriched_gold(trial).join(growing(write_history(trial)), "id").drop("id", "id_silver", *STAMP_COLUMNS)
 
 
 def silver_load_counters(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +199,7 @@ def gold_export_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
     listed = ", ".join(f"struct(DATE '{month}', '{action}')" for month, action in actions.items())
     months = spark.sql(f"SELECT inline(CAST(array({listed}) AS array<struct<issue_month: date, action: string>>))")
-    exported = trial.read(GOLD_EXPORT).select(month_of("issuance_date").alias("issue_month"), "id", "total_amount")
+    exported = trial.read(GOLD_EXPORT).select(month_of("issuance_date").alias("issue_month"), "total_amount")
     totals = exported.groupBy("issue_month").agg(F.count("*").alias("vehicles"), money_sum().alias("amount"))
     return months.join(totals, "issue_month", "left").select(
         "issue_month", "action", F.zeroifnull("vehicles").alias("vehicles"), as_total(F.col("amount")).alias("amount")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from billstrata.functions.dates import month_of, timestamp_literal
 from billstrata.functions.money import money_sum
 from billstrata.functions.text import match_key
+from billstrata.operators.joins import growing
 from billstrata.operators.latest import latest_per_key
 from billstrata.operators.ordered import Measure, next_row, over_groups, position, previous_row
 from billstrata.operators.upsert import INSERTED, UPDATED
@@ -147,7 +148,7 @@ def internal_stock_ageing(spark: SparkSession, folder: str) -> DataFrame:
     age = F.col("age")
     band = F.when(age <= 30, "0-30").when(age <= 90, "31-90").when(age <= 180, "91-180").otherwise("181+")
     return (
-        stock.join(billed, "chassis", "left")
+        stock.join(growing(billed), "chassis", "left")
         .withColumn("age", F.datediff(silver.select(F.max("issuance_date")).scalar(), "issuance_date"))
         .groupBy(match_key("ship_to_party_code").alias("destination"), band.alias("age_band"))
         .agg(
