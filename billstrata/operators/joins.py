@@ -104,7 +104,7 @@ def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread
     Only the summary rows of hot keys are repeated. The sample that finds them steers the layout alone: every
     row is joined, whatever the sample holds. It reads `rows` once more, so checkpoint them first if they are costly.
     """
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(checkpoint(hot_keys(rows, keys)))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         counted = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
@@ -115,11 +115,14 @@ def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread
     return salted.drop("_salts").join(growing(repeated.drop("_salts")), [*keys, "_salt"], "left").drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of salts for each large key. No more keys than there are tasks can exceed a task's share."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `_key_hash` of each large key, with its number of `_salts`, judged from a sample.
+
+    There is at most one row per task, since no more keys than that can exceed a task's share.
+    """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows_per_salt = max(setting(rows.sparkSession, BROADCAST_ROWS) // _SALTS_PER_LIMIT, _SAMPLED_PER_SALT)
     sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(_SAMPLED_PER_SALT / rows_per_salt, seed=0)
     largest = sample.groupBy("_key_hash").count().where(F.col("count") > _SAMPLED_PER_SALT)
     salts = F.least(F.ceil(F.col("count") / _SAMPLED_PER_SALT), F.lit(4 * tasks)).cast("int")
-    return checkpoint(largest.orderBy(F.desc("count")).limit(tasks).select("_key_hash", salts.alias("_salts")))
+    return largest.orderBy(F.desc("count")).limit(tasks).select("_key_hash", salts.alias("_salts"))

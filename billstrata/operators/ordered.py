@@ -1,11 +1,11 @@
 """Row numbers, neighbours and running sums over groups of any size.
 
-A Spark window sends each group to one task. Here the rows are range-partitioned by group and order instead,
-so a large group is cut into consecutive slices. Windows run inside the slices, and what a slice needs to know
-of the others comes from a summary with at most two rows per slice.
+A Spark window sends each group to one task, which suits all but the largest groups. Those are range-partitioned
+by group and order instead, which cuts them into consecutive slices. Windows run inside the slices, and what a slice
+needs to know of the others comes from a summary with at most two rows per slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billstrata.operators.checkpoints import checkpoint
-from billstrata.operators.joins import fits_broadcast
+from billstrata.operators.joins import fits_broadcast, hot_keys
 
 # monotonically_increasing_id holds the partition in its upper bits and counts rows in these lower ones.
 _ROW_BITS = 33
@@ -131,8 +131,21 @@ def leading_row(*columns: Column | str) -> Measure:
 def over_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
     """Add one column per measure, taken within each group of `keys` in the given order, which must have no ties.
 
-    The rows are shuffled twice and checkpointed, so pass only the columns that are needed.
+    Ordinary groups cost one shuffle. A sample of the keys finds those to slice; it reads `rows` once more and steers
+    the layout alone.
     """
+    hot = [row["_key_hash"] for row in hot_keys(rows, keys).collect()]
+    whole = Window.partitionBy(*keys).orderBy(*order)
+    plain = {name: measure.merge(measure.scan(measure.value, whole), F.lit(None)) for name, measure in measures.items()}
+    if not hot:
+        return rows.withColumns(plain)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    return rows.where(~is_hot).withColumns(plain).unionByName(_over_slices(rows.where(is_hot), keys, order, measures))
+
+
+def _over_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
+) -> DataFrame:
     sliced = _sliced(rows, [*keys, *order]).withColumn("_group", F.struct(*keys))
 
     # A group that spans slices opens one of them, which bounds both broadcasts by the number of slices.
