@@ -237,12 +237,14 @@ WITH keyed AS (
         list_sum([try_cast(k[44 - place] AS INT) * (2 + (place - 1) % 8) FOR place IN range(1, 44)]) % 11 AS remainder
     FROM silver_billing WHERE {HAS_REAL_ACCESS_KEY})
 SELECT id, k AS chave_de_acesso, k[44]::INT <> IF(remainder < 2, 0, 11 - remainder) AS bad_check_digit,
-    k[3:6] <> strftime(issuance_date, '%y%m') AS other_month,
+    coalesce(k[3:6] <> strftime(issuance_date, '%y%m'), false) AS other_month,
     coalesce(k[7:20] <> {cleaned("issuer_cnpj_number")}, false) AS other_issuer,
     coalesce(ltrim(k[23:25], '0') <> ltrim({cleaned("invoice_series")}, '0'), false) AS other_series,
     coalesce(ltrim(k[26:34], '0') <> ltrim({cleaned("invoice_number")}, '0'), false) AS other_number
 FROM keyed WHERE bad_check_digit OR other_month OR other_issuer OR other_series OR other_number"""
 
+INVOICE_KEY_CHECKS_SQL = ACCESS_KEY_CHECKS_SQL.replace("silver_billing", "silver_invoice_keys")
+
 GOLD_SHARED_INVOICES_SQL = f"""
 WITH {GOLD_LOAD},
 ranked AS (

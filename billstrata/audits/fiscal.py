@@ -10,12 +10,12 @@ from billstrata.functions.money import as_total, money_sum
 from billstrata.functions.text import blank_to_null
 from billstrata.operators.upsert import INSERTED, UPDATED
 from billstrata.rules.gold import pending_changes
-from billstrata.rules.identifiers import ACCESS_KEY_DIGITS, has_real_access_key
-from billstrata.sources.schemas import GOLD, SILVER
+from billstrata.rules.identifiers import ACCESS_KEY_DIGITS, ACCESS_KEY_MONTH, has_real_access_key
+from billstrata.sources.schemas import GOLD, INVOICE_KEYS, SILVER
 from billstrata.sources.warehouse import Warehouse
 
 # Where the key of a Brazilian electronic invoice holds each fact: first position and length.
-_MONTH, _ISSUER, _SERIES, _NUMBER = (3, 4), (7, 14), (23, 3), (26, 9)
+_ISSUER, _SERIES, _NUMBER = (7, 14), (23, 3), (26, 9)
 
 
 def _check_digit(key: str) -> Column:
@@ -27,7 +27,17 @@ def _check_digit(key: str) -> Column:
 
 
 def access_key_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The Silver invoices whose key fails its check digit, or names another month, issuer, series or number.
+    """The Silver invoices that `contradicted_keys` finds."""
+    return contradicted_keys(Warehouse(spark, folder).read(SILVER))
+
+
+def invoice_key_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that `contradicted_keys` finds in the register of all invoices' keys, which no load has cleaned."""
+    return contradicted_keys(Warehouse(spark, folder).read(INVOICE_KEYS))
+
+
+def contradicted_keys(invoices: DataFrame) -> DataFrame:
+    """The invoices whose well-formed key fails its check digit, or names another month, issuer, series or number.
 
     Such a key was mistyped or belongs to another invoice, whose row it may have overwritten. A blank column
     contradicts nothing, and leading zeros don't matter.
@@ -39,15 +49,13 @@ def access_key_checks(spark: SparkSession, folder: str) -> DataFrame:
 
     findings = {
         "bad_check_digit": key.substr(ACCESS_KEY_DIGITS, 1) != _check_digit("chave_de_acesso").cast("string"),
-        "other_month": key.substr(*_MONTH) != F.date_format("issuance_date", "yyMM"),
+        "other_month": key.substr(*ACCESS_KEY_MONTH) != F.date_format("issuance_date", "yyMM"),
         "other_issuer": key.substr(*_ISSUER) != blank_to_null("issuer_cnpj_number"),
         "other_series": other_number(_SERIES, "invoice_series"),
         "other_number": other_number(_NUMBER, "invoice_number"),
     }
     return (
-        Warehouse(spark, folder)
-        .read(SILVER)
-        .where(has_real_access_key())
+        invoices.where(has_real_access_key())
         .withColumn("chave_de_acesso", F.trim(key))
         .select("id", key, *(found.eqNullSafe(True).alias(name) for name, found in findings.items()))
         .where(reduce(or_, map(F.col, findings)))

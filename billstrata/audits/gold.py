@@ -6,9 +6,9 @@ Nothing makes `id_silver` unique in Gold, so the joins on it are salted.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billstrata.functions.rows import changed_columns
-from billstrata.operators.checkpoints import checkpoint
-from billstrata.operators.joins import growing, salted_join
+from billstrata.functions.rows import changed_columns, fingerprint
+from billstrata.operators.checkpoints import checkpoint, counted_checkpoint
+from billstrata.operators.joins import growing, having_ids, salted_join
 from billstrata.operators.upsert import INSERTED, KEPT
 from billstrata.rules.gold import gold_columns, is_well_formed, pending_changes, qualifies
 from billstrata.rules.identifiers import chassis_key
@@ -59,19 +59,24 @@ def gold_stale_vehicles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_silent_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The Gold rows that differ from their Silver row although id and load time agree, so no load will fix them."""
+    """The Gold rows that differ from their Silver row although id and load time agree, so no load will fix them.
+
+    Fingerprints are compared first, and only the rows that differ are fetched whole.
+    """
     warehouse = Warehouse(spark, folder)
-    expected = warehouse.read(SILVER).select(*gold_columns()).alias("silver")
-    compared = (
-        salted_join(warehouse.read(GOLD).alias("gold"), expected, ["id_silver"])
-        .where("gold.dt_carga_silver = silver.dt_carga_silver")
-        .select(
-            "gold.id",
-            "gold.chassis_serial_number",
-            "gold.id_silver",
-            changed_columns("gold", "silver", BUSINESS_COLUMNS).alias("changed_columns"),
-            F.col("gold.total_amount").alias("gold_amount"),
-            F.col("silver.total_amount").alias("silver_amount"),
-        )
+    gold, silver = warehouse.read(GOLD), warehouse.read(SILVER)
+    lineage, content = ["id_silver", "dt_carga_silver"], fingerprint(*BUSINESS_COLUMNS)
+    expected = silver.select(*gold_columns()).select(*lineage, content.alias("expected"))
+    compared = salted_join(gold.select("id", *lineage, content.alias("stored")), expected, lineage)
+    drifted, size = counted_checkpoint(compared.where("stored != expected").select("id", "id_silver"))
+
+    sources = having_ids(silver, drifted.select("id_silver").distinct(), size).select(*gold_columns())
+    vehicles = having_ids(gold, drifted.select("id"), size)
+    return salted_join(vehicles.alias("gold"), sources.alias("silver"), ["id_silver"]).select(
+        "gold.id",
+        "gold.chassis_serial_number",
+        "gold.id_silver",
+        changed_columns("gold", "silver", BUSINESS_COLUMNS).alias("changed_columns"),
+        F.col("gold.total_amount").alias("gold_amount"),
+        F.col("silver.total_amount").alias("silver_amount"),
     )
-    return compared.where("changed_columns != ''")

@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billstrata.functions.rows import changed_columns
-from billstrata.operators.joins import growing, summary_join
+from billstrata.functions.rows import changed_columns, fingerprint
+from billstrata.operators.checkpoints import measured_checkpoint
+from billstrata.operators.joins import growing, having_ids, sized_hint, summary_join
+from billstrata.operators.upsert import Offers, compare
 from billstrata.rules.gold import current_invoices
 from billstrata.rules.identifiers import chassis_key, has_access_key, has_full_chassis, is_internal
-from billstrata.rules.silver import RULE_FLAGS, FiscalCodes, flag_deliveries, latest_deliveries, valid_deliveries
+from billstrata.rules.silver import (
+    OVERWRITE_INVOICE,
+    RULE_FLAGS,
+    FiscalCodes,
+    flag_deliveries,
+    silver_columns,
+    valid_deliveries,
+)
 from billstrata.sources.schemas import BRONZE, BUSINESS_COLUMNS, GOLD, SILVER
 from billstrata.sources.warehouse import Warehouse
 
@@ -23,23 +32,38 @@ def silver_revalidate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The invoices that the next Silver load inserts or really alters, with the business columns that change."""
-    warehouse = Warehouse(spark, folder)
-    winners = latest_deliveries(valid_deliveries(warehouse.read(BRONZE), FiscalCodes.read(warehouse)))
-    pairs = winners.alias("new").join(
-        growing(warehouse.read(SILVER)).alias("old"), F.expr("new.chave_de_acesso = old.chave_de_acesso"), "left"
+    """The invoices that the next Silver load inserts or really alters, with the business columns that change.
+
+    Fingerprints are compared first, and only the altered invoices are fetched whole.
+    """
+    warehouse, content = Warehouse(spark, folder), fingerprint(*BUSINESS_COLUMNS)
+    bronze, silver = warehouse.read(BRONZE), warehouse.read(SILVER)
+    cleaned = valid_deliveries(bronze, FiscalCodes.read(warehouse)).select(*silver_columns())
+    offers, stored = Offers(cleaned.withColumn("content", content), ["*"]), silver.withColumn("content", content)
+    changes, counts = measured_checkpoint(
+        compare(offers, stored, OVERWRITE_INVOICE, ["content", "total_amount"])
+        .where("offer IS NOT NULL AND offer.content IS DISTINCT FROM stored.content")
+        .selectExpr(
+            "key AS chave_de_acesso",
+            "IF(stored IS NULL, 'insert', 'update') AS change_type",
+            "stored.id AS id_silver",
+            "offer.version.id_bronze",
+            "stored.total_amount AS old_amount",
+            "offer.total_amount AS new_amount",
+        ),
+        updates=F.count("id_silver"),
     )
-    is_stored = F.col("old.id").isNotNull()
-    changes = pairs.select(
-        "new.chave_de_acesso",
-        F.when(is_stored, "update").otherwise("insert").alias("change_type"),
-        F.col("old.id").alias("id_silver"),
-        "new.id_bronze",
-        F.when(is_stored, changed_columns("old", "new", BUSINESS_COLUMNS)).alias("changed_columns"),
-        F.col("old.total_amount").alias("old_amount"),
-        F.col("new.total_amount").alias("new_amount"),
+    pairs, size = changes.where("id_silver IS NOT NULL").select("id_silver", "id_bronze"), counts["updates"]
+    old = having_ids(silver, pairs.select("id_silver"), size).select(F.col("id").alias("id_silver"), *BUSINESS_COLUMNS)
+    new = having_ids(bronze, pairs.select("id_bronze"), size).select(*silver_columns())
+    altered = (
+        new.alias("new")
+        .join(sized_hint(pairs, size), "id_bronze")
+        .join(growing(old).alias("old"), "id_silver")
+        .select("id_bronze", changed_columns("old", "new", BUSINESS_COLUMNS).alias("changed_columns"))
     )
-    return changes.where("changed_columns IS DISTINCT FROM ''")
+    named = changes.join(growing(altered), "id_bronze", "left")
+    return named.select(*changes.columns[:4], "changed_columns", *changes.columns[4:])
 
 
 def silver_row_fates(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,22 +5,28 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from datetime import date
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billstrata.audits import bronze, fiscal, gold, identity, labels, lineage, silver, sketches
 from billstrata.errors import LoadAborted
 from billstrata.models import amount, dealers, demand, rebilling
 from billstrata.monitoring import runs
 from billstrata.plans import steps, trials
+from billstrata.plans.archive import archive_bronze
 from billstrata.plans.backfill import backfill
 from billstrata.plans.export import GOLD_EXPORT, export_gold, month_folders
 from billstrata.plans.ingest import LINE_JOURNAL, LINE_QUARANTINE, ingest_lines
 from billstrata.plans.loads import enrich_gold, load_gold, load_recent_silver, load_silver, process_all
 from billstrata.plans.maintenance import cluster, compact, retired_files
+from billstrata.plans.publish import publish, published
 from billstrata.plans.quarantine import BRONZE_QUARANTINE, quarantine_rejects
+from billstrata.plans.recall import recall_files
 from billstrata.plans.run_log import Run, RunLog
 from billstrata.reports import billing, history
 from billstrata.session import build_session
@@ -85,10 +91,22 @@ def _quarantine(warehouse: Warehouse, options: argparse.Namespace) -> dict[str,
     return {"quarantined_rows": quarantine_rejects(warehouse).count()}
 
 
+def _archive(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, int]:
+    return {"archived_rows": archive_bronze(warehouse, options.loaded_before)}
+
+
+def _recall(warehouse: Warehouse, options: argparse.Namespace) -> Run:
+    return recall_files(warehouse, warehouse.spark.tvf.explode(F.lit(options.files)).toDF("source_file"))
+
+
 def _close_abandoned(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, int]:
     return {"closed_runs": RunLog(warehouse).close_abandoned(options.after_hours).where("closed").count()}
 
 
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> list[str]:
+    return publish(warehouse, options.database)
+
+
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, int]:
     return {"files": len(compact(warehouse.table(GROWING_TABLES[options.table])).files)}
 
@@ -103,7 +121,7 @@ def _retired_files(warehouse: Warehouse, options: argparse.Namespace) -> list[st
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     start, spec = STREAMS[options.name]
-    feed = read_feed(warehouse.spark, options.feed, spec, options.files_per_batch)
+    feed = read_feed(warehouse.spark, options.feed, spec, options.files_per_batch, options.partitions)
     start(warehouse, feed, options.every).awaitTermination()
 
 
@@ -130,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, command: _Command, purpose: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.add_argument("warehouse", help="the folder that holds the tables")
+        subparser.add_argument("--publish-to", metavar="DATABASE", help="keep the tables readable in this database")
         subparser.set_defaults(command=command)
         return subparser
 
@@ -146,6 +165,11 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", lambda warehouse, _: backfill(warehouse), "replay Bronze quarter by quarter, or resume doing so")
     add("export", _export, "bring the monthly export of Gold up to date")
     add("quarantine", _quarantine, "set aside the deliveries that Silver refuses")
+    add("archive", _archive, "move old deliveries that no load needs out of Bronze").add_argument(
+        "--loaded-before", type=date.fromisoformat, required=True
+    )
+    add("recall", _recall, "withdraw faulty extract files and refill the layers").add_argument("files", nargs="+")
+    add("publish", _publish, "offer the current tables in a database of the catalog").add_argument("database")
     add("close-abandoned", _close_abandoned, "mark killed runs as failed").add_argument(
         "--after-hours", type=int, default=24
     )
@@ -164,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("feed", help="the folder in which Parquet files arrive")
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--partitions", type=int, help="shuffle and state partitions of this stream")
 
     report = add("report", _report, "run a report, audit, model or trial, changing no table")
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of %(choices)s")
@@ -184,8 +209,10 @@ def _as_json(value: object) -> object:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and print its result as JSON. A load that its data aborts gives the exit status 1."""
     options = _parser().parse_args(arguments)
+    warehouse = Warehouse(build_session(), options.warehouse)
     try:
-        result, status = options.command(Warehouse(build_session(), options.warehouse), options), 0
+        with published(warehouse, options.publish_to) if options.publish_to else nullcontext():
+            result, status = options.command(warehouse, options), 0
     except LoadAborted as abort:
         print(f"aborted: {abort}", file=sys.stderr)
         result, status = abort.run, 1

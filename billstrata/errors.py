@@ -1,7 +1,7 @@
 """The errors that the jobs raise."""
 
-# Error numbers for the run log. They continue the numbers that the log's history uses for the same causes.
-ERROR_NUMBERS = {"missing": 1048, "duplicate": 1062, "too_long": 1406}
+# Error numbers and SQL states for the run log. They continue those that the log's history uses for the same causes.
+ERROR_CODES = {"missing": (1048, "23000"), "duplicate": (1062, "23000"), "too_long": (1406, "22001")}
 
 
 class LoadAborted(Exception):

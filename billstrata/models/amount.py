@@ -2,10 +2,9 @@
 
 The logarithm of an amount is modelled as the model's price level, plus a discount or surcharge for the sales
 division and the payment terms, plus a monthly drift. Amounts that were keyed in a power of ten off would wreck a
-least-squares fit, so those far from their model's median are left out of it.
+least-squares fit, so every invoice gets a Geman-McClure weight, which falls with its distance from the model's median.
 """
 
-import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -26,8 +25,8 @@ TRAIN_BEFORE = date(2025, 1, 1)
 
 _CODES = {"_material": "material", "_division": "division", "_terms": "payment_condition"}
 _FEATURES = Features(codes=("_division", "_terms"), numbers=("_month",))
-# An amount takes part in the fit if it is within this factor of its model's median.
-_PLAUSIBLE_FACTOR = 2
+# An amount counts a quarter if its logarithm lies this far from that of its model's median.
+_WEIGHT_SCALE = 0.2
 # The drift is carried at most this many months beyond those it was learned from.
 _DRIFT_HORIZON = 12
 
@@ -56,39 +55,39 @@ class AmountModel:
         return levelled.select(*invoices.columns, predicted.alias("predicted_amount"))
 
 
-def fit_amount_model(invoices: DataFrame) -> AmountModel | None:
-    """Learn from the Silver rows that have a positive amount; None if there are none.
+def fit_amount_model(invoices: DataFrame, weight_scale: float = _WEIGHT_SCALE) -> AmountModel | None:
+    """Learn from all Silver rows that have a positive amount; None if there are none.
 
     The rows are reduced to one weighted cell per material, division, terms and month before anything is fitted.
     """
     priced = _described(invoices.where("total_amount > 0"))
     medians = exact_median(priced, ["_material"], "total_amount").select("_material", F.log("median").alias("_median"))
+    offset, weight = F.col("_offset"), F.col("_weight")
     cells, months = measured_checkpoint(
         summary_join(priced, medians, ["_material"])
         .withColumn("_offset", F.log("total_amount") - F.col("_median"))
-        .where(F.abs("_offset") <= math.log(_PLAUSIBLE_FACTOR))
+        .withColumn("_weight", (1 + (offset / weight_scale) ** 2) ** -2)
         .groupBy(*_CODES, "_month", "_median")
-        .agg(F.count("*").alias("_invoices"), F.avg("_offset").alias("_offset")),
+        .agg(F.sum(weight).alias("_weight"), (F.sum(weight * offset) / F.sum(weight)).alias("_offset")),
         first=F.min("_month"),
         last=F.max("_month"),
     )
     if months["first"] is None:
         return None
 
-    regression = LinearRegression(labelCol="_offset", weightCol="_invoices", solver="normal", regParam=1e-4)
+    regression = LinearRegression(labelCol="_offset", weightCol="_weight", solver="normal", regParam=1e-4)
     fitted = regression.fit(_FEATURES.assemble(cells))
     adjustment = _FEATURES.score(fitted.coefficients, fitted.intercept)
 
     # A median reflects the material's own mix of channels and months; what the fit leaves over corrects for it.
-    weight = F.col("_invoices")
-    level = F.sum(weight * (F.col("_median") + F.col("_offset") - adjustment)) / F.sum(weight)
+    level = F.sum(weight * (F.col("_median") + offset - adjustment)) / F.sum(weight)
     levels, totals = measured_checkpoint(
-        cells.groupBy("_material").agg(level.alias("_level"), F.sum(weight).alias("_invoices")),
+        cells.groupBy("_material").agg(level.alias("_level"), F.sum(weight).alias("_weight")),
         size=F.count("*"),
         overall=F.try_divide(F.sum(weight * F.col("_level")), F.sum(weight)),
     )
     span = (months["first"], months["last"])
-    return AmountModel(levels.drop("_invoices"), totals["size"], totals["overall"], adjustment, span)
+    return AmountModel(levels.drop("_weight"), totals["size"], totals["overall"], adjustment, span)
 
 
 def invoice_amount_model(spark: SparkSession, folder: str, train_before: date = TRAIN_BEFORE) -> DataFrame:

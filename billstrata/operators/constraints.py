@@ -35,20 +35,21 @@ def with_declared_columns(stored: StructType, declared: StructType) -> StructTyp
 
 
 def first_violation(fields: Iterable[Field], values: Mapping[str, str] | None = None) -> Column:
-    """A row's first broken constraint, as 'missing:<column>' or 'too_long:<column>'; null if all hold.
+    """A row's first broken constraint, as 'too_long:<column>' or 'missing:<column>'; null if all hold.
 
+    A value that is too long goes before a missing one, in a row as in the greatest of several rows' results.
     `values` gives a SQL expression for each field that is not simply the column of its name.
     """
-    cases = []
+    wide, missing = [], []
     for field in fields:
         value = (values or {}).get(field.name, f"`{field.name}`")
         if field.required:
-            cases.append(f"WHEN {value} IS NULL THEN 'missing:{field.name}'")
+            missing.append(f"WHEN {value} IS NULL THEN 'missing:{field.name}'")
         if field.width is not None:
             # The byte length is known without reading the text, and it clears nearly every value.
             too_long = f"octet_length({value}) > {field.width} AND length({value}) > {field.width}"
-            cases.append(f"WHEN {too_long} THEN 'too_long:{field.name}'")
-    return F.expr(f"CASE {' '.join(cases)} END" if cases else "CAST(NULL AS STRING)")
+            wide.append(f"WHEN {too_long} THEN 'too_long:{field.name}'")
+    return F.expr(f"CASE {' '.join(wide + missing)} END" if wide or missing else "CAST(NULL AS STRING)")
 
 
 def abort_on(violation: str | None, table: str) -> None:

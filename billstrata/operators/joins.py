@@ -10,8 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billstrata.operators.checkpoints import checkpoint, counted_checkpoint
-from billstrata.session import BROADCAST_BYTES, BROADCAST_ROWS, setting
+from billstrata.operators.checkpoints import checkpoint, counted_checkpoint, written_out
+from billstrata.session import BROADCAST_BYTES, BROADCAST_ROWS, setting, shuffle_tasks
 from billstrata.sources.files import Files
 
 # A list of up to this many values is written into the query plan.
@@ -20,6 +20,10 @@ _INLINE_VALUES = 1000
 _SAMPLED_PER_SALT = 50
 # This many salts together hold as many rows as the broadcast limit.
 _SALTS_PER_LIMIT = 16
+# The salts that `evenly_salted_join` gives every key.
+_EVEN_SALTS = 32
+# The filter of `thinned` has at least this many 64-bit words, and is not built for more values per word than this.
+_LEAST_FILTER_WORDS, _MOST_VALUES_PER_WORD = 1024, 64
 
 
 def fits_broadcast(rows: DataFrame, size: int) -> bool:
@@ -51,12 +55,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     """Join a lookup that is derived from a stored table alone, with one row per key.
 
     The size of the table's files decides on a broadcast, which costs no Spark job. `spread_by` is a column that
-    varies among the rows of one key.
+    varies among the rows of one key. A stream sees the lookup as it is now, in all its batches.
     """
+    if rows.isStreaming:
+        lookup = written_out(lookup)
     if has_small_files(lookup):
         return rows.join(F.broadcast(lookup), list(keys), "left")
     if rows.isStreaming:
-        return rows.join(lookup, list(keys), "left")
+        return evenly_salted_join(rows, lookup, keys, spread_by, "left")
     return summary_join(rows, lookup, keys, spread_by)
 
 
@@ -98,6 +104,31 @@ def filter_by_keys(
     return marked.where(F.isnotnull("_listed") if keep else F.isnull("_listed")).drop("_listed")
 
 
+def thinned(rows: DataFrame, value: Column, wanted: DataFrame, size: int) -> DataFrame:
+    """Drop, before a shuffle join, most rows whose value is not among the `size` values of the one-column `wanted`.
+
+    The values are hashed into a bit set of bounded size, so no wanted row is lost and the join still decides. Values
+    that fit a broadcast need no such filter, and too many would fill it up.
+    """
+    words = max(setting(rows.sparkSession, BROADCAST_ROWS), _LEAST_FILTER_WORDS)
+    if fits_broadcast(wanted, size) or size > _MOST_VALUES_PER_WORD * words:
+        return rows
+
+    def place(hashed: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), words), bit
+
+    word, bit = place(F.xxhash64(*wanted.columns))
+    bit_set = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    word, bit = place(F.xxhash64(value))
+    return rows.join(bit_set, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
+def having_ids(rows: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The rows whose unique `id` is in the one-column frame of up to `size` distinct ids."""
+    return thinned(rows, F.col("id"), ids, size).join(sized_hint(ids.toDF("id"), size), "id", "left_semi")
+
+
 def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str = "id") -> DataFrame:
     """A shuffle join in which each hot key is split over as many salts as its size calls for.
 
@@ -115,12 +146,19 @@ def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread
     return salted.drop("_salts").join(growing(repeated.drop("_salts")), [*keys, "_salt"], "left").drop("_salt")
 
 
+def evenly_salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    """A shuffle join that splits all keys alike. It needs no sample, so it suits streams, but repeats the lookup."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _EVEN_SALTS))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_EVEN_SALTS - 1))))
+    return salted.join(growing(repeated), [*keys, "_salt"], how).drop("_salt")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `_key_hash` of each large key, with its number of `_salts`, judged from a sample.
 
     There is at most one row per task, since no more keys than that can exceed a task's share.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     rows_per_salt = max(setting(rows.sparkSession, BROADCAST_ROWS) // _SALTS_PER_LIMIT, _SAMPLED_PER_SALT)
     sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(_SAMPLED_PER_SALT / rows_per_salt, seed=0)
     largest = sample.groupBy("_key_hash").count().where(F.col("count") > _SAMPLED_PER_SALT)

@@ -1,13 +1,15 @@
-"""Changes to tables whose rows need no surrogate ids, and the difference between two versions."""
+"""Changes to tables that hand out no new ids, and the difference between two versions."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from billstrata.operators.checkpoints import counted_checkpoint
-from billstrata.operators.constraints import conform
+from billstrata.operators.checkpoints import counted_checkpoint, measured_checkpoint
+from billstrata.operators.constraints import conform, with_declared_columns
 from billstrata.operators.joins import sized_hint
 from billstrata.sources.table import FILE_TAG, Snapshot, Table
 
@@ -33,6 +35,31 @@ def replace_keys(
     return table.commit(base, add=table.stage(rows.hint("rebalance", *keys)), drop=touched, properties=properties)
 
 
+def move_rows(source: Table, target: Table, choose: Callable[[DataFrame], DataFrame]) -> int:
+    """Move rows, whole, from one table to another, and return their number. Their ids are not handed out again.
+
+    `choose` gets the source's tagged rows and returns the unique `id` and the `FILE_TAG` of those to move, with any
+    columns to add to them. The source's commit decides the move and names the files that hold the moved rows. If the
+    job stops before the target has added these, the next call does, so no row is lost or doubled.
+    """
+    base, note = source.snapshot(), f"moved_to_{target.spec.name}"
+    _receive(target, base.properties.get(note))
+    chosen, found = measured_checkpoint(choose(base.read_tagged()), size=F.count("*"), tags=F.collect_set(FILE_TAG))
+    if found["size"]:
+        touched, chosen = base.tagged(found["tags"]), sized_hint(chosen.drop(FILE_TAG), found["size"])
+        moved, staying = (base.read(touched).join(chosen, "id", how) for how in ("inner", "anti"))
+        move = {"name": uuid4().hex, "files": target.stage(moved), "schema": moved.schema.jsonValue()}
+        source.commit(base, source.stage(staying), touched, properties={note: move, "last_id": base.last_id()})
+        _receive(target, move)
+    return found["size"]
+
+
+def _receive(target: Table, move: Mapping[str, Any] | None) -> None:
+    if move and (base := target.snapshot()).properties.get("last_move") != move["name"]:
+        schema = with_declared_columns(base.schema, StructType.fromJson(move["schema"]).toNullable())
+        target.commit(base, add=move["files"], schema=schema, properties={"last_move": move["name"]})
+
+
 def differing_rows(earlier_files: Iterable[str], table: Snapshot, columns: Sequence[Column | str]) -> DataFrame:
     """The distinct values of `columns` that a table holds more or less often than when it had the earlier files.
 

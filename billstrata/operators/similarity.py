@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billstrata.operators.checkpoints import checkpoint, counted_checkpoint
-from billstrata.operators.joins import growing, sized_hint, summary_join
+from billstrata.operators.joins import evenly_salted_join, fits_broadcast, growing, summary_join
 
 # The accented capitals of Portuguese and their plain forms.
 _ACCENTED, _PLAIN = "ÁÀÂÃÇÉÊÍÓÔÕÚÜ", "AAAACEEIOOOUU"
@@ -75,10 +75,10 @@ def match_names(names: DataFrame, entries: DataFrame, threshold: float) -> DataF
     credits = F.map_from_entries(F.collect_list(F.struct("word", "credit")).over(Window.partitionBy("name")))
     earned = "part.share * coalesce(try_element_at(credits, part.word), 0)"
     score = F.expr(f"aggregate(parts, 0D, (sum, part) -> sum + {earned})")
-    return (
-        found.withColumn("credits", credits)
-        .join(sized_hint(index, size), "word")
-        .select("name", "entry", F.round(score, 6).alias("score"))
-        .where(F.col("score") >= threshold)
-        .distinct()
-    )
+    found = found.withColumn("credits", credits)
+    if fits_broadcast(index, size):
+        candidates = found.join(F.broadcast(index), "word")
+    else:
+        candidates = evenly_salted_join(found, index, ["word"], "name", "inner")
+    scored = candidates.select("name", "entry", F.round(score, 6).alias("score"))
+    return scored.where(F.col("score") >= threshold).distinct()

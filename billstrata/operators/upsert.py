@@ -6,26 +6,35 @@ An upsert is decided on a few narrow columns and carried out on whole rows:
    row, checks that no key is stored twice and gives all counters. Offers are reduced per task before the
    shuffle, so a hot key costs no more than any other.
 2. `apply_upsert` fetches the whole rows of only the offers to be written, by their unique source id, and
-   rewrites only the files that hold a replaced row.
+   rewrites only the files that hold a replaced row. New files each cover a short span of time, so the corrections
+   of recent rows that follow leave the older files alone.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
+from math import ceil, sqrt
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from billstrata.errors import LoadAborted
-from billstrata.operators.checkpoints import checkpoint, counted_checkpoint, observed
+from billstrata.operators.checkpoints import checkpoint, measured_checkpoint, observed
 from billstrata.operators.constraints import abort_on, conform, first_violation
-from billstrata.operators.joins import fits_broadcast, sized_hint
+from billstrata.operators.joins import fits_broadcast, sized_hint, thinned
 from billstrata.operators.latest import first_per_key
 from billstrata.operators.ordered import number_rows
+from billstrata.session import shuffle_tasks
 from billstrata.sources.table import FILE_TAG, Snapshot, Table
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
+# Written files hold each key's period in this column, which is no part of the table, for Parquet's statistics.
+_KEY_PERIOD = "_key_period"
+# A write of n rows makes the root of n / 100 files: more files cost every reader, and larger ones every correction.
+_ROWS_FOR_ONE_FILE = 100
+
 
 def always(offered: Column, stored: Column) -> Column:
     """Replace the stored row even with an equal or older one."""
@@ -47,7 +56,11 @@ class UpsertRule:
     """How offers meet stored rows. All names are columns of the target table.
 
     `source_id` holds the source's own unique `id`. `version` includes it; it is what `replaces` compares, it
-    breaks ties between offers of equal rank, and new ids rise with it.
+    breaks ties between offers of equal rank, and new ids rise with it. `fallbacks` gives SQL for version columns
+    that other writers of the table leave null.
+
+    Written rows go into files by ranges of the column `file_order`. `period` is the position and length of a part of
+    the key that goes with that order, such as a month. All rules of one table must agree on it.
     """
 
     key: str
@@ -55,6 +68,9 @@ class UpsertRule:
     version: tuple[str, ...]
     replaces: Callable[[Column, Column], Column]
     ignore_case: bool = False
+    fallbacks: Mapping[str, str] = field(default_factory=dict)
+    file_order: str | None = None
+    period: tuple[int, int] = (1, 0)
 
     def match_key(self) -> Column:
         return F.upper(self.key) if self.ignore_case else F.col(self.key)
@@ -83,7 +99,7 @@ class Offers:
     which rows are counted as such. By default every row is eligible and of equal rank.
 
     The source is read twice and has to give the same rows both times, as files do. If it has a `FILE_TAG`, the
-    second read opens only the files that hold a row to be written.
+    second read opens only the files that hold a row to be written. With `repeats`, it may hold a row twice.
     """
 
     source: DataFrame
@@ -92,20 +108,20 @@ class Offers:
     rank: Column = field(default_factory=lambda: F.lit(0))
     eligible: Column = field(default_factory=lambda: F.lit(True))
     rejected: Column = field(default_factory=lambda: F.lit(False))
+    repeats: bool = False
 
 
 @dataclass(frozen=True)
 class UpsertPlan:
     """A decided upsert. `changes` is checkpointed and holds one narrow row per row to be written or deleted.
 
-    That row has the winning offer's `version` and `source_tag`, and the `id`, the `stored_tag` and the `retained`
-    columns of the stored row. The tags name the files that the two lie in.
+    That row has the winning offer's `version`, `file_order` and `source_tag`, and the `id`, the `stored_tag` and the
+    `retained` columns of the stored row. The tags name the files that the two lie in.
     """
 
     base: Snapshot
     offers: Offers
     rule: UpsertRule
-    micro_batch: bool
     changes: DataFrame
     counters: Counters
     withdrawn_rows: int
@@ -117,9 +133,10 @@ def _offered(offers: Offers, rule: UpsertRule, columns: Sequence[str] = ()) -> D
     tag = F.col(FILE_TAG) if FILE_TAG in offers.source.columns else F.lit(None).cast("long")
     verdicts = (offers.rank.alias("_rank"), offers.eligible.alias("_eligible"), offers.rejected.alias("_rejected"))
     eligible, version = F.col("_eligible"), F.struct(*rule.version).alias("version")
+    file_order = F.col(rule.file_order or rule.source_id).alias("file_order")
     return offers.source.select(*offers.columns, *verdicts, tag.alias(FILE_TAG)).select(
         F.when(eligible, rule.match_key()).alias("key"),
-        F.when(eligible, F.struct("_rank", version, FILE_TAG, *columns)).alias("offer"),
+        F.when(eligible, F.struct("_rank", version, FILE_TAG, file_order, *columns)).alias("offer"),
         F.lit(1).alias("offered_rows"),
         F.col("_rejected").cast("int").alias("rejected_rows"),
     )
@@ -130,7 +147,8 @@ def _best_offer() -> list[Column]:
 
 
 def _decide(offered: DataFrame, stored: DataFrame, rule: UpsertRule, columns: Sequence[Column | str]) -> DataFrame:
-    version = F.struct(*rule.version).alias("version")
+    filled = {name: F.coalesce(name, F.expr(value)).alias(name) for name, value in rule.fallbacks.items()}
+    version = F.struct(*(filled.get(name, name) for name in rule.version)).alias("version")
     held = stored.select(rule.match_key().alias("key"), F.struct("id", version, *columns).alias("stored"))
     action = (
         F.when(F.isnull("offer"), None)
@@ -154,39 +172,47 @@ def compare(offers: Offers, stored: DataFrame, rule: UpsertRule, columns: Sequen
     return _decide(_offered(offers, rule, columns), stored, rule, columns).where("key IS NOT NULL")
 
 
-def _having_key(stored: DataFrame, rule: UpsertRule, keys: DataFrame, size: int) -> DataFrame:
-    return stored.join(sized_hint(keys.toDF("_wanted"), size), rule.match_key() == F.col("_wanted"), "left_semi")
+def stored_rows_of(base: Snapshot, rule: UpsertRule, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tagged stored rows of the distinct match keys in the column `key`, and a checkpoint of that frame.
+
+    The scan skips the row groups of other periods, and rows of other keys are dropped before any shuffle.
+    """
+    keys, found = measured_checkpoint(keys, size=F.count("*"), periods=F.collect_set(F.col("key").substr(*rule.period)))
+    stored = replace(base, schema=StructType([*base.schema, StructField(_KEY_PERIOD, StringType())])).read_tagged()
+    stored = stored.where(F.isnull(_KEY_PERIOD) | F.col(_KEY_PERIOD).isin(found["periods"]))
+    wanted = keys.select(F.col("key").alias("_wanted"))
+    likely = thinned(stored, rule.match_key(), wanted, found["size"])
+    return likely.join(sized_hint(wanted, found["size"]), rule.match_key() == F.col("_wanted"), "left_semi"), keys
 
 
 def plan_upsert(
-    base: Snapshot, offers: Offers, rule: UpsertRule, micro_batch: bool = False, withdraw: DataFrame | None = None
+    base: Snapshot, offers: Offers, rule: UpsertRule, incremental: bool = False, withdraw: DataFrame | None = None
 ) -> UpsertPlan:
     """Decide and count what the offers change in a table. Nothing is written to it.
 
     An updated row keeps its id and its values in the columns that the offers lack.
 
-    A `micro_batch` may hold a row twice, and tends to be far smaller than the table. Its offers are reduced and
-    counted first; if they are few, the stored rows of other keys stay out of the shuffle.
+    An `incremental` upsert, of any size, looks only at the stored rows of the offered keys, and so checks only those
+    keys for being stored twice.
 
-    `withdraw` is one column of distinct match keys that includes all offered ones. The stored row of such a key is
-    deleted if no eligible offer is left for it.
+    `withdraw` is one column of distinct match keys that includes all offered ones. Only their stored rows are looked
+    at, and such a row is deleted if no eligible offer is left for it.
     """
-    offered, stored = _offered(offers, rule), base.read_tagged()
-    concerned, withdrawn = stored, F.lit(False)
+    offered, withdrawn = _offered(offers, rule), F.lit(False)
     if withdraw is not None:
-        concerned = _having_key(stored, rule, withdraw, withdraw.count())
+        stored, _ = stored_rows_of(base, rule, withdraw.toDF("key"))
         withdrawn = F.isnull("offer") & F.isnotnull("stored")
-    elif micro_batch and base.files:
-        offered, size = counted_checkpoint(offered.groupBy("key").agg(*_best_offer()))
-        if fits_broadcast(offered, size):
-            concerned = _having_key(stored, rule, offered.select("key"), size)
+    elif incremental and base.files:
+        stored, offered = stored_rows_of(base, rule, offered.groupBy("key").agg(*_best_offer()))
+    else:
+        stored = base.read_tagged()
 
     supplied = {"id", *offers.source.select(*offers.columns, *offers.stamp).columns}
     retained = [name for name in base.schema.names if name not in supplied]
     action = F.col("action")
     is_change = action.isin(INSERTED, UPDATED) | withdrawn
     decided, observation = observed(
-        _decide(offered, concerned, rule, [FILE_TAG, F.struct(*retained).alias("retained")]),
+        _decide(offered, stored, rule, [FILE_TAG, F.struct(*retained).alias("retained")]),
         source_rows=F.sum("offered_rows"),
         selected_rows=F.count(action),
         inserted_rows=F.count_if(action == INSERTED),
@@ -196,15 +222,17 @@ def plan_upsert(
         repeated_key=F.min(F.when(F.col("stored_rows") > 1, F.col("key"))),
         highest_id=F.max("stored.id"),
     )
+    sides = ("offer.version", "offer.file_order", "stored.id", "stored.retained")
     tags = (f"offer.{FILE_TAG} AS source_tag", f"stored.{FILE_TAG} AS stored_tag")
-    changes = checkpoint(decided.where(is_change).selectExpr("offer.version", "stored.id", "stored.retained", *tags))
+    changes = checkpoint(decided.where(is_change).selectExpr(*sides, *tags))
 
     found = observation.get
     if found["repeated_key"] is not None:
         raise LoadAborted("duplicate", f"{rule.key} {found['repeated_key']!r} is stored more than once")
     counters = Counters(*(found[counter.name] or 0 for counter in fields(Counters)))
-    last_id = base.properties.get("last_id", found["highest_id"] or 0) if concerned is stored else base.last_id()
-    return UpsertPlan(base, offers, rule, micro_batch, changes, counters, found["withdrawn_rows"], last_id)
+    saw_all = withdraw is None and not incremental
+    last_id = base.properties.get("last_id", found["highest_id"] or 0) if saw_all else base.last_id()
+    return UpsertPlan(base, offers, rule, changes, counters, found["withdrawn_rows"], last_id)
 
 
 def apply_upsert(
@@ -219,7 +247,7 @@ def apply_upsert(
         return table.commit(base, properties=properties)
 
     stored_tags, source_tags = _files_with_changes(plan.changes)
-    rows, touched = _written_rows(plan, source_tags), base.tagged(stored_tags)
+    rows, touched = written_rows(plan, source_tags), base.tagged(stored_tags)
     if touched:
         leaving = plan.changes.select("id").where("id IS NOT NULL")
         leaving = sized_hint(leaving, counters.updated_rows + plan.withdrawn_rows)
@@ -229,9 +257,10 @@ def apply_upsert(
     rows, observation = observed(
         rows.withColumn("_violation", F.when(F.col("_written"), violation)),
         written=F.count("_written"),
-        violation=F.min("_violation"),
+        violation=F.max("_violation"),
     )
-    files = table.stage(conform(rows, base.schema))
+    period = plan.rule.match_key().substr(*plan.rule.period)
+    files = table.stage(conform(rows, base.schema).withColumn(_KEY_PERIOD, period))
     found = observation.get
     abort_on(found["violation"], table.spec.name)
     if found["written"] != counters.written_rows:
@@ -252,22 +281,34 @@ def _files_with_changes(changes: DataFrame) -> tuple[list[int], list[int]]:
     return [tag for is_stored, tag in tags if is_stored], [tag for is_stored, tag in tags if not is_stored]
 
 
-def _written_rows(plan: UpsertPlan, source_tags: list[int]) -> DataFrame:
-    """The whole rows to insert or update, with their ids, marked as `_written`. Only they get all their columns."""
+def written_rows(plan: UpsertPlan, source_tags: Sequence[int] = ()) -> DataFrame:
+    """The whole rows to insert or update, with their ids, marked as `_written`, in one partition per file."""
     source, size = plan.offers.source, plan.counters.written_rows
     changes = plan.changes.where("id IS NOT NULL AND version IS NOT NULL")
     if plan.counters.inserted_rows:
         changes = changes.unionByName(new_ids(plan))
-    # The stamp comes from the narrow side, so that the code generated for the wide rows is the same in every run.
+    # The ranges are sampled on the narrow side. The source id lets one very common value fill several files.
+    source_id = F.col(f"version.{plan.rule.source_id}")
+    files = min(shuffle_tasks(source.sparkSession), ceil(sqrt(size / _ROWS_FOR_ONE_FILE)) or 1)
+    ranged = changes.repartitionByRange(files, "file_order", source_id)
+    # The stamp comes from there too, so that the code generated for the wide rows is the same in every run.
     target = F.struct("id", "retained.*", *plan.offers.stamp, F.lit(True).alias("_written"))
-    wanted = changes.select(F.col(f"version.{plan.rule.source_id}").alias("id"), target.alias("_target"))
+    wanted = ranged.select(source_id.alias("id"), F.spark_partition_id().alias("_range"), target.alias("_target"))
 
     if source_tags:
         source = source.where(f"{FILE_TAG} IN ({', '.join(map(str, source_tags))})")
-    fetched = source.join(sized_hint(wanted, size), "id")
-    if plan.micro_batch:
-        fetched = first_per_key(fetched, ["id"], ["id"])
-    elif fits_broadcast(wanted, size):
-        # After a broadcast join the few rows lie scattered over all tasks of the scan, and would make as many files.
-        fetched = fetched.hint("rebalance", "id")
+    if not fits_broadcast(wanted, size):
+        source = thinned(source.where(plan.offers.eligible), F.col("id"), plan.changes.select(source_id), size)
+    fetched = source.join(sized_hint(wanted, size), "id").repartitionById(files, "_range")
+    if plan.offers.repeats:
+        fetched = first_per_key(fetched, ["_range", "id"], ["id"])
     return fetched.select(*plan.offers.columns, "_target.*")
+
+
+def with_actions(rows: DataFrame, plan: UpsertPlan | None) -> DataFrame:
+    """Add to a table's rows the `action` that a committed plan took on each. Without one, all were kept."""
+    if plan is None:
+        return rows.withColumn("action", F.lit(KEPT))
+    updated = plan.changes.where("id IS NOT NULL AND version IS NOT NULL").select("id", F.lit(UPDATED).alias("action"))
+    action = F.coalesce("action", F.when(F.col("id") > plan.last_id, INSERTED).otherwise(KEPT))
+    return rows.join(sized_hint(updated, plan.counters.updated_rows), "id", "left").withColumn("action", action)

@@ -315,3 +315,50 @@ RUN_LOG_STATE_SQL = f"""
 SELECT id_execution, execution_status, started_at, finished_at,
     date_sub('second', started_at, finished_at) AS execution_duration_seconds, {_COUNTERS}
 FROM etl_execution_log"""
+
+BRONZE_ARCHIVE_SQL = f"""
+WITH judged AS (
+    SELECT id, dt_carga, source_file, chave_de_acesso, CASE
+        WHEN dt_carga IS NULL OR dt_carga >= DATE '2025-07-01' THEN 'recent'
+        WHEN NOT valid THEN 'rejected'
+        WHEN row_number() OVER (invoice ORDER BY dt_carga DESC NULLS LAST, id DESC) > 1 THEN 'superseded'
+        WHEN count(*) OVER invoice = count(dt_carga) OVER invoice AND EXISTS (
+            FROM silver_billing s WHERE s.chave_de_acesso = trim(b.chave_de_acesso, ' ') AND s.id_bronze = b.id)
+            THEN 'loaded'
+        ELSE 'held' END AS fate
+    FROM {FLAGGED_BRONZE} b WINDOW invoice AS (PARTITION BY valid, {trimmed("chave_de_acesso")}))
+SELECT *, fate NOT IN ('recent', 'held') AS archived FROM judged"""
+
+_IS_RECALLED = f"""coalesce(nullif({trimmed("source_file")}, '') IN (
+    SELECT {trimmed("source_file")} FROM bronze_billing WHERE {month("dt_carga")} = DATE '2024-09-01'), false)"""
+_LAYERS = ("bronze_billing", "silver_billing", _STORED_GOLD)
+
+EXTRACT_FILE_RECALL_SQL = f"""
+WITH {whole_run("one", *(f"(FROM {layer} WHERE NOT {_IS_RECALLED})" for layer in _LAYERS))},
+withdrawn(layer, id, old_amount, key) AS (
+    SELECT 'bronze', id, total_amount, {trimmed("chave_de_acesso")} FROM bronze_billing WHERE {_IS_RECALLED}
+    UNION ALL SELECT 'silver', id, total_amount, {trimmed("chave_de_acesso")} FROM silver_billing WHERE {_IS_RECALLED}
+    UNION ALL SELECT 'gold', id, total_amount, upper({trimmed("chassis_serial_number")})
+    FROM gold_billing WHERE {_IS_RECALLED}),
+final(is_gold, key, new_source_file, new_amount) AS (
+    SELECT false, chave_de_acesso, source_file, total_amount FROM one_silver
+    UNION ALL SELECT true, upper(chassis_serial_number), source_file, total_amount FROM one_enriched)
+SELECT layer, id, old_amount, is_gold IS NOT NULL AS replaced, new_source_file, new_amount
+FROM withdrawn w LEFT JOIN final f ON f.key = w.key AND is_gold = (layer = 'gold')"""
+
+WAREHOUSE_PUBLISH_SQL = f"""
+WITH {_FIRST_ATTEMPT},
+given AS (SELECT coalesce(max(id_execution), 0) AS last_run FROM etl_execution_log),
+published(table_name, issuance_date, written, label, status, total_amount) AS (
+    SELECT 'silver_billing', issuance_date,
+        action <> 'kept' OR id IN (SELECT id FROM silver_billing, given WHERE id_execucao > last_run),
+        NULL, NULL, total_amount FROM one_silver
+    UNION ALL SELECT 'gold_billing', issuance_date,
+        action <> 'kept' OR id IN (SELECT id FROM gold_billing, given WHERE id_execucao > last_run),
+        division_description, NULL, total_amount FROM one_enriched
+    UNION ALL SELECT 'etl_execution_log', NULL, false, NULL, execution_status, NULL FROM etl_execution_log
+    UNION ALL SELECT 'etl_execution_log', NULL, true, NULL, NULL, NULL FROM one_log)
+SELECT table_name, {month("issuance_date")} AS issue_month, count(*) AS row_count,
+    {count_of("written")} AS written_rows, count(label) AS labelled_rows, {count_of("status = 'RUNNING'")} AS open_runs,
+    coalesce(sum(total_amount), 0)::DECIMAL(25, 2) AS amount
+FROM published GROUP BY ALL"""

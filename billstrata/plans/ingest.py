@@ -6,18 +6,21 @@ they got in the same commit. Wherever a run stops, the next one finishes its wor
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, TimestampNTZType
 
 from billstrata.functions.money import money_sum
-from billstrata.operators.checkpoints import observed
+from billstrata.operators.checkpoints import measured_checkpoint, observed
 from billstrata.operators.constraints import conform
 from billstrata.operators.joins import filter_by_keys, growing
 from billstrata.operators.latest import first_per_key
 from billstrata.operators.ordered import number_rows
 from billstrata.operators.replace import replace_keys
+from billstrata.plans.archive import BRONZE_ARCHIVE
+from billstrata.plans.recall import RECALLED_ROWS
 from billstrata.sources.extracts import LINE_STATUSES, LOADED, judge_lines, parse_lines
 from billstrata.sources.schemas import BRONZE, EXTRACT_LINES, Field, TableSpec
 from billstrata.sources.table import Snapshot, Table
@@ -42,8 +45,11 @@ _Follower = Callable[[Table, Snapshot, DataFrame, dict[str, int]], Snapshot]
 
 
 def files_in_bronze(warehouse: Warehouse) -> DataFrame:
-    """The distinct trimmed names of the files that Bronze holds rows of."""
-    return warehouse.table(BRONZE).read().select(F.trim("source_file").alias("source_file")).distinct()
+    """The trimmed names of the files that Bronze holds rows of, or did until they were archived or recalled."""
+    name = F.trim("source_file").alias("source_file")
+    tables = (warehouse.table(spec).snapshot() for spec in (BRONZE_ARCHIVE, RECALLED_ROWS[BRONZE]))
+    holders = [warehouse.table(BRONZE).snapshot(), *(table for table in tables if table.files)]
+    return reduce(DataFrame.union, (table.read().select(name) for table in holders)).distinct()
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame, skipped_files: DataFrame | None = None) -> DataFrame:
@@ -58,8 +64,12 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, skipped_files: DataFram
 
     new = first_per_key(filter_by_keys(lines, skipped, "line_no", keep=False), _LINE_KEY, ["received_at"])
     if base.files:
-        # Only the journal's lines of the files at hand go into the shuffle.
-        known = filter_by_keys(base.read(), lines.select("source_file").distinct(), "line_no")
+        # The range of names lets the scan skip other intakes, and only the files at hand go into the shuffle.
+        name = F.col("source_file")
+        names = lines.select(name).distinct()
+        names, found = measured_checkpoint(names, size=F.count("*"), first=F.min(name), last=F.max(name))
+        nearby = base.read().where(name.between(found["first"], found["last"]))
+        known = filter_by_keys(nearby, names, "line_no", found["size"])
         new = new.join(growing(known), _LINE_KEY, "anti")
     intake = base.properties.get("intake", 0) + 1
     entries = conform(judge_lines(new).withColumn("intake", F.lit(intake)), base.schema)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from billstrata.errors import LoadAborted
 from billstrata.functions.dates import timestamp_literal
 from billstrata.operators.constraints import abort_on, conform, first_violation, with_declared_columns
-from billstrata.operators.upsert import Counters, Offers, UpsertRule, apply_upsert, plan_upsert
+from billstrata.operators.joins import fits_broadcast
+from billstrata.operators.upsert import Counters, UpsertPlan, apply_upsert, plan_upsert
 from billstrata.plans.run_log import ENRICHMENT, GOLD_LOAD, SILVER_LOAD, WHOLE_RUN, Run, RunLog
 from billstrata.rules.gold import REWRITE_CHANGED_VEHICLE, gold_offers
 from billstrata.rules.labels import PROPOSED, STEPS, LabelBook, proposal_differs
@@ -28,10 +29,10 @@ def load_silver(warehouse: Warehouse, bronze: DataFrame | None = None) -> Run:
     column raises `LoadAborted`, and Silver stays as it was.
     """
     with RunLog(warehouse).run(SILVER_LOAD, BRONZE, SILVER) as run:
-        bronze = warehouse.read(BRONZE) if bronze is None else bronze
+        bronze = warehouse.read_tagged(BRONZE) if bronze is None else bronze
         table = warehouse.table(SILVER)
         offers = silver_offers(bronze, FiscalCodes.read(warehouse), run.stamp())
-        _upsert(run, table, table.snapshot(), offers, OVERWRITE_INVOICE)
+        _upsert(run, table, plan_upsert(table.snapshot(), offers, OVERWRITE_INVOICE))
     return run
 
 
@@ -39,17 +40,19 @@ def load_recent_silver(warehouse: Warehouse, look_back_days: int = 30) -> Run:
     """Like `load_silver`, but only for recent deliveries, and never replacing a newer row.
 
     The mark is Silver's latest load time less `look_back_days`, which leaves room for late files. It is read from
-    Silver itself, so it moves only when a load commits. The filter on it reaches Bronze's Parquet scan.
+    Silver itself, so it moves only when a load commits. The filter on it reaches Bronze's Parquet scan, and only
+    the stored rows of the delivered keys are compared.
     """
     with RunLog(warehouse).run(SILVER_LOAD, BRONZE, SILVER) as run:
         table = warehouse.table(SILVER)
         base = table.snapshot()
-        latest = base.read().agg(F.max("dt_carga")).collect()[0][0]
-        recent = warehouse.read(BRONZE).where("dt_carga IS NOT NULL")
+        latest, highest_id = base.read().agg(F.max("dt_carga"), F.max("id")).collect()[0]
+        base = replace(base, properties={"last_id": highest_id or 0, **base.properties})
+        recent = warehouse.read_tagged(BRONZE).where("dt_carga IS NOT NULL")
         if latest is not None:
             recent = recent.where(F.col("dt_carga") >= timestamp_literal(latest - timedelta(days=look_back_days)))
         offers = silver_offers(recent, FiscalCodes.read(warehouse), run.stamp())
-        _upsert(run, table, base, offers, KEEP_NEWEST_INVOICE)
+        _upsert(run, table, plan_upsert(base, offers, KEEP_NEWEST_INVOICE, incremental=True))
     return run
 
 
@@ -60,8 +63,8 @@ def load_gold(warehouse: Warehouse) -> Run:
     """
     with RunLog(warehouse).run(GOLD_LOAD, SILVER, GOLD) as run:
         table = warehouse.table(GOLD)
-        offers = gold_offers(warehouse.snapshot(SILVER).read_tagged(), gold_stamp(run))
-        _upsert(run, table, table.snapshot(), offers, REWRITE_CHANGED_VEHICLE)
+        offers = gold_offers(warehouse.read_tagged(SILVER), gold_stamp(run))
+        _upsert(run, table, plan_upsert(table.snapshot(), offers, REWRITE_CHANGED_VEHICLE))
     return run
 
 
@@ -78,10 +81,10 @@ def enrich_gold(warehouse: Warehouse) -> Run:
 
         vehicles = sum(file.vehicles for file in per_file)
         run.counters, run.step_rows = Counters(vehicles, vehicles), dict.fromkeys(STEPS, 0)
-        abort_on(min((found for file in per_file for found in file.violations), default=None), GOLD.name)
+        abort_on(max((found for file in per_file for found in file.violations), default=None), GOLD.name)
 
         touched = base.tagged(file[FILE_TAG] for file in per_file if any(file[step] for step in STEPS))
-        rewritten = table.stage(conform(book.apply(base.read(touched)), schema)) if touched else ()
+        rewritten = table.stage(conform(_labelled(base.read(touched), book), schema)) if touched else ()
         table.commit(base, add=rewritten, drop=touched, schema=schema)
 
         run.step_rows = {step: sum(file[step] for file in per_file) for step in STEPS}
@@ -112,10 +115,18 @@ def gold_stamp(run: Run) -> list[Column]:
     return [*run.stamp(), timestamp_literal(run.started_at).alias("dt_carga_gold")]
 
 
-def _upsert(run: Run, table: Table, base: Snapshot, offers: Offers, rule: UpsertRule) -> None:
-    plan = plan_upsert(base, offers, rule)
+def _upsert(run: Run, table: Table, plan: UpsertPlan) -> None:
     run.counters = plan.counters
     apply_upsert(table, plan)
+    run.committed = plan
+
+
+def _labelled(gold: DataFrame, book: LabelBook) -> DataFrame:
+    """The rows with their labels. Lookups too large to broadcast shuffle them, so they are put back in order."""
+    labelled = book.apply(gold)
+    if fits_broadcast(book.labels, book.size):
+        return labelled
+    return labelled.repartitionByRange(REWRITE_CHANGED_VEHICLE.file_order, "id")
 
 
 def _label_changes_per_file(gold: Snapshot, book: LabelBook) -> list[Row]:

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from billstrata.errors import ERROR_NUMBERS, ConcurrentCommit, LoadAborted
+from billstrata.errors import ERROR_CODES, ConcurrentCommit, LoadAborted
 from billstrata.operators.joins import growing
 from billstrata.operators.latest import latest_per_key
-from billstrata.operators.upsert import Counters
+from billstrata.operators.upsert import Counters, UpsertPlan
 from billstrata.sources.schemas import RUN_LOG, TableSpec
 from billstrata.sources.table import Snapshot
 from billstrata.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ RUNNING, SUCCESS, ERROR = "RUNNING", "SUCCESS", "ERROR"
 WHOLE_RUN = "process_all"
 STAGES = SILVER_LOAD, GOLD_LOAD, ENRICHMENT = "load_silver", "load_gold", "enrich_gold"
 
-# The number of appended rows, each a file, after which the log is rewritten with one row per run.
+# The number of appended rows, each a file, after which they are merged into one row per run.
 FOLD_AFTER = 200
 
 
@@ -43,7 +43,8 @@ def _now() -> datetime:
 class Run:
     """One run of a job, as it is logged and handed back to the caller. Times are UTC, in whole seconds.
 
-    `step_rows` holds the rows changed by each step of an enrichment, and `stages` the runs of a whole run.
+    `step_rows` holds the rows changed by each step of an enrichment, `stages` the runs of a whole run, and
+    `committed` the plan that a load carried out.
     """
 
     id_execution: int
@@ -59,6 +60,7 @@ class Run:
     counters: Counters = Counters()
     step_rows: dict[str, int] = field(default_factory=dict)
     stages: dict[str, "Run"] = field(default_factory=dict)
+    committed: UpsertPlan | None = field(default=None, repr=False, compare=False)
 
     @property
     def execution_duration_seconds(self) -> int | None:
@@ -73,9 +75,11 @@ class Run:
         return {name: derived[name] if name in derived else getattr(self, name) for name in RUN_LOG.names}
 
 
-def _error_code(error: BaseException) -> str:
+def _error_code(error: BaseException, procedure_name: str) -> str:
+    """The two loads log a broken constraint with its SQL state, as the log's history does, and others by number."""
     if isinstance(error, LoadAborted):
-        return str(ERROR_NUMBERS[error.violation])
+        number, state = ERROR_CODES[error.violation]
+        return f"MYSQL {number} | SQLSTATE {state}" if procedure_name in (SILVER_LOAD, GOLD_LOAD) else str(number)
     if isinstance(error, PySparkException) and error.getCondition():
         return " | SQLSTATE ".join(filter(None, [error.getCondition(), error.getSqlState()]))
     return type(error).__name__
@@ -105,7 +109,7 @@ class RunLog:
         try:
             yield run
         except BaseException as error:
-            run.error_code, run.error_message = _error_code(error), str(error) or repr(error)
+            run.error_code, run.error_message = _error_code(error, procedure_name), str(error) or repr(error)
             if isinstance(error, LoadAborted):
                 error.run = run
             self._finish(run, ERROR)
@@ -125,10 +129,16 @@ class RunLog:
         corrected = runs.withColumn(
             "closed", (F.col("execution_status") == RUNNING) & (F.col("started_at") < cutoff)
         ).withColumns({name: F.when(closed, value).otherwise(F.col(name)) for name, value in verdict.items()})
-        stored = self._rewrite(base, corrected.drop("closed")).read()
+        stored = self._rewrite(base, base.files, corrected.drop("closed")).read()
         changed = corrected.where(closed).select("id_execution", "closed")
         return stored.join(growing(changed), "id_execution", "left").fillna({"closed": False})
 
+    def folded(self) -> Snapshot:
+        """The log with one stored row per run. Only the appended rows are rewritten for that."""
+        while True:
+            with suppress(ConcurrentCommit):
+                return self._fold(self._table.snapshot())
+
     def _start(self, procedure_name: str, source: str, target: str) -> Run:
         user = self._warehouse.spark.sparkContext.sparkUser()
         while True:
@@ -136,7 +146,7 @@ class RunLog:
             with suppress(ConcurrentCommit):
                 base = self._table.snapshot()
                 if base.properties.get("appended", 0) >= self._fold_after:
-                    base = self._rewrite(base, _one_row_per_run(base))
+                    base = self._fold(base)
                 run = Run(base.last_id("id_execution") + 1, procedure_name, source, target, user, _now())
                 self._append(base, run, last_id=run.id_execution)
                 return run
@@ -155,11 +165,27 @@ class RunLog:
         appended = base.properties.get("appended", 0) + 1
         self._table.commit(base, add=[row_file], properties={**properties, "appended": appended})
 
-    def _rewrite(self, base: Snapshot, runs: DataFrame) -> Snapshot:
-        return self._table.commit(base, add=self._table.stage(runs), drop=base.files, properties={"appended": 0})
+    def _fold(self, base: Snapshot) -> Snapshot:
+        appended = _split_files(base)[1]
+        return self._rewrite(base, appended, _latest_rows(base, appended).coalesce(1)) if appended else base
+
+    def _rewrite(self, base: Snapshot, files: tuple[str, ...], runs: DataFrame) -> Snapshot:
+        """Replace files with the runs. Those without an end still count as appended, since another row may follow."""
+        ended = self._table.stage(runs.where("finished_at IS NOT NULL"))
+        unended = self._table.stage(runs.where("finished_at IS NULL").hint("rebalance"))
+        return self._table.commit(base, add=(*ended, *unended), drop=files, properties={"appended": len(unended)})
+
+
+def _split_files(log: Snapshot) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The files whose runs have no other row, and the appended ones, which come last."""
+    settled = len(log.files) - log.properties.get("appended", 0)
+    return log.files[:settled], log.files[settled:]
+
+
+def _latest_rows(log: Snapshot, files: tuple[str, ...]) -> DataFrame:
+    return latest_per_key(log.read(files), ["id_execution"], ["finished_at"])
 
 
 def _one_row_per_run(log: Snapshot) -> DataFrame:
-    if not log.properties.get("appended"):
-        return log.read()
-    return latest_per_key(log.read(), ["id_execution"], ["finished_at"])
+    settled, appended = _split_files(log)
+    return log.read(settled).union(_latest_rows(log, appended)) if appended else log.read()

@@ -6,25 +6,32 @@ takes the session and the warehouse's folder. A load that its data aborts is a r
 
 from collections.abc import Callable
 from contextlib import suppress
+from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from billstrata.errors import LoadAborted
 from billstrata.functions.dates import month_of
 from billstrata.functions.money import as_total, money_sum
 from billstrata.operators.constraints import conform
-from billstrata.operators.joins import growing
-from billstrata.operators.upsert import INSERTED, KEPT, UPDATED
+from billstrata.operators.joins import growing, salted_join
+from billstrata.operators.upsert import with_actions
+from billstrata.plans.archive import BRONZE_ARCHIVE, HELD, RECENT, archive_bronze, is_old
 from billstrata.plans.backfill import BACKFILL_WRITES, backfill, write_history
 from billstrata.plans.export import GOLD_EXPORT, export_gold
 from billstrata.plans.ingest import ingest_lines
 from billstrata.plans.loads import enrich_gold, load_gold, load_recent_silver, load_silver, process_all
+from billstrata.plans.publish import published
 from billstrata.plans.quarantine import quarantine_rejects
-from billstrata.plans.run_log import GOLD_LOAD, Run, RunLog
+from billstrata.plans.recall import RECALLED_ROWS, files_loaded_in, recall_files
+from billstrata.plans.run_log import GOLD_LOAD, RUNNING, Run, RunLog
+from billstrata.rules.identifiers import chassis_key
 from billstrata.rules.silver import RULE_FLAGS
 from billstrata.sources.extracts import parse_lines
-from billstrata.sources.schemas import COUNTER_COLUMNS, EXTRACT_LINES, GOLD, RUN_LOG, SILVER, TableSpec
+from billstrata.sources.schemas import BRONZE, COUNTER_COLUMNS, EXTRACT_LINES, GOLD, RUN_LOG, SILVER, TableSpec
 from billstrata.sources.table import Snapshot
 from billstrata.sources.warehouse import Warehouse
 
@@ -32,6 +39,12 @@ from billstrata.sources.warehouse import Warehouse
 STAMP_COLUMNS = ("id_execucao", "usuario", "dt_carga_gold")
 
 _RUN_COLUMNS = ("procedure_name", "source_table", "target_table", "execution_status", *COUNTER_COLUMNS)
+_PUBLISHED_FIGURES = StructType(
+    [
+        *(GOLD.schema[name] for name in ("issuance_date", "id_execucao", "division_description", "total_amount")),
+        RUN_LOG.schema["execution_status"],
+    ]
+)
 
 
 def outcome(job: Callable[..., Run], *arguments: object) -> Run:
@@ -52,20 +65,10 @@ def has_error() -> Column:
     return (F.col("error_code").isNotNull() & F.col("error_message").isNotNull()).alias("has_error")
 
 
-def _action(stored: Snapshot, load: Run | None) -> Column:
-    """What a table's latest load did to each row. The rows it inserted hold the last ids handed out."""
-    if load is None:
-        return F.lit(KEPT)
-    written = (F.col("id_execucao") == load.id_execution) & (F.col("usuario") == load.executed_by)
-    is_new = F.col("id") > stored.last_id() - load.counters.inserted_rows
-    return F.when(written & is_new, INSERTED).when(written, UPDATED).otherwise(KEPT)
-
-
 def _table_after(spark: SparkSession, folder: str, job: Callable[[Warehouse], Run], spec: TableSpec) -> DataFrame:
     trial = Warehouse(spark, folder).branch()
     run = outcome(job, trial)
-    stored = trial.table(spec).snapshot()
-    return stored.read().withColumn("action", _action(stored, run)).drop(*STAMP_COLUMNS)
+    return with_actions(trial.table(spec).read().drop(*STAMP_COLUMNS), run.committed)
 
 
 def _enriched_gold(warehouse: Warehouse) -> DataFrame:
@@ -102,9 +105,8 @@ def gold_enrich(spark: SparkSession, folder: str) -> DataFrame:
 def billing_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Gold after `process_all`, with the `action` that the Gold load took on each row."""
     trial = Warehouse(spark, folder).branch()
-    run = outcome(process_all, trial)
-    action = _action(trial.table(GOLD).snapshot(), run.stages.get(GOLD_LOAD))
-    return _enriched_gold(trial).withColumn("action", action).drop(*STAMP_COLUMNS)
+    load = outcome(process_all, trial).stages.get(GOLD_LOAD)
+    return with_actions(_enriched_gold(trial).drop(*STAMP_COLUMNS), load and load.committed)
 
 
 def billing_first_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,3 +224,60 @@ def bronze_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def run_log_close_abandoned(spark: SparkSession, folder: str) -> DataFrame:
     """The log after `RunLog.close_abandoned`, with `closed` true for the runs that it gave up on."""
     return RunLog(Warehouse(spark, folder).branch()).close_abandoned()
+
+
+def bronze_archive(spark: SparkSession, folder: str, loaded_before: date = date(2025, 7, 1)) -> DataFrame:
+    """Every delivery after `archive_bronze`, with its `fate` and whether it is now `archived`."""
+    trial = Warehouse(spark, folder).branch()
+    archive_bronze(trial, loaded_before)
+    columns = ("id", "dt_carga", "source_file", "chave_de_acesso", "fate")
+    staying = trial.read(BRONZE).withColumn("fate", F.when(is_old(loaded_before), HELD).otherwise(RECENT))
+    archived = trial.table(BRONZE_ARCHIVE).read().select(*columns, F.lit(True).alias("archived"))
+    return archived.union(staying.select(*columns, F.lit(False)))
+
+
+def extract_file_recall(spark: SparkSession, folder: str, load_month: date = date(2024, 9, 1)) -> DataFrame:
+    """The rows that a recall of one month's files takes from each `layer`, and the rows that then stand in for them.
+
+    An invoice is followed by the Silver row of its access key, and a vehicle by the Gold row of its chassis.
+    """
+    trial = Warehouse(spark, folder).branch()
+    outcome(recall_files, trial, files_loaded_in(trial, load_month))
+
+    def withdrawn(layer: str, spec: TableSpec, key: Column) -> DataFrame:
+        rows = trial.table(RECALLED_ROWS[spec]).read().withColumnRenamed("total_amount", "old_amount")
+        return rows.select(F.lit(layer).alias("layer"), "id", "old_amount", key.alias("key"))
+
+    def followed(rows: DataFrame, spec: TableSpec, key: Column) -> DataFrame:
+        final = trial.table(spec).read().select(key, F.lit(True), "source_file", "total_amount")
+        return salted_join(rows, final.toDF("key", "replaced", "new_source_file", "new_amount"), ["key"])
+
+    access_key = F.col("chave_de_acesso")
+    invoices = withdrawn("bronze", BRONZE, F.trim(access_key)).union(withdrawn("silver", SILVER, F.trim(access_key)))
+    vehicles = followed(withdrawn("gold", GOLD, chassis_key()), GOLD, F.upper("chassis_serial_number"))
+    return followed(invoices, SILVER, access_key).union(vehicles).drop("key").fillna({"replaced": False})
+
+
+def warehouse_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """What a client that knows only the published names reads after a whole run, per table and issue month.
+
+    `written_rows` come from this run, `labelled_rows` have a division label, and `open_runs` are still running.
+    """
+    trial, database = Warehouse(spark, folder).branch(), f"trial_{uuid4().hex}"
+    with published(trial, database):
+        run = outcome(process_all, trial)
+
+    def figures(name: str) -> DataFrame:
+        rows = spark.table(f"{database}.{name}").withColumnRenamed("id_execution", "id_execucao")
+        by_month = conform(rows, _PUBLISHED_FIGURES).groupBy(
+            F.lit(name).alias("table_name"), month_of("issuance_date").alias("issue_month")
+        )
+        return by_month.agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("id_execucao") >= run.id_execution).alias("written_rows"),
+            F.count("division_description").alias("labelled_rows"),
+            F.count_if(F.col("execution_status") == RUNNING).alias("open_runs"),
+            money_sum().alias("amount"),
+        )
+
+    return figures(SILVER.name).union(figures(GOLD.name)).union(figures(RUN_LOG.name))

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from billstrata.operators.latest import latest_per_key
 from billstrata.operators.upsert import Offers, UpsertRule, compare, if_changed
-from billstrata.rules.identifiers import chassis_key, has_access_key, has_full_chassis, is_internal
+from billstrata.rules.identifiers import CHASSIS_MODEL_YEAR, chassis_key, has_access_key, has_full_chassis, is_internal
 from billstrata.rules.silver import clean_text
 from billstrata.session import built_once
 from billstrata.sources.schemas import BUSINESS_FIELDS, YEAR_COLUMNS, Field
 
 # A vehicle is rewritten when another Silver row is current, or the same row was loaded again.
 REWRITE_CHANGED_VEHICLE = UpsertRule(
-    "chassis_serial_number", "id_silver", ("id_silver", "dt_carga_silver"), if_changed, ignore_case=True
+    "chassis_serial_number",
+    "id_silver",
+    ("id_silver", "dt_carga_silver"),
+    if_changed,
+    ignore_case=True,
+    file_order="issuance_date",
+    period=CHASSIS_MODEL_YEAR,
 )
 
 
@@ -64,8 +70,12 @@ def gold_columns() -> tuple[Column, ...]:
 
 
 def gold_offers(silver: DataFrame, stamp: Sequence[Column] = ()) -> Offers:
-    """All Silver rows, cleaned, as offers to Gold. One left out only for its destination is not rejected."""
-    return Offers(silver, gold_columns(), stamp, rank=invoice_rank(), eligible=qualifies(), rejected=~is_well_formed())
+    """All Silver rows, cleaned, as offers to Gold. One left out only for its destination is not rejected.
+
+    They also carry `invoice_text` and `id_bronze`, which are stored only where a stream has added them to Gold.
+    """
+    columns = [*gold_columns(), invoice_text().alias("invoice_text"), "id_bronze"]
+    return Offers(silver, columns, stamp, rank=invoice_rank(), eligible=qualifies(), rejected=~is_well_formed())
 
 
 def current_invoices(silver: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ ACCESS_KEY_DIGITS = 44
 CHASSIS_LENGTH = 17
 TAX_NUMBER_DIGITS = 14
 
+# The first position and the length of an access key's month of issue, and of a chassis number's model year.
+ACCESS_KEY_MONTH = (3, 4)
+CHASSIS_MODEL_YEAR = (10, 1)
+
 # Party codes of the company's own yards. An invoice sent there moves stock and sells nothing.
 INTERNAL_DESTINATIONS = ("CBYDBR08", "CBYDBR0K", "CBYDBR70")
 

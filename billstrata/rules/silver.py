@@ -1,7 +1,7 @@
 """Which Bronze deliveries Silver admits, which one of an invoice counts, and how it is cleaned."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -14,7 +14,7 @@ from billstrata.operators.constraints import first_violation
 from billstrata.operators.joins import flag_listed
 from billstrata.operators.latest import latest_per_key
 from billstrata.operators.upsert import Offers, UpsertRule, always, if_newer
-from billstrata.rules.identifiers import has_access_key
+from billstrata.rules.identifiers import ACCESS_KEY_MONTH, has_access_key
 from billstrata.session import built_once
 from billstrata.sources.schemas import (
     BUSINESS_FIELDS,
@@ -32,8 +32,10 @@ RULE_FLAGS = ("bad_cfop", "bad_ncm", "no_chassis", "no_invoice_number", "no_issu
 # Of an invoice's deliveries the one loaded last counts, and of those loaded together the last in Bronze.
 DELIVERY_RECENCY = ("dt_carga", "id_bronze")
 
-OVERWRITE_INVOICE = UpsertRule("chave_de_acesso", "id_bronze", DELIVERY_RECENCY, always)
-KEEP_NEWEST_INVOICE = UpsertRule("chave_de_acesso", "id_bronze", DELIVERY_RECENCY, if_newer)
+OVERWRITE_INVOICE = UpsertRule(
+    "chave_de_acesso", "id_bronze", DELIVERY_RECENCY, always, file_order="issuance_date", period=ACCESS_KEY_MONTH
+)
+KEEP_NEWEST_INVOICE = replace(OVERWRITE_INVOICE, replaces=if_newer)
 
 
 def operation_code() -> Column:

@@ -1,8 +1,7 @@
 """Spark session defaults and the library's own settings."""
 
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Mapping
 from functools import lru_cache, wraps
 
 from pyspark import SparkContext
@@ -15,12 +14,11 @@ BROADCAST_BYTES = "spark.billstrata.broadcastBytes"
 
 _SETTING_DEFAULTS = {BROADCAST_ROWS: 250_000, BROADCAST_BYTES: 4 * 1024 * 1024}
 
-# One generated loop over all of an invoice's columns is a method so large that the JVM compiles it late or, beyond
-# 8000 bytes, never. These settings give whole rows Spark's per-operator code, and leave narrow passes fused.
-_WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "40", "spark.sql.codegen.hugeMethodLimit": "8000"}
-
 _SESSION_DEFAULTS = {
-    **_WIDE_ROW_SETTINGS,
+    # One generated loop over all of an invoice's columns is a method so large that the JVM compiles it late or, beyond
+    # 8000 bytes, never. These two give whole rows Spark's per-operator code, and leave narrow passes fused.
+    "spark.sql.codegen.maxFields": "40",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Let Spark clear a checkpoint once nothing refers to it, which matters for streams that run for months.
@@ -43,25 +41,19 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, None) or _SETTING_DEFAULTS[name])
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some SQL settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def tuned_for_wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
-    """Apply, for the length of a block, those of the settings for wide rows that the session leaves open."""
-    return overridden(spark, {name: spark.conf.get(name, value) for name, value in _WIDE_ROW_SETTINGS.items()})
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session with the SQL settings of `spark` and the given ones, so that no other job sees them."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    own = {name: str(setting(spark, name)) for name in _SETTING_DEFAULTS}
+    for name, value in {**inherited, **own, **settings}.items():
+        session.conf.set(name, value)
+    return session
 
 
 def built_once(build: Callable[[], tuple[Column, ...]]) -> Callable[[], tuple[Column, ...]]:

@@ -1,10 +1,11 @@
 """Small-file access through Hadoop's file system API, so that any path Spark can read works."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -68,15 +69,35 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def read_files(spark: SparkSession, uris: Iterable[str], schema: StructType | None = None) -> DataFrame:
-    """The rows of the Parquet files at the given addresses. Without a schema, that of the files is used."""
-    paths = [literal_path(unquote(uri)) for uri in uris]
-    if schema is None:
-        return spark.read.parquet(*paths, mergeSchema=True)
-    if not paths:
-        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
-        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-    return spark.read.schema(schema).parquet(*paths)
+def by_partition_root(uris: Iterable[str], columns: Collection[str]) -> dict[str | None, list[str]]:
+    """The files' paths by the folder below which `name=value` folders hold some of the columns; None if none do."""
+    groups: dict[str | None, list[str]] = {}
+    for path in map(unquote, uris):
+        root, names = path.rpartition("/")[0], set()
+        while "=" in root.rpartition("/")[2]:
+            root, _, folder = root.rpartition("/")
+            names.add(folder.partition("=")[0])
+        groups.setdefault(None if names.isdisjoint(columns) else root, []).append(path)
+    return groups
+
+
+def read_files(spark: SparkSession, uris: Iterable[str], schema: StructType, **per_file: Column) -> DataFrame:
+    """The rows of the Parquet files at the given addresses, with the values that their partition folders hold.
+
+    `per_file` adds columns of type long that are made from `_metadata`.
+    """
+
+    def read(root: str | None, paths: list[str]) -> DataFrame:
+        reader = spark.read.schema(schema).options(**({"basePath": root} if root else {}))
+        rows = reader.parquet(*map(literal_path, paths))
+        rows = rows.withColumns(per_file) if per_file else rows
+        return rows.selectExpr(*(f"`{name}`" for name in (*schema.names, *per_file))) if root else rows
+
+    if groups := by_partition_root(uris, schema.names):
+        return reduce(DataFrame.union, map(read, groups, groups.values()))
+    types = {column.name: column.dataType.simpleString() for column in schema} | dict.fromkeys(per_file, "long")
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 def list_files(spark: SparkSession, path: str, schema: StructType) -> tuple[str, ...]:

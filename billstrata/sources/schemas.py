@@ -203,6 +203,16 @@ EXTRACT_LINES = TableSpec(
         Field("line_text", required=True),
     ),
 )
+# The facts that an access key spells out, kept for every invoice apart from the three layers.
+INVOICE_KEYS = TableSpec(
+    "silver_invoice_keys",
+    (
+        _ID,
+        Field("chave_de_acesso"),
+        Field("issuance_date", DateType()),
+        *map(Field, ("issuer_cnpj_number", "invoice_series", "invoice_number")),
+    ),
+)
 
 OPERATION_CODES = TableSpec("dim_cfop", (Field("cfop"), Field("ativo", IntegerType()), Field("cfop_car")))
 TARIFF_CODES = TableSpec("dim_ncm", (Field("ncm"), Field("ativo", IntegerType())))

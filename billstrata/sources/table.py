@@ -12,7 +12,7 @@ Readers follow the highest number. Publishing is the commit, and not publishing
 import json
 import zlib
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billstrata.errors import ConcurrentCommit
-from billstrata.session import tuned_for_wide_rows
 from billstrata.sources.files import Files, list_files, read_files
 from billstrata.sources.schemas import TableSpec
 
 # The column in which `Snapshot.read_tagged` gives a short stand-in for each row's file.
 FILE_TAG = "_file"
+# The note that lists the plain files that a table has taken up, whether or not it has rewritten them since.
+TAKEN_FILES = "taken_files"
 
 
 @dataclass(frozen=True)
@@ -49,13 +50,13 @@ class Snapshot:
 
     def read_tagged(self) -> DataFrame:
         """The rows with their `FILE_TAG`. A filter on it skips whole files without opening them."""
-        tag = F.crc32(F.col("_metadata.file_name")) if self.files else F.lit(None).cast("long")
-        return self.read().withColumn(FILE_TAG, tag)
+        tag = F.crc32(F.substring_index("_metadata.file_path", "/", -2))
+        return read_files(self.spark, self.files, self.schema, **{FILE_TAG: tag})
 
     def tagged(self, tags: Iterable[int]) -> list[str]:
         """The files behind the given values of `FILE_TAG`. Two files may share a tag; both are returned."""
         wanted = set(tags)
-        known = {uri: zlib.crc32(uri.rsplit("/", 1)[1].encode()) for uri in self.files}
+        known = {uri: zlib.crc32("/".join(uri.split("/")[-2:]).encode()) for uri in self.files}
         if not wanted <= set(known.values()):
             raise ValueError("a file tag does not belong to this version of the table")
         return [uri for uri, tag in known.items() if tag in wanted]
@@ -72,7 +73,10 @@ CommitGate = Callable[[str, Snapshot], None]
 
 
 class Table:
-    """A versioned table in a folder. `origin` supplies its state before the first commit; the default is empty."""
+    """A versioned table in a folder. `origin` supplies its state before the first commit; the default is empty.
+
+    `plain_files` lists the files that other programs supply. One that appears later joins the latest version.
+    """
 
     def __init__(
         self,
@@ -81,12 +85,14 @@ class Table:
         spec: TableSpec,
         origin: Callable[[], Snapshot] | None = None,
         gate: CommitGate | None = None,
+        plain_files: Callable[[], tuple[str, ...]] = tuple,
     ):
         self.spark = spark
         self.folder = folder
         self.spec = spec
         self._origin = origin or (lambda: Snapshot(spark, 0, spec.initial_schema))
         self._gate = gate
+        self._plain_files = plain_files
         self._files = Files(spark)
 
     def _manifest(self, version: int) -> str:
@@ -107,21 +113,32 @@ class Table:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest version, or an earlier one. Later commits do not change what a snapshot reads."""
-        version = self.latest_version() if version is None else version
+        if version is None:
+            latest = self.snapshot(self.latest_version())
+            return self._with_arrivals(latest) if latest.version else latest
         if version == 0:
             return self._origin()
         manifest = json.loads(self._files.read(self._manifest(version)))
         schema = StructType.fromJson(manifest["schema"])
         return Snapshot(self.spark, version, schema, tuple(manifest["files"]), manifest["properties"])
 
+    def _with_arrivals(self, latest: Snapshot) -> Snapshot:
+        plain = self._plain_files()
+        taken = latest.properties.get(TAKEN_FILES, plain)
+        arrived = sorted(set(plain).difference(taken))
+        notes = {**latest.properties, TAKEN_FILES: [*taken, *arrived]}
+        if arrived and "last_id" in notes:
+            arrivals = Snapshot(self.spark, 0, latest.schema, tuple(arrived))
+            notes["last_id"] = max(notes["last_id"], arrivals.last_id(self.spec.names[0]))
+        return replace(latest, files=(*arrived, *latest.files), properties=notes)
+
     def read(self) -> DataFrame:
         return self.snapshot().read()
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> tuple[str, ...]:
         """Write rows to new files, which no reader sees until a commit adds them."""
         folder = f"{self.folder}/data/{uuid4().hex}"
-        with tuned_for_wide_rows(rows.sparkSession):
-            rows.write.parquet(folder, partitionBy=partition_by)
+        rows.write.parquet(folder, partitionBy=partition_by)
         return list_files(self.spark, folder, rows.schema)
 
     def stage_file(self, content: bytes) -> str:

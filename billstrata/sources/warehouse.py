@@ -12,15 +12,16 @@ from billstrata.errors import MissingTable
 from billstrata.session import shared_folder
 from billstrata.sources.files import Files, list_files, literal_path, read_files
 from billstrata.sources.schemas import TableSpec
-from billstrata.sources.table import CommitGate, Snapshot, Table
+from billstrata.sources.table import TAKEN_FILES, CommitGate, Snapshot, Table
 
 
 class Warehouse:
     """The tables under one folder.
 
     A table starts as the plain Parquet file or folder `<name>.parquet`, if there is one. That is only ever
-    read: jobs commit their changes as versions under `<name>/`, and from then on readers follow those.
-    `gate` sees every version before it is published and can veto it by raising.
+    read: jobs commit their changes as versions under `<name>/`, and from then on readers follow those. Files that
+    are added to the folder later join the table. `gate` sees every version before it is published and can veto it
+    by raising.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gate: CommitGate | None = None):
@@ -39,15 +40,19 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table as a target for writing. It need not exist yet."""
-        return Table(self.spark, f"{self.folder}/{spec.name}", spec, partial(self._origin, spec), self._gate)
+        origin, plain_files = partial(self._origin, spec), partial(self._plain_files, spec)
+        return Table(self.spark, f"{self.folder}/{spec.name}", spec, origin, self._gate, plain_files)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's current rows with its declared schema. Columns not yet added read as null."""
         table = self.table(spec)
-        version = table.latest_version()
-        if version == 0:
+        if table.latest_version() == 0:
             return self._read_origin(spec)
-        return read_files(self.spark, table.snapshot(version).files, spec.schema)
+        return read_files(self.spark, table.snapshot().files, spec.schema)
+
+    def read_tagged(self, spec: TableSpec) -> DataFrame:
+        """Like `read`, with each row's `FILE_TAG`."""
+        return Snapshot(self.spark, 0, spec.schema, tuple(self.read(spec).inputFiles())).read_tagged()
 
     def snapshot(self, spec: TableSpec) -> Snapshot:
         """The current version of a table that has to exist."""
@@ -72,17 +77,21 @@ class Warehouse:
             raise MissingTable(f"{self.folder} holds no table {spec.name}")
         return self.spark.read.schema(spec.schema).parquet(literal_path(self.plain_path(spec)))
 
-    def _origin(self, spec: TableSpec) -> Snapshot:
+    def _plain_files(self, spec: TableSpec) -> tuple[str, ...]:
         path = self.plain_path(spec)
-        files = list_files(self.spark, path, spec.schema) if self._files.exists(path) else ()
+        return list_files(self.spark, path, spec.schema) if self._files.exists(path) else ()
+
+    def _origin(self, spec: TableSpec) -> Snapshot:
+        path, files = self.plain_path(spec), self._plain_files(spec)
+        notes = {TAKEN_FILES: list(files)}
         if not files:
-            return Snapshot(self.spark, 0, spec.initial_schema)
+            return Snapshot(self.spark, 0, spec.initial_schema, properties=notes)
         # A writer needs the stored columns: it must neither lose undeclared ones nor invent missing ones.
-        stored, declared = read_files(self.spark, files).schema, spec.schema
+        stored, declared = self.spark.read.parquet(literal_path(path), mergeSchema=True).schema, spec.schema
         if missing := [name for name in spec.initial_schema.names if name not in stored.names]:
             raise ValueError(f"the files of {path} lack the columns {', '.join(missing)}")
         columns = [declared[column.name] if column.name in declared.names else column for column in stored]
-        return Snapshot(self.spark, 0, StructType(columns), files)
+        return Snapshot(self.spark, 0, StructType(columns), files, notes)
 
 
 class _Branch(Warehouse):

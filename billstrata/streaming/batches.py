@@ -8,15 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billstrata.operators.constraints import conform
-from billstrata.session import tuned_for_wide_rows
+from billstrata.session import session_with
 from billstrata.sources.files import Files
 from billstrata.sources.schemas import TableSpec
 from billstrata.sources.table import Snapshot, Table
 from billstrata.sources.warehouse import Warehouse
 
 
-def read_feed(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in a folder, or match a glob, as a stream with the table's declared schema."""
+def read_feed(
+    spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None, partitions: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear in a folder, or match a glob, as a stream with the table's declared schema.
+
+    A stream keeps its state in the number of shuffle `partitions` that it first started with, and each writes a file
+    per batch. If given, that number holds for this stream alone, which then runs in a session of its own.
+    """
+    if partitions:
+        spark = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
     # By default Spark passes over a new file whose modification time lies a week behind the newest it has seen.
     reader = spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
@@ -60,5 +68,4 @@ def start_stream(
         job(Batch(batch_rows, stream_id, number))
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", folder).foreachBatch(on_batch)
-    with tuned_for_wide_rows(rows.sparkSession):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -15,12 +15,12 @@ from billstrata.operators.checkpoints import counted_checkpoint
 from billstrata.operators.constraints import with_declared_columns
 from billstrata.operators.joins import filter_by_keys
 from billstrata.operators.replace import differing_rows
-from billstrata.operators.upsert import Offers, UpsertRule, apply_upsert, if_changed, if_newer, plan_upsert
+from billstrata.operators.upsert import Offers, UpsertRule, apply_upsert, if_newer, plan_upsert
 from billstrata.plans.ingest import files_in_bronze, ingest_lines
 from billstrata.plans.loads import gold_stamp
 from billstrata.plans.quarantine import BRONZE_QUARANTINE
 from billstrata.plans.run_log import Run, RunLog
-from billstrata.rules.gold import gold_columns, gold_offers, invoice_text, is_well_formed, qualifies
+from billstrata.rules.gold import REWRITE_CHANGED_VEHICLE, gold_offers
 from billstrata.rules.identifiers import chassis_key
 from billstrata.rules.labels import LabelBook
 from billstrata.rules.silver import (
@@ -43,17 +43,14 @@ STREAM_QUARANTINE = TableSpec("bronze_stream_quarantine", (*BRONZE_QUARANTINE.fi
 
 _SKIPPED_FILES = TableSpec("skipped_files", (Field("source_file"),))
 
-_KEEP_LATEST_INVOICE = UpsertRule(
-    "chassis_serial_number",
-    "id_silver",
-    ("issuance_date", "invoice_text", "id_silver", "dt_carga_silver"),
-    if_newer,
-    ignore_case=True,
+_KEEP_LATEST_INVOICE = replace(
+    REWRITE_CHANGED_VEHICLE,
+    version=("issuance_date", "invoice_text", "id_silver", "dt_carga_silver"),
+    replaces=if_newer,
+    fallbacks={"invoice_text": "upper(invoice_number)"},
 )
 # Silver's ids depend on the order of arrival, so ties go to the later delivery and not to the higher id.
-_FOLLOW_SILVER = UpsertRule(
-    "chassis_serial_number", "id_silver", ("dt_carga_silver", "id_bronze", "id_silver"), if_changed, ignore_case=True
-)
+_FOLLOW_SILVER = replace(REWRITE_CHANGED_VEHICLE, version=("dt_carga_silver", "id_bronze", "id_silver"))
 
 
 def stream_lines_to_bronze(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -92,14 +89,14 @@ def stream_invoices_to_gold(warehouse: Warehouse, silver: DataFrame, every: str
     """Keep each vehicle's latest qualifying invoice in Gold, labelled afresh whenever it is replaced.
 
     Gold gains the column `invoice_text`, the invoice number as it was ranked before cleaning, so that a stored
-    invoice and a new one compare just as they would within one batch. Widths are not checked.
+    invoice and a new one compare just as they would within one batch. A row written before that ranks by its stored
+    invoice number. Widths are not checked.
     """
 
     def load(batch: Batch) -> None:
         with RunLog(warehouse).run(STREAM_GOLD, SILVER, GOLD) as run:
-            columns = [*gold_columns(), invoice_text().alias("invoice_text"), *LABEL_COLUMNS]
-            labelled = LabelBook.read(warehouse).apply(batch.rows)
-            offers = Offers(labelled, columns, gold_stamp(run), eligible=qualifies(), rejected=~is_well_formed())
+            offers = gold_offers(LabelBook.read(warehouse).apply(batch.rows), gold_stamp(run))
+            offers = replace(offers, columns=[*offers.columns, *LABEL_COLUMNS])
             needed = GOLD.schema.add("invoice_text", StringType())
             _move_forward(run, warehouse.table(GOLD), offers, _KEEP_LATEST_INVOICE, needed, check=False)
 
@@ -134,7 +131,7 @@ def _move_forward(
     run: Run, table: Table, offers: Offers, rule: UpsertRule, needed: StructType | None = None, check: bool = True
 ) -> None:
     """Upsert a batch into a table that has, or gains, the `needed` columns."""
-    plan = plan_upsert(_with_columns(table, needed), offers, rule, micro_batch=True)
+    plan = plan_upsert(_with_columns(table, needed), replace(offers, repeats=True), rule, incremental=True)
     run.counters = plan.counters
     apply_upsert(table, plan, check)
 
@@ -150,8 +147,6 @@ def _follow_silver(run: Run, silver: Snapshot, gold_table: Table) -> None:
     changed = differing_rows(reflected, silver, [chassis_key().alias("_vehicle"), "id_bronze", "dt_carga"])
     vehicles, size = counted_checkpoint(changed.select("_vehicle").distinct())
     invoices = filter_by_keys(silver.read_tagged().withColumn("_vehicle", chassis_key()), vehicles, size=size)
-    offers = replace(gold_offers(invoices, gold_stamp(run)), columns=[*gold_columns(), "id_bronze"])
-
-    plan = plan_upsert(gold, offers, _FOLLOW_SILVER, withdraw=vehicles)
+    plan = plan_upsert(gold, gold_offers(invoices, gold_stamp(run)), _FOLLOW_SILVER, withdraw=vehicles)
     run.counters = plan.counters
     apply_upsert(gold_table, plan, check=False, properties={"silver_files": silver.files})

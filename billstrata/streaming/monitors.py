@@ -13,7 +13,6 @@ from billstrata.operators.joins import filter_by_keys
 from billstrata.operators.replace import replace_keys
 from billstrata.rules.identifiers import chassis_key, has_real_access_key, has_real_chassis
 from billstrata.rules.silver import FiscalCodes, flag_deliveries
-from billstrata.session import overridden
 from billstrata.sources.schemas import Field, TableSpec
 from billstrata.sources.warehouse import Warehouse
 from billstrata.streaming.batches import Batch, start_stream
@@ -30,10 +29,6 @@ DAILY_QUALITY = TableSpec(
     ),
 )
 
-# A stream keeps the number of partitions that it first started with. Each writes a file per batch, and the daily
-# totals are few however many rows they count.
-_FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
-
 _VEHICLE_DAY = (Field("chassis"), Field("issuance_date", DateType()))
 _LAST_LOADED = Field("last_loaded", TimestampNTZType())
 SEEN_INVOICES = TableSpec("double_billing_seen", (*_VEHICLE_DAY, Field("access_key"), _LAST_LOADED))
@@ -48,8 +43,9 @@ def monitor_daily_quality(
 ) -> StreamingQuery:
     """Count received, rejected and late deliveries per load day and plant.
 
-    The running totals live in Spark's state store, one entry per day and plant. Each batch writes the totals that
-    it changed, so writing them twice does no harm. The code tables are read when the stream starts.
+    The running totals live in Spark's state store, one entry per day and plant, so a feed with few `partitions`
+    does at any size. Each batch writes the totals that it changed, and writing them twice does no harm. The code
+    tables are read once, when the stream starts.
     """
     valid, load_date = F.col("valid"), day_of("dt_carga")
     totals = (
@@ -67,8 +63,7 @@ def monitor_daily_quality(
     def store(batch: Batch) -> None:
         replace_keys(table, table.snapshot(), batch.rows, ["load_date", "plant_code"])
 
-    with overridden(bronze.sparkSession, _FEW_STATE_PARTITIONS):
-        return start_stream(warehouse, DAILY_QUALITY.name, totals, store, every, output_mode="update")
+    return start_stream(warehouse, DAILY_QUALITY.name, totals, store, every, output_mode="update")
 
 
 def monitor_double_billing(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -50,10 +50,11 @@ def _replay(
     source: TableSpec,
     stream: Callable[[Warehouse, DataFrame], StreamingQuery],
     without: Iterable[TableSpec] = (),
+    partitions: int | None = None,
 ) -> Warehouse:
     warehouse = Warehouse(spark, folder)
     trial = warehouse.branch(without=without)
-    stream(trial, read_feed(spark, _feed_path(warehouse, source), source)).awaitTermination()
+    stream(trial, read_feed(spark, _feed_path(warehouse, source), source, partitions=partitions)).awaitTermination()
     return trial
 
 
@@ -97,9 +98,10 @@ def stream_bronze_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     return current_deliveries(_replay(spark, folder, BRONZE, stream_deliveries_to_gold, (SILVER, GOLD, RUN_LOG)))
 
 
-def stream_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_quality(spark: SparkSession, folder: str, state_partitions: int = 8) -> DataFrame:
     """The delivery counts per load day and plant after Bronze was streamed through their monitor."""
-    return _replay(spark, folder, BRONZE, monitor_daily_quality, without=(DAILY_QUALITY,)).table(DAILY_QUALITY).read()
+    trial = _replay(spark, folder, BRONZE, monitor_daily_quality, (DAILY_QUALITY,), state_partitions)
+    return trial.table(DAILY_QUALITY).read()
 
 
 def stream_double_billing(spark: SparkSession, folder: str) -> DataFrame:

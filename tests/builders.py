@@ -19,6 +19,7 @@ from billstrata.sources.schemas import (
     DIVISIONS,
     EXTRACT_LINES,
     GOLD,
+    INVOICE_KEYS,
     OPERATION_CODES,
     PAYMENT_TERMS,
     PLANTS,
@@ -249,7 +250,7 @@ class _Awkward:
 
 
 def awkward_rows(seed: int = 7) -> dict[TableSpec, list]:
-    """Rows for all five growing tables. A third of the deliveries share one key, and many rows one chassis."""
+    """Rows for all the growing tables. A third of the deliveries share one key, and many rows one chassis."""
     draw = _Awkward(seed)
     bronze = [draw.bronze(number) for number in range(1, 400)]
     return {
@@ -258,6 +259,7 @@ def awkward_rows(seed: int = 7) -> dict[TableSpec, list]:
         GOLD: [draw.gold(number) for number in range(60)],
         RUN_LOG: [draw.run(number) for number in range(1, 300)],
         EXTRACT_LINES: draw.extract_lines(),
+        INVOICE_KEYS: bronze,
     }
 
 

@@ -1,14 +1,15 @@
 """The Spark session and the tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from billstrata.session import BROADCAST_BYTES, BROADCAST_ROWS, build_session
-from tests.builders import write_awkward_tables
+from tests.builders import write_awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -47,9 +48,23 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., set[tuple]]:
+    """Runs a query on a new warehouse with the given tables, and returns its rows, of which none may come twice."""
+
+    def run(query: Callable, tables: dict) -> set[tuple]:
+        rows = Counter(map(tuple, query(spark, write_tables(tmp_path_factory.mktemp("tables"), tables)).collect()))
+        assert set(rows.values()) <= {1}
+        return set(rows)
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small warehouse full of ties, nulls, padding and hot keys."""

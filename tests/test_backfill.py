@@ -37,7 +37,7 @@ def replayed_in_duckdb(folder):
         return final.to_arrow_table()
 
 
-def test_reading_each_quarter_once_equals_rereading_all_history(spark, awkward):
+def test_the_backfill_equals_whole_runs_on_all_history(spark, awkward):
     assert_same_table(billing_backfill(spark, awkward).toArrow(), replayed_in_duckdb(awkward))
 
 
@@ -58,6 +58,9 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_quarter(spark, tmp_path)
     warehouse = Warehouse(spark, folder)
     assert (len(backfill(warehouse)), len(backfill(warehouse))) == (1, 0)
     assert RunLog(warehouse).read().count() == 12
+    loads = RunLog(warehouse).read().where("procedure_name = 'load_silver'")
+    counters = by(loads, "id_execution", "source_rows", "selected_rows", "inserted_rows", "updated_rows")
+    assert counters == {2: (2, 2, 2, 0), 6: (4, 3, 1, 2), 10: (4, 3, 0, 3)}
     assert by(write_history(warehouse), "id", "first_quarter", "last_quarter", "times_written") == {
         1: (FIRST, FIRST, 1),
         2: (FIRST, SECOND, 2),

@@ -53,4 +53,12 @@ def test_landed_files_end_up_in_reports(call, tmp_path):
 
 def test_an_aborted_load_prints_its_run_and_fails(call, tmp_path):
     status, run = call("load-silver", write_tables(tmp_path, {BRONZE: [delivery(1, dt_carga=None)]}))
-    assert (status, run["execution_status"], run["error_code"], run["selected_rows"]) == (1, "ERROR", "1048", 1)
+    assert (status, run["execution_status"], run["selected_rows"]) == (1, "ERROR", 1)
+    assert run["error_code"] == "MYSQL 1048 | SQLSTATE 23000"
+
+
+def test_a_recall_and_an_archive_run_keep_the_published_tables_current(spark, call, tmp_path):
+    warehouse = write_tables(tmp_path, {BRONZE: [delivery(1), delivery(2, source_file="bad.txt")]})
+    assert call("recall", warehouse, "bad.txt", "--publish-to", "from_cli")[0] == 0
+    assert [row.id_bronze for row in spark.table("from_cli.silver_billing").collect()] == [1]
+    assert call("archive", warehouse, "--loaded-before", "2025-01-01") == (0, {"archived_rows": 1})

@@ -7,6 +7,7 @@ import pytest
 
 from billstrata import Warehouse, load_gold
 from billstrata.plans.export import GOLD_EXPORT, export_gold, month_folders
+from billstrata.plans.publish import publish
 from billstrata.sources.schemas import GOLD, SILVER
 from tests.builders import chassis, invoice, vehicle, write_tables
 from tests.failures import Stopped, stop_at
@@ -33,7 +34,9 @@ def test_a_refresh_rewrites_only_touched_months_and_survives_a_stop(spark, tmp_p
     assert after[JANUARY] == before[JANUARY]
     held = {month: sorted(pq.read_table(folder)["id"].to_pylist()) for month, folder in after.items()}
     assert held == {JANUARY: [1], MARCH: [3, 4], APRIL: [2]}
-    assert sorted(export.read().collect()) == sorted(warehouse.table(GOLD).read().collect())
+    publish(warehouse, "exported")
+    for reader in (export.read(), spark.newSession().table("exported.gold_by_month")):
+        assert sorted(reader.collect()) == sorted(warehouse.table(GOLD).read().collect())
 
     load_gold(warehouse)
     assert export_gold(warehouse) == dict.fromkeys([JANUARY, MARCH, APRIL], "kept")

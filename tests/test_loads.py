@@ -6,7 +6,8 @@ import pytest
 
 from billstrata import LoadAborted, MissingTable, RunLog, Warehouse
 from billstrata.operators.upsert import Counters
-from billstrata.plans.loads import enrich_gold, load_gold, load_recent_silver, process_all
+from billstrata.plans import trials
+from billstrata.plans.loads import enrich_gold, load_gold, load_recent_silver, load_silver, process_all
 from billstrata.sources.schemas import BRONZE, GOLD, LABEL_COLUMNS, PLANTS, SILVER
 from tests.builders import by, chassis, delivery, invoice, key, vehicle, write_tables
 
@@ -103,10 +104,32 @@ def test_an_aborted_stage_ends_the_run_and_changes_nothing(spark, tmp_path):
     failures = RunLog(warehouse).read().where("error_message IS NOT NULL AND execution_duration_seconds >= 0")
     assert by(failures, "procedure_name", "execution_status", "error_code", "selected_rows") == {
         "process_all": ("ERROR", "1406", 0),
-        "load_silver": ("ERROR", "1406", 2),
+        "load_silver": ("ERROR", "MYSQL 1406 | SQLSTATE 22001", 2),
     }
 
 
+def test_a_value_too_wide_is_reported_before_a_missing_one_and_rolls_the_load_back(spark, tmp_path):
+    bronze = [delivery(1, material="new"), delivery(2, dt_carga=None), delivery(3)]
+    warehouse = Warehouse(spark, write_tables(tmp_path, {BRONZE: bronze, SILVER: [invoice(1)]}))
+    before = warehouse.read(SILVER).collect()
+    with pytest.raises(LoadAborted) as abort:
+        load_silver(warehouse, warehouse.read(BRONZE).replace(chassis(3), "X" * 18))
+    assert abort.value.run.error_code == "MYSQL 1406 | SQLSTATE 22001"
+    assert abort.value.run.counters == Counters(3, 3, 2, 1, 0)
+    assert warehouse.read(SILVER).collect() == before
+
+
+@pytest.mark.parametrize(
+    ("material", "actions"),
+    [("fits", {1: "updated", 2: "kept", 3: "inserted"}), ("x" * 13, {1: "kept", 2: "kept"})],
+    ids=["success", "abort"],
+)
+def test_actions_hold_when_old_rows_carry_the_new_run_s_stamp(spark, tmp_path, material, actions):
+    silver = [invoice(number, id_execucao=1, usuario=spark.sparkContext.sparkUser()) for number in (1, 2)]
+    folder = write_tables(tmp_path, {BRONZE: [delivery(1), delivery(7, material=material)], SILVER: silver})
+    assert by(trials.silver_load(spark, folder), "id", "action") == actions
+
+
 def test_a_missing_source_is_an_error_and_is_logged(spark, tmp_path):
     warehouse = Warehouse(spark, write_tables(tmp_path, {}))
     for job in (load_gold, enrich_gold):

@@ -57,6 +57,13 @@ def test_amounts_beat_the_median_of_their_material(spark, sample):
     assert error(predicted) < 0.5 * error({n: medians.get(material, overall) for n, (material, _) in held_out.items()})
 
 
+def test_a_channel_far_from_the_median_is_still_learned(spark, tmp_path):
+    sold = [("AB", 100)] * 9 + [("CD", 30)] * 4
+    silver = [invoice(number, division=name, total_amount=Decimal(price)) for number, (name, price) in enumerate(sold)]
+    folder = write_tables(tmp_path, {SILVER: [*silver, invoice(99, division="CD", total_amount=None)]})
+    assert by(invoice_amount_model(spark, folder), "id", "predicted_amount") == {99: pytest.approx(30, rel=0.02)}
+
+
 def test_amounts_ignore_typing_errors_and_the_row_s_own_amount(spark, tmp_path):
     amounts = {"AB": [100, 100, 100, 1000], "CD": [80, 80, 8]}
     taught = [{"division": name, "total_amount": Decimal(amount)} for name, row in amounts.items() for amount in row]

@@ -6,23 +6,24 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from billstrata import Warehouse
+from billstrata import RunLog, Warehouse
 from billstrata.audits.gold import gold_change_plan
 from billstrata.audits.labels import enrich_change_feed
 from billstrata.audits.lineage import layer_reconciliation
 from billstrata.audits.sketches import approx_arrival_lag, approx_distinct_by_load_month, approx_frequent_keys
 from billstrata.functions.dates import timestamp_literal
-from billstrata.operators.upsert import compare
+from billstrata.operators.upsert import compare, plan_upsert, stored_rows_of, written_rows
 from billstrata.plans.steps import silver_build
 from billstrata.rules.silver import OVERWRITE_INVOICE, FiscalCodes, silver_offers
-from billstrata.session import BROADCAST_ROWS, overridden
+from billstrata.session import BROADCAST_ROWS
 from billstrata.sources.schemas import BRONZE, SILVER
+from tests.builders import key
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows):
-        rows.explain("formatted")
+    def explain(rows, mode="formatted"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -45,12 +46,34 @@ def test_the_silver_load_is_decided_on_few_columns_of_recent_row_groups(spark, a
     assert "GreaterThanOrEqual(dt_carga," in plan
 
 
-def test_fetching_whole_rows_does_not_validate_them_again(spark, awkward, plan_of):
+def first_shuffle_of(plan, column):
+    """The lines of a plan's tree from the scan that reads the column up to the first shuffle above that scan."""
+    tree = plan.splitlines()
+    scan = next(at for at, line in enumerate(tree) if "FileScan" in line and column in line)
+    shuffle = max(at for at, line in enumerate(tree[:scan]) if "Exchange hashpartitioning" in line)
+    return "\n".join(tree[shuffle : scan + 1])
+
+
+def test_refused_and_beaten_deliveries_stay_out_of_the_wide_shuffle(spark, awkward, as_if_large, plan_of):
     warehouse = Warehouse(spark, awkward)
-    with overridden(spark, {BROADCAST_ROWS: "0"}):
-        offers = silver_offers(warehouse.read(BRONZE), FiscalCodes.read(warehouse))
-    assert nodes(plan_of(offers.source), "BroadcastHashJoin") == 2
-    assert "Join" not in plan_of(offers.source.select(*offers.columns))
+    spark.conf.set(BROADCAST_ROWS, "10")
+    offers = silver_offers(warehouse.read(BRONZE), FiscalCodes.read(warehouse))
+    rows = written_rows(plan_upsert(warehouse.snapshot(SILVER), offers, OVERWRITE_INVOICE))
+    before_shuffle = first_shuffle_of(plan_of(rows, "simple"), "material")
+    assert re.search(r"Filter .*cfop", before_shuffle) and re.search(r"BroadcastHashJoin .*LeftSemi", before_shuffle)
+
+
+def test_an_incremental_load_shuffles_only_likely_stored_keys(spark, awkward, as_if_large, plan_of):
+    keys = spark.range(1).select(F.lit(key(70)).alias("key"))
+    stored, _ = stored_rows_of(Warehouse(spark, awkward).snapshot(SILVER), OVERWRITE_INVOICE, keys)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", first_shuffle_of(plan_of(stored, "simple"), "id_bronze"))
+    assert "Or(IsNull(_key_period),EqualTo(_key_period,0000))" in plan_of(stored)
+
+
+def test_reading_the_log_shuffles_only_the_appended_rows(spark, awkward, plan_of):
+    log = RunLog(Warehouse(spark, awkward).branch())
+    with log.run("job", BRONZE, SILVER):
+        assert re.search(r"Union\s+:- FileScan", plan_of(log.read(), "simple"))
 
 
 def test_the_gold_load_is_decided_in_one_narrow_shuffle(spark, awkward, plan_of):

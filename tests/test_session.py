@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from billstrata.session import overridden, shared_folder
+from billstrata.session import BROADCAST_ROWS, session_with, shared_folder
 
 
 def session_on(master, settings):
@@ -26,8 +26,8 @@ def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
         shared_folder(session_on("yarn", {}))
 
 
-def test_overridden_settings_return_even_after_an_error(spark):
-    names = ("spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile")
-    with pytest.raises(KeyError), overridden(spark, dict.fromkeys(names, "9")):
-        raise KeyError(spark.conf.get(names[0]))
-    assert [spark.conf.get(name, None) for name in names] == ["4", None]
+def test_a_job_s_own_settings_stay_out_of_the_shared_session(spark, as_if_large):
+    names = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone", BROADCAST_ROWS)
+    own = session_with(spark, {names[0]: "9"})
+    assert list(map(own.conf.get, names)) == ["9", "America/New_York", "0"]
+    assert spark.conf.get(names[0]) == "4"

@@ -52,6 +52,7 @@ REPORTS = {
     lineage.lineage_trace: audit_sql.LINEAGE_TRACE_SQL,
     lineage.layer_reconciliation: audit_sql.LAYER_RECONCILIATION_SQL,
     fiscal.access_key_checks: audit_sql.ACCESS_KEY_CHECKS_SQL,
+    fiscal.invoice_key_checks: audit_sql.INVOICE_KEY_CHECKS_SQL,
     fiscal.gold_shared_invoices: audit_sql.GOLD_SHARED_INVOICES_SQL,
     runs.run_log_current_state: monitoring_sql.RUN_LOG_CURRENT_STATE_SQL,
     runs.run_log_daily_health: monitoring_sql.RUN_LOG_DAILY_HEALTH_SQL,
@@ -87,6 +88,9 @@ JOBS = {
     trials.bronze_ingest: job_sql.BRONZE_INGEST_SQL,
     trials.bronze_rejects: job_sql.BRONZE_REJECTS_SQL,
     trials.run_log_close_abandoned: job_sql.RUN_LOG_CLOSE_ABANDONED_SQL,
+    trials.bronze_archive: job_sql.BRONZE_ARCHIVE_SQL,
+    trials.extract_file_recall: job_sql.EXTRACT_FILE_RECALL_SQL,
+    trials.warehouse_publish: job_sql.WAREHOUSE_PUBLISH_SQL,
     stream_trials.stream_bronze_ingest: stream_sql.STREAM_BRONZE_INGEST_SQL,
     stream_trials.stream_silver_upsert: stream_sql.STREAM_SILVER_UPSERT_SQL,
     stream_trials.stream_gold_upsert: stream_sql.STREAM_GOLD_UPSERT_SQL,

@@ -7,9 +7,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from billstrata import RunLog, Warehouse
+from billstrata import RunLog, Warehouse, load_gold
 from billstrata.plans.ingest import FILE_RECEIPTS, LINE_QUARANTINE
-from billstrata.sources.schemas import BRONZE, EXTRACT_LINES, GOLD, SILVER
+from billstrata.sources.schemas import BRONZE, EXTRACT_LINES, GOLD, OPERATION_CODES, SILVER
 from billstrata.streaming import duckdb_sql as sql
 from billstrata.streaming import loads, monitors, trials
 from billstrata.streaming.batches import read_feed
@@ -93,6 +93,21 @@ def test_gold_ends_with_the_latest_invoice_and_its_own_labels(spark, awkward, tm
     assert_matches_sql(trials.labelled_vehicles(warehouse), sql.STREAM_GOLD_UPSERT_SQL, awkward)
 
 
+def test_batch_loads_and_the_stream_take_turns_on_one_vehicle(spark, tmp_path):
+    warehouse, feed = Warehouse(spark, write_tables(tmp_path, {})), tmp_path / "feed"
+    standing = []
+    for number, (text, streamed) in enumerate([("5", False), ("1", True), ("6", True), ("9", False), ("7", True)]):
+        rows = [invoice(number, chassis_serial_number=chassis(1), invoice_number=text)]
+        land(tmp_path / f"{SILVER.name}.parquet", SILVER, [rows])
+        if streamed:
+            land(feed, SILVER, [rows])
+            drain(loads.stream_invoices_to_gold, warehouse, feed, SILVER)
+        else:
+            load_gold(warehouse)
+        standing += by(warehouse.read(GOLD), "id", "invoice_number").values()
+    assert standing == ["5", "5", "6", "9", "9"]
+
+
 def test_gold_follows_silver_after_a_stop_between_their_commits(spark, awkward, tmp_path):
     warehouse = stopped_and_resumed(
         spark, awkward, tmp_path, loads.stream_deliveries_to_gold, BRONZE, in_any_order(BRONZE), GOLD, [SILVER, GOLD]
@@ -122,6 +137,20 @@ def test_daily_counts_take_every_row_once(spark, awkward, tmp_path):
     assert_matches_sql(warehouse.read(table), sql.STREAM_DAILY_QUALITY_SQL, awkward)
 
 
+@pytest.mark.parametrize("long_list", [False, True])
+def test_the_daily_counts_keep_the_codes_that_the_stream_started_with(spark, tmp_path, request, long_list):
+    if long_list:
+        request.getfixturevalue("as_if_large")
+
+    def retire_all_codes(name, candidate):
+        write_file(tmp_path / f"{OPERATION_CODES.name}.parquet", OPERATION_CODES, [("6102", 0, "Yes")])
+
+    warehouse, feed = Warehouse(spark, write_tables(tmp_path, {}), retire_all_codes), tmp_path / "feed"
+    land(feed, BRONZE, [[delivery(1)], [delivery(2), delivery(3, cfop="5405")]])
+    drain(monitors.monitor_daily_quality, warehouse, feed, BRONZE)
+    assert by(warehouse.read(monitors.DAILY_QUALITY), "plant_code", "received_rows", "rejected_rows") == {None: (3, 1)}
+
+
 def test_a_file_that_lands_with_an_old_time_is_still_read(spark, tmp_path):
     warehouse, feed = Warehouse(spark, write_tables(tmp_path, {})), tmp_path / "feed"
     write_file(feed / "today.parquet", BRONZE, [delivery(1)])

@@ -139,6 +139,17 @@ def test_a_broken_constraint_commits_nothing(spark, tmp_path, stored, offered, v
     assert (abort.value.violation, table.latest_version()) == (violation, 0)
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_an_incremental_upsert_checks_just_its_own_keys_at_any_size(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    base = seeded(spark, tmp_path, [(1, "x", 1, 1, "x"), (2, "X", 1, 2, "x"), (3, "a", 1, 3, "a")]).snapshot()
+    plan = plan_upsert(base, offers(spark, [("a", 2, 4, "a"), ("b", 2, 5, "b")]), rule_with(if_newer), incremental=True)
+    assert plan.counters == Counters(2, 2, 1, 1, 0)
+    with pytest.raises(LoadAborted, match="stored more than once"):
+        plan_upsert(base, offers(spark, [("x", 2, 4, "x")]), rule_with(if_newer), incremental=True)
+
+
 def test_a_plan_on_an_outdated_version_is_not_committed(spark, tmp_path):
     table = Warehouse(spark, tmp_path).table(PARTS)
     plan = plan_upsert(table.snapshot(), offers(spark, [("a", 1, 1, "ééééé")]), rule_with(always))
