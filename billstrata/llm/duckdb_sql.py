@@ -95,7 +95,9 @@ holes AS (
     FROM firsts, range(length(core) + 1) AS cuts(cut), range(2) AS widths(width)
     WHERE length(core) >= 20 AND cut + width <= length(core)
 ),
-near AS (SELECT DISTINCT first AS place, true AS is_near FROM holes QUALIFY first > min(first) OVER (PARTITION BY ends)),
+near AS (
+    SELECT DISTINCT first AS place, true AS is_near FROM holes QUALIFY first > min(first) OVER (PARTITION BY ends)
+),
 judged AS (
     SELECT doc_id, line_no, line, coalesce(place > first, false) AS is_exact, coalesce(is_near, false) AS is_near
     FROM lines LEFT JOIN firsts USING (core) LEFT JOIN near USING (place)

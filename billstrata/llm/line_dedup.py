@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from billstrata.llm.columns import document_key, let, with_findings
 from billstrata.operators.checkpoints import checkpoint, measured_checkpoint
 from billstrata.operators.joins import filter_by_keys, growing, sized_hint, summary_join
+from billstrata.session import shuffle_tasks
 
 _PADDING = " \t\r"
 
@@ -118,9 +119,8 @@ def _suspects(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     holders = texts.join(sized_hint(wanted, counts["lines"] or 0), "doc")
     lines = holders.select("doc", F.inline_outer(let(F.split("text", "\n"), picked)))
     # A line makes hundreds of variants, so these few bytes are spread over all tasks rather than coalesced.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = lines.select(F.struct("doc", "line_no").alias("place"), "line")
-    return checkpoint(placed.distinct().repartition(tasks, "place"))
+    return checkpoint(placed.distinct().repartition(shuffle_tasks(texts.sparkSession), "place"))
 
 
 def _near_repeats(suspects: DataFrame, edits: int) -> DataFrame:

@@ -57,7 +57,7 @@ def test_control_strings_that_could_overlap_are_refused():
 
 
 def test_nulls_ties_and_repeated_rows(spark, vocabulary):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     turns = with_clashes(turns_of(spark, [*rows, (None, 0, "assistant", "x")]), "offset", "part", "turns")
     assert read_back(format_chats(turns, vocabulary), vocabulary) == {
         1: [("user", "a", ""), ("user", "a", ""), ("user", "b", ""), ("", "", ""), ("user", "last", "")],
@@ -67,8 +67,8 @@ def test_nulls_ties_and_repeated_rows(spark, vocabulary):
 
 def test_a_long_conversation_is_cut_between_turns(spark, vocabulary, as_if_large):
     texts = [*(prose(turn, 10) for turn in range(400)), prose(0, 100_000)]
-    turns = turns_of(spark, [(2, 0, "user", "short"), *((1, turn, "assistant", text) for turn, text in enumerate(texts))])
-    formatted = format_chats(turns, vocabulary, part_bytes=2000)
+    rows = [(2, 0, "user", "short"), *((1, turn, "assistant", text) for turn, text in enumerate(texts))]
+    formatted = format_chats(turns_of(spark, rows), vocabulary, part_bytes=2000)
     assert formatted.where("conv_id = 1").count() > 10
     expected = {1: [("assistant", text, text) for text in texts], 2: [("user", "short", "")]}
     assert read_back(formatted, vocabulary) == expected

@@ -57,8 +57,8 @@ def test_case_punctuation_and_the_exact_threshold(spark):
 def test_nulls_short_items_and_repeated_rows(spark, as_if_large):
     item = prose(1, 20)
     items = [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "?!"), (6, "Two words"), (None, prose(2, 9))]
-    rows = [(1, item), (1, item), (1, "clean"), (None, item), (2, None), (3, ""), (4, "two words"), (5, "two words more")]
-    assert flags(spark, [*rows, (6, prose(2, 9))], items) == {
+    rows = [(1, item), (1, item), (1, "clean"), (None, item), (2, None), (3, ""), (4, "two words")]
+    assert flags(spark, [*rows, (5, "two words more"), (6, prose(2, 9))], items) == {
         (1, True, (1, 2), 1.0): 2,
         (None, True, (1, 2), 1.0): 1,
         (4, True, (6,), 1.0): 1,

@@ -62,7 +62,8 @@ def test_the_model_does_not_depend_on_the_layout(training, model):
 
 
 def test_a_foreign_script_gets_a_low_score(spark, model):
-    (_, own), (_, foreign) = predictions(documents(spark, [(1, sentence("es", 0)), (2, "это совсем другой язык")]), model)
+    docs = documents(spark, [(1, sentence("es", 0)), (2, "это совсем другой язык")])
+    (_, own), (_, foreign) = predictions(docs, model)
     assert foreign < 0.6 < own
 
 

@@ -55,7 +55,8 @@ def test_own_catalogue_with_ties_and_blanks(spark, as_if_large):
     catalogue = spark.createDataFrame(entries, "license_id string, text string")
     rows = [*[(1, "Do as you like!")] * 200, (None, "x\ndo as you like"), (2, None), (3, ""), (4, "unnamed")]
     docs = with_clashes(documents(spark, rows), "digest", "scope", "license_id")
-    assert Counter(map(tuple, find_licenses(docs, catalogue).collect())) == {(1, "a", "text", 0): 200, (None, "a", "line", 1): 1}
+    found = Counter(map(tuple, find_licenses(docs, catalogue).collect()))
+    assert found == {(1, "a", "text", 0): 200, (None, "a", "line", 1): 1}
     by_document = {row.doc_id: row.license_ids for row in licenses_by_document(docs, catalogue).collect()}
     assert by_document == {1: ["a"], None: ["a"], 2: [], 3: [], 4: []}
 

@@ -45,7 +45,7 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
 def test_large_stars_are_cut_without_losing_links(spark, as_if_large):
     # The shared passage is the centre of most buckets but is linked to nothing; only twins are linked.
     passage = prose(0, 100)
-    twins = [f"{passage} {prose(seed, 20)} {prose(1000 + 2 * seed + twin, 9)}" for seed in range(1, 40) for twin in (0, 1)]
+    twins = [f"{passage} {prose(seed // 2, 20)} {prose(1000 + seed, 9)}" for seed in range(2, 80)]
     copies = [edited(prose(500, 120), seed, seed % 7) for seed in range(150)]
     rows = list(enumerate([passage, *twins, *copies, *[prose(500, 120)] * 100]))
     likeness = Likeness(3, 0.85, bands=8, block_shingles=4000)
@@ -53,8 +53,8 @@ def test_large_stars_are_cut_without_losing_links(spark, as_if_large):
 
 
 def test_very_long_texts_are_compared_whole(spark):
-    head = prose(1, 60_000)
-    rows = [(1, f"{head} {prose(2, 40_000)}"), (2, f"{head} {prose(3, 40_000)}"), (3, f"start {head} {prose(3, 40_000)}")]
+    head, tail = prose(1, 60_000), prose(3, 40_000)
+    rows = [(1, f"{head} {prose(2, 40_000)}"), (2, f"{head} {tail}"), (3, f"start {head} {tail}")]
     assert {(row[0], row[2]) for row in found(spark, rows, Likeness())} == {(1, 1), (2, 2), (3, 2)}
 
 

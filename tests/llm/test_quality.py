@@ -65,7 +65,8 @@ def test_ablations_equal_applying_each_changed_policy(ledger):
     assert len(ablations) == len(policies) * len(RULE_BITS)
     for case in ablations:
         policy, bit = policies[case.policy_version], RULE_BITS[case.rule]
-        switched = [row for row in rows if bool(row.failure_bits & policy.mask) != bool(row.failure_bits & (policy.mask ^ bit))]
+        changed = policy.mask ^ bit
+        switched = [row for row in rows if bool(row.failure_bits & policy.mask) != bool(row.failure_bits & changed)]
         assert case.enforced == (case.rule in policy.rules)
         assert case.n_failing == sum(bool(row.failure_bits & bit) for row in rows)
         assert case.n_kept == sum(not row.failure_bits & policy.mask for row in rows)

@@ -44,8 +44,8 @@ def scanned(spark, texts):
 
 def test_known_shapes_equal_plain_matching(spark):
     rng = random.Random(0)
-    bits = ["Token", "API_key", "passwd", "ſecret", "=", ": ", '"', " ", "\n", "😀", "é", "abc", "AKIA", "X7" * 7, "0af" * 4]
-    texts = ["".join(rng.choices(bits, k=40)) for _ in range(500)]
+    bits = ["Token", "API_key", "passwd", "ſecret", "=", ": ", '"', " ", "\n", "😀", "é", "abc", "AKIA"]
+    texts = ["".join(rng.choices([*bits, "X7" * 7, "0af" * 4], k=40)) for _ in range(500)]
     texts += ["token=token = abcdefgh", "secret=12345", "secret=123456", "a" * 23, "a" * 24, "AKIA" + "B" * 15]
     texts.append(f"{prose(1, 200_000)} {'é password=hunter22 ' * 5000}")
     spans = [[span for span in found if span[0] != "random"] for found in scanned(spark, texts)]
@@ -66,7 +66,8 @@ def test_statistics_equal_their_definitions(spark):
     token = "3f9a0c27d1e84b65ffa01c"
     tests = documents(spark, [(1, token)]).select(randomness_tests(F.col("text"), infer_encoding(F.col("text"))))
     found, centred, expected = tests.first()[0], [int(digit, 16) - 7.5 for digit in token], len(token) / 16
-    assert found.chi_squared == pytest.approx(sum((token.count(digit) - expected) ** 2 / expected for digit in ENCODINGS["hex"]))
+    counts = map(token.count, ENCODINGS["hex"])
+    assert found.chi_squared == pytest.approx(sum((count - expected) ** 2 / expected for count in counts))
     assert found.runs == 1 + sum(left * right < 0 for left, right in pairwise(centred))
     products = sum(left * right for left, right in pairwise(centred))
     assert found.serial_correlation == pytest.approx(products / sum(value**2 for value in centred))
