@@ -31,7 +31,7 @@ ORDINARY = [
 
 
 def shaped(text):
-    spans = [(*match.span(), "assign") for match in re.finditer(ASSIGN, text) if len(match[2]) >= 6]
+    spans = [(*match.span(2), "assign") for match in re.finditer(ASSIGN, text) if len(match[2]) >= 6]
     spans += [(*match.span(), "access") for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [(*match.span(), "hex") for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return [(kind, start, end) for start, end, kind in sorted(spans, key=lambda span: span[0])]
@@ -47,6 +47,7 @@ def test_known_shapes_equal_plain_matching(spark):
     bits = ["Token", "API_key", "passwd", "ſecret", "=", ": ", '"', " ", "\n", "😀", "é", "abc", "AKIA"]
     texts = ["".join(rng.choices([*bits, "X7" * 7, "0af" * 4], k=40)) for _ in range(500)]
     texts += ["token=token = abcdefgh", "secret=12345", "secret=123456", "a" * 23, "a" * 24, "AKIA" + "B" * 15]
+    texts += [f"token: {'a' * 24}.b", f"apikey='AKIA{'B' * 16}'"]
     texts.append(f"{prose(1, 200_000)} {'é password=hunter22 ' * 5000}")
     spans = [[span for span in found if span[0] != "random"] for found in scanned(spark, texts)]
     assert spans == list(map(shaped, texts))
@@ -90,8 +91,8 @@ def test_odd_rows(spark):
     rows = [(1, "token=abcdef"), (1, "token=abcdef"), (1, "clean"), (None, " token=abcdef"), (2, None), (3, "")]
     flagged = flag_secrets(with_clashes(documents(spark, rows), "kind", "match", "secrets"))
     assert Counter((row.doc_id, *map(tuple, row.secrets)) for row in flagged.collect()) == {
-        (1, ("assign", 0, 12)): 2,
-        (None, ("assign", 1, 13)): 1,
+        (1, ("assign", 6, 12)): 2,
+        (None, ("assign", 7, 13)): 1,
         **{(key,): 1 for key in (1, 2, 3)},
     }
     assert keeps_own_columns(flagged) and not scanned(spark, [])
