@@ -7,7 +7,7 @@ machine within a family sees only its two languages, so all its weight goes to w
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
-from math import ceil
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,8 @@ FAMILIES = {
 
 _FEATURE_BITS, _LONGEST_GRAM = 14, 4
 _FEATURES = 1 << _FEATURE_BITS
-# More distinct labels than there are written languages mean that `lang` holds something else.
-_MOST_LANGUAGES = 2000
+# A model is broadcast, and this many machines take 128 MB. There is at least one for each language but the first.
+_MOST_MACHINES = 2048
 # The slope of the logistic curve that turns a margin into a confidence: a margin of 1 gives 0.98.
 _CONFIDENCE_SLOPE = 4.0
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
@@ -112,15 +112,15 @@ def train_language_model(
     spark = labelled.sparkSession
     usable = labelled.select("lang", "text").where(has_letter() & (F.col("lang") != UNDETERMINED))
     usable = usable.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("draw")).take(_MOST_LANGUAGES + 1))
-    if len(sizes) > _MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {_MOST_LANGUAGES} distinct values")
+    sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("draw")).take(_MOST_MACHINES + 2))
     family_of = {language: family for family, languages in families.items() for language in languages}
     members: dict[str, list[str]] = {}
     for language in sorted(sizes):
         members.setdefault(family_of.get(language, f"only {language}"), []).append(language)
 
     ballots = [members, *({language: [language] for language in languages} for languages in members.values())]
+    if sum(comb(len(options), 2) for options in ballots) > _MOST_MACHINES:
+        raise ValueError(f"these languages need more than {_MOST_MACHINES} machines; group them into families")
     sides = [
         (vote, duel, sign, language, ceil(max_examples / len(side)))
         for vote, options in enumerate(ballots)
@@ -128,7 +128,7 @@ def train_language_model(
         for sign, side in zip((1, -1), pair)
         for language in side
     ]
-    weights = [np.zeros((len(options) * (len(options) - 1) // 2, _FEATURES), np.float32) for options in ballots]
+    weights = [np.zeros((comb(len(options), 2), _FEATURES), np.float32) for options in ballots]
     if sides:
         duels = spark.createDataFrame(pa.table(list(zip(*sides)), ["vote", "duel", "sign", "lang", "quota"]))
         entered = _examples(usable, sizes, max_examples).join(F.broadcast(duels), "lang").where("rank <= quota")

@@ -86,6 +86,11 @@ def test_no_language_or_a_single_one(spark):
     assert predictions(docs, train_language_model(labelled(spark, [("es", "hola")]))) == [("es", 1.0)]
 
 
+def test_a_model_too_large_to_broadcast_is_refused(spark):
+    with pytest.raises(ValueError, match="families"):
+        train_language_model(labelled(spark, [(f"label {number}", "text") for number in range(70)]))
+
+
 def test_the_machine_finds_the_widest_margin():
     slots, points = np.array([0, 1]), np.array([[2, 0], [4, 1], [0, 1], [1, 5]], np.float32)
     weights = fit_linear_svm([(slots, point) for point in points], np.array([1, 1, -1, -1]), 2, tolerance=1e-6)
