@@ -5,6 +5,7 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder that hol
 No documents in gives no documents out, and texts of any length are processed whole.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,9 @@ from billstrata.llm.line_dedup import drop_repeated_lines
 from billstrata.llm.near_dedup import drop_near_duplicates
 from billstrata.llm.queries import read_table
 from billstrata.operators.checkpoints import written_out
+from billstrata.session import build_session
 
-# Below this score, the predicted language is more likely wrong than right.
+# A text scores below this if its family or its language won by no clear margin.
 MIN_LANGUAGE_SCORE = 0.5
 
 
@@ -103,3 +105,11 @@ def _unpacked(packed: DataFrame, **changes: Column) -> DataFrame:
     for name, value in {"text": F.col("text"), **changes}.items():
         row = row.withField(name, value)
     return packed.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, decontaminate and tokenize a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
