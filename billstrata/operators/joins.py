@@ -1,4 +1,4 @@
-"""Left joins of many rows to one row per key, safe for any size and skew.
+"""Joins of many rows to one row per key, safe for any size and skew.
 
 The one-row-per-key side is broadcast only after its size has been checked. Beyond the limit the join
 shuffles, and the rows of each hot key are spread over several tasks.
@@ -96,23 +96,38 @@ def summary_join(
     return salted_join(rows, summary, keys, spread_by)
 
 
+def matching_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str = "id", size: int | None = None
+) -> DataFrame:
+    """The inner form of `summary_join`. Past the broadcast limit, most unmatched rows stay out of the shuffle."""
+    if size is None:
+        summary, size = counted_checkpoint(summary)
+    likely = thinned(rows, keys, summary.select(*keys), size)
+    joined = summary_join(likely, summary.withColumn("_matched", F.lit(True)), keys, spread_by, size)
+    return joined.where("_matched").drop("_matched")
+
+
 def filter_by_keys(
     rows: DataFrame, listed: DataFrame, spread_by: str = "id", size: int | None = None, keep: bool = True
 ) -> DataFrame:
     """The rows whose key is among the distinct keys in `listed`, or with `keep` false, is not."""
+    if keep:
+        return matching_join(rows, listed, listed.columns, spread_by, size)
     marked = summary_join(rows, listed.withColumn("_listed", F.lit(True)), listed.columns, spread_by, size)
-    return marked.where(F.isnotnull("_listed") if keep else F.isnull("_listed")).drop("_listed")
+    return marked.where(F.isnull("_listed")).drop("_listed")
 
 
-def thinned(rows: DataFrame, value: Column, wanted: DataFrame, size: int) -> DataFrame:
-    """Drop, before a shuffle join, most rows whose value is not among the `size` values of the one-column `wanted`.
+def thinned(rows: DataFrame, key: Sequence[Column | str], wanted: DataFrame, size: int) -> DataFrame:
+    """Drop, before a shuffle join, most rows whose key is not among the `size` rows of `wanted`.
 
-    The values are hashed into a bit set of bounded size, so no wanted row is lost and the join still decides. Values
-    that fit a broadcast need no such filter, and too many would fill it up.
+    The wanted keys are hashed into a bit set of bounded size, so no wanted row is lost and the join still decides.
+    Keys that fit a broadcast need no such filter, too many would fill it up, and those of other types hash apart.
     """
     words = max(setting(rows.sparkSession, BROADCAST_ROWS), _LEAST_FILTER_WORDS)
     if fits_broadcast(wanted, size) or size > _MOST_VALUES_PER_WORD * words:
         return rows
+    if [kind for _, kind in rows.select(*key).dtypes] != [kind for _, kind in wanted.dtypes]:
+        return rows
 
     def place(hashed: Column) -> tuple[Column, Column]:
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
@@ -120,13 +135,13 @@ def thinned(rows: DataFrame, value: Column, wanted: DataFrame, size: int) -> Dat
 
     word, bit = place(F.xxhash64(*wanted.columns))
     bit_set = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    word, bit = place(F.xxhash64(value))
+    word, bit = place(F.xxhash64(*key))
     return rows.join(bit_set, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 
 
 def having_ids(rows: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The rows whose unique `id` is in the one-column frame of up to `size` distinct ids."""
-    return thinned(rows, F.col("id"), ids, size).join(sized_hint(ids.toDF("id"), size), "id", "left_semi")
+    return thinned(rows, ["id"], ids, size).join(sized_hint(ids.toDF("id"), size), "id", "left_semi")
 
 
 def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str = "id") -> DataFrame:

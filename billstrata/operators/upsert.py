@@ -181,7 +181,7 @@ def stored_rows_of(base: Snapshot, rule: UpsertRule, keys: DataFrame) -> tuple[D
     stored = replace(base, schema=StructType([*base.schema, StructField(_KEY_PERIOD, StringType())])).read_tagged()
     stored = stored.where(F.isnull(_KEY_PERIOD) | F.col(_KEY_PERIOD).isin(found["periods"]))
     wanted = keys.select(F.col("key").alias("_wanted"))
-    likely = thinned(stored, rule.match_key(), wanted, found["size"])
+    likely = thinned(stored, [rule.match_key()], wanted, found["size"])
     return likely.join(sized_hint(wanted, found["size"]), rule.match_key() == F.col("_wanted"), "left_semi"), keys
 
 
@@ -298,7 +298,7 @@ def written_rows(plan: UpsertPlan, source_tags: Sequence[int] = ()) -> DataFrame
     if source_tags:
         source = source.where(f"{FILE_TAG} IN ({', '.join(map(str, source_tags))})")
     if not fits_broadcast(wanted, size):
-        source = thinned(source.where(plan.offers.eligible), F.col("id"), plan.changes.select(source_id), size)
+        source = thinned(source.where(plan.offers.eligible), ["id"], plan.changes.select(source_id), size)
     fetched = source.join(sized_hint(wanted, size), "id").repartitionById(files, "_range")
     if plan.offers.repeats:
         fetched = first_per_key(fetched, ["_range", "id"], ["id"])
