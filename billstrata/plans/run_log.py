@@ -4,7 +4,7 @@ A run appends one row when it starts and one when it ends, and its later row is
 are written without a Spark job, so a failure can be logged even when the cluster has no executor left.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -22,7 +22,7 @@ from billstrata.operators.joins import growing
 from billstrata.operators.latest import latest_per_key
 from billstrata.operators.upsert import Counters, UpsertPlan
 from billstrata.sources.schemas import RUN_LOG, TableSpec
-from billstrata.sources.table import Snapshot
+from billstrata.sources.table import TAKEN_FILES, Snapshot
 from billstrata.sources.warehouse import Warehouse
 
 RUNNING, SUCCESS, ERROR = "RUNNING", "SUCCESS", "ERROR"
@@ -166,26 +166,31 @@ class RunLog:
         self._table.commit(base, add=[row_file], properties={**properties, "appended": appended})
 
     def _fold(self, base: Snapshot) -> Snapshot:
-        appended = _split_files(base)[1]
-        return self._rewrite(base, appended, _latest_rows(base, appended).coalesce(1)) if appended else base
+        if not base.properties.get("appended"):
+            return base
+        _, unsettled = _split_files(base)
+        return self._rewrite(base, unsettled, _latest_rows(base, unsettled))
 
-    def _rewrite(self, base: Snapshot, files: tuple[str, ...], runs: DataFrame) -> Snapshot:
-        """Replace files with the runs. Those without an end still count as appended, since another row may follow."""
+    def _rewrite(self, base: Snapshot, files: Sequence[str], runs: DataFrame) -> Snapshot:
+        """Replace files with the runs. Those without an end are not settled, since another row of them may follow."""
         ended = self._table.stage(runs.where("finished_at IS NOT NULL"))
         unended = self._table.stage(runs.where("finished_at IS NULL").hint("rebalance"))
-        return self._table.commit(base, add=(*ended, *unended), drop=files, properties={"appended": len(unended)})
+        notes = {"appended": 0, "settled_files": sorted({*_split_files(base)[0], *ended} - set(files))}
+        return self._table.commit(base, add=(*ended, *unended), drop=files, properties=notes)
 
 
-def _split_files(log: Snapshot) -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """The files whose runs have no other row, and the appended ones, which come last."""
-    settled = len(log.files) - log.properties.get("appended", 0)
-    return log.files[:settled], log.files[settled:]
+def _split_files(log: Snapshot) -> tuple[list[str], list[str]]:
+    """The settled files, whose runs have no other row, and the rest."""
+    settled = {*log.properties.get(TAKEN_FILES, ()), *log.properties.get("settled_files", ())}
+    return [uri for uri in log.files if uri in settled], [uri for uri in log.files if uri not in settled]
 
 
-def _latest_rows(log: Snapshot, files: tuple[str, ...]) -> DataFrame:
+def _latest_rows(log: Snapshot, files: Sequence[str]) -> DataFrame:
     return latest_per_key(log.read(files), ["id_execution"], ["finished_at"])
 
 
 def _one_row_per_run(log: Snapshot) -> DataFrame:
-    settled, appended = _split_files(log)
-    return log.read(settled).union(_latest_rows(log, appended)) if appended else log.read()
+    if not log.properties.get("appended"):
+        return log.read()
+    settled, unsettled = _split_files(log)
+    return log.read(settled).union(_latest_rows(log, unsettled))

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from billstrata import RunLog, Warehouse
 from billstrata.operators.upsert import Counters
+from billstrata.plans.maintenance import compact
 from billstrata.sources.schemas import BRONZE, RUN_LOG, SILVER
 from tests.builders import by, logged_run, write_tables
 
@@ -44,6 +45,17 @@ def test_simultaneous_runs_get_their_own_ids_while_the_log_is_folded(spark, tmp_
     assert len(warehouse.table(RUN_LOG).snapshot().files) < 18
 
 
+def test_a_run_stays_one_row_through_folding_and_compaction(spark, tmp_path):
+    warehouse = Warehouse(spark, write_tables(tmp_path, {RUN_LOG: [logged_run(1)]}))
+    log, table = RunLog(warehouse), warehouse.table(RUN_LOG)
+    (history,) = table.snapshot().files
+    with log.run("job", BRONZE, SILVER):
+        assert history in log.folded().files
+        compact(table)
+    assert by(log.read(), "id_execution", "execution_status") == {1: "SUCCESS", 2: "SUCCESS"}
+    assert log.folded().read().count() == 2
+
+
 def test_only_runs_older_than_a_day_are_abandoned_and_only_once(spark, tmp_path):
     now, day = datetime(2024, 3, 10, 12), timedelta(hours=24)
     runs = [
