@@ -1,7 +1,7 @@
 """Telling randomly generated tokens from names, paths and serial numbers, with built-in Spark expressions.
 
 Three classic tests (Knuth, The Art of Computer Programming, 3.3) measure a token in its own encoding. Passing them
-proves little for a short token, so the burden of proof is turned round: the null hypothesis is that the token has
+proves little for a short token, so the burden of proof is reversed: the null hypothesis is that the token has
 the structure of ordinary text, and its p-value is the chance that such a token would look as random as this one.
 Evidence thus grows with length, and a discovery is a secret.
 """
