@@ -36,6 +36,10 @@ def map_pieces(values: Column, start: Callable[[], Callable[[pa.Array], pa.Array
         work = start()
         for batch in batches:
             yield from map(work, pieces(batch))
+        # The worker lives on through later stages, which need the memory.
+        work = batch = None
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # The mark only keeps Catalyst from running the function a second time inside a filter on its result.
     return F.arrow_udf(mapped, returns).asNondeterministic()(values)

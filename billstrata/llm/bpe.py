@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billstrata.llm.batches import map_pieces
+from billstrata.llm.columns import with_fields
 
 # The pre-tokens of the GPT-2 family: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,6 +86,23 @@ def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("decoded", map_pieces(F.col("token_ids"), lambda: Decoder(shared.value), "binary"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, with one Python worker per task in place of two."""
+    model = vocabulary.sentencepiece_model()
+    shared = docs.sparkSession.sparkContext.broadcast(((model, vocabulary.pattern), vocabulary.tokens))
+
+    def start():
+        encode, decode = Encoder(*shared.value[0]), Decoder(shared.value[1])
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["token_ids", "decoded"])
+
+        return both
+
+    return with_fields(docs, map_pieces(F.col("text"), start, "token_ids array<int>, decoded binary"))
+
+
 class Encoder:
     """Turns an array of texts into lists of ids. It remembers pre-tokens, since most come again and again."""
 

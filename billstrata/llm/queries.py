@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billstrata.llm.bpe import Vocabulary, decode_documents, encode_documents
+from billstrata.llm.bpe import Vocabulary, encode_and_decode
 from billstrata.llm.columns import whole_text
 from billstrata.llm.decontamination import flag_contamination
 from billstrata.llm.language import identify_languages, train_language_model
@@ -65,9 +65,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = Vocabulary.read()
-    encoded = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
-    return decode_documents(encoded.drop("text"), vocabulary).select(
+    return encode_and_decode(read_table(spark, folder, "documents"), Vocabulary.read()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billstrata.llm.bpe import Vocabulary, decode_documents, encode_documents
+from billstrata.llm.bpe import Vocabulary, encode_and_decode
 from billstrata.llm.columns import whole_text
 from billstrata.llm.decontamination import flag_contamination
 from billstrata.llm.language import UNDETERMINED, has_letter, identify_languages, train_language_model
@@ -68,9 +68,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens. Columns of these three names are replaced.
     """
-    vocabulary = Vocabulary.read()
     return _unpacked(
-        decode_documents(encode_documents(_packed(docs), vocabulary), vocabulary),
+        encode_and_decode(_packed(docs), Vocabulary.read()),
         token_ids=F.col("token_ids"),
         n_tokens=F.size("token_ids").cast("long"),
         lossless=F.col("decoded") == whole_text().cast("binary"),
