@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from billstrata.llm.batches import map_pieces
 from billstrata.llm.bpe import Decoder, Encoder, Vocabulary
 from billstrata.llm.columns import whole_text, with_fields
-from billstrata.operators.ordered import over_groups, sum_before
+from billstrata.operators.ordered import next_row, over_groups, sum_before
 
 _MARKERS_PER_TURN = 3
 
@@ -67,7 +67,7 @@ class ChatTemplate:
 def format_chats(
     turns: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = ChatTemplate(), part_bytes: int = 1 << 20
 ) -> DataFrame:
-    """Rows of `conv_id`, `part`, `token_ids` and `loss_mask`, from rows of `conv_id`, `turn`, `role` and `text`.
+    """Rows of `conv_id`, `part`, `is_last`, `token_ids` and `loss_mask`, from `conv_id`, `turn`, `role` and `text`.
 
     A conversation is one row, part 0, unless it is longer than `part_bytes`. Then it goes on in further rows, cut
     between turns, so that no task holds it whole; a single turn is never cut. Turns are ordered by `turn`, null
@@ -76,7 +76,8 @@ def format_chats(
     """
     plain = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
     size = F.octet_length("role").cast("long") + F.octet_length("text") + _MARKERS_PER_TURN
-    placed = over_groups(plain, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"], offset=sum_before(size))
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    placed = over_groups(plain, ["conv_id"], order, offset=sum_before(size), following=next_row("turn"))
     turn = F.struct(
         "offset",
         template.escape(F.col("role")).alias("role"),
@@ -84,7 +85,7 @@ def format_chats(
         F.col("role").isin(*template.learned_roles).alias("learned"),
     )
     parts = placed.groupBy("conv_id", F.floor(F.col("offset") / part_bytes).alias("part"))
-    gathered = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    gathered = parts.agg(F.max(F.isnull("following")).alias("is_last"), F.collect_list(turn).alias("turns"))
 
     shared = turns.sparkSession.sparkContext.broadcast((vocabulary.sentencepiece_model(), vocabulary.pattern))
     first_marker = len(vocabulary.tokens)
@@ -93,7 +94,7 @@ def format_chats(
         encode = Encoder(*shared.value)
         return lambda chats: _assemble(chats, encode, first_marker, template.learn_turn_end)
 
-    assembled = map_pieces(F.col("turns"), start, "token_ids array<int>, loss_mask array<boolean>")
+    assembled = map_pieces(F.sort_array("turns"), start, "token_ids array<int>, loss_mask array<boolean>")
     return with_fields(gathered, assembled).drop("turns")
 
 

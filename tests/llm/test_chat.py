@@ -32,7 +32,7 @@ def test_ids_and_mask_equal_a_loop_over_turns(spark, vocabulary, encoding, learn
         mask += [False] * (len(head) + 2) + [learned] * len(body) + [learned and learn_end]
     rows = [(conv_id, turn, *said[turn]) for turn in (3, 0, 4, 2, 1) for conv_id in range(5)]
     formatted = format_chats(turns_of(spark, rows), vocabulary, ChatTemplate(learn_turn_end=learn_end))
-    assert sorted(map(tuple, formatted.collect())) == [(conv_id, 0, ids, mask) for conv_id in range(5)]
+    assert sorted(map(tuple, formatted.collect())) == [(conv_id, 0, True, ids, mask) for conv_id in range(5)]
 
 
 def test_control_strings_in_texts_cannot_forge_a_turn(spark, vocabulary):
@@ -69,7 +69,8 @@ def test_a_long_conversation_is_cut_between_turns(spark, vocabulary, as_if_large
     texts = [*(prose(turn, 10) for turn in range(400)), prose(0, 100_000)]
     rows = [(2, 0, "user", "short"), *((1, turn, "assistant", text) for turn, text in enumerate(texts))]
     formatted = format_chats(turns_of(spark, rows), vocabulary, part_bytes=2000)
-    assert formatted.where("conv_id = 1").count() > 10
+    ends = [row.is_last for row in formatted.where("conv_id = 1").orderBy("part").select("is_last").collect()]
+    assert len(ends) > 10 and ends.index(True) == len(ends) - 1
     expected = {1: [("assistant", text, text) for text in texts], 2: [("user", "short", "")]}
     assert read_back(formatted, vocabulary) == expected
 
