@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from billstrata.llm.columns import document_key, let, with_findings
 from billstrata.operators.checkpoints import checkpoint, measured_checkpoint
-from billstrata.operators.joins import filter_by_keys, growing, sized_hint, summary_join
+from billstrata.operators.joins import filter_by_keys, growing, matching_join, sized_hint, thinned
 from billstrata.session import shuffle_tasks
 
 _PADDING = " \t\r"
@@ -73,7 +73,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 20
         )
     )
     reused = distinct.where("uses > 1 AND digest IS NOT NULL").select("digest", "first")
-    uses = summary_join(checkpoint(lines.drop("segments")).dropna(subset="digest"), reused, ["digest"], "place")
+    uses = matching_join(checkpoint(lines.drop("segments")).dropna(subset="digest"), reused, ["digest"], "place")
     repeats = uses.where("place > first").select("place.*", F.lit(True).alias("exact"))
     if max_edits == 0:
         return repeats
@@ -116,7 +116,8 @@ def _suspects(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("numbers", lambda at: F.struct(at.alias("line_no"), _trimmed(lines[at]).alias("line")))
 
-    holders = texts.join(sized_hint(wanted, counts["lines"] or 0), "doc")
+    size = counts["lines"] or 0
+    holders = thinned(texts, ["doc"], wanted.select("doc"), size).join(sized_hint(wanted, size), "doc")
     lines = holders.select("doc", F.inline_outer(let(F.split("text", "\n"), picked)))
     # A line makes hundreds of variants, so these few bytes are spread over all tasks rather than coalesced.
     placed = lines.select(F.struct("doc", "line_no").alias("place"), "line")
@@ -132,7 +133,7 @@ def _near_repeats(suspects: DataFrame, edits: int) -> DataFrame:
     keyed = variants.select("place", "gaps", F.inline(_join_keys(edits)))
     earliest = keyed.groupBy(F.col("offers").alias("seeks")).agg(F.min(F.struct("place", "gaps")).alias("match"))
     candidates = (
-        summary_join(keyed, earliest, ["seeks"], "place")
+        matching_join(keyed, earliest, ["seeks"], "place")
         .where("match.place < place")
         .groupBy("place", F.col("match.place").alias("earlier"))
         .agg(F.min(F.struct(F.size("gaps").alias("deleted"), F.concat("gaps", "match.gaps").alias("gaps"))).alias("at"))
