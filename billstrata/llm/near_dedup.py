@@ -22,7 +22,7 @@ from billstrata.llm.minhash import rows_per_band, sketch
 from billstrata.llm.shingles import shingle_set
 from billstrata.operators.checkpoints import checkpoint, counted_checkpoint, measured_checkpoint
 from billstrata.operators.components import smallest_reachable
-from billstrata.operators.joins import filter_by_keys, growing, summary_join
+from billstrata.operators.joins import filter_by_keys, growing, matching_join, summary_join
 
 # Every member of a block counts as this many shingles more than it has, which also bounds a block's rows.
 _MEMBER_OVERHEAD = 256
@@ -70,7 +70,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         )
     )
     originals = shingle_sets.where("holders > 1").select("fingerprint", F.col("node").alias("neighbour"))
-    copies = summary_join(linkable.select("node", "fingerprint"), originals, ["fingerprint"], "node")
+    copies = matching_join(linkable.select("node", "fingerprint"), originals, ["fingerprint"], "node")
     roots = _roots(_stars(shingle_sets), copies.where("node > neighbour").drop("fingerprint"), texts, likeness)
     return sketches.join(growing(roots), "node", "left").select(
         F.col("node").alias("doc_id"),
@@ -91,8 +91,8 @@ def _stars(shingle_sets: DataFrame) -> DataFrame:
     """Each `node` that shares a bucket, with its `weight` and the bucket's `centre`. A centre is its own member."""
     members = shingle_sets.select("node", "weight", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size"))
-    edges = summary_join(members, buckets.where("size > 1").drop("size"), ["bucket"], "node")
-    return checkpoint(edges.where(F.isnotnull("centre")).drop("bucket").distinct())
+    edges = matching_join(members, buckets.where("size > 1").drop("size"), ["bucket"], "node")
+    return checkpoint(edges.drop("bucket").distinct())
 
 
 def _roots(stars: DataFrame, copies: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -140,7 +140,7 @@ def _place_leftovers(members: DataFrame, likeness: Likeness) -> DataFrame:
         _slices(F.max("weight"), likeness).alias("inner"),
         _slices(F.sum("weight") - F.max("weight"), likeness).alias("outer"),
     )
-    planned = summary_join(members, plans.where("outer > 0"), ["centre"], "node").where(F.isnotnull("main"))
+    planned = matching_join(members, plans.where("outer > 0"), ["centre"], "node")
     in_main, inner, outer = F.col("group") == F.col("main"), F.col("inner"), F.col("outer")
     own = F.when(in_main, outer + _slice_among(inner)).otherwise(_slice_among(outer))
     others = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + inner) - 1)
