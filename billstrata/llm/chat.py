@@ -61,7 +61,8 @@ class ChatTemplate:
         """A pattern for the first character of a control string, escaped any number of times."""
         controls = (*self.markers, *self.foreign)
         each = (rf"{re.escape(control[0])}(?=\\*{re.escape(control[1:])})" for control in controls)
-        return f"({'|'.join(each)})"
+        # One look at a character rules out nearly every position before any alternative is tried.
+        return f"(?=[{''.join(re.escape(control[0]) for control in controls)}])({'|'.join(each)})"
 
 
 def format_chats(
