@@ -1,7 +1,6 @@
 """The built-in catalogue: short public licences in full, standard file headers, and one-sentence notices.
 
-Long licences such as the GPL are known here by header and notice only. To match their full texts, pass the scan a
-catalogue that also holds the files of the SPDX licence list.
+The full texts of long licences such as the GPL are known by their digests.
 """
 
 from collections.abc import Iterator
@@ -111,6 +110,32 @@ NAMES = {
     "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
     "Unlicense": (),
 }
+# The SHA-256 of each long licence's canonical text, as `license_digests` computes it. The text of a GNU licence does
+# not say whether later versions apply, so it has the id that claims least.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": "e0929963cae25d28421ba695a02eb9efb3f3a9574c784d3cffd80f86b9f89247",
+    "Artistic-1.0-Perl": "849da581ebf5347dadefca7951fa708a621b14ce27f221c390c63a78433e4e9a",
+    "CC0-1.0": "e3a4ffec6b02879883bac5d1111331ed8d331e89f6ba7f459aa6583478fd1730",
+    "GFDL-1.2-only": "11b443626816c538e555b7fb60eaba9f2a83a9ecb67ad4a1663e07c118b8e550",
+    "GFDL-1.3-only": "cc84a6c6a2b84e8cde0619ed37d987e1a9b39e53ddcaf34f4735e2138dfe6e4a",
+    "GPL-1.0-only": "c306b3615801c36b1db5bea9ea7a151745b51407263b2ad066cec7e2dcf13f6b",
+    "GPL-2.0-only": "900758e41e829e2d70e5d6efd9883ea34bd2f990abef5f05b12ece4bafa17d2b",
+    "GPL-3.0-only": "a6e6cd65d190dd3fb92b98315828091e2b0ad073fa1f58c614861c97c06ebbeb",
+    "LGPL-2.0-only": "85255a6108bbc020151243d532ece099b608d5c1f321a5e4ca9b87e97847af3b",
+    "LGPL-2.1-only": "87f8ab6fd440c07fd588054519a92b3cb8606cb300a7fe462213417c5fe1b44c",
+    "LGPL-3.0-only": "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45",
+    "MPL-1.1": "c5e02b33dc7b2fee7a53d2b6e529621aadb490508834d343ba838500dbb80757",
+    "MPL-2.0": "9a6bf2ec3c551bb85253cf37e16e1874ac8f85ae61aae38f66cd6af01d7f29e0",
+}
+# The same for copies that stop after "END OF TERMS AND CONDITIONS", without the advice on how to apply the licence.
+TERMS_DIGESTS = {
+    "Apache-2.0": "684a675767c339db44e69d3369a039b3f375c333c699da6457e6149857e6f325",
+    "GPL-1.0-only": "0460830f1601ab5f615dd93818221b48820590af661686bdf540c70fe3d696a4",
+    "GPL-2.0-only": "80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39",
+    "GPL-3.0-only": "1b9f529af0c06eef36491c720510f2d7cbe4758198649b712578b6f13c493ba4",
+    "LGPL-2.0-only": "b964e48e22cd7b0665cdb7e2bb9d7eef45ef22d40db01dafd133d64ae7227409",
+    "LGPL-2.1-only": "228f69b824d2e627b3470677df6b29a757d8e25faedd638ee38b736258d6895e",
+}
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # A notice is one choice from each of these, followed by a licence's name.
@@ -120,8 +145,11 @@ _ARTICLES = ("", "a", "the", "the terms of the")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The catalogue as rows of `license_id` and `text`, one per wording."""
-    return spark.createDataFrame(pa.table(list(zip(*wordings())), ["license_id", "text"]))
+    """The catalogue as one row per wording: its `license_id`, and either its `text` or its `digest`."""
+    rows = [(license_id, text, None) for license_id, text in wordings()]
+    for digests in (FULL_TEXT_DIGESTS, TERMS_DIGESTS):
+        rows += [(license_id, None, bytes.fromhex(digest)) for license_id, digest in digests.items()]
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["license_id", "text", "digest"]))
 
 
 def wordings() -> Iterator[tuple[str, str]]:

@@ -5,7 +5,7 @@ copyright lines and equivalent spellings make no difference. Any other change of
 added clause is not taken for the original.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billstrata.llm.columns import let, whole_text
@@ -51,12 +51,29 @@ def canonical_lines(text: Column) -> Column:
     return F.regexp_replace(text, rf"{_MARKS}+", " ")
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder with one text per licence, named `<license_id>.txt` as in the SPDX licence list."""
+    license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(license_id.alias("license_id"), F.col("value").alias("text"))
+
+
+def license_digests(catalogue: DataFrame) -> DataFrame:
+    """Each distinct `digest` of a catalogue with its smallest `license_id`. The result is a catalogue too.
+
+    A catalogue has a row per wording: its `license_id`, and its `text` or the binary `digest` of its canonical form.
+    """
+    given = {"digest": F.col("digest"), "text": _digest(canonical_lines(F.col("text")))}
+    digest = F.coalesce(*(value for name, value in given.items() if name in catalogue.columns))
+    wordings = catalogue.select("license_id", digest.alias("digest"))
+    return wordings.groupBy("digest").agg(F.min("license_id").alias("license_id"))
+
+
 def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """A row of `doc_id`, `license_id`, `scope` and `number` for each piece of a document that is a known text.
 
     The pieces are the entire `text` and, where it has several, each wrapped `paragraph` and each `line`, numbered
-    from 0 within their scope. A piece must be a known text from end to end. `catalogue` has a `license_id` and a
-    `text` for each wording, and defaults to `known_licenses`. Of ids with one wording the smallest is reported.
+    from 0 within their scope. A piece must be a known text from end to end. `catalogue` is what
+    `license_digests` takes, and defaults to `known_licenses`. Of ids with one wording the smallest is reported.
     Null and empty texts match nothing on either side, texts of any length are read whole, and each row of `docs`
     is matched alone.
     """
@@ -66,14 +83,17 @@ def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 def licenses_by_document(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """A row per `doc_id` with the sorted `license_ids` that `find_licenses` finds, and `is_license_text`.
 
-    That flag says that the entire text is a known one. Rows that share an id, or lack one, are reported together.
+    That flag says that the entire text is a known one; the sample notices that a licence quotes then do not count.
+    Rows that share an id, or lack one, are reported together.
     """
-    is_whole = (F.col("scope") == "text") & F.isnotnull("license_id")
+    whole = F.collect_set(F.when(F.col("scope") == "text", F.col("license_id")))
+    is_whole = F.size(whole) > 0
+    license_ids = F.sort_array(F.when(is_whole, whole).otherwise(F.collect_set("license_id")))
     return (
         _looked_up(docs, catalogue)
         .where((F.col("scope") == "text") | F.isnotnull("license_id"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("license_id")).alias("license_ids"), F.max(is_whole).alias("is_license_text"))
+        .agg(license_ids.alias("license_ids"), is_whole.alias("is_license_text"))
     )
 
 
@@ -84,9 +104,7 @@ def _digest(canonical: Column) -> Column:
 
 def _looked_up(docs: DataFrame, catalogue: DataFrame | None) -> DataFrame:
     """Every piece of every document, with the `license_id` that its digest has, or null."""
-    catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    wordings = catalogue.select("license_id", _digest(canonical_lines(F.col("text"))).alias("digest"))
-    known = wordings.groupBy("digest").agg(F.min("license_id").alias("license_id"))
+    known = license_digests(known_licenses(docs.sparkSession) if catalogue is None else catalogue)
 
     def digested(scope: str, texts: Column) -> Column:
         named = F.lit(scope).alias("scope")

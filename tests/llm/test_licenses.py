@@ -2,11 +2,16 @@
 
 import textwrap
 from collections import Counter
+from pathlib import Path
 
-from billstrata.llm.license_texts import ALL_RIGHTS_RESERVED, TEXTS, wordings
-from billstrata.llm.licenses import find_licenses, licenses_by_document
+import pytest
+
+from billstrata.llm.license_texts import ALL_RIGHTS_RESERVED, FULL_TEXT_DIGESTS, TEXTS, wordings
+from billstrata.llm.licenses import find_licenses, license_digests, licenses_by_document, read_catalogue
 from tests.llm.corpus import documents, prose, with_clashes
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def summary(spark, texts):
     rows = licenses_by_document(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
@@ -19,6 +24,26 @@ def test_every_wording_names_its_own_licence(spark):
     assert tuple(row.license_id for row in whole.collect()) == ids
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system ships no licence texts")
+def test_long_licences_are_known_whole_in_any_layout(spark):
+    def shipped(license_id):
+        name = license_id.replace(".0-only", "").replace("-only", "").replace("-1.0-Perl", "")
+        return (SYSTEM_LICENSES / name).read_text()
+
+    texts = list(map(shipped, FULL_TEXT_DIGESTS))
+    commented = [textwrap.indent(f"Copyright 2031 Example Ltd\n{text.upper()}", "# ") for text in texts]
+    terms = ["".join(text.partition("END OF TERMS AND CONDITIONS")[:2]) for text in texts]
+    assert summary(spark, texts + commented + terms) == [([name], True) for name in FULL_TEXT_DIGESTS] * 3
+    assert not any(whole for _, whole in summary(spark, [f"{text}\nNot for sale." for text in texts]))
+
+
+def test_a_folder_of_texts_and_its_digests_are_catalogues(spark, tmp_path):
+    (tmp_path / "Kind-1.0.txt").write_text("Be kind.\n\nShare alike.\n")
+    catalogue, docs = read_catalogue(spark, str(tmp_path)), documents(spark, [(1, "BE KIND; share alike"), (2, "Be")])
+    for known in (catalogue, license_digests(catalogue)):
+        assert list(map(tuple, find_licenses(docs, known).collect())) == [(1, "Kind-1.0", "text", 0)]
+
+
 def test_form_makes_no_difference(spark):
     commented = textwrap.indent(textwrap.fill(TEXTS["MIT"], 23), " * ")
     bsd = TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "(b)").replace("HOLDER", "OWNER").replace("\n", "\r\n")
