@@ -1,5 +1,6 @@
 """One-permutation MinHash with optimal densification (Li, Owen and Zhang 2012; Shrivastava 2017), cut into bands."""
 
+from collections.abc import Iterator
 from math import floor, log
 
 import numpy as np
@@ -57,10 +58,8 @@ def sketch(text: Column, shingle_words: int, bands: int, rows: int) -> Column:
 
         def sketches(texts: pa.Array) -> pa.Array:
             sizes, fingerprints, signatures = [], [], np.zeros((len(texts), hasher.bins), np.uint64)
-            for row, hashes in enumerate(shingle_hashes(split_words(texts, pc.ascii_lower), shingle_words)):
+            for row, hashes in enumerate(_hashed_sets(texts, shingle_words)):
                 if len(hashes):
-                    hashes = np.sort(hashes)
-                    hashes = hashes[np.concatenate(([True], hashes[1:] != hashes[:-1]))]
                     signatures[row] = hasher.signature(hashes)
                 sizes.append(len(hashes))
                 fingerprints.append(xxhash.xxh3_128_digest(hashes))
@@ -71,3 +70,18 @@ def sketch(text: Column, shingle_words: int, bands: int, rows: int) -> Column:
         return sketches
 
     return map_pieces(text, start, "n_shingles long, fingerprint binary, buckets array<long>")
+
+
+def hashed_shingles(text: Column, shingle_words: int) -> Column:
+    """The set that `sketch` summarises, as an array of distinct 64-bit hashes."""
+
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array([hashes.view(np.int64) for hashes in _hashed_sets(texts, shingle_words)], pa.list_(pa.int64()))
+
+    return map_pieces(text, lambda: hashed, "array<long>")
+
+
+def _hashed_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    """For each text, the hashes of its distinct shingles in ascending order."""
+    for hashes in map(np.sort, shingle_hashes(split_words(texts, pc.ascii_lower), shingle_words)):
+        yield np.concatenate((hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]))

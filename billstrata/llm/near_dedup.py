@@ -4,7 +4,9 @@
 2. Each bucket's members point to its smallest id, the *centre*: n members make n - 1 edges, never their pairs.
 3. The edges of a centre form a *star*, which is checked on the full shingle sets in blocks of bounded size. Members
    that the centre leaves unconnected serve as centres in turn, so a chance centre hides no link.
-4. If a star took several blocks and is still not one group, the members outside its main group meet the rest.
+4. If a star took several blocks and is still not one group, one count of shingles rules out the members that have
+   too much of their own to be linked with another group, such as pages that only share a template. Of those that
+   remain, the members outside the main group meet the rest.
 """
 
 from collections import defaultdict
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billstrata.llm.columns import with_fields
-from billstrata.llm.minhash import rows_per_band, sketch
+from billstrata.llm.minhash import hashed_shingles, rows_per_band, sketch
 from billstrata.llm.shingles import shingle_set
 from billstrata.operators.checkpoints import checkpoint, counted_checkpoint, measured_checkpoint
 from billstrata.operators.components import smallest_reachable
@@ -47,6 +49,11 @@ class Likeness:
         if not 0 < self.similarity <= 1 or min(self.shingle_words, self.bands, self.block_shingles) < 1:
             raise ValueError("similarity must lie in (0, 1], and the counts must be positive")
 
+    def reached[T: (Column, np.ndarray)](self, common: T, union: T) -> T:
+        """Whether sets with an intersection and a union of these sizes are similar enough, in whole numbers."""
+        part, whole = Fraction(self.similarity).limit_denominator(10**6).as_integer_ratio()
+        return (common > 0) & (whole * common >= part * union)
+
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id`, the smallest id that links lead to, and `kept`.
@@ -116,10 +123,48 @@ def _roots(stars: DataFrame, copies: DataFrame, texts: DataFrame, likeness: Like
 
     apart = members.where("slices > 1 AND node != centre").join(growing(roots), "node", "left")
     apart = checkpoint(apart.select("centre", "node", "weight", F.coalesce("root", "node").alias("group")))
+    apart, left = counted_checkpoint(_in_divided_stars(apart))
+    if left:
+        apart, left = counted_checkpoint(still_linkable(apart, texts, likeness))
+    if not left:
+        return roots
     links, found = counted_checkpoint(confirmed(_place_leftovers(apart, likeness)))
     return smallest_reachable(links.union(roots)) if found else roots
 
 
+def _in_divided_stars(members: DataFrame) -> DataFrame:
+    """The members of the stars that hold more than one `group`."""
+    return filter_by_keys(members, _across_groups(members, "centre"), "node")
+
+
+def _across_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of the key that occur in more than one `group`."""
+    return rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("across")).where("across").select(key)
+
+
+def still_linkable(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `members` of stars, less those that provably have no link to another `group` of their star.
+
+    A shingle that no other group holds is a text's *own*. Two texts of different groups have at most the other
+    shingles of the first in common, and their union holds all of the first and the own shingles of the second,
+    which are no fewer than the star's least. The cost is linear in the shingles, and no link is lost.
+    """
+    holders = members.select("node", "group").distinct().join(growing(texts), "node")
+    holder = F.struct("node", F.xxhash64("text")).alias("holder")
+    shingles = hashed_shingles(F.col("text"), likeness.shingle_words).alias("shingles")
+    sets = checkpoint(holders.select(holder, "group", shingles))
+    held = sets.select("holder", "group", F.explode("shingles").alias("shingle"))
+    shared = filter_by_keys(held.drop("group"), _across_groups(held, "shingle"), "holder").groupBy("holder").count()
+    counts = sets.select("holder", F.size("shingles").alias("size")).join(growing(shared), "holder")
+    counts = counts.select("holder.node", "size", (F.col("size") - F.col("count")).alias("own"))
+
+    size, own = F.col("size").cast("long"), F.col("own")
+    measured = checkpoint(members.join(growing(counts.where(likeness.reached(size - own, size))), "node"))
+    least = measured.groupBy("centre").agg(F.min("own").alias("least_own"))
+    bounded = summary_join(measured, least, ["centre"], "node")
+    return bounded.where(likeness.reached(size - own, size + F.col("least_own"))).select(*members.columns).distinct()
+
+
 def _slices(weight: Column, likeness: Likeness) -> Column:
     return F.ceil(weight / likeness.block_shingles)
 
@@ -159,10 +204,9 @@ def _link_block(block: pa.Table, likeness: Likeness) -> pa.Table:
     held_twice = np.bincount(np.concatenate(sets)) > 1
     sizes = np.array([len(shingles) for shingles in sets])
     shareable = np.array([np.count_nonzero(held_twice[shingles]) for shingles in sets])
-    part, whole = Fraction(likeness.similarity).limit_denominator(10**6).as_integer_ratio()
 
     def similar(centre: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
-        return others[(common > 0) & (whole * common >= part * (sizes[centre] + sizes[others] - common))]
+        return others[likeness.reached(common, sizes[centre] + sizes[others] - common)]
 
     before = block["group"].to_numpy()
     groups, in_centre = before.copy(), np.zeros(len(numbering), bool)

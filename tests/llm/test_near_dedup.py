@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from billstrata.llm.minhash import OnePermutation, rows_per_band
-from billstrata.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
+from billstrata.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups, still_linkable
 from tests.llm.corpus import documents, edited, keeps_own_columns, prose, shingles_of, with_clashes, words_of
 
 
@@ -52,6 +52,32 @@ def test_large_stars_are_cut_without_losing_links(spark, as_if_large):
     assert set(found(spark, rows, likeness)) == all_pairs_groups(rows, 3, 85)
 
 
+def linkable(spark, rows, groups):
+    members = [(0, node, 1, groups.get(node, node)) for node in dict(rows)]
+    members = spark.createDataFrame(members, "centre long, node long, weight long, group long")
+    left = still_linkable(members, documents(spark, rows, "node"), Likeness(3, 0.85))
+    return sorted(row.node for row in left.collect())
+
+
+@pytest.mark.parametrize("own_words", [12, 40])
+def test_texts_that_share_only_a_template_are_not_compared(spark, own_words):
+    rows = [(node, f"{prose(0, 100)} {prose(node // 2, own_words)}") for node in range(2, 60)]
+    assert linkable(spark, rows, {node: node - node % 2 for node, _ in rows}) == []
+
+
+def test_ruling_out_keeps_links_at_the_threshold_by_any_text_of_an_id(spark, as_if_large):
+    words = prose(1, 22).split()
+    rows = [(1, " ".join(words)), (2, " ".join(words[:19])), (2, prose(2, 30)), (3, " ".join(words[:9] + ["x", "y"]))]
+    assert linkable(spark, rows, {}) == [1, 2]
+
+
+def test_links_between_slices_of_a_template_star_are_found(spark):
+    template = prose(0, 200)
+    pages = [f"{template} {prose(seed, 12 + seed % 30)}" for seed in range(1, 120)]
+    rows = list(enumerate([f"{template} {prose(999, 60)}", *pages, *(f"{page} more" for page in pages[::7])]))
+    assert set(found(spark, rows, Likeness(3, 0.85, bands=8, block_shingles=3000))) == all_pairs_groups(rows, 3, 85)
+
+
 def test_very_long_texts_are_compared_whole(spark):
     head, tail = prose(1, 60_000), prose(3, 40_000)
     rows = [(1, f"{head} {prose(2, 40_000)}"), (2, f"{head} {tail}"), (3, f"start {head} {tail}")]
