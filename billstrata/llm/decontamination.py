@@ -9,7 +9,7 @@ is checked on the exact shingles of the whole document.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil, log
@@ -21,10 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billstrata.llm.batches import map_pieces, sent_once
-from billstrata.llm.columns import document_key, with_findings
+from billstrata.llm.columns import document_key, spare_name, with_findings
 from billstrata.llm.sharding import assign_shards
 from billstrata.llm.shingles import odd_multipliers, shingle_hashes, shingle_set, split_words
-from billstrata.operators.checkpoints import measured_checkpoint
 
 
 @dataclass(frozen=True)
@@ -51,19 +50,26 @@ class Containment:
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, search: Containment = Containment()) -> DataFrame:
-    """Add `contaminated`, the sorted `item_ids` that `find_items` finds, and their greatest `containment`, else 0."""
-    found = find_items(docs, benchmark, search).groupBy("doc")
-    found = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("containment").alias("share"))
-    found, counts = measured_checkpoint(found, values=F.sum(F.size("item_ids") + 1))
+    """Add `contaminated`, the sorted `item_ids` that `find_items` finds, and their greatest `containment`, else 0.
 
-    def flags(finding: Column) -> dict[str, Column]:
-        return {
-            "contaminated": finding.isNotNull(),
-            "item_ids": F.coalesce(finding["item_ids"], F.array()),
-            "containment": F.coalesce(finding["share"], F.lit(0.0)),
-        }
-
-    return with_findings(docs, found, flags, counts["values"] or 0)
+    The last block of items is searched in the pass that returns the rows, so with a benchmark of one block no
+    document is shuffled or read twice. What the blocks before it find is joined on.
+    """
+    *earlier, last = _block_matches(benchmark, search)
+    name = spare_name(docs, "matches")
+    matches, matched = F.col(name), docs.withColumn(name, last)
+    if earlier:
+        gathered = F.collect_set(F.struct("item_id", "containment")).alias("matches")
+        found = _findings(docs, earlier).groupBy("doc").agg(gathered)
+        matched = with_findings(
+            matched, found, lambda finding: {name: F.concat(matches, F.coalesce(finding["matches"], F.array()))}
+        )
+    flags = {
+        "contaminated": F.size(matches) > 0,
+        "item_ids": F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))),
+        "containment": F.coalesce(F.array_max(matches["containment"]), F.lit(0.0)),
+    }
+    return matched.withColumns(flags).drop(name)
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, search: Containment = Containment()) -> DataFrame:
@@ -74,14 +80,23 @@ def find_items(docs: DataFrame, benchmark: DataFrame, search: Containment = Cont
     on either side, and an item shorter than a shingle matches only a document of just its words. Repeated items
     count once, and null ids are passed through.
     """
-    returns = "array<struct<item_id: long, containment: double>>"
+    return _findings(docs, _block_matches(benchmark, search))
+
+
+def _block_matches(benchmark: DataFrame, search: Containment) -> list[Column]:
+    """For each block of items, the array of those that a row's `text` holds. There is always at least one block."""
+
+    def matches(block: pa.Table) -> Column:
+        index = sent_once(benchmark.sparkSession, ItemIndex(block, search))
+        return map_pieces(F.col("text"), lambda: index().matches, "array<struct<item_id: long, containment: double>>")
+
+    return list(map(matches, _blocks(benchmark, search.block_bytes)))
 
-    def search_for(block: pa.Table) -> DataFrame:
-        index = sent_once(docs.sparkSession, ItemIndex(block, search))
-        matches = map_pieces(F.col("text"), lambda: index().matches, returns)
-        return docs.select(document_key(), matches.alias("matches")).select("doc", F.inline("matches"))
 
-    return reduce(DataFrame.unionByName, map(search_for, _blocks(benchmark, search.block_bytes)))
+def _findings(docs: DataFrame, block_matches: Sequence[Column]) -> DataFrame:
+    """A row per match, from a pass of its own for each block, so that a task holds one index at a time."""
+    passes = (docs.select(document_key(), matches.alias("matches")) for matches in block_matches)
+    return reduce(DataFrame.unionByName, passes).select("doc", F.inline("matches"))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

@@ -36,8 +36,8 @@ def test_matches_equal_those_of_every_pair(spark, search):
     assert 80 < len(expected) < 300
 
 
-def flags(spark, rows, items):
-    flagged = flag_contamination(documents(spark, rows), documents(spark, items, "item_id")).collect()
+def flags(spark, rows, items, search=Containment()):
+    flagged = flag_contamination(documents(spark, rows), documents(spark, items, "item_id"), search).collect()
     return Counter((row.doc_id, row.contaminated, tuple(row.item_ids), row.containment) for row in flagged)
 
 
@@ -67,6 +67,24 @@ def test_nulls_short_items_and_repeated_rows(spark, as_if_large):
     }
 
 
+def test_flags_gather_the_items_of_all_blocks(spark):
+    items = [(key, prose(key, 20)) for key in range(6)]
+    first, both = items[0][1], f"{items[5][1]} {items[0][1]}"
+    rows = [(1, both), (1, both), (1, "clean"), (2, items[5][1]), (None, first), (3, None)]
+    assert flags(spark, rows, items, Containment(block_bytes=300)) == {
+        (1, True, (0, 5), 1.0): 2,
+        (2, True, (5,), 1.0): 1,
+        (None, True, (0,), 1.0): 1,
+        **{(key, False, (), 0.0): 1 for key in (1, 3)},
+    }
+
+
+def test_one_block_of_items_takes_one_pass_and_no_shuffle(spark, as_if_large):
+    flagged = flag_contamination(documents(spark, [(1, "clean")]), documents(spark, [(1, prose(1, 20))], "item_id"))
+    plan = flagged.where("NOT contaminated")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_empty_tables(spark):
     assert not flags(spark, [], [(1, prose(1, 20))])
     assert flags(spark, [(1, prose(1, 20))], []) == {(1, False, (), 0.0): 1}
