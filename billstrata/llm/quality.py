@@ -4,9 +4,10 @@ The thresholds follow the published filters of Gopher (Rae et al. 2021) and Fine
 Everything here is built-in Spark expressions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,11 @@ RULES = {
 }
 RULE_BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
-_SPACE = r"\x20\x09-\x0D"
-_LINE_END = r"[\x20\x09\x0B-\x0D]*+$"
+_SPACE = " \t\n\v\f\r"
+# What a list item starts with, and what a trailing-off line and a finished sentence end with.
+_BULLETS = ("-", "*", "•", "‣", "◦", "▪")
+_ELLIPSES = ("...", "…")
+_SENTENCE_ENDS = (".", "!", "?", "。", "！", "？", '"', "”")
 
 
 @dataclass(frozen=True)
@@ -78,6 +82,12 @@ def quality_ledger(docs: DataFrame, folder: str | None = None) -> DataFrame:
     words = F.array_remove(F.split(text, f"[{_SPACE}]+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
     split = docs.select("doc_id", whole_text().alias("text")).withColumns({"words": words, "lines": lines})
+    split = split.withColumns(
+        {
+            "spaced": F.concat_ws(" ", F.lit(""), "words"),
+            "bare_lines": F.transform("lines", lambda line: F.btrim(line, F.lit(_SPACE))),
+        }
+    )
     measured = split.select("doc_id", *(value.cast("long").alias(name) for name, value in _measurements().items()))
     bits = (F.expr(fails).cast("long") * RULE_BITS[name] for name, fails in RULES.items())
     ledger = measured.withColumn("failure_bits", reduce(lambda all_bits, bit: all_bits.bitwiseOR(bit), bits))
@@ -123,44 +133,50 @@ def rule_ablations(ledger: DataFrame, policies: Sequence[Policy] = (BASE, STANDA
 
 
 def _measurements() -> dict[str, Column]:
+    """From a text's `words`, the same `spaced` with one space before each, its `lines`, and those trimmed."""
+
     def matches(pattern: str) -> Column:
-        return F.size(F.regexp_extract_all("text", F.lit(pattern), 0))
+        return F.regexp_count("spaced", F.lit(pattern))
 
-    def lines_like(pattern: str) -> Column:
-        return F.size(F.filter("lines", lambda line: line.rlike(pattern)))
+    def lines_that(test: Callable[[Column, Column], Column], marks: Sequence[str]) -> Column:
+        return F.size(F.filter("bare_lines", lambda line: reduce(or_, (test(line, F.lit(mark)) for mark in marks))))
 
     return {
         "n_words": F.size("words"),
-        "word_chars": F.length(F.concat_ws("", "words")),
+        "word_chars": F.length("spaced") - F.size("words"),
         "n_symbols": matches("[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
         "n_lines": F.size("lines"),
-        "n_letterless_words": F.size(F.filter("words", lambda word: ~word.rlike(r"\p{L}"))),
+        "n_letterless_words": matches(r" [^ \p{L}]++(?![^ ])"),
         "n_capitals": matches(r"\p{Lu}"),
-        "n_bullet_lines": lines_like(rf"\A[{_SPACE}]*+[-*•‣◦▪]"),
-        "n_ellipsis_lines": lines_like(rf"(\.\.\.|…){_LINE_END}"),
-        "n_sentence_lines": lines_like(rf"[.!?。！？\"”]{_LINE_END}"),
+        "n_bullet_lines": lines_that(F.startswith, _BULLETS),
+        "n_ellipsis_lines": lines_that(F.endswith, _ELLIPSES),
+        "n_sentence_lines": lines_that(F.endswith, _SENTENCE_ENDS),
     }
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that the text has twice or more. Sorting makes twins neighbours."""
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    """How many words lie in a three-word window that the text has twice or more. Sorting makes twins neighbours.
+
+    A window is sorted as one string, its three words and then its start, since Spark compares structs far slower.
+    """
 
     def covered(ordered: Column) -> Column:
-        twins = F.filter(
-            F.sequence(F.lit(1), F.size(ordered) - 1), lambda at: ordered[at]["phrase"] == ordered[at - 1]["phrase"]
-        )
-        places = F.transform(
-            twins, lambda at: F.array(*(ordered[twin]["start"] + word for twin in (at - 1, at) for word in range(3)))
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+        def phrase(at: Column) -> Column:
+            return F.substring_index(ordered[at], " ", 3)
+
+        def span(at: Column) -> Column:
+            return let(F.substring_index(ordered[at], " ", -1).cast("int"), lambda start: F.sequence(start, start + 2))
+
+        twins = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda at: phrase(at) == phrase(at - 1))
+        return F.size(F.array_distinct(F.flatten(F.transform(twins, lambda at: F.concat(span(at - 1), span(at))))))
 
     def counted(phrases: Column) -> Column:
-        windows = F.arrays_zip(phrases.alias("phrase"), starts.alias("start"))
+        windows = F.transform(phrases, lambda phrase, start: F.concat_ws(" ", phrase, start))
         has_twins = F.size(F.array_distinct(phrases)) < F.size(phrases)
         return F.when(has_twins, let(F.sort_array(windows), covered)).otherwise(0)
 
-    phrases = F.transform(starts, lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2]))
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    phrases = F.transform(starts, lambda at: F.concat(words[at], F.lit(" "), words[at + 1], F.lit(" "), words[at + 2]))
     return F.when(F.size(words) > 3, let(phrases, counted)).otherwise(0)

@@ -49,6 +49,24 @@ def test_measurements_equal_plain_counting(spark):
     assert list(map(tuple, rows)) == list(map(counted, texts))
 
 
+def test_letters_and_line_marks_equal_plain_counting(spark):
+    def marked(text):
+        lines = [line.strip(" \t\v\f\r") for line in text.split("\n")]
+        return (
+            sum(not any(map(str.isalpha, word)) for word in words_of(text)),
+            sum(map(str.isupper, text)),
+            sum(line.startswith(("-", "•")) for line in lines),
+            sum(line.endswith(("...", "…")) for line in lines),
+            sum(line.endswith((".", "。")) for line in lines),
+        )
+
+    rng, bits = random.Random(0), [*"aÉ𝐀7😀-•.。… \n\n\t\v\f\r\xa0", "..."]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 60))) for _ in range(400)]
+    measured = quality_ledger(documents(spark, enumerate(texts))).orderBy("doc_id")
+    names = ("n_letterless_words", "n_capitals", "n_bullet_lines", "n_ellipsis_lines", "n_sentence_lines")
+    assert list(map(tuple, measured.select(*names).collect())) == list(map(marked, texts))
+
+
 def test_each_fault_sets_its_own_bit(ledger):
     bits = [row.failure_bits for row in ledger.orderBy("doc_id").collect()]
     assert bits[:-1] == [*(RULE_BITS[name] for name in SINGLE_FAULTS), *[0] * len(CLEAN)]
