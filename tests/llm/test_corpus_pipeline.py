@@ -1,5 +1,7 @@
 """The stages one after the other, on made-up documents that each stage has to act on."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,13 @@ def test_without_labels_only_letterless_texts_go(spark, folder):
     assert corpus_pipeline.keep_identified_languages(spark, docs, folder).count() == len(PLANTED) - 3
 
 
+def test_leak_removal_returns_all_other_rows_as_they_were(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = written_out(corpus_pipeline.remove_benchmark_leaks(spark, docs, folder))
+    assert kept.dtypes == docs.dtypes
+    assert Counter(kept.collect()) == Counter(row for row in docs.collect() if row.doc_id != 107)
+
+
 def test_later_stages_pass_null_and_empty_texts(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id IN (100, 109)")
     for _, stage in corpus_pipeline.STAGES[1:]:
