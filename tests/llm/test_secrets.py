@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billstrata.llm.randomness import ENCODINGS, discovery_thresholds, infer_encoding, normal_tail, randomness_tests
-from billstrata.llm.secrets import flag_secrets
+from billstrata.llm.secrets import find_secrets, flag_secrets
 from tests.llm.corpus import documents, keeps_own_columns, prose, with_clashes
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -31,7 +31,7 @@ ORDINARY = [
 
 
 def shaped(text):
-    spans = [(*match.span(2), "assign") for match in re.finditer(ASSIGN, text) if len(match[2]) >= 6]
+    spans = [(*match.span(), "assign") for match in re.finditer(ASSIGN, text) if len(match[2]) >= 6]
     spans += [(*match.span(), "access") for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [(*match.span(), "hex") for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return [(kind, start, end) for start, end, kind in sorted(spans, key=lambda span: span[0])]
@@ -54,6 +54,13 @@ def test_known_shapes_equal_plain_matching(spark):
     assert {kind for found in spans for kind, _, _ in found} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_name_and_says_where_its_value_starts(spark):
+    text = f"😀 Token = '{'a' * 24}' passwd=short"
+    assert scanned(spark, [text]) == [[("assign", 2, 35), ("hex", 11, 35)]]
+    values = find_secrets(documents(spark, [(1, text)])).select("kind", "value_start")
+    assert dict(values.collect()) == {"assign": 11, "hex": 11}
+
+
 def test_random_tokens_are_found_and_ordinary_ones_left_alone(spark):
     rng = random.Random(1)
     tokens = ["".join(rng.choices(alphabet, k=size)) for alphabet in ENCODINGS.values() for size in (32, 40, 64) * 12]
@@ -91,8 +98,8 @@ def test_odd_rows(spark):
     rows = [(1, "token=abcdef"), (1, "token=abcdef"), (1, "clean"), (None, " token=abcdef"), (2, None), (3, "")]
     flagged = flag_secrets(with_clashes(documents(spark, rows), "kind", "match", "secrets"))
     assert Counter((row.doc_id, *map(tuple, row.secrets)) for row in flagged.collect()) == {
-        (1, ("assign", 6, 12)): 2,
-        (None, ("assign", 7, 13)): 1,
+        (1, ("assign", 0, 12)): 2,
+        (None, ("assign", 1, 13)): 1,
         **{(key,): 1 for key in (1, 2, 3)},
     }
     assert keeps_own_columns(flagged) and not scanned(spark, [])
