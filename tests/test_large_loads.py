@@ -4,8 +4,9 @@ import re
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from billstrata import Warehouse
+from billstrata import LoadAborted, Warehouse
 from billstrata.operators.joins import IdSet
 from billstrata.operators.ordered import range_number
 from billstrata.plans import trials
@@ -90,3 +91,19 @@ def test_id_sets_are_exact(large, size, gap):
     ids = IdSet.of(large.range(listed.start, listed.stop, listed.step), size)
     assert sorted(row.id for row in ids.inside(rows).collect()) == list(listed)
     assert {row.id for row in ids.outside(rows).collect()} == {None, *(number + gap for number in listed)}
+
+
+WIDE, UNDATED = {"material": "IF(id = 300, repeat('X', 13), material)"}, {"dt_carga": "IF(id = 150, NULL, dt_carga)"}
+
+
+@pytest.mark.parametrize(
+    ("faults", "violation"), [(WIDE, "too_long"), (UNDATED, "missing"), (WIDE | UNDATED, "too_long")]
+)
+def test_a_large_load_aborts_before_it_writes(large, folder, moves, faults, violation):
+    warehouse = Warehouse(large, folder).branch()
+    # The faults are made up for the test.
+    spoiled = warehouse.read(BRONZE).withColumns({name: F.expr(value) for name, value in faults.items()})
+    with pytest.raises(LoadAborted) as abort:
+        load_silver(warehouse, spoiled)
+    assert (abort.value.violation, abort.value.run.counters.written_rows) == (violation, 300)
+    assert SILVER not in moves
