@@ -107,3 +107,10 @@ def test_a_large_load_aborts_before_it_writes(large, folder, moves, faults, viol
         load_silver(warehouse, spoiled)
     assert (abort.value.violation, abort.value.run.counters.written_rows) == (violation, 300)
     assert SILVER not in moves
+
+
+def test_a_restart_shuffles_only_the_rows_that_it_writes(large, folder, moves):
+    log = trials.billing_restart_after_failure(large, folder).where("procedure_name = 'load_gold'")
+    outcomes = by(log, "attempt", "execution_status", "inserted_rows", "updated_rows", "target_rows")
+    assert outcomes == {1: ("ERROR", 200, 100, 200), 2: ("SUCCESS", 200, 100, 400)}
+    assert (moves[SILVER], moves[GOLD]) == ([["Exchange"]] * 2, [["Exchange"], ["Exchange"], []])
