@@ -114,3 +114,9 @@ def test_a_restart_shuffles_only_the_rows_that_it_writes(large, folder, moves):
     outcomes = by(log, "attempt", "execution_status", "inserted_rows", "updated_rows", "target_rows")
     assert outcomes == {1: ("ERROR", 200, 100, 200), 2: ("SUCCESS", 200, 100, 400)}
     assert (moves[SILVER], moves[GOLD]) == ([["Exchange"]] * 2, [["Exchange"], ["Exchange"], []])
+
+
+def test_a_rerun_shuffles_silver_s_winners_once_and_nothing_of_gold(large, folder, moves):
+    log = trials.billing_rerun_log(large, folder).where("attempt = 2 AND procedure_name LIKE 'load%'")
+    assert by(log, "procedure_name", "inserted_rows", "updated_rows") == {"load_silver": (0, 300), "load_gold": (0, 0)}
+    assert (moves[SILVER], moves[GOLD]) == ([["Exchange"]] * 2, [["Exchange"], []])
