@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from billstrata.operators.checkpoints import counted_checkpoint, measured_checkpoint
 from billstrata.operators.constraints import conform, with_declared_columns
-from billstrata.operators.joins import sized_hint
+from billstrata.operators.joins import IdSet, sized_hint
 from billstrata.sources.table import FILE_TAG, Snapshot, Table
 
 
@@ -46,8 +46,10 @@ def move_rows(source: Table, target: Table, choose: Callable[[DataFrame], DataFr
     _receive(target, base.properties.get(note))
     chosen, found = measured_checkpoint(choose(base.read_tagged()), size=F.count("*"), tags=F.collect_set(FILE_TAG))
     if found["size"]:
-        touched, chosen = base.tagged(found["tags"]), sized_hint(chosen.drop(FILE_TAG), found["size"])
-        moved, staying = (base.read(touched).join(chosen, "id", how) for how in ("inner", "anti"))
+        touched, ids = base.tagged(found["tags"]), IdSet.of(chosen.select("id"), found["size"])
+        rows = base.read(touched)
+        moved = ids.inside(rows).join(sized_hint(chosen.drop(FILE_TAG), found["size"]), "id")
+        staying = ids.outside(rows)
         move = {"name": uuid4().hex, "files": target.stage(moved), "schema": moved.schema.jsonValue()}
         source.commit(base, source.stage(staying), touched, properties={note: move, "last_id": base.last_id()})
         _receive(target, move)

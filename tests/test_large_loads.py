@@ -120,3 +120,9 @@ def test_a_rerun_shuffles_silver_s_winners_once_and_nothing_of_gold(large, folde
     log = trials.billing_rerun_log(large, folder).where("attempt = 2 AND procedure_name LIKE 'load%'")
     assert by(log, "procedure_name", "inserted_rows", "updated_rows") == {"load_silver": (0, 300), "load_gold": (0, 0)}
     assert (moves[SILVER], moves[GOLD]) == ([["Exchange"]] * 2, [["Exchange"], []])
+
+
+def test_a_recall_does_not_shuffle_the_deliveries_that_stay(large, folder, moves):
+    withdrawn = by(trials.extract_file_recall(large, folder), "id", "layer", "replaced")
+    assert withdrawn == {number: ("bronze", number in STORED) for number in DELIVERED if number % 2 == 0}
+    assert (moves[BRONZE], moves[SILVER]) == ([[]], [["Exchange"]])
