@@ -126,3 +126,15 @@ def test_a_recall_does_not_shuffle_the_deliveries_that_stay(large, folder, moves
     withdrawn = by(trials.extract_file_recall(large, folder), "id", "layer", "replaced")
     assert withdrawn == {number: ("bronze", number in STORED) for number in DELIVERED if number % 2 == 0}
     assert (moves[BRONZE], moves[SILVER]) == ([[]], [["Exchange"]])
+
+
+ACTIONS = {
+    **{chassis(number): "kept" for number in STORED},
+    **{chassis(number): "updated" if number in STORED else "inserted" for number in DELIVERED},
+}
+
+
+def test_silver_gets_its_actions_without_a_shuffle(large, folder, wide_steps):
+    silver = trials.silver_load(large, folder)
+    assert wide_steps(silver) == []
+    assert by(silver, "chassis_serial_number", "action") == ACTIONS
