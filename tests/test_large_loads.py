@@ -138,3 +138,9 @@ def test_silver_gets_its_actions_without_a_shuffle(large, folder, wide_steps):
     silver = trials.silver_load(large, folder)
     assert wide_steps(silver) == []
     assert by(silver, "chassis_serial_number", "action") == ACTIONS
+
+
+def test_a_whole_run_shuffles_whole_rows_once_per_load(large, folder, moves, wide_steps):
+    gold = trials.billing_full_run(large, folder)
+    assert (moves[SILVER], moves[GOLD], wide_steps(gold)) == ([["Exchange"]], [["Exchange"], []], [])
+    assert by(gold, "chassis_serial_number", "action") == ACTIONS
