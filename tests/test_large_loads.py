@@ -40,11 +40,12 @@ def folder(tmp_path_factory):
 
 @pytest.fixture
 def wide_steps(capsys):
-    """Gives the shuffles and sorts in a frame's plan that carry whole invoices."""
+    """Gives the shuffles and sorts in a frame's plan that carry whole invoices, singly or in blocks."""
 
-    def steps(rows):
+    def steps(rows, carrying="material|_block"):
         rows.explain("formatted")
-        return re.findall(r"^\(\d+\) (Exchange|Sort)\b.*\nInput .*\bmaterial#", capsys.readouterr().out, re.MULTILINE)
+        step = rf"^\(\d+\) (Exchange|Sort)\b.*\nInput .*\b(?:{carrying})#"
+        return re.findall(step, capsys.readouterr().out, re.MULTILINE)
 
     return steps
 
@@ -62,6 +63,21 @@ def moves(monkeypatch, wide_steps):
     return seen
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The rows and the files of each write to Silver or Gold."""
+    seen, stage = [], Table.stage
+
+    def watched(table, rows, *arguments):
+        files = stage(table, rows, *arguments)
+        if table.spec in (SILVER, GOLD):
+            seen.append((rows, files))
+        return files
+
+    monkeypatch.setattr(Table, "stage", watched)
+    return seen
+
+
 def test_a_backfill_shuffles_each_quarter_s_invoices_once(large, folder, moves):
     gold = by(trials.billing_backfill(large, folder), "chassis_serial_number", "material", "first_quarter")
     assert gold == {chassis(number): (f"M{number}", date(2024, 10 if number % 2 else 7, 1)) for number in DELIVERED}
@@ -116,6 +132,11 @@ def test_a_restart_shuffles_only_the_rows_that_it_writes(large, folder, moves):
     assert (moves[SILVER], moves[GOLD]) == ([["Exchange"]] * 2, [["Exchange"], ["Exchange"], []])
 
 
+def test_a_restart_shuffles_invoices_only_in_blocks(large, folder, writes, wide_steps):
+    trials.billing_restart_after_failure(large, folder)
+    assert [wide_steps(rows, "material") for rows, _ in writes] == [[]] * 5
+
+
 def test_a_rerun_shuffles_silver_s_winners_once_and_nothing_of_gold(large, folder, moves):
     log = trials.billing_rerun_log(large, folder).where("attempt = 2 AND procedure_name LIKE 'load%'")
     assert by(log, "procedure_name", "inserted_rows", "updated_rows") == {"load_silver": (0, 300), "load_gold": (0, 0)}
