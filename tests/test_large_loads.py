@@ -2,7 +2,9 @@
 
 import re
 from datetime import date, datetime, timedelta
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +145,21 @@ def test_a_rerun_shuffles_silver_s_winners_once_and_nothing_of_gold(large, folde
     assert (moves[SILVER], moves[GOLD]) == ([["Exchange"]] * 2, [["Exchange"], []])
 
 
+def codecs(files):
+    footers = (pq.read_metadata(unquote(urlparse(uri).path)) for uri in files)
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_row_groups}
+
+
+def test_a_rerun_shuffles_blocks_and_writes_compact_files(large, folder, writes, wide_steps):
+    trials.billing_rerun_log(large, folder)
+    assert [(wide_steps(rows, "material"), codecs(files)) for rows, files in writes] == [([], {"ZSTD"})] * 4
+
+
+def test_a_codec_that_the_session_names_is_kept(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.parquet.compression.codec": "snappy"})
+    assert codecs(Warehouse(session, tmp_path).table(SILVER).stage(session.range(3))) == {"SNAPPY"}
+
+
 def test_a_recall_does_not_shuffle_the_deliveries_that_stay(large, folder, moves):
     withdrawn = by(trials.extract_file_recall(large, folder), "id", "layer", "replaced")
     assert withdrawn == {number: ("bronze", number in STORED) for number in DELIVERED if number % 2 == 0}
