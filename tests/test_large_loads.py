@@ -182,3 +182,9 @@ def test_a_whole_run_shuffles_whole_rows_once_per_load(large, folder, moves, wid
     gold = trials.billing_full_run(large, folder)
     assert (moves[SILVER], moves[GOLD], wide_steps(gold)) == ([["Exchange"]], [["Exchange"], []], [])
     assert by(gold, "chassis_serial_number", "action") == ACTIONS
+
+
+def test_a_whole_run_in_blocks_gives_the_rows_of_a_small_one(spark, large, folder, writes, wide_steps):
+    gold = trials.billing_full_run(large, folder)
+    assert [wide_steps(rows, "material") for rows, _ in writes] == [[]] * 3
+    assert sorted(gold.collect()) == sorted(trials.billing_full_run(spark, folder).collect())
