@@ -1,6 +1,7 @@
 """Loads past the broadcast limit: they give the same rows, and move whole invoices as little as they can."""
 
 import re
+from collections import Counter
 from datetime import date, datetime, timedelta
 from urllib.parse import unquote, urlparse
 
@@ -111,6 +112,20 @@ def test_id_sets_are_exact(large, size, gap):
     assert {row.id for row in ids.outside(rows).collect()} == {None, *(number + gap for number in listed)}
 
 
+@pytest.mark.parametrize("kind", ["int", "long"])
+def test_ids_with_gaps_are_looked_up_exactly_without_moving_the_rows(large, wide_steps, kind):
+    listed, present = range(-1_000_000, 1_000_000, 1000), [None, 0, *range(-900_000, 1_100_000, 500)]
+    rows = large.createDataFrame([(number, "M") for number in present], "id long, material string")
+    ids = IdSet.of(large.range(listed.start, listed.stop, listed.step).select(F.col("id").cast(kind)), len(listed))
+    held = {number: number is not None and number in listed for number in present}
+    inside, outside, flagged = ids.inside(rows), ids.outside(rows), ids.flag(rows, "held")
+    assert [wide_steps(found) for found in (inside, outside, flagged)] == [[]] * 3
+    assert Counter(inside.collect()) == Counter((number, "M") for number in present if held[number])
+    assert Counter(outside.collect()) == Counter((number, "M") for number in present if not held[number])
+    assert Counter(flagged.collect()) == Counter((number, "M", held[number]) for number in present)
+    assert ids.sieve.inside(rows).count() > inside.count()
+
+
 WIDE, UNDATED = {"material": "IF(id = 300, repeat('X', 13), material)"}, {"dt_carga": "IF(id = 150, NULL, dt_carga)"}
 
 
@@ -188,3 +203,15 @@ def test_a_whole_run_in_blocks_gives_the_rows_of_a_small_one(spark, large, folde
     gold = trials.billing_full_run(large, folder)
     assert [wide_steps(rows, "material") for rows, _ in writes] == [[]] * 3
     assert sorted(gold.collect()) == sorted(trials.billing_full_run(spark, folder).collect())
+
+
+def test_a_whole_run_on_ids_with_gaps_shuffles_whole_rows_once_per_load(spark, large, tmp_path, moves, wide_steps):
+    stored, delivered = range(100, 40_100, 100), range(10_100, 50_100, 100)
+    bronze = [delivery(number, dt_carga=datetime(2024, 9, 1)) for number in delivered]
+    tables = {BRONZE: bronze, SILVER: list(map(invoice, stored)), GOLD: list(map(vehicle, stored))}
+    folder = write_tables(tmp_path, tables)
+    gold = trials.billing_full_run(large, folder)
+    assert (moves[SILVER], moves[GOLD], wide_steps(gold)) == ([["Exchange"]], [["Exchange"], []], [])
+    rows = sorted(gold.collect())
+    assert Counter(row.action for row in rows) == {"kept": 100, "updated": 300, "inserted": 100}
+    assert rows == sorted(trials.billing_full_run(spark, folder).collect())

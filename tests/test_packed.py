@@ -54,3 +54,20 @@ def test_blocks_are_small_and_leave_a_task_as_it_reads(spark):
     rows = spark.range(30_000, numPartitions=1).selectExpr("int(id % 2) AS part", "id", "repeat(id % 7, 100) AS text")
     sizes = [len(row["_block"]) for row in packed(rows, "part", gathered_bytes=1_000_000).collect()]
     assert len(sizes) == 6 and sum(sizes) < 5 * 30_000
+
+
+def test_a_value_out_of_a_few_takes_about_one_byte(spark):
+    values = ("string(pmod(hash(id), 250)) AS text", "CAST(pmod(hash(-id), 250) * 1234.56 AS decimal(15, 2)) AS price")
+    rows = spark.range(30_000, numPartitions=1).selectExpr("0 AS part", *values)
+    assert len(packed(rows, "part").first()["_block"]) < 2.2 * 30_000
+
+
+@pytest.mark.parametrize("distinct", [1, 256, 257, 258])
+def test_repeated_values_come_back_unchanged(spark, distinct):
+    number = f"nullif(id DIV 3 % {distinct}, 0)"
+    # The broken UTF-8 is made up for the test.
+    values = (f"concat(string(X'FF'), {number}) AS text", f"CAST({number} / -7 AS decimal(38, 9)) AS price")
+    rows = keyed(spark, 9000, "id", *values)
+    found = packed_join(rows, rows.select("key", "part"), "key", "part", 3)
+    as_text = ("key", "hex(text)", "price")
+    assert sorted(found.selectExpr(*as_text).collect()) == sorted(rows.selectExpr(*as_text).collect())
